@@ -164,13 +164,14 @@ def lost_data_cost(device_events: DataFrame, staged: DataFrame) -> DataFrame:
         ["seq"],
     )
     flagged = skew_join(log, staged.selectExpr("event_id", "true as arrived"), ["event_id"], "left")
-    # A lost event stays in the recoverable log without a type. It then counts towards no metric,
-    # but a device that lost everything still gets its zeros.
+    # A lost event stays in the recoverable log without type or task. It then counts towards no
+    # metric, but a device that lost everything still gets its zeros.
     is_whole = F.col("whole_log")
+    counts = is_whole | is_true("arrived")
     both_logs = (
         materialize(flagged.drop("event_id"))
         .withColumn("whole_log", F.explode(F.lit([True, False])))
-        .withColumn("event_type", F.when(is_whole | is_true("arrived"), F.col("event_type")))
+        .withColumns({name: F.when(counts, F.col(name)) for name in ("event_type", "task_id")})
     )
     metrics = headline_metrics(both_logs, ["device_id", "whole_log"], ["occurred_at", "seq"])
     return (

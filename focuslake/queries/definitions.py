@@ -6,6 +6,7 @@ queries with it.
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
@@ -21,13 +22,13 @@ def names() -> list[str]:
     return sorted(_sources())
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the input tables, with the results it needs as CTEs."""
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One statement over the input and ``given`` tables, with the results it needs as CTEs."""
     needs, waiting = {}, [name]
     while waiting:
         current = waiting.pop()
         read = re.findall(r"\b(?:from|join)\s+(\w+)", _sources()[current])
-        needs[current] = sorted(_sources().keys() & read)
+        needs[current] = sorted((_sources().keys() & read) - set(given))
         waiting += [other for other in needs[current] if other not in needs]
     order = TopologicalSorter(needs).static_order()
     steps = ",\n".join(f"{step} as materialized (\n{_sources()[step]})" for step in order)
