@@ -14,6 +14,9 @@ from focuslake.sources.files import publishing
 from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, Warehouse
 
+DEVICE_TABLES = ("devices", "device_tasks", "device_events")
+LEGACY_TABLES = ("devices", "legacy_tasks", "legacy_sessions")
+
 
 def carry_over_open_tasks(warehouse: Warehouse) -> DataFrame:
     """Move unfinished tasks from earlier days to today and log that. Returns the carries."""

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from focuslake.operators import insights, replay, timers
+from focuslake.plans.devices import DEVICE_TABLES
 from focuslake.sources.tables import read_table, read_tables
 
-_DEVICE_DATA = ("devices", "device_tasks", "device_events")
-
 
 def patterns_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patterns page of each device: where focus goes and whether urgency lasts."""
@@ -25,7 +24,7 @@ def day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_nudge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device's important, non-urgent work has gone without attention for too long."""
-    return insights.schedule_nudge(*read_tables(spark, data_dir, *_DEVICE_DATA))
+    return insights.schedule_nudge(*read_tables(spark, data_dir, *DEVICE_TABLES))
 
 
 def focus_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def quadrant_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_focus_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task that each device should focus on next, with today's sessions and the backlog."""
-    return insights.next_focus_task(*read_tables(spark, data_dir, *_DEVICE_DATA))
+    return insights.next_focus_task(*read_tables(spark, data_dir, *DEVICE_TABLES))
 
 
 def subtask_progress(spark: SparkSession, data_dir: str) -> DataFrame:

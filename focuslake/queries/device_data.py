@@ -6,14 +6,12 @@ from focuslake.operators import backups, legacy
 from focuslake.operators.relational import skew_join
 from focuslake.operators.sync import TASK_FIELDS
 from focuslake.plans import devices
+from focuslake.plans.devices import DEVICE_TABLES, LEGACY_TABLES
 from focuslake.queries import inputs
 from focuslake.sources.backup_files import write_backup_files
 from focuslake.sources.scratch import scratch_folder
 from focuslake.sources.tables import read_table, read_tables, spread
 
-_DEVICE_DATA = ("devices", "device_tasks", "device_events")
-_LEGACY_DATA = ("devices", "legacy_tasks", "legacy_sessions")
-
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "backup_files"))
@@ -21,7 +19,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_over_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move every device's unfinished tasks from earlier days to today; one row per new event."""
-    warehouse = inputs.scratch_warehouse(spark, data_dir, *_DEVICE_DATA)
+    warehouse = inputs.scratch_warehouse(spark, data_dir, *DEVICE_TABLES)
     return devices.carry_over_open_tasks(warehouse).drop("timezone")
 
 
@@ -34,7 +32,7 @@ def export_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a restorable JSON backup of every device; one row per document."""
     output = scratch_folder(spark, "exports")
-    pieces = devices.export_backups(*read_tables(spark, data_dir, *_DEVICE_DATA), output)
+    pieces = devices.export_backups(*read_tables(spark, data_dir, *DEVICE_TABLES), output)
     return backups.backup_documents(pieces)
 
 
@@ -72,14 +70,14 @@ def recover_events_from_backups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def migrate_legacy_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-version task lists in the current format, except those that hold only samples."""
-    all_devices, old_tasks, old_sessions = read_tables(spark, data_dir, *_LEGACY_DATA)
+    all_devices, old_tasks, old_sessions = read_tables(spark, data_dir, *LEGACY_TABLES)
     converted = legacy.devices_to_convert(all_devices, old_tasks, old_sessions)
     return legacy.convert_tasks(converted, old_tasks)
 
 
 def migrate_legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert first-version tasks and sessions into an event log; one row per event."""
-    warehouse = inputs.scratch_warehouse(spark, data_dir, *_LEGACY_DATA)
+    warehouse = inputs.scratch_warehouse(spark, data_dir, *LEGACY_TABLES)
     return devices.migrate_legacy_data(warehouse).select(
         "device_id",
         "seq",
