@@ -27,25 +27,30 @@ def is_json(text: ColumnOrName) -> Column:
 def json_fields(text: ColumnOrName, fields: str) -> Column:
     """Generator: one row with the declared fields, all null unless the text is a JSON object.
 
-    A field declared as ``string`` gives any JSON value as text. One declared as ``variant`` keeps
-    the JSON type, and tells a JSON null from a missing key. Filters are not pushed through a
-    generator, so the text is parsed once however many rules look at its fields.
+    A field declared as ``string`` gives any JSON value as text. A ``variant`` keeps the JSON type,
+    and tells a JSON null from a missing key. Other types give null for a value of another JSON
+    type. The first field must be a ``string``, as it also carries the marker.
+
+    Filters are not pushed through a generator, so the text is parsed once however many rules look
+    at its fields.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_marker":'), _marker(text), F.lit("}]"))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _marker string>>", _STANDARD_ONLY)
+    first = fields.split()[0]
+    framed = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{first}":"'), _marker(text), F.lit('"}]}')
+    )
+    options = {**_STANDARD_ONLY, "columnNameOfCorruptRecord": "suspect"}
+    parsed = F.from_json(framed, f"values array<struct<{fields}>>, suspect string", options)
 
-    def unframed(values: Column) -> Column:
-        intact = (F.size(values) == 2) & (F.get(values, 1)["_marker"] == _marker(text))
-        return F.when(intact, F.get(values, 0).dropFields("_marker"))
+    def unframed(frame: Column) -> Column:
+        values = frame["values"]
+        intact = (F.size(values) == 2) & (F.get(values, 1)[first] == _marker(text))
+        # Spark reads on after a field of the wrong type, but also after some syntax errors.
+        is_sound = frame["suspect"].isNull() | is_json(text)
+        return F.when(intact & is_sound, F.get(values, 0))
 
     return F.inline(F.transform(F.array(parsed), unframed))
 
 
-def is_json_integer(value: ColumnOrName) -> Column:
-    """Whether a variant was written as an integer: ``1`` is, ``1.0`` and ``"1"`` are not."""
-    return is_true(F.schema_of_variant(value) == "BIGINT")
-
-
 def json_number(value: ColumnOrName) -> Column:
     """A variant's value if it is a JSON number, else null."""
     return F.when(F.to_json(value).rlike("^[-0-9]"), F.try_variant_get(value, "$", "double"))

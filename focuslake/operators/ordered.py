@@ -29,7 +29,7 @@ class Measure:
     summarise: Callable[[Column, Column], Column]
     """Aggregates a block's values, given each row's position."""
     combine: Callable[[Column, Column], Column]
-    """Merges the result within the row's block with that over the other blocks."""
+    """Merges the result within the row's block with that over the block summaries."""
 
 
 Step = Mapping[str, Measure | Column]
@@ -51,32 +51,33 @@ def _latest(value: Column, position: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), position))
 
 
-def _sum(amount: Column, frame: Callable[[WindowSpec], WindowSpec]) -> Measure:
-    return Measure(
-        amount,
-        along=lambda value, window: or_zero(F.sum(value).over(frame(window))),
-        summarise=lambda value, _: F.sum(value),
-        combine=lambda inside, outside: inside + outside,
-    )
-
-
 def _one_if(condition: Column | None) -> Column:
     return F.lit(1) if condition is None else F.when(condition, 1)
 
 
 def sum_before(amount: ColumnOrName) -> Measure:
     """The sum over the earlier rows of the key, 0 on its first row."""
-    return _sum(as_column(amount), _before)
+    return Measure(
+        as_column(amount),
+        along=lambda value, window: or_zero(F.sum(value).over(_before(window))),
+        summarise=lambda value, _: F.sum(value),
+        combine=lambda in_block, over_blocks: in_block + over_blocks,
+    )
 
 
 def count_before(condition: Column | None = None) -> Measure:
     """How many earlier rows of the key meet the condition (default: all do)."""
-    return _sum(_one_if(condition), _before)
+    return sum_before(_one_if(condition))
 
 
 def count_overall(condition: Column | None = None) -> Measure:
     """How many of all the key's rows meet the condition (default: all do)."""
-    return _sum(_one_if(condition), _whole)
+    return Measure(
+        _one_if(condition),
+        along=lambda value, window: or_zero(F.sum(value).over(_whole(window))),
+        summarise=lambda value, _: F.sum(value),
+        combine=lambda _, over_blocks: over_blocks,
+    )
 
 
 def first_before(value: ColumnOrName) -> Measure:
@@ -85,7 +86,7 @@ def first_before(value: ColumnOrName) -> Measure:
         as_column(value),
         along=lambda value, window: F.first(value, ignorenulls=True).over(_before(window)),
         summarise=_earliest,
-        combine=lambda inside, outside: F.coalesce(outside, inside),
+        combine=lambda in_block, over_blocks: F.coalesce(over_blocks, in_block),
     )
 
 
@@ -161,15 +162,15 @@ def _scan_in_blocks(
             summaries = rows.groupBy("_block").agg(
                 *named({name: m.summarise(m.value, position) for name, m in measures.items()})
             )
-            outside = {name: m.along(F.col(name), across_blocks) for name, m in measures.items()}
-            carried = summaries.select("_block", F.struct(*named(outside)).alias("_outside"))
+            across = {name: m.along(F.col(name), across_blocks) for name, m in measures.items()}
+            carried = summaries.select("_block", F.struct(*named(across)).alias("_across"))
             # One row per hot key and one per range boundary: at most twice the partition count.
             rows = rows.join(F.broadcast(carried), "_block")
         combined = {
-            name: m.combine(m.along(m.value, in_block), F.col("_outside")[name])
+            name: m.combine(m.along(m.value, in_block), F.col("_across")[name])
             for name, m in measures.items()
         }
-        rows = rows.withColumns({**step, **combined}).drop("_outside")
+        rows = rows.withColumns({**step, **combined}).drop("_across")
     return rows.drop("_block")
 
 

@@ -9,7 +9,7 @@ from focuslake import contract
 from focuslake.functions.clock import has_offset, is_known_zone, parse_date, parse_instant
 from focuslake.functions.columns import first_label, named
 from focuslake.functions.events import is_focus_event, is_session_end, is_task_event, is_type
-from focuslake.functions.json_text import is_json_integer, json_fields
+from focuslake.functions.json_text import json_fields
 from focuslake.functions.text import has_shape, is_one_of, parse_boolean, parse_int
 from focuslake.operators.relational import evaluate_once
 
@@ -37,8 +37,9 @@ EVENT_COLUMNS = (
     "reason",
 )
 
+# Everything is read as text but the version, which is null unless written as an integer.
 _FIELDS = """
-    event_id string, schema_version variant, event_type string, task_id string, quadrant string,
+    event_id string, schema_version bigint, event_type string, task_id string, quadrant string,
     from_quadrant string, pomodoro_id string, occurred_at string, local_date string,
     timezone string, source string,
     payload struct<
@@ -102,9 +103,7 @@ def _rules() -> dict[str, Column]:
         return ~F.col(name).isin(*contract.QUADRANTS)
 
     is_move = is_type("task_moved")
-    is_supported = is_json_integer("schema_version") & (
-        F.try_variant_get("schema_version", "$", "bigint") == contract.SCHEMA_VERSION
-    )
+    is_supported = F.col("schema_version").eqNullSafe(contract.SCHEMA_VERSION)
     time_shape = f"{contract.WALL_CLOCK_SHAPE}{contract.OFFSET_SHAPE}?"
     rules = {
         "invalid event_id": ~has_shape("event_id", contract.UUID_SHAPE),

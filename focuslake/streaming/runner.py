@@ -70,9 +70,9 @@ def replay(
     Rows with the same clock value stay together. The query is started anew for every batch, just
     as a scheduler would do it.
     """
-    fractions = [index / batches for index in range(1, batches)]
-    cuts = history.select(clock.alias("clock")).approxQuantile("clock", fractions, 0.01)
-    number = add_up([F.lit(0), *((clock > cut).cast("int") for cut in cuts)])
+    fractions = [(index + 1) / batches for index in range(batches)]
+    ends = history.select(clock.alias("clock")).approxQuantile("clock", fractions, 0.01)
+    number = add_up([F.lit(0), *((clock > end).cast("int") for end in ends[:-1])])
 
     folder = Location(warehouse.spark, f"{warehouse.root}/replays/{job.name}")
     waiting, arrived = folder / "waiting", folder / "arrived"

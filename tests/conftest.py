@@ -73,24 +73,29 @@ def messy_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def dataset(request):
-    """Each folder of input tables on which whole queries are checked."""
-    known = {"sample": "data_dir", "messy": "messy_dir"}
-    name = request.param
-    return request.getfixturevalue(known[name]) if name in known else name
+def dataset(request, configure):
+    """Each folder of input tables on which whole queries are checked.
+
+    ``sample`` is the supplied data and ``messy`` the made-up tables. ``hot`` is the latter with
+    the heaviest keys split into blocks, however small they are.
+    """
+    if request.param == "hot":
+        configure({HOT_KEY_ROWS_SETTING: "1"})
+    fixture = {"sample": "data_dir", "messy": "messy_dir", "hot": "messy_dir"}.get(request.param)
+    return request.getfixturevalue(fixture) if fixture else request.param
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--dataset",
         action="append",
-        help="check whole queries on 'sample', 'messy' or a folder of tables (default: the two)",
+        help="check all whole queries on 'sample', 'messy', 'hot' or a folder of tables",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        is_long = metafunc.definition.get_closest_marker("long_job")
-        default = ["messy"] if is_long else ["sample", "messy"]
+        marker = metafunc.definition.get_closest_marker("datasets")
+        default = marker.args if marker else ("sample", "messy")
         chosen = metafunc.config.getoption("--dataset", None) or default
         metafunc.parametrize("dataset", chosen, indirect=True)

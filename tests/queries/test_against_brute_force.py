@@ -74,6 +74,7 @@ def device_sessions(dataset):
     return grouped((event for event in events if event["pomodoro_id"]), "device_id", "pomodoro_id")
 
 
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_timer_replay(spark, dataset):
     expected = [
         {"device_id": device, "pomodoro_id": session, **run_timer(events)}
@@ -82,6 +83,7 @@ def test_timer_replay(spark, dataset):
     assert_same_rows(app.timer_replay(spark, dataset), expected)
 
 
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_restart_chains(spark, dataset):
     sessions = []
     for events in device_sessions(dataset).values():
@@ -120,12 +122,13 @@ def audit_findings(dataset):
 @pytest.mark.parametrize(
     "audit", ["task_story", "session_sequence", "session_overlap", "focus_targets"]
 )
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_audit(spark, dataset, audit):
     result = getattr(audits, f"audit_{audit}")(spark, dataset)
     assert_same_rows(result, audit_findings(dataset).get(audit, []))
 
 
-@pytest.mark.long_job
+@pytest.mark.datasets("messy")
 def test_whole_audit_counts_all_violations(spark, dataset):
     found = sum(audit_findings(dataset).values(), records(defined("audit_deliveries", dataset)))
     expected = []
@@ -153,7 +156,7 @@ def test_applied_writes(spark, dataset):
     assert_same_rows(syncing.apply_task_writes(spark, dataset), written_cloud(dataset)[0])
 
 
-@pytest.mark.long_job
+@pytest.mark.datasets("messy")
 def test_streamed_writes(spark, dataset):
     assert_same_rows(streams.stream_task_writes(spark, dataset), written_cloud(dataset)[0])
 
@@ -180,6 +183,7 @@ def test_pending_changes(spark, dataset):
     assert_same_rows(syncing.sync_pending_changes(spark, dataset), expected)
 
 
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_pull(spark, dataset):
     devices, cloud = fleet(dataset)
     expected = [task for device in devices for task in device.pull(cloud)]
@@ -202,6 +206,7 @@ def test_pull_then_push(spark, dataset):
     assert_same_rows(syncing.sync_devices(spark, dataset), cloud.rows.values())
 
 
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_carry_over(spark, dataset):
     tasks = sorted(input_rows(dataset, "device_tasks"), key=itemgetter("list_pos", "task_id"))
     lists, logs = grouped(tasks, "device_id"), grouped(input_rows(dataset, "device_events"), "device_id")

@@ -23,13 +23,31 @@ def test_batch_query(spark, name, dataset):
     check(spark, name, dataset)
 
 
-@pytest.mark.long_job
+@pytest.mark.datasets("hot")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "answer_key_summary",
+        "audit_deliveries",
+        "downgrade_summary",
+        "focus_sessions",
+        "load_day_report",
+        "migrate_legacy_events",
+        "patterns_overview",
+        "task_quadrant_history",
+    ],
+)
+def test_query_with_hot_keys_split(spark, name, dataset):
+    check(spark, name, dataset)
+
+
+@pytest.mark.datasets("messy")
 @pytest.mark.parametrize("name", [name for name in DEFINED if name.startswith("stream")])
 def test_stream(spark, name, dataset):
     check(spark, name, dataset)
 
 
-@pytest.mark.long_job
+@pytest.mark.datasets("messy")
 def test_streamed_sessions_are_those_of_the_timely_events(spark, dataset):
     expected = defined("focus_sessions", dataset, stage_events=defined("timely_events", dataset))
     assert_same_rows(streams.stream_focus_sessions(spark, dataset), expected)

@@ -7,6 +7,8 @@ from math import sqrt
 from operator import itemgetter
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from focuslake.contract import EVENT_KEYS
 from focuslake.operators.faults import DEFAULT_RATES
 from focuslake.queries import assurance, device_data
@@ -53,6 +55,7 @@ def test_csv_records(spark, dataset):
     assert_same_rows(device_data.export_event_csv(spark, dataset), expected)
 
 
+@pytest.mark.datasets("sample", "messy", "hot")
 def test_backup_documents(spark, dataset):
     tasks = sorted(input_rows(dataset, "device_tasks"), key=itemgetter("list_pos", "task_id"))
     events = sorted(input_rows(dataset, "device_events"), key=itemgetter("seq"))

@@ -1,11 +1,16 @@
 """Reading and comparing results."""
 
+import json
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from focuslake.queries import definitions
 from focuslake.sources.tables import SCHEMAS, table_path
@@ -32,6 +37,14 @@ def only(rows) -> dict:
     return row
 
 
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: list) -> list:
+    """The expression's value for each of the rows, which may be tuples or single values."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
+    given = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in tuples], columns)
+    return spark.createDataFrame(given).select(expression).toArrow().column(0).to_pylist()
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((key, _comparable(item)) for key, item in sorted(value.items()))
@@ -64,6 +77,23 @@ def defined(name: str, data_dir: str, **given):
         return database.sql(definitions.statement(name, given)).to_arrow_table()
 
 
+def text_of(folder: Path) -> str:
+    """The part files of a folder, joined in order."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
+def json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for line in text_of(folder).split("\n") if line]
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed, after adaptive execution has had its say."""
     rows.collect()
