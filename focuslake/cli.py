@@ -45,6 +45,7 @@ _STREAMS = {
         events.SESSIONS,
         events.DAILY_FOCUS,
         events.DOWNGRADE_ALERTS,
+        events.DELIVERY_COUNTS,
         task_writes.TASK_WRITES,
         timers.LIVE_TIMERS,
     )
@@ -267,9 +268,9 @@ def train(spark: SparkSession, warehouse: Warehouse, model: str, output: str, cu
 @_command
 def score(warehouse: Warehouse, model: str, source: str):
     """Score all tasks or sessions with a saved model, into the table <model>_scores."""
+    saved = learning.Model.load(Location(warehouse.spark, source) / model)
     with warehouse.transaction() as tables:
-        scored = learning.score(_EXAMPLES[model](tables["stage_events"]), f"{source}/{model}")
-        tables.replace(f"{model}_scores", scored)
+        tables.replace(f"{model}_scores", saved.score(_EXAMPLES[model](tables["stage_events"])))
 
 
 @_command

@@ -27,10 +27,6 @@ def parse_boolean(text: ColumnOrName) -> Column:
     return F.when(text == "true", True).when(text == "false", False)
 
 
-def sentence_case(text: ColumnOrName) -> Column:
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.substr(text, F.lit(2)))
-
-
 def csv_cell(text: ColumnOrName) -> Column:
     """The text as a CSV cell: empty for null, quoted if it holds a quote, comma or line feed."""
     text = F.coalesce(text, F.lit(""))

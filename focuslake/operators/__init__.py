@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about storage."""
+"""Transformations from DataFrames to DataFrames. They read and write no named table."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from focuslake.contract import QUADRANTS, STORY_ORDER
 from focuslake.functions.clock import MICROS_PER_DAY, micros_between
-from focuslake.functions.columns import add_up, is_true, max_if, named, record, sum_if
+from focuslake.functions.columns import add_up, is_true, max_if, named, sum_if
 from focuslake.functions.events import (
     is_downgrade,
     is_quick,

@@ -107,6 +107,25 @@ def day_summary(device_tasks: DataFrame, device_events: DataFrame) -> DataFrame:
     )
 
 
+def day_headlines(days: DataFrame) -> DataFrame:
+    """The rows of :func:`day_summary` as the line of text shown above each day's list."""
+    progress = F.when(
+        F.col("tasks_total") > 0, F.format_string("%d of %d done", "tasks_done", "tasks_total")
+    )
+    leader = F.concat(
+        F.floor(F.col("top_share") * 100 + 0.5), F.lit("% on "), quadrant_label("top_quadrant")
+    )
+    focus = F.concat(
+        duration_label("focus_mins"),
+        F.lit(" focused, "),
+        F.coalesce(leader, F.lit("no quadrant leading")),
+    )
+    headline = F.concat_ws(
+        "; ", progress.otherwise("No tasks planned"), F.coalesce(focus, F.lit("no focus time"))
+    )
+    return days.select("device_id", "summary_date", "day_label", headline.alias("headline"))
+
+
 def _open_tasks_with_today(devices: DataFrame, device_tasks: DataFrame) -> DataFrame:
     todays = devices.select("device_id", device_today().alias("today"))
     return skew_join(device_tasks.where("not done"), todays, ["device_id"])

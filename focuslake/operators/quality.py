@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from focuslake.functions.columns import named, record
 from focuslake.functions.events import delay_days
-from focuslake.functions.text import sentence_case
 from focuslake.operators.relational import union_all
 
 # The measures as the dashboard names them, each with its formula over the table counts.
@@ -69,9 +68,9 @@ def quality_summary(
             tasks.selectExpr("count_if(not has_create_event) as orphans"),
         ]
     )
-    measures = [record(measure=name, value=F.expr(formula)) for name, formula in _MEASURES.items()]
-    return (
-        counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
-        .select(F.inline(F.array(*measures)))
-        .select("measure", sentence_case("measure").alias("label"), "value")
-    )
+    measures = [
+        record(measure=name, label=name.capitalize(), value=F.expr(formula))
+        for name, formula in _MEASURES.items()
+    ]
+    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
+    return totals.select(F.inline(F.array(*measures)))

@@ -11,6 +11,7 @@ from focuslake.sources.scratch import materialize
 
 SHARES = tuple(f"{quadrant}_share" for quadrant in QUADRANTS)
 _SEEDS = range(5)
+_USERS_PER_PARTITION = 250_000
 
 
 def focus_points(sessions: DataFrame) -> DataFrame:
@@ -26,8 +27,9 @@ def focus_points(sessions: DataFrame) -> DataFrame:
 
 def segment_users(points: DataFrame, segments: int = 4) -> tuple[DataFrame, DataFrame]:
     """Cluster the points with k-means. Returns the users, and each segment's centre and size."""
-    # The starting centres are sampled, so a fixed layout of the rows makes reruns agree.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The starting centres are sampled. A layout that depends only on the data makes reruns agree.
+    points = materialize(points)
+    partitions = points.count() // _USERS_PER_PARTITION + 1
     points = materialize(points.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
     assigned = _assign(points, segments)
     centres = materialize(

@@ -41,19 +41,16 @@ def quarantine(validated: DataFrame) -> DataFrame:
     )
 
 
-def lookback_start(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date | None:
-    """The first arrival day that an incremental run reads; none while staging is empty."""
+def lookback_start(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> date:
+    """The first arrival day that an incremental run reads: all of them while staging is empty."""
     latest = staged.agg(F.max("arrived_on")).first()[0]
-    return latest and latest - timedelta(days=lookback_days)
+    return date.min if latest is None else latest - timedelta(days=lookback_days)
 
 
-def arrived_since(deliveries: DataFrame, first_day: date | None) -> DataFrame:
-    return deliveries.where(F.col("arrived_on") >= first_day) if first_day else deliveries
-
-
-def unseen_events(validated: DataFrame, staged: DataFrame) -> DataFrame:
+def unseen_events(validated: DataFrame, staged: DataFrame | None) -> DataFrame:
     """The first deliveries of the events that are not staged yet."""
-    return not_yet_in(materialize(stage(validated)), staged, ["event_id"])
+    events = stage(validated)
+    return events if staged is None else not_yet_in(materialize(events), staged, ["event_id"])
 
 
 def drift(incremental: DataFrame, full: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training, saving and applying the models that predict downgrades and abandoned sessions."""
 
 import json
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from focuslake.plans.parallel import together
 from focuslake.sources.files import Location, publishing
 from focuslake.sources.scratch import materialize
 
@@ -31,33 +33,40 @@ def _pipeline() -> Pipeline:
     )
 
 
-def train(examples: DataFrame, output: str, name: str, cutoff: datetime) -> None:
-    """Fit to the examples whose label was known by the cutoff, and save as ``<output>/<name>``.
+@dataclass(frozen=True)
+class Model:
+    """A fitted pipeline or, where there was nothing to fit, just the rate of true labels."""
 
-    Without examples of both labels there is nothing to fit, and the model predicts their rate.
-    """
-    known = examples.where(F.isnotnull("label") & (F.col("settled_at") <= cutoff))
-    training = known.selectExpr("traits", "habit", "double(label) as label")
-    size, rate = training.agg(F.count("*"), F.avg("label")).first()
-    facts = {"cutoff": cutoff.isoformat(), "examples": size, "rate": rate if size else 0.5}
-    with publishing(examples.sparkSession, output, name) as draft:
-        if size and 0 < rate < 1:
-            _pipeline().fit(training).save(f"{draft}/pipeline")
-        (draft / "training.json").create_text(json.dumps(facts))
+    training_rate: float
+    pipeline: PipelineModel | None
 
+    @classmethod
+    def fit(cls, examples: DataFrame, cutoff: datetime) -> "Model":
+        """Learn from the examples whose label was known by the cutoff."""
+        known = examples.where(F.isnotnull("label") & (F.col("settled_at") <= cutoff))
+        training = known.selectExpr("traits", "habit", "double(label) as label")
+        rate = training.agg(F.avg("label")).first()[0]
+        if rate is None:
+            return cls(0.5, None)
+        return cls(rate, _pipeline().fit(training) if 0 < rate < 1 else None)
 
-def _training_rate(model: Location) -> float:
-    return json.loads((model / "training.json").read_text())["rate"]
+    @classmethod
+    def load(cls, folder: Location) -> "Model":
+        facts, saved = json.loads((folder / "training.json").read_text()), folder / "pipeline"
+        return cls(facts["rate"], PipelineModel.load(saved.path) if saved.exists() else None)
 
+    def save(self, folder: Location) -> None:
+        if self.pipeline is not None:
+            self.pipeline.save(f"{folder}/pipeline")
+        (folder / "training.json").create_text(json.dumps({"rate": self.training_rate}))
 
-def score(examples: DataFrame, model_folder: str) -> DataFrame:
-    """Add a saved model's ``probability`` of a true label to examples, labelled or not."""
-    model = Location(examples.sparkSession, model_folder)
-    if not (model / "pipeline").exists():
-        return examples.withColumn("probability", F.lit(_training_rate(model)))
-    scored = PipelineModel.load(f"{model}/pipeline").transform(examples)
-    probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return scored.select(*examples.columns, probability.alias("probability"))
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add the ``probability`` of a true label to examples, labelled or not."""
+        if self.pipeline is None:
+            return examples.withColumn("probability", F.lit(self.training_rate))
+        probability = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+        scored = self.pipeline.transform(examples)
+        return scored.select(*examples.columns, probability.alias("probability"))
 
 
 def score_quality(scored: DataFrame, training_rate: float) -> DataFrame:
@@ -85,11 +94,15 @@ def score_quality(scored: DataFrame, training_rate: float) -> DataFrame:
 def train_and_test(
     examples: DataFrame, output: str, name: str, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Train up to the cutoff, score what began from then on, and write ``quality.json``."""
-    examples = materialize(examples.where("label is not null"))
-    train(examples, output, name, cutoff)
-    model = Location(examples.sparkSession, f"{output}/{name}")
-    scored = materialize(score(examples.where(F.col("occurred_at") >= cutoff), model.path))
-    quality = score_quality(scored, _training_rate(model)).first()
-    (model / "quality.json").create_text(json.dumps(quality.asDict()))
+    """Train up to the cutoff and return the scores of what began from then on.
+
+    ``<output>/<name>`` gets the model, and its quality on those examples as ``quality.json``.
+    """
+    spark, examples = examples.sparkSession, materialize(examples.where("label is not null"))
+    model = Model.fit(examples, cutoff)
+    scored = materialize(model.score(examples.where(F.col("occurred_at") >= cutoff)))
+    with publishing(spark, output, name) as draft:
+        measure = score_quality(scored, model.training_rate).first
+        quality, _ = together(spark, measure, lambda: model.save(draft))
+        (draft / "quality.json").create_text(json.dumps(quality.asDict()))
     return scored

@@ -113,15 +113,14 @@ def backfill(
 
 def _stage_new_events(tables: Transaction, run_days: Sequence[date], lookback_days: int) -> date:
     """Append the unseen events of the lookback window to staging, and return its first day."""
-    staged = tables["stage_events"] if "stage_events" in tables else None
-    start = (staged is not None and staging.lookback_start(staged, lookback_days)) or date.min
+    staged = tables.get("stage_events")
+    start = date.min if staged is None else staging.lookback_start(staged, lookback_days)
     window = [day for day in tables.day_folders("raw_events") if day >= start]
-    validated = validate(tables.read_days("raw_events", window))
-    events = staging.stage(validated) if staged is None else staging.unseen_events(validated, staged)
+    events = staging.unseen_events(validate(tables.read_days("raw_events", window)), staged)
     # Rows of other days were loaded earlier without being staged; the first run picks them up.
     arrived_on = F.col("arrived_on")
-    run_day = F.when(arrived_on.isin(*run_days), arrived_on).otherwise(run_days[0])
-    tables.append("stage_events", events.withColumn("added_by_run", run_day))
+    added_by = F.when(arrived_on.isin(*run_days), arrived_on).otherwise(run_days[0])
+    tables.append("stage_events", events.withColumn("added_by_run", added_by))
     return start
 
 

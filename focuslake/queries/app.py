@@ -22,6 +22,11 @@ def day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.day_summary(*read_tables(spark, data_dir, "device_tasks", "device_events"))
 
 
+def day_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day on every device in one line of text."""
+    return insights.day_headlines(day_summary(spark, data_dir))
+
+
 def schedule_nudge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device's important, non-urgent work has gone without attention for too long."""
     return insights.schedule_nudge(*read_tables(spark, data_dir, *DEVICE_TABLES))

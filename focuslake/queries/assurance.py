@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from focuslake.operators import answer_key, checks, reconcile, sessions, tasks
+from focuslake.operators import answer_key, checks, faults, reconcile, sessions, tasks
 from focuslake.plans import rehearsal
 from focuslake.plans.key_files import publish_answer_key, publish_key_file
 from focuslake.plans.parallel import together
@@ -39,6 +39,11 @@ def answer_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_answer_key(inputs.raw_lines(spark, data_dir), scratch_folder(spark, "key"))
 
 
+def answer_key_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's focus shares and abandon and downgrade rates, straight from events."""
+    return answer_key.metric_rates(_headline_metrics(spark, data_dir)).drop(*answer_key.METRICS)
+
+
 def answer_key_daily_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily focus straight from the events that end sessions."""
     return answer_key.daily_focus_key(inputs.strictly_staged(spark, data_dir))
@@ -89,6 +94,12 @@ def inject_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsal.write_faulty_deliveries(device_events, output).drop("occurred_at")
 
 
+def fault_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rehearsed delivery problem: its cause, how it shows, the fix, and the events it hits."""
+    device_events = read_table(spark, data_dir, "device_events")
+    return faults.problem_summary(faults.inject_faults(device_events))
+
+
 def reconcile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events broken on purpose against those that validation rejects."""
     device_events = read_table(spark, data_dir, "device_events")

@@ -98,7 +98,7 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     new_lines = loading.event_lines(numbered).where(is_reloaded)
     new = materialize(accepted(validate(new_lines)).select(*old.columns))
     staged = materialize(staging.stage(old))
-    recent = staging.arrived_since(new, staging.lookback_start(staged))
+    recent = new.where(F.col("arrived_on") >= staging.lookback_start(staged))
     return staging.drift(
         incremental=staged.unionByName(staging.unseen_events(recent, staged)),
         full=staging.stage(old.where(~is_reloaded).unionByName(new)),

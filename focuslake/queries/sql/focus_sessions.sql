@@ -18,7 +18,8 @@ select
     user_id,
     pomodoro_id,
     task_id,
-    ifnull(list_max([e.quadrant for e in ends]), list_max([e.quadrant for e in starts])) as quadrant,
+    ifnull(list_max([e.quadrant for e in ends]), list_max([e.quadrant for e in starts]))
+        as quadrant,
     ifnull(list_max([e.local_date for e in ends]), list_max([e.local_date for e in starts]))
         as focus_date,
     list_min([e.occurred_at for e in starts]) as started_at,

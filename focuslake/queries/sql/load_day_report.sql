@@ -6,11 +6,13 @@ with counts as (
         (select count(*) from raw_events r where r.arrived_on = d.arrived_on) as rows_before,
         (select count(*) from load_raw_events r where r.arrived_on = d.arrived_on) as rows_after,
         (
-            select count(*) from raw_events r anti join load_raw_events using (arrived_on, user_id, body)
+            select count(*) from raw_events r
+            anti join load_raw_events using (arrived_on, user_id, body)
             where r.arrived_on = d.arrived_on
         ) as rows_lost,
         (
-            select count(*) from load_raw_events r anti join raw_events using (arrived_on, user_id, body)
+            select count(*) from load_raw_events r
+            anti join raw_events using (arrived_on, user_id, body)
             where r.arrived_on = d.arrived_on
         ) as rows_gained
     from (select arrived_on, count(*) as files from inbox_files group by all) d,

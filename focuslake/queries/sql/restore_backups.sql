@@ -1,5 +1,6 @@
 with chosen as (
-    select distinct on (device_id) device_id, backup_id, event_count, content -> '$.tasks[*]' as tasks
+    select distinct on (device_id)
+        device_id, backup_id, event_count, content -> '$.tasks[*]' as tasks
     from backup_files
     join check_backup_files using (backup_id, device_id)
     where verdict = 'ok'

@@ -13,7 +13,8 @@ with typed as (
 judged as (
     select *, [
         ('invalid event_id', id_shaped is true),
-        ('unsupported schema_version', (doc -> '$.schema_version')::varchar is not distinct from '1'),
+        ('unsupported schema_version',
+            (doc -> '$.schema_version')::varchar is not distinct from '1'),
         ('unknown event_type', type_known is true),
         ('unknown quadrant', quadrant_known),
         ('unknown from_quadrant', from_known),

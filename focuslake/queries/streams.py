@@ -57,6 +57,11 @@ def stream_downgrade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, events.DOWNGRADE_ALERTS)["downgrade_alerts"]
 
 
+def stream_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, running counts of the rows received, quarantined, late and repaired."""
+    return _replayed(spark, data_dir, events.DELIVERY_COUNTS)["live_delivery_counts"]
+
+
 def stream_task_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud task table, kept current from a stream of upserts and soft deletes."""
     return _replayed(spark, data_dir, TASK_WRITES, "cloud_tasks")["cloud_tasks"]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from focuslake.operators import sync, task_writes
 from focuslake.plans import cloud
 from focuslake.queries import inputs
+from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import read_table, read_tables
 
 
@@ -28,6 +29,13 @@ def sync_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.pending_changes(*tables).select(*sync.LIST_KEY, "account.user_id", "change")
 
 
+def sync_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending changes that the cloud would refuse and that will stay stuck, with the reason."""
+    *on_devices, table = read_tables(spark, data_dir, *cloud.SYNC_TABLES)
+    writes = materialize(sync.as_writes(sync.pending_changes(*on_devices)).drop("local"))
+    return sync.refused_changes(task_writes.judge_writes(table, writes))
+
+
 def sync_pull_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's list merged with its owner's cloud tasks, keeping unsaved local edits."""
     merged = sync.pull_and_merge(*read_tables(spark, data_dir, *cloud.SYNC_TABLES))

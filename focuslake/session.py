@@ -9,7 +9,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run has several hundred distinct stages; the default keeps the code of only a hundred.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # Long-running streams checkpoint every batch, so release what is no longer referenced.
+    # Long-running streams checkpoint every batch, so release what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

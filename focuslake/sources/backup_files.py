@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark lists each top-level folder in a task of its own, so uploads are grouped under a few.
+_SHARDS = 64
+
 
 def write_backup_files(uploads: DataFrame, folder: str) -> None:
     """Write each row of the upload table as a file of its own."""
     name = F.concat_ws("_", "backup_id", "device_id", F.unix_micros("uploaded_at"))
-    uploads.select(name.alias("upload"), "content").write.partitionBy("upload").text(folder)
+    shard = F.pmod("device_id", _SHARDS)
+    files = uploads.select(shard.alias("shard"), name.alias("upload"), "content")
+    files.write.partitionBy("shard", "upload").text(folder)
 
 
 def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A day's folder may hold, at any depth:
 
-* plain JSONL files of any size (``*.jsonl`` or ``*.txt``). ``user_id=N`` and ``file_id=N`` in the
+* JSONL files of any size and name, plain or compressed. ``user_id=N`` and ``file_id=N`` in the
   path below the day give a file's owner and upload order; otherwise files go in order of path.
 * bundles of small uploads (``*.parquet`` with ``file_id``, ``user_id`` and ``content``), which
   spare the file system one entry per user and day.
@@ -58,9 +58,8 @@ def read_lines(spark: SparkSession, landing: str, days: Sequence[date]) -> DataF
     def from_path(key: str) -> Column:
         return F.regexp_extract(path, f"{key}=(-?[0-9]+)", 1).try_cast("bigint")
 
-    plain = spark.read.text(
-        folders, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{jsonl,txt}"
-    ).select(
+    files = spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+    plain = files.where(~F.col("_metadata.file_name").endswith(".parquet")).select(
         arrived_on,
         F.coalesce(from_path("user_id"), F.lit(DEFAULT_USER_ID)).alias("user_id"),
         from_path("file_id").alias("file_id"),

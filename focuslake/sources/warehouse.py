@@ -48,6 +48,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+        return self[name] if name in self else default
+
     def day_folders(self, name: str) -> dict[date | None, str]:
         """For a table stored by day, the folder that holds each day."""
         entry = self._entry(name)

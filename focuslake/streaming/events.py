@@ -1,8 +1,8 @@
 """Streams of delivered events.
 
 Retries can come weeks after an event, and with another time in them, so no watermark could tell
-when an id is safe to forget. These jobs look ids up in their stored table instead of holding them
-in streaming state. They match the batch results as long as days arrive in ascending order.
+when an id is safe to forget. The jobs that drop retries look ids up in their stored table instead
+of in streaming state. They match the batch results as long as days arrive in ascending order.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.contract import LOOKBACK_DAYS, SESSION_KEY, TASK_KEY
+from focuslake.functions.clock import MICROS_PER_DAY, local_day
+from focuslake.functions.columns import named
 from focuslake.functions.events import (
     delay_days,
     is_downgrade,
@@ -19,7 +21,7 @@ from focuslake.functions.events import (
     is_type,
     is_urgent_creation,
 )
-from focuslake.operators import sessions, staging, urgency
+from focuslake.operators import quality, sessions, staging, urgency
 from focuslake.operators.relational import not_yet_in, replace_rows, skew_join, union_all
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import together
@@ -120,7 +122,7 @@ def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
 def _raise_alerts(tables: Transaction, batch: DataFrame) -> None:
     """Append the pairs of a creation and a downgrade that this batch completes."""
     name, is_relevant = "alert_stream_events", is_urgent_creation() | is_downgrade()
-    history = tables[name] if name in tables else None
+    history = tables.get(name)
     timely = accepted(_validated(batch)).where(delay_days() <= LOOKBACK_DAYS).drop("body")
     new = _append_unseen(tables, name, materialize(timely)).where(is_relevant)
     alerts = [urgency.quick_downgrades(new, new)]
@@ -131,6 +133,27 @@ def _raise_alerts(tables: Transaction, batch: DataFrame) -> None:
     tables.append("downgrade_alerts", union_all(alerts))
 
 
+def _count_deliveries(stream: DataFrame) -> DataFrame:
+    """Running counts per arrival day. Spark forgets a day once it is out of the lookback."""
+    midnight = F.timestamp_micros(F.unix_date("arrived_on") * MICROS_PER_DAY)
+    counts = quality.delivery_counts()
+    return (
+        validate(stream)
+        .withColumn("arrived_at", midnight)
+        .withWatermark("arrived_at", f"{LOOKBACK_DAYS} days")
+        .groupBy(F.window("arrived_at", "1 day"))
+        .agg(*named(counts))
+        .select(local_day("window.start").alias("arrived_on"), *counts)
+    )
+
+
+def _store_counts(tables: Transaction, batch: DataFrame) -> None:
+    counts = materialize(batch)
+    if "live_delivery_counts" in tables:
+        counts = replace_rows(tables["live_delivery_counts"], counts.select("arrived_on"), counts)
+    tables.replace("live_delivery_counts", counts.hint("rebalance"))
+
+
 # Routes every line to accepted_lines or quarantined_lines.
 INGEST = StreamJob("ingest", "raw_events", _route_lines)
 # Keeps live_events equal to the batch staging, with rejected rows in live_quarantine.
@@ -141,3 +164,7 @@ SESSIONS = StreamJob("sessions", "raw_events", _update_sessions)
 DAILY_FOCUS = StreamJob("daily-focus", "raw_events", _update_daily_focus)
 # Appends to downgrade_alerts as soon as both a creation and its quick downgrade have arrived.
 DOWNGRADE_ALERTS = StreamJob("downgrade-alerts", "raw_events", _raise_alerts)
+# Keeps live_delivery_counts current, so that a wave of bad rows shows before the day is over.
+DELIVERY_COUNTS = StreamJob(
+    "delivery-counts", "raw_events", _store_counts, _count_deliveries, "update"
+)

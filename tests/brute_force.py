@@ -279,11 +279,15 @@ class Device:
         }
         return list(self.tasks.values())
 
-    def push(self, cloud: Cloud) -> None:
-        now = self.row["captured_at"]
+    def push(self, cloud: Cloud) -> list[dict]:
+        """Send the pending changes, and return the cloud's answers."""
+        now, answers = self.row["captured_at"], []
         for task_id, change in self.pending().items():
             write = {"id": task_id, "user_id": self.user, "received_at": now, "op": "delete"}
             if change != "delete":
                 write |= {"op": "upsert", **_cloud_form(self.tasks[task_id])}
                 write["created_at"] = write["created_at"] or now
-            cloud.write(write)
+            answer = dict(zip(("outcome", "broken_column"), cloud.write(write)))
+            sent = {"device_id": self.id, "task_id": task_id} | pick(write, "user_id", "op")
+            answers.append(sent | answer)
+        return answers

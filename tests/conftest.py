@@ -10,6 +10,8 @@ from tests.messy_data import MessyTables
 
 pytest.register_assert_rewrite("tests.support")
 
+DATASETS = {"sample": "data_dir", "messy": "messy_dir", "hot": "messy_dir", "empty": "empty_dir"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -72,6 +74,11 @@ def messy_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), MessyTables(seed=1).all())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def dataset(request, configure):
     """Each folder of input tables on which whole queries are checked.
@@ -81,7 +88,7 @@ def dataset(request, configure):
     """
     if request.param == "hot":
         configure({HOT_KEY_ROWS_SETTING: "1"})
-    fixture = {"sample": "data_dir", "messy": "messy_dir", "hot": "messy_dir"}.get(request.param)
+    fixture = DATASETS.get(request.param)
     return request.getfixturevalue(fixture) if fixture else request.param
 
 
@@ -89,7 +96,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--dataset",
         action="append",
-        help="check all whole queries on 'sample', 'messy', 'hot' or a folder of tables",
+        help=f"check all whole queries on one of {', '.join(DATASETS)}, or on a folder of tables",
     )
 
 

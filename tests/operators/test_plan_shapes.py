@@ -66,7 +66,10 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
 
 @pytest.mark.parametrize(
     "build",
-    [lambda raw: staging.stage(validate(raw)), lambda raw: strict.conforming(strict.check_schema(raw))],
+    [
+        lambda raw: staging.stage(validate(raw)),
+        lambda raw: strict.conforming(strict.check_schema(raw)),
+    ],
     ids=["staged", "conforming"],
 )
 def test_any_single_column_survives_pruning(raw, build):

@@ -67,7 +67,8 @@ def test_exported_backups_restore_the_same_data(spark, warehouse, messy_dir, out
     # Device 8 is not listed, so it has no backup and keeps what it had.
     expected_tasks = tasks.where("device_id != 8 or list_pos = 0")
     assert_same_rows(tables["device_tasks"].drop("list_pos"), expected_tasks.drop("list_pos"))
-    assert_same_rows(tables["device_events"].drop("seq"), events.where("device_id != 8").drop("seq"))
+    expected_events = events.where("device_id != 8")
+    assert_same_rows(tables["device_events"].drop("seq"), expected_events.drop("seq"))
     kept = tables["device_tasks_before_restore"].drop("backup_id")
     assert_same_rows(kept, stale.where("device_id != 8"))
     assert values(tables["refused_backups"], "backup_id", "verdict") == [(99, "not_json")]

@@ -9,6 +9,7 @@ from focuslake.operators.relational import constant_rows
 from focuslake.operators.validation import validate
 from focuslake.plans import learning
 from focuslake.queries import inputs
+from focuslake.sources.files import Location
 from focuslake.sources.scratch import materialize
 from tests.builders import at, delivered, event, table
 from tests.support import assert_same_rows, only, values
@@ -38,8 +39,8 @@ def test_a_session_does_not_see_its_own_end_even_if_that_is_dated_earlier(spark)
 
 
 def test_without_training_examples_every_score_is_a_half(events, output):
-    long_ago = datetime(2020, 1, 1, tzinfo=UTC)
-    scored = learning.train_and_test(features.downgrade_examples(events), str(output), "m", long_ago)
+    examples, long_ago = features.downgrade_examples(events), datetime(2020, 1, 1, tzinfo=UTC)
+    scored = learning.train_and_test(examples, str(output), "m", long_ago)
     assert set(values(scored, "probability")) == {0.5}
 
 
@@ -49,6 +50,8 @@ def test_training_again_gives_the_same_scores_and_reports_quality(events, output
     assert_same_rows(first, second)
     assert len(set(values(first, "probability"))) > 1
     assert json.loads((output / "m/quality.json").read_text())["examples"] == first.count()
+    saved = learning.Model.load(Location(first.sparkSession, str(output / "m")))
+    assert_same_rows(saved.score(first.drop("label", "probability")), first.drop("label"))
 
 
 def test_quality_counts_ties_as_half_right(spark):

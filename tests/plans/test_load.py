@@ -1,3 +1,6 @@
+import gzip
+from pathlib import Path
+
 import pytest
 
 from focuslake.plans.load import Refusal, load_deliveries
@@ -26,6 +29,14 @@ def test_lines_are_trimmed_and_numbered_across_a_days_files(warehouse, landing,
     assert None not in values(raw, "loaded_at")
 
 
+def test_compressed_files_are_read_too(warehouse, landing, deliver):
+    deliver(day(0), "1\n", "a.json")
+    Path(f"{landing}/arrived_on={day(0)}/b.jsonl.gz").write_bytes(gzip.compress(b"2\n3\n"))
+    load_deliveries(warehouse, landing)
+    lines = values(warehouse.table("raw_events"), "line_no", "body")
+    assert lines == [(1, "1"), (2, "2"), (3, "3")]
+
+
 def test_a_large_file_is_read_in_splits_and_keeps_its_order(warehouse, landing, deliver, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     deliver(day(0), "".join(f"{n}\n" for n in range(1, 2001)), "a.jsonl")

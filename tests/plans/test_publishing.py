@@ -100,7 +100,8 @@ def test_staging_undoes_every_fault_that_loses_nothing(spark, messy_dir, warehou
 
     problems = dict(values(fates, "event_id", "problem"))
     manifest = values(json_lines(output / "manifest/problems"), "problem", "count")
-    assert manifest == [(name, Counter(problems.values())[name]) for name in sorted(faults.DEFAULT_RATES)]
+    counts = Counter(problems.values())
+    assert manifest == [(name, counts[name]) for name in sorted(faults.DEFAULT_RATES)]
     listed = values(json_lines(output / "manifest/events"), "event_id", "problem")
     assert listed == [entry for entry in problems.items() if entry[1] != "none"]
 

@@ -73,7 +73,7 @@ def test_a_daily_run_does_not_start_during_another(warehouse, landing, output):
         runs.run_day(warehouse, landing, day(0), str(output))
 
 
-def test_backfill_resumes_and_leaves_old_days_to_a_rebuild(warehouse, landing, deliver, monkeypatch):
+def test_backfill_resumes_and_old_days_await_a_rebuild(warehouse, landing, deliver, monkeypatch):
     def creation(task):
         return event("task_created", at(), task, event_id=uuid(task))
 

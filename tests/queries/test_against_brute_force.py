@@ -197,6 +197,13 @@ def test_push(spark, dataset):
     assert_same_rows(syncing.sync_push_changes(spark, dataset), cloud.rows.values())
 
 
+def test_refusals(spark, dataset):
+    devices, cloud = fleet(dataset)
+    answers = [answer for device in devices for answer in device.push(cloud)]
+    refused = [row for row in answers if row["outcome"] not in ("inserted", "updated", "deleted")]
+    assert_same_rows(syncing.sync_refusals(spark, dataset), refused)
+
+
 def test_pull_then_push(spark, dataset):
     devices, cloud = fleet(dataset)
     for device in devices:
@@ -209,7 +216,8 @@ def test_pull_then_push(spark, dataset):
 @pytest.mark.datasets("sample", "messy", "hot")
 def test_carry_over(spark, dataset):
     tasks = sorted(input_rows(dataset, "device_tasks"), key=itemgetter("list_pos", "task_id"))
-    lists, logs = grouped(tasks, "device_id"), grouped(input_rows(dataset, "device_events"), "device_id")
+    lists = grouped(tasks, "device_id")
+    logs = grouped(input_rows(dataset, "device_events"), "device_id")
     expected = []
     for device in input_rows(dataset, "devices"):
         today, seq = today_of(device), max(values(logs[device["device_id"]], "seq"), default=0)

@@ -90,6 +90,8 @@ def test_faults_change_only_what_they_say(spark, dataset):
     counts = Counter(values(fates, "problem"))
     for problem, rate in DEFAULT_RATES.items():
         assert abs(counts[problem] - rate * len(fates)) <= 5 * sqrt(rate * len(fates)) + 3
+    manifest = values(assurance.fault_manifest(spark, dataset), "problem", "count")
+    assert manifest == [(problem, counts[problem]) for problem in sorted(DEFAULT_RATES)]
     for fate in fates:
         check_fate(fate, originals[fate["event_id"]])
 
