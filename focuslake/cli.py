@@ -67,6 +67,7 @@ _OPTIONS = {
     "lookback_days": {"type": int, "help": "arrival days to read again (default: %(default)s)"},
     "no_reconciliation": {"action": "store_true", "help": "skip the answer key"},
     "take_over": {"action": "store_true", "help": "start although a killed run holds the lease"},
+    "table": {"help": "name of a warehouse table"},
     "seed": {"type": int},
     "device": {"type": int},
     "file": {"type": Path, "help": "new local file"},
@@ -257,6 +258,13 @@ def stream(warehouse: Warehouse, job: str, source: str, interval: str | None = N
     runner.start(_STREAMS[job], warehouse, source, interval).awaitTermination()
 
 
+@_command
+def compact(warehouse: Warehouse, table: str):
+    """Merge the many small files that a stream or daily runs have added to a table."""
+    with warehouse.transaction() as tables:
+        tables.compact(table)
+
+
 @_command
 def train(spark: SparkSession, warehouse: Warehouse, model: str, output: str, cutoff: date):
     """Fit and save a model, and report its quality."""

@@ -77,6 +77,7 @@ def line_counts(numbered: DataFrame) -> DataFrame:
 def load_report(uploads: DataFrame, raw: DataFrame) -> DataFrame:
     """A dry run: per waiting day, what a load would add, lose or refuse."""
     files = materialize(uploads.groupBy("arrived_on").agg(F.count("*").alias("files")))
+    # One row per day. As literals, the days prune the scan of the raw table.
     waiting_days = [row.arrived_on for row in files.collect()]
     numbered = materialize(number_lines(split_uploads(uploads)))
 

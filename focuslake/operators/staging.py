@@ -9,7 +9,6 @@ from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS
 from focuslake.functions.columns import first_label, is_true
 from focuslake.operators.relational import first_per, not_yet_in, skew_join
 from focuslake.operators.validation import EVENT_COLUMNS, accepted, rejected
-from focuslake.sources.scratch import materialize
 
 STAGED_COLUMNS = ("event_id", "user_id", *EVENT_COLUMNS[1:], *DELIVERY_ORDER)
 VERDICT_COLUMNS = (*DELIVERY_ORDER, "user_id", "event_id", "event_type", "invalid_reason")
@@ -48,9 +47,10 @@ def lookback_start(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> dat
 
 
 def unseen_events(validated: DataFrame, staged: DataFrame | None) -> DataFrame:
-    """The first deliveries of the events that are not staged yet."""
-    events = stage(validated)
-    return events if staged is None else not_yet_in(materialize(events), staged, ["event_id"])
+    """The first deliveries of the events that are not staged yet. ``validated`` is read twice."""
+    if staged is not None:
+        validated = not_yet_in(accepted(validated), staged, ["event_id"])
+    return stage(validated)
 
 
 def drift(incremental: DataFrame, full: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def load_days(tables: Transaction, landing: str, days: Sequence[date]) -> LoadRe
     if not days:
         return result
     numbered = materialize(loading.number_lines(read_lines(tables.spark, landing, days)))
-    for counts in sorted(loading.line_counts(numbered).collect()):
+    counts_per_day = loading.line_counts(numbered).collect()
+    for counts in sorted(counts_per_day):
         if counts.bad_lines:
             refusal = Refusal(counts.arrived_on, counts.bad_file, counts.bad_line_in_file)
             log.warning("refused %s: %s, line %d, is not JSON", *vars(refusal).values())

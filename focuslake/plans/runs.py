@@ -18,6 +18,7 @@ from focuslake.plans.exports import export_marts
 from focuslake.plans.load import Refusal, days_to_load, load_days
 from focuslake.plans.parallel import together
 from focuslake.plans.reviews import publish_reviews
+from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -116,7 +117,9 @@ def _stage_new_events(tables: Transaction, run_days: Sequence[date], lookback_da
     staged = tables.get("stage_events")
     start = date.min if staged is None else staging.lookback_start(staged, lookback_days)
     window = [day for day in tables.day_folders("raw_events") if day >= start]
-    events = staging.unseen_events(validate(tables.read_days("raw_events", window)), staged)
+    validated = validate(tables.read_days("raw_events", window))
+    typed = materialize(validated.select(*staging.STAGED_COLUMNS, "invalid_reason"))
+    events = staging.unseen_events(typed, staged)
     # Rows of other days were loaded earlier without being staged; the first run picks them up.
     arrived_on = F.col("arrived_on")
     added_by = F.when(arrived_on.isin(*run_days), arrived_on).otherwise(run_days[0])

@@ -112,6 +112,12 @@ class Transaction(Snapshot):
             kept.pop(day, None)
         self._set(name, rows, [*kept.values(), *self._write(name, rows, by_day)], by_day)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small writes have fragmented into well-sized files."""
+        by_day = self._entry(name)["day_column"]
+        rows = self[name].hint("rebalance", by_day) if by_day else self[name].hint("rebalance")
+        self.replace(name, rows, by_day)
+
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet data the table's contents without copying or ever changing it."""
         rows = self.spark.read.schema(schema).parquet(path)

@@ -22,7 +22,7 @@ from focuslake.functions.events import (
     is_urgent_creation,
 )
 from focuslake.operators import quality, sessions, staging, urgency
-from focuslake.operators.relational import not_yet_in, replace_rows, skew_join, union_all
+from focuslake.operators.relational import replace_rows, skew_join, union_all
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import together
 from focuslake.sources.scratch import materialize
@@ -37,9 +37,7 @@ def _validated(batch: DataFrame) -> DataFrame:
 
 def _append_unseen(tables: Transaction, name: str, validated: DataFrame) -> DataFrame:
     """Append the first deliveries of events that the table lacks, and return them."""
-    if name in tables:
-        validated = not_yet_in(accepted(validated), tables[name], ["event_id"])
-    return tables.append(name, staging.stage(validated))
+    return tables.append(name, staging.unseen_events(validated, tables.get(name)))
 
 
 def _route_lines(tables: Transaction, batch: DataFrame) -> None:
@@ -89,6 +87,7 @@ def _upsert(
 
 
 def _distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:
+    """The days to rewrite. The calendar, not the amount of data, bounds their number."""
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 

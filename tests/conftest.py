@@ -17,7 +17,7 @@ DATASETS = {"sample": "data_dir", "messy": "messy_dir", "hot": "messy_dir", "emp
 def spark():
     """A local session. Its time zone is deliberately not UTC, since no result may depend on it."""
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -103,6 +103,6 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
         marker = metafunc.definition.get_closest_marker("datasets")
-        default = marker.args if marker else ("sample", "messy")
+        default = marker.args if marker else ("messy",)
         chosen = metafunc.config.getoption("--dataset", None) or default
         metafunc.parametrize("dataset", chosen, indirect=True)

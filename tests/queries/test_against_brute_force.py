@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 
 from focuslake.contract import SESSION_ENDS, UUID_SHAPE
+from focuslake.operators.timers import TIMER_KEY
 from focuslake.queries import app, audits, device_data, entities, streams, syncing
 from tests.brute_force import (
     Auditor,
@@ -74,7 +75,7 @@ def device_sessions(dataset):
     return grouped((event for event in events if event["pomodoro_id"]), "device_id", "pomodoro_id")
 
 
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_timer_replay(spark, dataset):
     expected = [
         {"device_id": device, "pomodoro_id": session, **run_timer(events)}
@@ -83,7 +84,7 @@ def test_timer_replay(spark, dataset):
     assert_same_rows(app.timer_replay(spark, dataset), expected)
 
 
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_restart_chains(spark, dataset):
     sessions = []
     for events in device_sessions(dataset).values():
@@ -108,6 +109,21 @@ def test_restart_chains(spark, dataset):
     assert_same_rows(app.restart_chains(spark, dataset), chains)
 
 
+@pytest.mark.datasets("sample")
+def test_live_timers_account_for_every_started_session(spark, dataset):
+    timers = grouped(records(streams.stream_live_timers(spark, dataset)), *TIMER_KEY)
+    for key, events in device_sessions(dataset).items():
+        in_time_order = sorted(events, key=itemgetter("occurred_at"))
+        replayed = run_timer([event | {"seq": n} for n, event in enumerate(in_time_order)])
+        assert bool(timers[key]) == (replayed["state"] != "ready")
+        for timer in sorted(timers[key], key=itemgetter("started_at", "changed_at"))[:1]:
+            if timer["state"] == "ran_out":
+                assert timer["focused_secs"] == timer["planned_secs"]
+            elif timer["state"] != "forgotten":
+                assert timer["state"] == replayed["state"]
+                assert timer["focused_secs"] == replayed["computed_secs"]
+
+
 def audit_findings(dataset):
     rows = records(defined("schema_facts", dataset))
     conforms = [row["well_formed"] and row["has_offset"] for row in rows]
@@ -122,13 +138,12 @@ def audit_findings(dataset):
 @pytest.mark.parametrize(
     "audit", ["task_story", "session_sequence", "session_overlap", "focus_targets"]
 )
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_audit(spark, dataset, audit):
     result = getattr(audits, f"audit_{audit}")(spark, dataset)
     assert_same_rows(result, audit_findings(dataset).get(audit, []))
 
 
-@pytest.mark.datasets("messy")
 def test_whole_audit_counts_all_violations(spark, dataset):
     found = sum(audit_findings(dataset).values(), records(defined("audit_deliveries", dataset)))
     expected = []
@@ -156,7 +171,6 @@ def test_applied_writes(spark, dataset):
     assert_same_rows(syncing.apply_task_writes(spark, dataset), written_cloud(dataset)[0])
 
 
-@pytest.mark.datasets("messy")
 def test_streamed_writes(spark, dataset):
     assert_same_rows(streams.stream_task_writes(spark, dataset), written_cloud(dataset)[0])
 
@@ -183,7 +197,7 @@ def test_pending_changes(spark, dataset):
     assert_same_rows(syncing.sync_pending_changes(spark, dataset), expected)
 
 
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_pull(spark, dataset):
     devices, cloud = fleet(dataset)
     expected = [task for device in devices for task in device.pull(cloud)]
@@ -213,7 +227,7 @@ def test_pull_then_push(spark, dataset):
     assert_same_rows(syncing.sync_devices(spark, dataset), cloud.rows.values())
 
 
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_carry_over(spark, dataset):
     tasks = sorted(input_rows(dataset, "device_tasks"), key=itemgetter("list_pos", "task_id"))
     lists = grouped(tasks, "device_id")

@@ -4,6 +4,7 @@ from uuid import UUID
 
 import pytest
 
+from focuslake.plans.exports import MART_ORDERS
 from focuslake.queries import definitions, deliveries, device_data, streams
 from focuslake.queries.catalog import all_queries
 from tests.support import assert_same_rows, defined, records, values
@@ -18,8 +19,14 @@ def check(spark, name, dataset):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if not name.startswith("stream")])
-def test_batch_query(spark, name, dataset):
+@pytest.mark.parametrize("name", DEFINED)
+def test_query(spark, name, dataset):
+    check(spark, name, dataset)
+
+
+@pytest.mark.datasets("sample", "empty")
+@pytest.mark.parametrize("name", ["stage_events", "quarantine_events", *MART_ORDERS])
+def test_warehouse_table(spark, name, dataset):
     check(spark, name, dataset)
 
 
@@ -41,13 +48,6 @@ def test_query_with_hot_keys_split(spark, name, dataset):
     check(spark, name, dataset)
 
 
-@pytest.mark.datasets("messy")
-@pytest.mark.parametrize("name", [name for name in DEFINED if name.startswith("stream")])
-def test_stream(spark, name, dataset):
-    check(spark, name, dataset)
-
-
-@pytest.mark.datasets("messy")
 def test_streamed_sessions_are_those_of_the_timely_events(spark, dataset):
     expected = defined("focus_sessions", dataset, stage_events=defined("timely_events", dataset))
     assert_same_rows(streams.stream_focus_sessions(spark, dataset), expected)

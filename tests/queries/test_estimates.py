@@ -16,6 +16,7 @@ from tests.support import defined, records, values
 CUTOFF = datetime(2025, 12, 1, tzinfo=UTC)
 
 
+@pytest.mark.datasets("sample")
 def test_active_counts_are_within_five_percent(spark, dataset):
     days = grouped(records(defined("stage_events", dataset)), "local_date")
     rows = records(metrics.approx_active_counts(spark, dataset))
@@ -30,6 +31,7 @@ def test_active_counts_are_within_five_percent(spark, dataset):
             assert abs(row[estimate] - exact) <= max(2, 0.05 * exact)
 
 
+@pytest.mark.datasets("sample")
 def test_percentiles_are_values_at_about_the_right_rank(spark, dataset):
     groups = {}
     for task in records(defined("urgent_tasks", dataset)):
@@ -48,6 +50,7 @@ def test_percentiles_are_values_at_about_the_right_rank(spark, dataset):
             assert any(abs(rank - percent * size / 100) <= size / 100 + 1 for rank in ranks)
 
 
+@pytest.mark.datasets("sample")
 def test_fates_equal_those_of_a_very_long_walk(spark, dataset):
     states = [*QUADRANTS, "task_completed", "task_deleted"]
     fates = grouped(records(metrics.quadrant_fate_probabilities(spark, dataset)), "user_id")
@@ -72,6 +75,7 @@ def test_fates_equal_those_of_a_very_long_walk(spark, dataset):
             assert row["p_done"] + row["p_deleted"] <= 1
 
 
+@pytest.mark.datasets("sample")
 def test_segments_put_each_user_with_the_nearest_centre(spark, dataset):
     quadrants = grouped(records(defined("focus_by_quadrant", dataset)), "user_id")
     secs = {
@@ -96,6 +100,7 @@ def test_segments_put_each_user_with_the_nearest_centre(spark, dataset):
     assert (own**2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.datasets("sample")
 def test_every_recent_urgent_task_gets_a_score(spark, dataset):
     rows = records(predictions.predict_downgrade(spark, dataset))
     recent = [t for t in records(defined("urgent_tasks", dataset)) if t["created_at"] >= CUTOFF]
@@ -104,6 +109,7 @@ def test_every_recent_urgent_task_gets_a_score(spark, dataset):
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
+@pytest.mark.datasets("sample")
 def test_every_recent_complete_session_gets_a_score(spark, dataset):
     rows = records(predictions.predict_abandonment(spark, dataset))
     assert values(rows, "user_id", "pomodoro_id", "label") == sorted(
@@ -127,6 +133,7 @@ def test_models_beat_any_constant_on_held_out_examples(spark, query, least_area)
     assert np.mean((scores - labels) ** 2) < labels.var()
 
 
+@pytest.mark.datasets("sample")
 def test_commentary_quotes_only_the_numbers_of_its_week(spark, dataset):
     weeks = grouped(records(defined("weekly_review", dataset)), "user_id", "week")
     rows = records(publications.weekly_review_commentary(spark, dataset))

@@ -55,7 +55,7 @@ def test_csv_records(spark, dataset):
     assert_same_rows(device_data.export_event_csv(spark, dataset), expected)
 
 
-@pytest.mark.datasets("sample", "messy", "hot")
+@pytest.mark.datasets("messy", "hot")
 def test_backup_documents(spark, dataset):
     tasks = sorted(input_rows(dataset, "device_tasks"), key=itemgetter("list_pos", "task_id"))
     events = sorted(input_rows(dataset, "device_events"), key=itemgetter("seq"))

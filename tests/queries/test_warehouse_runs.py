@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from operator import itemgetter
 
 import pyarrow as pa
-import pytest
 
 from focuslake.operators.checks import RULE_SEVERITIES
 from focuslake.operators.staging import STAGED_COLUMNS
@@ -31,7 +30,6 @@ def expected_failures(dataset, raw) -> dict[str, int]:
     }
 
 
-@pytest.mark.datasets("messy")
 def test_full_rebuild_reports_every_table_and_check(spark, dataset):
     raw = defined("load_raw_events", dataset)
     expected = [("raw_events", "table", "built", raw.num_rows)]
@@ -44,7 +42,6 @@ def test_full_rebuild_reports_every_table_and_check(spark, dataset):
     assert values(report, "name", "kind", "status", "row_count") == sorted(expected)
 
 
-@pytest.mark.datasets("messy")
 def test_daily_run_updates_the_mart_with_the_next_day(spark, dataset):
     old = input_rows(dataset, "raw_events")
     latest = max(values(old, "arrived_on"), default=date.max)
@@ -83,13 +80,11 @@ def staged_day_by_day(dataset) -> dict[str, dict]:
     return staged
 
 
-@pytest.mark.datasets("messy")
 def test_backfill_equals_one_run_per_day(spark, dataset):
     result = ingestion.backfill_arrival_days(spark, dataset)
     assert_same_rows(result, staged_day_by_day(dataset).values())
 
 
-@pytest.mark.datasets("messy")
 def test_drift_lists_the_differences_from_a_full_refresh(spark, dataset):
     refreshed = defined("stage_events", dataset, raw_events=defined("load_raw_events", dataset))
     sides = {
@@ -110,7 +105,6 @@ def test_drift_lists_the_differences_from_a_full_refresh(spark, dataset):
     assert_same_rows(ingestion.incremental_drift(spark, dataset), expected)
 
 
-@pytest.mark.datasets("messy")
 def test_column_checks_fail_only_on_focus_without_a_quadrant(spark, dataset):
     rows = records(assurance.column_checks(spark, dataset))
     missing_keys = defined("daily_focus_metrics", dataset)["day_quadrant_key"].null_count
@@ -121,7 +115,6 @@ def test_column_checks_fail_only_on_focus_without_a_quadrant(spark, dataset):
         assert row["status"] == ("error" if row["failures"] else "pass")
 
 
-@pytest.mark.datasets("messy")
 def test_exports_hold_all_rows_and_cells_of_the_marts(spark, dataset):
     expected = []
     for name in MART_ORDERS:

@@ -44,6 +44,15 @@ def test_days_are_replaced_whole_and_pruned_when_read(warehouse, numbers):
     assert values(warehouse.snapshot().read_days("t", [day(1)]), "n") == []
 
 
+def test_compacting_keeps_the_rows(warehouse, numbers):
+    with warehouse.transaction() as tables:
+        for number in range(3):
+            tables.append("t", numbers(number))
+        tables.compact("t")
+    assert len(warehouse.table("t").inputFiles()) == 1
+    assert values(warehouse.table("t"), "n") == [0, 1, 2]
+
+
 def test_appending_another_schema_fails(warehouse, numbers):
     with pytest.raises(WarehouseError, match="schema of t"), warehouse.transaction() as tables:
         tables.append("t", numbers(1))
