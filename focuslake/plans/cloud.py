@@ -56,7 +56,11 @@ def push_changes(warehouse: Warehouse) -> None:
 
 
 def sync_devices(warehouse: Warehouse) -> None:
-    """For every signed-in device: pull the cloud's tasks, merge, and push what still differs."""
+    """For every signed-in device: pull the cloud's tasks, merge, and push what still differs.
+
+    Like a push, this advances ``sync_snapshots`` only by what the cloud confirmed, lists the rest
+    in ``refused_changes``, and counts both per device in ``sync_report``.
+    """
     with warehouse.transaction() as tables:
         devices, tasks, snapshots, cloud = (tables[name] for name in SYNC_TABLES)
         syncing = sync.accounts(devices)

@@ -5,7 +5,6 @@ when an id is safe to forget. The jobs that drop retries look ids up in their st
 of in streaming state. They match the batch results as long as days arrive in ascending order.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -70,25 +69,18 @@ def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
     touched = sessions.session_events(new).select(*SESSION_KEY).distinct()
     history = sessions.session_events(tables["session_stream_events"])
     their_events = materialize(skew_join(history, touched, SESSION_KEY, "left_semi"))
-    rebuilt = materialize(sessions.rebuild_sessions(their_events))
-    _upsert(tables, "live_sessions", rebuilt, SESSION_KEY, "focus_date")
 
-
-def _upsert(
-    tables: Transaction, name: str, rows: DataFrame, keys: Sequence[str], by_day: str
-) -> None:
-    """Put the rows into a table stored by day. A row may move from one day to another."""
-    days = []
-    if name in tables:
-        outdated = tables[name].join(rows, list(keys), "left_semi")
-        days = _distinct_days(outdated.unionByName(rows), by_day)
-        rows = replace_rows(tables.read_days(name, days), rows.select(*keys), rows)
-    tables.replace_days(name, rows.hint("rebalance", by_day), by_day, days)
+    # Before and after this batch, a session is stored under the day of one of its events or none.
+    days = [*_local_dates(their_events), None]
+    rows = sessions.rebuild_sessions(their_events)
+    if "live_sessions" in tables:
+        rows = replace_rows(tables.read_days("live_sessions", days), touched, rows)
+    tables.replace_days("live_sessions", rows.hint("rebalance", "focus_date"), "focus_date", days)
 
 
-def _distinct_days(rows: DataFrame, day_column: str) -> list[date | None]:
+def _local_dates(events: DataFrame) -> list[date]:
     """The days to rewrite. The calendar, not the amount of data, bounds their number."""
-    return [day for (day,) in rows.select(day_column).distinct().collect()]
+    return [day for (day,) in events.select("local_date").distinct().collect()]
 
 
 def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
@@ -111,7 +103,7 @@ def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
     )
     days = []
     if "live_daily_focus" in tables:
-        days = _distinct_days(new, "local_date")
+        days = _local_dates(new)
         amounts = amounts.unionByName(tables.read_days("live_daily_focus", days))
     totals = amounts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in amounts.columns[len(keys) :]))
     by_day = totals.hint("rebalance", "local_date")

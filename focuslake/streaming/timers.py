@@ -106,11 +106,13 @@ def timer_changes(device_events: DataFrame) -> DataFrame:
     # Executors then get the state function with each task and need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     planned_secs = F.expr(f"greatest(coalesce(payload.planned_secs, {DEFAULT_PLANNED_SECS}), 0)")
-    events = device_events.withWatermark("occurred_at", ALLOWED_LATENESS).where(
-        is_focus_event() & F.isnotnull("pomodoro_id")
-    )
+    # One device whose clock is far ahead would otherwise run out everybody's timers.
+    latest_credible = f"now() + interval {ALLOWED_LATENESS}"
     timers = (
-        events.select(
+        device_events.where(f"occurred_at between timestamp_seconds(0) and {latest_credible}")
+        .withWatermark("occurred_at", ALLOWED_LATENESS)
+        .where(is_focus_event() & F.isnotnull("pomodoro_id"))
+        .select(
             *TIMER_KEY,
             "occurred_at",
             F.unix_micros("occurred_at").alias("micros"),

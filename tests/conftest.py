@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from focuslake.operators.ordered import HOT_KEY_ROWS_SETTING
+from focuslake.session import RECOMMENDED_SETTINGS
 from focuslake.sources.warehouse import Warehouse
 from tests.builders import write_tables
 from tests.messy_data import MessyTables
@@ -17,13 +18,13 @@ DATASETS = {"sample": "data_dir", "messy": "messy_dir", "hot": "messy_dir", "emp
 def spark():
     """A local session. Its time zone is deliberately not UTC, since no result may depend on it."""
     settings = {
+        **RECOMMENDED_SETTINGS,
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -15,6 +15,7 @@ SESSIONS = {
     "never started": [("paused", 3), ("finished", 4)],
     "paused": [("started", 2900), ("paused", 2902)],
     "running": [("started", 2990), ("paused", 2993), ("resumed", 3000)],
+    "clock centuries ahead": [("started", 300_000_000)],
 }
 
 
