@@ -12,7 +12,6 @@ from focuslake.operators.device_log import event_json, log_row
 from focuslake.operators.ordered import count_before, last_before, scan
 from focuslake.operators.relational import evaluate_once, first_per, skew_join, union_all
 from focuslake.operators.validation import accepted, validate
-from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import PAYLOAD, SUBTASKS
 
 # The tag by which the app knows its own backups.
@@ -197,15 +196,12 @@ def recoverable_events(checked: DataFrame, validated: DataFrame) -> DataFrame:
         "local_date",
         "focused_secs",
     )
-    candidates = materialize(first_per(entries, ["event_id"], ["backup_id", "entry_no"]))
-    verdicts = validated.select("event_id", F.isnull("invalid_reason").alias("accepted"))
-    delivered = (
-        skew_join(verdicts, candidates.select("event_id"), ["event_id"], "left_semi")
-        .groupBy("event_id")
-        .agg(F.bool_or("accepted").alias("staged"))
+    delivered = validated.groupBy("event_id").agg(
+        F.bool_or(F.isnull("invalid_reason")).alias("staged")
     )
     return (
-        candidates.join(delivered, "event_id", "left")
+        first_per(entries, ["event_id"], ["backup_id", "entry_no"])
+        .join(delivered, "event_id", "left")
         .where("staged is not true")
         .withColumn("cause", F.expr("if(staged is null, 'not_delivered', 'quarantined')"))
         .drop("staged")

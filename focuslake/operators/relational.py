@@ -34,14 +34,21 @@ def skew_join(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def not_yet_in(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key a much larger table lacks. The batch is read twice.
+def first_unseen(
+    batch: DataFrame, history: DataFrame | None, key: str, order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """A batch's first row for each key that a much larger table, with one row per key, lacks.
 
-    An anti join alone would shuffle every key of the history. Here the history is first narrowed
-    to the batch's keys, which needs no shuffle whenever Spark finds those small enough.
+    The history is first narrowed to the batch's keys, which takes no shuffle of it whenever Spark
+    finds those small enough. The batch is read twice, but its rows are shuffled once.
     """
-    known = history.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    return skew_join(batch, known, keys, "left_anti").select(*batch.columns)
+    firsts = first_per(batch, [key], order)
+    if history is None:
+        return firsts
+    seen = history.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    # Spark would move an anti join ahead of the deduplication, where copies are still skewed.
+    marked = firsts.join(seen.withColumn("_seen", F.lit(True)), key, "left")
+    return marked.where("_seen is null").select(*batch.columns)
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -11,21 +11,23 @@ from focuslake.functions.rounding import exact, ratio
 from focuslake.operators.ordered import count_before, count_overall, scan
 from focuslake.operators.relational import skew_join
 
+# The columns of an event that sessions are built from.
+SESSION_INPUTS = (
+    *SESSION_KEY,
+    *STORY_ORDER,
+    "event_type",
+    "task_id",
+    "quadrant",
+    "local_date",
+    "planned_secs",
+    "focused_secs",
+    "early",
+    "reason",
+)
+
 
 def session_events(events: DataFrame) -> DataFrame:
-    """The rows and columns that sessions are built from."""
-    return events.where("pomodoro_id is not null").select(
-        *SESSION_KEY,
-        *STORY_ORDER,
-        "event_type",
-        "task_id",
-        "quadrant",
-        "local_date",
-        "planned_secs",
-        "focused_secs",
-        "early",
-        "reason",
-    )
+    return events.where("pomodoro_id is not null").select(*SESSION_INPUTS)
 
 
 def _session_facts() -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS
 from focuslake.functions.columns import first_label, is_true
-from focuslake.operators.relational import first_per, not_yet_in, skew_join
+from focuslake.operators.relational import first_per, first_unseen, skew_join
 from focuslake.operators.validation import EVENT_COLUMNS, accepted, rejected
 
 STAGED_COLUMNS = ("event_id", "user_id", *EVENT_COLUMNS[1:], *DELIVERY_ORDER)
@@ -32,9 +32,8 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 def quarantine(validated: DataFrame) -> DataFrame:
     """:func:`quarantine_rows` plus ``recovered``: whether a valid copy of the event also came."""
     bad = quarantine_rows(validated)
-    good_ids = accepted(validated).select("event_id")
-    recovered = skew_join(good_ids, bad.select("event_id").distinct(), ["event_id"], "left_semi")
-    flags = recovered.distinct().withColumn("recovered", F.lit(True))
+    has_both = F.bool_or(F.isnull("invalid_reason")) & F.bool_or(F.isnotnull("invalid_reason"))
+    flags = validated.groupBy("event_id").agg(has_both.alias("recovered")).where("recovered")
     return skew_join(bad, flags, ["event_id"], "left").select(
         *bad.columns, is_true("recovered").alias("recovered")
     )
@@ -48,9 +47,8 @@ def lookback_start(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> dat
 
 def unseen_events(validated: DataFrame, staged: DataFrame | None) -> DataFrame:
     """The first deliveries of the events that are not staged yet. ``validated`` is read twice."""
-    if staged is not None:
-        validated = not_yet_in(accepted(validated), staged, ["event_id"])
-    return stage(validated)
+    deliveries = accepted(validated).select(*STAGED_COLUMNS)
+    return first_unseen(deliveries, staged, "event_id", DELIVERY_ORDER)
 
 
 def drift(incremental: DataFrame, full: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from focuslake.contract import QUADRANTS
 from focuslake.functions.columns import first_label, is_true
 from focuslake.functions.text import is_one_of
-from focuslake.operators.relational import first_per, skew_join, union_all
+from focuslake.operators.relational import first_unseen, skew_join, union_all
 
 # The columns that an upsert sets.
 WRITTEN_COLUMNS = (
@@ -52,9 +52,9 @@ def visible_to(cloud: DataFrame, callers: DataFrame) -> DataFrame:
     return skew_join(cloud.where("deleted_at is null"), callers, ["user_id"])
 
 
-def distinct_writes(writes: DataFrame) -> DataFrame:
-    """One row per ``write_id``; clients resend a request until it is acknowledged."""
-    return first_per(writes, ["write_id"], ["received_at"])
+def distinct_writes(writes: DataFrame, judged_before: DataFrame | None = None) -> DataFrame:
+    """One row per new ``write_id``; clients resend a request until it is acknowledged."""
+    return first_unseen(writes, judged_before, "write_id", ["received_at"])
 
 
 def judge_writes(cloud: DataFrame, writes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from focuslake.operators import sync, task_writes
-from focuslake.operators.relational import not_yet_in, replace_rows, skew_join
+from focuslake.operators.relational import replace_rows, skew_join
 from focuslake.plans.parallel import keep_all, together
 from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, Warehouse
@@ -24,10 +24,8 @@ def merge_batch(tables: Transaction, writes: DataFrame) -> None:
     ``refused_writes`` keeps the refused ones whole, with their reason.
     """
     cloud = tables["cloud_tasks"]
-    writes = task_writes.distinct_writes(writes)
-    if "write_outcomes" in tables:
-        writes = not_yet_in(writes, tables["write_outcomes"], ["write_id"])
-    judged = materialize(task_writes.judge_writes(cloud, materialize(writes)))
+    new = materialize(task_writes.distinct_writes(writes, tables.get("write_outcomes")))
+    judged = materialize(task_writes.judge_writes(cloud, new))
     together(
         tables.spark,
         lambda: tables.replace("cloud_tasks", task_writes.merge_writes(cloud, judged)),

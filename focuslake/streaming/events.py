@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from focuslake.contract import LOOKBACK_DAYS, SESSION_KEY, TASK_KEY
+from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS, SESSION_KEY, STORY_ORDER, TASK_KEY
 from focuslake.functions.clock import MICROS_PER_DAY, local_day
 from focuslake.functions.columns import named
 from focuslake.functions.events import (
@@ -21,7 +21,7 @@ from focuslake.functions.events import (
     is_urgent_creation,
 )
 from focuslake.operators import quality, sessions, staging, urgency
-from focuslake.operators.relational import replace_rows, skew_join, union_all
+from focuslake.operators.relational import first_unseen, replace_rows, skew_join, union_all
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import together
 from focuslake.sources.scratch import materialize
@@ -34,9 +34,10 @@ def _validated(batch: DataFrame) -> DataFrame:
     return validate(spread(batch.drop("source_file", "loaded_at")))
 
 
-def _append_unseen(tables: Transaction, name: str, validated: DataFrame) -> DataFrame:
-    """Append the first deliveries of events that the table lacks, and return them."""
-    return tables.append(name, staging.unseen_events(validated, tables.get(name)))
+def _append_unseen(tables: Transaction, name: str, deliveries: DataFrame) -> DataFrame:
+    """Append the first of the accepted deliveries of each event that the table lacks."""
+    unseen = first_unseen(deliveries, tables.get(name), "event_id", DELIVERY_ORDER)
+    return tables.append(name, unseen)
 
 
 def _route_lines(tables: Transaction, batch: DataFrame) -> None:
@@ -50,21 +51,27 @@ def _route_lines(tables: Transaction, batch: DataFrame) -> None:
 
 def _stage_events(tables: Transaction, batch: DataFrame) -> None:
     validated = materialize(staging.without_accepted_bodies(_validated(batch)))
+    deliveries = accepted(validated).select(*staging.STAGED_COLUMNS)
     together(
         tables.spark,
-        lambda: _append_unseen(tables, "live_events", validated),
+        lambda: _append_unseen(tables, "live_events", deliveries),
         lambda: tables.append("live_quarantine", staging.quarantine_rows(validated)),
     )
 
 
 def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
     """Rebuild only the sessions that the batch adds to, and rewrite only their days."""
-    validated = materialize(accepted(_validated(batch)).drop("body"))
     too_late = delay_days() > LOOKBACK_DAYS
+    late_body = F.when(too_late, F.col("body")).alias("body")
+    deliveries = materialize(
+        accepted(_validated(batch)).select("event_id", *sessions.SESSION_INPUTS, late_body)
+    )
+    timely = deliveries.where(~too_late).drop("body")
+    late = deliveries.where(too_late).select(*DELIVERY_ORDER, "user_id", "event_id", "body")
     new, _ = together(
         tables.spark,
-        lambda: _append_unseen(tables, "session_stream_events", validated.where(~too_late)),
-        lambda: tables.append("too_late_events", validated.where(too_late).drop("invalid_reason")),
+        lambda: _append_unseen(tables, "session_stream_events", timely),
+        lambda: tables.append("too_late_events", late),
     )
     touched = sessions.session_events(new).select(*SESSION_KEY).distinct()
     history = sessions.session_events(tables["session_stream_events"])
@@ -85,7 +92,9 @@ def _local_dates(events: DataFrame) -> list[date]:
 
 def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
     """Add the batch's new session ends to the totals of their days."""
-    ends = materialize(accepted(_validated(batch)).where(is_session_end()).drop("body"))
+    keys = ("user_id", "local_date", "quadrant")
+    needed = ("event_id", *DELIVERY_ORDER, *keys, "event_type", "focused_secs")
+    ends = materialize(accepted(_validated(batch)).where(is_session_end()).select(*needed))
     too_late = delay_days() > LOOKBACK_DAYS
     ignored = ends.where(too_late).groupBy("arrived_on").agg(F.count("*").alias("ends"))
     new, _ = together(
@@ -94,7 +103,6 @@ def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
         lambda: tables.append("too_late_session_ends", ignored),
     )
 
-    keys = ("user_id", "local_date", "quadrant")
     amounts = new.select(
         *keys,
         "focused_secs",
@@ -114,7 +122,8 @@ def _raise_alerts(tables: Transaction, batch: DataFrame) -> None:
     """Append the pairs of a creation and a downgrade that this batch completes."""
     name, is_relevant = "alert_stream_events", is_urgent_creation() | is_downgrade()
     history = tables.get(name)
-    timely = accepted(_validated(batch)).where(delay_days() <= LOOKBACK_DAYS).drop("body")
+    needed = ("event_id", *TASK_KEY, *STORY_ORDER, "event_type", "quadrant", "from_quadrant")
+    timely = accepted(_validated(batch)).where(delay_days() <= LOOKBACK_DAYS).select(*needed)
     new = _append_unseen(tables, name, materialize(timely)).where(is_relevant)
     alerts = [urgency.quick_downgrades(new, new)]
     if history is not None:

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from focuslake.operators import audit, focus, review, sessions, staging, strict, tasks
-from focuslake.operators.relational import skew_join
+from focuslake.operators.relational import first_unseen, skew_join
 from focuslake.operators.validation import validate
 from focuslake.queries import app
 from focuslake.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import final_plan, values
 
 
 @pytest.fixture
@@ -36,6 +36,14 @@ def test_copies_and_rankings_are_cut_down_before_their_shuffles(raw):
     assert shuffles(plan) == 3
 
 
+def test_copies_in_a_batch_are_cut_down_before_they_meet_the_history(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = spark.range(1000).selectExpr("id % 3 as key", "id")
+    unseen = first_unseen(batch, spark.range(2).toDF("key"), "key", ["id"])
+    assert re.search(r"Exchange hashpartitioning\(key.*\n.*GroupLimit.*Partial", final_plan(unseen))
+    assert values(unseen, "key", "id") == [(2, 2)]
+
+
 def test_all_steps_of_a_scan_share_one_shuffle_and_one_sort(raw):
     plan = final_plan(audit.task_story_violations(audit.audited_log(strict.check_schema(raw))))
     assert shuffles(plan) == 1
