@@ -15,8 +15,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from focuslake.contract import LOOKBACK_DAYS
-from focuslake.operators import faults, features, staging
-from focuslake.operators.validation import validate
+from focuslake.operators import faults, features
 from focuslake.plans import (
     checking,
     cloud,
@@ -66,6 +65,8 @@ _OPTIONS = {
     "cutoff": {**_DAY, "help": "learn from before this day (UTC), and test from it on"},
     "lookback_days": {"type": int, "help": "arrival days to read again (default: %(default)s)"},
     "no_reconciliation": {"action": "store_true", "help": "skip the answer key"},
+    "accept_damaged": {"action": "store_true", "help": "also load lines that are not JSON"},
+    "repair": {"action": "store_true", "help": "also bring staging in line with the raw table"},
     "take_over": {"action": "store_true", "help": "start although a killed run holds the lease"},
     "table": {"help": "name of a warehouse table"},
     "seed": {"type": int},
@@ -112,9 +113,11 @@ def land(spark: SparkSession, data: str, landing: str):
 
 
 @_command
-def load_days(warehouse: Warehouse, landing: str, day: date | None = None):
+def load_days(
+    warehouse: Warehouse, landing: str, day: date | None = None, accept_damaged: bool = False
+):
     """Replace all delivered days of the raw table, or one."""
-    result = load.load_deliveries(warehouse, landing, day)
+    result = load.load_deliveries(warehouse, landing, day, accept_damaged)
     for loaded, rows in result.rows_by_day.items():
         print(f"loaded {loaded}: {rows:,} rows")
     return not result.refused
@@ -156,11 +159,9 @@ def backfill(
 
 
 @_command
-def drift(warehouse: Warehouse):
+def drift(warehouse: Warehouse, repair: bool = False):
     """Count the staged events that a full rebuild would change."""
-    tables = warehouse.snapshot()
-    refreshed = staging.stage(validate(tables["raw_events"]))
-    staging.drift(tables["stage_events"], refreshed).groupBy("drift").count().show()
+    runs.find_drift(warehouse, repair).groupBy("drift").count().show()
 
 
 @_command
@@ -172,9 +173,10 @@ def audit(warehouse: Warehouse):
 
 @_command
 def export_marts(spark: SparkSession, warehouse: Warehouse, output: str):
-    """Publish the marts as CSV, and the dashboard's numbers as JSON."""
+    """Publish the marts as CSV, and the dashboard's numbers and chart data as JSON."""
     exports.export_marts(warehouse.snapshot(), output, source=warehouse.root.path)
     exports.publish_dashboard(spark, output)
+    exports.publish_charts(spark, output)
 
 
 @_command
@@ -265,6 +267,13 @@ def compact(warehouse: Warehouse, table: str):
         tables.compact(table)
 
 
+@_command
+def list_unused(warehouse: Warehouse):
+    """List the table folders that can be removed while no job is running."""
+    for folder in warehouse.snapshot().unused_folders():
+        print(folder)
+
+
 @_command
 def train(spark: SparkSession, warehouse: Warehouse, model: str, output: str, cutoff: date):
     """Fit and save a model, and report its quality."""

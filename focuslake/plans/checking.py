@@ -1,6 +1,7 @@
 """Testing the warehouse: column checks, business rules, reconciliation and the log audit."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from focuslake.operators import audit, checks, reconcile
 from focuslake.operators.relational import count_rows
 from focuslake.plans.models import MODEL_TABLES, refresh_schema_checks
 from focuslake.plans.parallel import keep_all
-from focuslake.sources.warehouse import Transaction, Warehouse
+from focuslake.sources.warehouse import Transaction, Warehouse, rebalanced
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def run_checks(tables: Transaction, with_reconciliation: bool = True) -> RunRepo
             tables["focus_by_quadrant"], tables["downgrade_summary"], tables["answer_key_summary"]
         ).where("not matches")
         severities |= {"reconcile_daily_focus": "error", "reconcile_metrics": "error"}
-    failures = keep_all(tables.spark, tables.replace, findings)
+    failures = keep_all(tables.spark, partial(_keep_findings, tables), findings)
 
     failing_rows = {table.removeprefix("failed_"): rows for table, rows in failures.items()}
     broken_rules = failing_rows.pop("business_rules")
@@ -72,4 +73,10 @@ def audit_event_log(warehouse: Warehouse) -> DataFrame:
 
 
 def store_violations(tables: Transaction, checked: DataFrame) -> DataFrame:
-    return audit.violation_counts(tables.replace("audit_violations", audit.all_violations(checked)))
+    """:func:`audit_event_log` for the stored result of a schema check."""
+    violations = _keep_findings(tables, "audit_violations", audit.all_violations(checked))
+    return audit.violation_counts(violations)
+
+
+def _keep_findings(tables: Transaction, name: str, findings: DataFrame) -> DataFrame:
+    return tables.replace(name, rebalanced(findings))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from focuslake.operators.dashboard import headline_numbers
+from focuslake.operators.focus import weekly_share_grid
 from focuslake.operators.relational import count_rows, union_all
+from focuslake.operators.urgency import lag_histogram
 from focuslake.plans.parallel import together
 from focuslake.sources.csv_files import read_csv, write_csv
 from focuslake.sources.files import Location, publishing
@@ -93,3 +95,12 @@ def publish_dashboard(spark: SparkSession, output: str) -> DataFrame:
     with publishing(spark, output, "dashboard") as draft:
         numbers.write.json(draft.path, ignoreNullFields=False)
     return spark.read.schema(numbers.schema).json(f"{output}/dashboard")
+
+
+def publish_charts(spark: SparkSession, output: str) -> None:
+    """Compute the data of the dashboard's two charts from the exports into ``<output>/charts``."""
+    weekly = read_export(spark, output, "weekly_focus_share")
+    urgent = read_export(spark, output, "urgent_tasks")
+    with publishing(spark, output, "charts") as draft:
+        weekly_share_grid(weekly).write.json(f"{draft}/weekly_shares")
+        lag_histogram(urgent).write.json(f"{draft}/downgrade_lags", ignoreNullFields=False)

@@ -28,7 +28,7 @@ def _pipeline() -> Pipeline:
             HashingTF(inputCol="traits", outputCol="hashed", numFeatures=1 << 14, binary=True),
             VectorAssembler(inputCols=["habit", "hashed"], outputCol="features"),
             # Without standardisation, the penalty keeps rare words from getting large weights.
-            LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-5),
+            LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4),
         ]
     )
 

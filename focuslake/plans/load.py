@@ -12,7 +12,7 @@ from focuslake.operators import loading
 from focuslake.sources.landing import delivered_days, read_lines
 from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import SCHEMAS, table_path
-from focuslake.sources.warehouse import Transaction, Warehouse
+from focuslake.sources.warehouse import Transaction, Warehouse, rebalanced
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +46,12 @@ def import_raw_events(warehouse: Warehouse, raw: DataFrame) -> None:
         _write_raw_days(tables, raw, list(old_days))
 
 
-def load_deliveries(warehouse: Warehouse, landing: str, day: date | None = None) -> LoadResult:
+def load_deliveries(
+    warehouse: Warehouse, landing: str, day: date | None = None, accept_damaged: bool = False
+) -> LoadResult:
     """Load all delivered days, or just one. Loading twice equals loading once."""
     with warehouse.transaction() as tables:
-        return load_days(tables, landing, days_to_load(warehouse, landing, day))
+        return load_days(tables, landing, days_to_load(warehouse, landing, day), accept_damaged)
 
 
 def days_to_load(warehouse: Warehouse, landing: str, day: date | None = None) -> list[date]:
@@ -60,11 +62,14 @@ def days_to_load(warehouse: Warehouse, landing: str, day: date | None = None) ->
     return days if day is None else [day]
 
 
-def load_days(tables: Transaction, landing: str, days: Sequence[date]) -> LoadResult:
+def load_days(
+    tables: Transaction, landing: str, days: Sequence[date], accept_damaged: bool = False
+) -> LoadResult:
     """Replace each day of the raw table by the lines of its files.
 
     A line that is not JSON means that a file was damaged on the way, so its whole day is refused
-    and keeps its old rows. Refusals are logged and returned.
+    and keeps its old rows. Refusals are logged and returned. Where no better copy will come,
+    ``accept_damaged`` loads the day anyway, and validation then quarantines such lines.
     """
     result = LoadResult(dict.fromkeys(days, 0))
     if not days:
@@ -72,7 +77,7 @@ def load_days(tables: Transaction, landing: str, days: Sequence[date]) -> LoadRe
     numbered = materialize(loading.number_lines(read_lines(tables.spark, landing, days)))
     counts_per_day = loading.line_counts(numbered).collect()
     for counts in sorted(counts_per_day):
-        if counts.bad_lines:
+        if counts.bad_lines and not accept_damaged:
             refusal = Refusal(counts.arrived_on, counts.bad_file, counts.bad_line_in_file)
             log.warning("refused %s: %s, line %d, is not JSON", *vars(refusal).values())
             result.refused.append(refusal)
@@ -87,5 +92,4 @@ def load_days(tables: Transaction, landing: str, days: Sequence[date]) -> LoadRe
 
 
 def _write_raw_days(tables: Transaction, rows: DataFrame, days: Sequence[date]) -> None:
-    # Unlike repartitioning, rebalancing splits a large day over many tasks.
-    tables.replace_days("raw_events", rows.hint("rebalance", "arrived_on"), "arrived_on", days)
+    tables.replace_days("raw_events", rebalanced(rows, "arrived_on"), "arrived_on", days)

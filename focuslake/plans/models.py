@@ -17,7 +17,7 @@ from focuslake.operators import (
 )
 from focuslake.operators.validation import validate
 from focuslake.plans.parallel import Keep, keep_all
-from focuslake.sources.warehouse import Transaction
+from focuslake.sources.warehouse import Transaction, rebalanced
 
 MODEL_TABLES = (
     "raw_events",
@@ -50,7 +50,7 @@ def build_models(validated: DataFrame, events: DataFrame, keep: Keep) -> dict[st
         dim_tasks=lambda: tasks.rebuild_tasks(events),
         task_days=lambda: tasks.task_days(events),
         focus_sessions=lambda: sessions.rebuild_sessions(events),
-        quarantine_events=lambda: staging.quarantine(validated),
+        quarantine_events=lambda: rebalanced(staging.quarantine(validated)),
         data_quality_daily=lambda: quality.quality_by_day(validated),
     )
     all_tasks, all_sessions = built["dim_tasks"], built["focus_sessions"]
@@ -131,7 +131,7 @@ def refresh_answer_key(tables: Transaction, everything: bool = False) -> None:
     checked = refresh_schema_checks(tables, everything)
     events = tables.replace("stage_events_strict", strict.stage_strictly(checked))
     recipes = {
-        "set_aside_events": lambda: strict.set_aside(checked),
+        "set_aside_events": lambda: rebalanced(strict.set_aside(checked)),
         "answer_key_daily_focus": lambda: answer_key.daily_focus_key(events),
         "answer_key_summary": lambda: answer_key.metric_rows(answer_key.headline_metrics(events)),
     }

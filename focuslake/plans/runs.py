@@ -1,4 +1,4 @@
-"""The three ways to bring the warehouse up to date: in full, for one day, or for a range."""
+"""Bringing the warehouse up to date: in full, for one day, or for a range of days."""
 
 import logging
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from itertools import batched
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.contract import LOOKBACK_DAYS
@@ -19,7 +20,7 @@ from focuslake.plans.load import Refusal, days_to_load, load_days
 from focuslake.plans.parallel import together
 from focuslake.plans.reviews import publish_reviews
 from focuslake.sources.scratch import materialize
-from focuslake.sources.warehouse import Transaction, Warehouse
+from focuslake.sources.warehouse import Transaction, Warehouse, rebalanced
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +113,18 @@ def backfill(
     return result
 
 
+def find_drift(warehouse: Warehouse, repair: bool = False) -> DataFrame:
+    """Store in ``staging_drift`` where staging differs from the raw table, and optionally fix it.
+
+    Unlike a rebuild, this parses only the days that were loaded since they were last validated.
+    The marts follow with the next daily run.
+    """
+    with warehouse.transaction() as tables:
+        staged, validated = tables["stage_events"], models.refresh_validated(tables)
+        full = models.replace_staging(tables, validated) if repair else staging.stage(validated)
+        return tables.replace("staging_drift", rebalanced(staging.drift(staged, full)))
+
+
 def _stage_new_events(tables: Transaction, run_days: Sequence[date], lookback_days: int) -> date:
     """Append the unseen events of the lookback window to staging, and return its first day."""
     staged = tables.get("stage_events")

@@ -8,6 +8,7 @@ from focuslake.plans.parallel import keep_all
 from focuslake.queries import inputs
 from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import read_table
+from focuslake.sources.warehouse import rebalanced
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = staging.without_accepted_bodies(inputs.validated(spark, data_dir))
     verdicts = materialize(validated.select(*staging.VERDICT_COLUMNS, "body"))
     with inputs.scratch_warehouse(spark, data_dir).transaction() as tables:
-        return tables.replace("quarantine_events", staging.quarantine(verdicts))
+        return tables.replace("quarantine_events", rebalanced(staging.quarantine(verdicts)))
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = inputs.stored_verdicts(spark, data_dir)
     outputs = {
         "stage_events": lambda: staging.stage(validated),
-        "quarantine_events": lambda: staging.quarantine(validated),
+        "quarantine_events": lambda: rebalanced(staging.quarantine(validated)),
     }
     with inputs.scratch_warehouse(spark, data_dir).transaction() as tables:
         return keep_all(spark, tables.replace, outputs)["stage_events"]
@@ -46,7 +47,7 @@ def stage_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = materialize(strict.without_stageable_bodies(inputs.schema_checked(spark, data_dir)))
     outputs = {
         "stage_events_strict": lambda: strict.stage_strictly(checked),
-        "set_aside_events": lambda: strict.set_aside(checked),
+        "set_aside_events": lambda: rebalanced(strict.set_aside(checked)),
     }
     with inputs.scratch_warehouse(spark, data_dir).transaction() as tables:
         return keep_all(spark, tables.replace, outputs)["stage_events_strict"]

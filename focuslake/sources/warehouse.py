@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes every change into a new folder. A small numbered commit file then lists the folders
-that make up each table, and readers follow the newest one. A run that stops before its commit has
-changed nothing, and of two writers that start from the same commit only one succeeds.
+Overwriting Parquet in place is not atomic, so Spark writes every change into a new folder. A small
+numbered commit file then lists the folders that make up each table, and readers follow the newest
+one. A run that stops before its commit has changed nothing, and of two writers that start from the
+same commit only one succeeds.
 """
 
 import json
@@ -24,6 +25,11 @@ class WarehouseError(RuntimeError):
     """A table is missing or has another shape, or another run is in the way."""
 
 
+def rebalanced(rows: DataFrame, by_day: str | None = None) -> DataFrame:
+    """Lay rows out for well-sized files: merge sparse partitions, and split a large day."""
+    return rows.hint("rebalance", by_day) if by_day else rows.hint("rebalance")
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables as of one commit, by name. ``marks`` holds the jobs' notes of their progress."""
 
@@ -67,6 +73,14 @@ class Snapshot(Mapping[str, DataFrame]):
         folders = self.day_folders(name)
         return self._read(name, [folders[day] for day in days if day in folders])
 
+    def unused_folders(self) -> Iterator[str]:
+        """The tables' folders that this commit has no use for, for a retention job to remove."""
+        for name, entry in self._tables.items():
+            in_use = {folder.split("/")[1] for folder in entry["folders"]}
+            for version in (self._root / name).names():
+                if version.startswith("version=") and version not in in_use:
+                    yield f"{self._root}/{name}/{version}"
+
     def _entry(self, name: str) -> dict:
         if name not in self._tables:
             raise WarehouseError(f"{self._root} has no table {name}")
@@ -115,8 +129,7 @@ class Transaction(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite a table that many small writes have fragmented into well-sized files."""
         by_day = self._entry(name)["day_column"]
-        rows = self[name].hint("rebalance", by_day) if by_day else self[name].hint("rebalance")
-        self.replace(name, rows, by_day)
+        self.replace(name, rebalanced(self[name], by_day), by_day)
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet data the table's contents without copying or ever changing it."""

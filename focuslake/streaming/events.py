@@ -26,7 +26,7 @@ from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import together
 from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import spread
-from focuslake.sources.warehouse import Transaction
+from focuslake.sources.warehouse import Transaction, rebalanced
 from focuslake.streaming.runner import StreamJob
 
 
@@ -45,7 +45,7 @@ def _route_lines(tables: Transaction, batch: DataFrame) -> None:
     together(
         tables.spark,
         lambda: tables.append("accepted_lines", accepted(validated).drop("invalid_reason")),
-        lambda: tables.append("quarantined_lines", staging.quarantine_rows(validated)),
+        lambda: tables.append("quarantined_lines", rebalanced(staging.quarantine_rows(validated))),
     )
 
 
@@ -55,7 +55,7 @@ def _stage_events(tables: Transaction, batch: DataFrame) -> None:
     together(
         tables.spark,
         lambda: _append_unseen(tables, "live_events", deliveries),
-        lambda: tables.append("live_quarantine", staging.quarantine_rows(validated)),
+        lambda: tables.append("live_quarantine", rebalanced(staging.quarantine_rows(validated))),
     )
 
 
@@ -71,7 +71,7 @@ def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
     new, _ = together(
         tables.spark,
         lambda: _append_unseen(tables, "session_stream_events", timely),
-        lambda: tables.append("too_late_events", late),
+        lambda: tables.append("too_late_events", rebalanced(late)),
     )
     touched = sessions.session_events(new).select(*SESSION_KEY).distinct()
     history = sessions.session_events(tables["session_stream_events"])
@@ -82,7 +82,7 @@ def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
     rows = sessions.rebuild_sessions(their_events)
     if "live_sessions" in tables:
         rows = replace_rows(tables.read_days("live_sessions", days), touched, rows)
-    tables.replace_days("live_sessions", rows.hint("rebalance", "focus_date"), "focus_date", days)
+    tables.replace_days("live_sessions", rebalanced(rows, "focus_date"), "focus_date", days)
 
 
 def _local_dates(events: DataFrame) -> list[date]:
@@ -114,8 +114,7 @@ def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
         days = _local_dates(new)
         amounts = amounts.unionByName(tables.read_days("live_daily_focus", days))
     totals = amounts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in amounts.columns[len(keys) :]))
-    by_day = totals.hint("rebalance", "local_date")
-    tables.replace_days("live_daily_focus", by_day, "local_date", days)
+    tables.replace_days("live_daily_focus", rebalanced(totals, "local_date"), "local_date", days)
 
 
 def _raise_alerts(tables: Transaction, batch: DataFrame) -> None:
@@ -151,7 +150,7 @@ def _store_counts(tables: Transaction, batch: DataFrame) -> None:
     counts = materialize(batch)
     if "live_delivery_counts" in tables:
         counts = replace_rows(tables["live_delivery_counts"], counts.select("arrived_on"), counts)
-    tables.replace("live_delivery_counts", counts.hint("rebalance"))
+    tables.replace("live_delivery_counts", rebalanced(counts))
 
 
 # Routes every line to accepted_lines or quarantined_lines.

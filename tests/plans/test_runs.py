@@ -107,6 +107,19 @@ def test_backfill_resumes_and_old_days_await_a_rebuild(warehouse, landing, deliv
     assert report.passed and not any(line.name.startswith("reconcile") for line in report.lines)
 
 
+def test_drift_after_an_old_day_is_sent_again_can_be_repaired(warehouse, landing, deliver):
+    withdrawn, added, newer = (event("task_created", at(), task) for task in (1, 2, 3))
+    deliver(day(0), jsonl([withdrawn]))
+    deliver(day(9), jsonl([newer]))
+    runs.backfill(warehouse, landing)
+    deliver(day(0), jsonl([added]))
+    load_deliveries(warehouse, landing, day(0))
+
+    found = values(runs.find_drift(warehouse, repair=True), "drift", "event_id")
+    assert found == [("missed", added["event_id"]), ("stale", withdrawn["event_id"])]
+    assert runs.find_drift(warehouse).isEmpty()
+
+
 def test_backfill_fails_if_the_staging_schema_changed(warehouse, landing, deliver):
     deliver(day(0), jsonl(working_day(0)))
     load_deliveries(warehouse, landing)

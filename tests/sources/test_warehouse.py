@@ -44,12 +44,15 @@ def test_days_are_replaced_whole_and_pruned_when_read(warehouse, numbers):
     assert values(warehouse.snapshot().read_days("t", [day(1)]), "n") == []
 
 
-def test_compacting_keeps_the_rows(warehouse, numbers):
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(warehouse, numbers):
     with warehouse.transaction() as tables:
         for number in range(3):
             tables.append("t", numbers(number))
         tables.compact("t")
     assert len(warehouse.table("t").inputFiles()) == 1
+    unused = list(warehouse.snapshot().unused_folders())
+    assert len(unused) == 3
+    assert not any(folder in warehouse.table("t").inputFiles()[0] for folder in unused)
     assert values(warehouse.table("t"), "n") == [0, 1, 2]
 
 

@@ -25,6 +25,7 @@ def test_from_delivered_files_to_the_dashboard(run, tmp_path, capsys):
     assert run("export-marts --warehouse @w --output @out") == 0
     (numbers,) = json_lines(tmp_path / "out/dashboard")
     assert (numbers["sessions"], numbers["first_day"]) == (1, str(day(1)))
+    assert [week["do_share"] for week in json_lines(tmp_path / "out/charts/weekly_shares")] == [1]
 
     assert run("audit --warehouse @w") == 0
     assert "focus_wrong_day" in capsys.readouterr().out
@@ -36,6 +37,7 @@ def test_exit_status_tells_bad_data_from_a_job_that_cannot_run(run, tmp_path, ca
     # Made up for the test: a delivery that was cut off.
     (folder / "events.jsonl").write_text('{"event_id": ')
     assert run("load-days --warehouse @w --landing @in") == 1
+    assert run("load-days --warehouse @w --landing @in --accept-damaged") == 0
     assert run(f"load-days --warehouse @w --landing @in --day {day(1)}") == 2
     assert f"no file for {day(1)}" in capsys.readouterr().err
 
