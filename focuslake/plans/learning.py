@@ -25,10 +25,9 @@ _SCORE_DIGITS = 5
 def _pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="traits", outputCol="hashed", numFeatures=1 << 14, binary=True),
+            HashingTF(inputCol="traits", outputCol="hashed", numFeatures=4096, binary=True),
             VectorAssembler(inputCols=["habit", "hashed"], outputCol="features"),
-            # Without standardisation, the penalty keeps rare words from getting large weights.
-            LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4),
+            LogisticRegression(regParam=0.05, maxIter=40, tol=1e-4),
         ]
     )
 
