@@ -58,6 +58,12 @@ def quadrant_label(quadrant: ColumnOrName) -> Column:
     return F.coalesce(look_up(QUADRANT_LABELS, quadrant), quadrant)
 
 
+def quadrant_subtitle(quadrant: ColumnOrName) -> Column:
+    """What a quadrant stands for: ``Urgent · Important``, one of the two, or ``Neither``."""
+    flags = (F.when(is_urgent(quadrant), "Urgent"), F.when(is_important(quadrant), "Important"))
+    return F.coalesce(F.nullif(F.concat_ws(" · ", *flags), F.lit("")), F.lit("Neither"))
+
+
 def loses_urgency(before: ColumnOrName, after: ColumnOrName) -> Column:
     """Whether ``before`` is urgent and ``after`` is one of the two quadrants that are not."""
     return is_urgent(before) & is_one_of(after, QUADRANTS) & ~is_urgent(after)

@@ -31,6 +31,8 @@ def test_quadrants_and_their_flags_agree(spark):
     names = ["do", "schedule", "delegate", "eliminate"]
     by_flags = events.quadrant_for(events.is_urgent("q"), events.is_important("q"))
     assert evaluate(spark, by_flags, "q string", names) == names
+    subtitles = evaluate(spark, events.quadrant_subtitle("q"), "q string", names)
+    assert subtitles == ["Urgent · Important", "Important", "Urgent", "Neither"]
 
 
 def standard_json(candidate):
