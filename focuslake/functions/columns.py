@@ -1,15 +1,22 @@
 """Small building blocks for expressions."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 from operator import add
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Keep large expressions for as long as Spark runs, since every node is a call to the JVM."""
+    build_for = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: build_for(SparkContext.getOrCreate()))
+
+
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -4,15 +4,13 @@ This shares no rule with :mod:`focuslake.operators.validation`. The answer key a
 stand on it, so a mistake in the warehouse's own validation shows up as a disagreement.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslake import contract
 from focuslake.contract import DELIVERY_ORDER
 from focuslake.functions.clock import has_offset, is_known_zone, parse_date, parse_instant
-from focuslake.functions.columns import first_label, is_true, named
+from focuslake.functions.columns import built_once, first_label, is_true, named
 from focuslake.functions.events import is_focus_event, is_session_end, is_task_event, is_type
 from focuslake.functions.json_text import json_fields, json_number, json_string
 from focuslake.functions.text import has_shape, is_one_of
@@ -70,7 +68,7 @@ def without_stageable_bodies(checked: DataFrame) -> DataFrame:
     return checked.withColumn("body", F.when(~_is_stageable(), F.col("body")))
 
 
-@cache
+@built_once
 def _is_stageable() -> Column:
     return is_true(
         (F.isnull("problem") | (F.col("problem") == _NO_OFFSET))
@@ -80,9 +78,9 @@ def _is_stageable() -> Column:
     )
 
 
-@cache
+@built_once
 def _expressions() -> tuple[Column, dict[str, Column], Column, list[Column]]:
-    """Built once per process, because each of the several hundred nodes is a call to the JVM."""
+    """In order of use: the body's fields, their typed values, the verdict, the output columns."""
     typed = {
         "zone": json_string("timezone"),
         "instant": parse_instant("occurred_at", json_string("timezone")),

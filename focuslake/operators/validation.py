@@ -1,13 +1,11 @@
 """The warehouse's reading of a delivered line: parse it, type it, and say what is wrong with it."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslake import contract
 from focuslake.functions.clock import has_offset, is_known_zone, parse_date, parse_instant
-from focuslake.functions.columns import first_label, named
+from focuslake.functions.columns import built_once, first_label, named
 from focuslake.functions.events import is_focus_event, is_session_end, is_task_event, is_type
 from focuslake.functions.json_text import json_fields
 from focuslake.functions.text import has_shape, is_one_of, parse_boolean, parse_int
@@ -79,9 +77,9 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where("invalid_reason is not null")
 
 
-@cache
+@built_once
 def _expressions() -> tuple[Column, dict[str, Column], Column, list[Column]]:
-    """Built once per process, because each of the several hundred nodes is a call to the JVM."""
+    """In order of use: the body's fields, their typed values, the verdict, the output columns."""
     typed = {f"typed_{name}": parse(path) for name, (path, parse) in _TYPED_FIELDS.items()}
     event = {
         **{name: F.col(name) for name in EVENT_COLUMNS},
