@@ -250,7 +250,7 @@ def save_backup(spark: SparkSession, source: str, device: int, file: Path):
 
 @_command
 def restore(warehouse: Warehouse, source: str):
-    """Restore devices from uploaded backup files."""
+    """Restore devices from backup files in folders upload=<backup>_<device>_<epoch micros>."""
     devices.restore_backups(warehouse, source)
 
 

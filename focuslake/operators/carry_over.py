@@ -59,9 +59,10 @@ def carry_events(carries: DataFrame) -> DataFrame:
 
 def apply_carries(device_tasks: DataFrame, carries: DataFrame) -> DataFrame:
     """The task lists with the new planned days. A carried task keeps its id and is not copied."""
-    keys = ["device_id", "task_id"]
+    # Matched by device and not by task, since a restored list may repeat ids or lack them.
+    todays = carries.select("device_id", "to_date").distinct()
     return (
-        device_tasks.join(carries.select(*keys, "to_date"), keys, "left")
-        .withColumn("plan_date", F.coalesce("to_date", "plan_date"))
+        skew_join(device_tasks, todays, ["device_id"], "left")
+        .withColumn("plan_date", F.expr("if(not done and plan_date < to_date, to_date, plan_date)"))
         .select(*device_tasks.columns)
     )

@@ -22,8 +22,11 @@ def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
     ``check_backups``. Spark's multi-line JSON reader would accept text after the document and
     could not say why a file is refused.
     """
-    name = F.regexp_extract(F.col("_metadata.file_path"), ".*/upload=([-0-9_]+)/", 1)
-    parts = F.split(name, "_").cast("array<bigint>")
+    path = F.col("_metadata.file_path")
+    name = F.regexp_extract(path, r".*/upload=(-?\d+_-?\d+_-?\d+)/", 1)
+    stray = F.concat(path, F.lit(" is in no folder upload=<backup>_<device>_<epoch micros>"))
+    checked_name = F.when(name != "", name).otherwise(F.raise_error(stray))
+    parts = F.split(checked_name, "_").cast("array<bigint>")
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         parts[0].alias("backup_id"),
         parts[1].alias("device_id"),

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from focuslake.operators import backups, strict
@@ -7,6 +8,7 @@ from focuslake.plans import devices
 from focuslake.plans.load import attach_tables
 from focuslake.sources.backup_files import write_backup_files
 from focuslake.sources.tables import read_table, read_tables
+from tests.builders import at, day, table, uuid
 from tests.support import assert_same_rows, records, text_of, values
 
 
@@ -30,6 +32,23 @@ def test_carrying_over_twice_carries_once(warehouse, messy_dir):
     assert schema_problems(logged) == {None}
 
 
+def test_carrying_over_copes_with_repeated_and_missing_ids(spark, warehouse):
+    task = {"device_id": 1, "quadrant": "do", "done": False, "plan_date": day(0)}
+    given = {
+        "devices": [{"device_id": 1, "timezone": "UTC", "captured_at": at(50)}],
+        "device_tasks": [
+            task | {"task_id": task_id, "list_pos": place}
+            for place, task_id in enumerate([uuid(1), uuid(1), None])
+        ],
+        "device_events": [],
+    }
+    with warehouse.transaction() as tables:
+        for name, rows in given.items():
+            tables.replace(name, table(spark, name, rows))
+    assert values(devices.carry_over_open_tasks(warehouse), "seq") == [1, 2, 3]
+    assert values(warehouse.table("device_tasks"), "plan_date") == [day(2)] * 3
+
+
 def test_migration_writes_a_valid_log_and_converts_nothing_twice(warehouse, small_data_dir):
     attach_tables(warehouse, small_data_dir, *devices.LEGACY_TABLES)
     converted = devices.migrate_legacy_data(warehouse).count()
@@ -74,6 +93,13 @@ def test_exported_backups_restore_the_same_data(spark, warehouse, messy_dir, out
     assert values(tables["refused_backups"], "backup_id", "verdict") == [(99, "not_json")]
 
 
+def test_a_backup_file_that_names_no_device_stops_the_restore(warehouse, output):
+    output.mkdir()
+    (output / "backup.json").write_text("{}")
+    with pytest.raises(SparkRuntimeException, match="backup.json is in no folder upload="):
+        devices.restore_backups(warehouse, str(output))
+
+
 def test_one_backup_can_be_saved_as_a_file(spark, messy_dir, output, tmp_path):
     given = read_tables(spark, messy_dir, *devices.DEVICE_TABLES)
     pieces = devices.export_backups(*given, str(output))
