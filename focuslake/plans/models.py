@@ -1,6 +1,6 @@
 """The warehouse's tables and the order in which they are built."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from focuslake.operators import (
     tasks,
     urgency,
 )
+from focuslake.operators.relational import replace_rows, skew_join
 from focuslake.operators.validation import validate
 from focuslake.plans.parallel import Keep, keep_all
+from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, rebalanced
 
 MODEL_TABLES = (
@@ -38,10 +40,9 @@ MODEL_TABLES = (
 )
 
 
-def build_models(validated: DataFrame, events: DataFrame, keep: Keep) -> dict[str, DataFrame]:
-    """Build and keep every table that follows from staging. Both inputs must be stored."""
-    built = {"validate_events": validated, "stage_events": events}
-    users = focus.active_users(events)
+def build_user_models(events: DataFrame, keep: Keep) -> dict[str, DataFrame]:
+    """Build and keep the tables in which a user's rows follow from that user's stored events."""
+    built, users = {}, focus.active_users(events)
 
     def build(**recipes: Callable[[], DataFrame]) -> None:
         built.update(keep_all(events.sparkSession, keep, recipes))
@@ -50,17 +51,12 @@ def build_models(validated: DataFrame, events: DataFrame, keep: Keep) -> dict[st
         dim_tasks=lambda: tasks.rebuild_tasks(events),
         task_days=lambda: tasks.task_days(events),
         focus_sessions=lambda: sessions.rebuild_sessions(events),
-        quarantine_events=lambda: rebalanced(staging.quarantine(validated)),
-        data_quality_daily=lambda: quality.quality_by_day(validated),
     )
     all_tasks, all_sessions = built["dim_tasks"], built["focus_sessions"]
     build(
         fct_focus_sessions=lambda: sessions.with_task_details(all_sessions, all_tasks),
         daily_focus_metrics=lambda: focus.daily_focus(all_sessions),
         urgent_tasks=lambda: urgency.urgent_tasks(all_tasks),
-        data_quality_summary=lambda: quality.quality_summary(
-            validated, events, all_sessions, all_tasks
-        ),
     )
     daily = built["daily_focus_metrics"]
     build(
@@ -71,6 +67,19 @@ def build_models(validated: DataFrame, events: DataFrame, keep: Keep) -> dict[st
     return built
 
 
+def build_quality_tables(tables: Mapping[str, DataFrame], keep: Keep) -> dict[str, DataFrame]:
+    """Build and keep the quarantine and the health reports, which span all users."""
+    validated = tables["validate_events"]
+    recipes = {
+        "quarantine_events": lambda: rebalanced(staging.quarantine(validated)),
+        "data_quality_daily": lambda: quality.quality_by_day(validated),
+        "data_quality_summary": lambda: quality.quality_summary(
+            validated, tables["stage_events"], tables["focus_sessions"], tables["dim_tasks"]
+        ),
+    }
+    return keep_all(validated.sparkSession, keep, recipes)
+
+
 def refresh_validated(tables: Transaction, everything: bool = False) -> DataFrame:
     """Bring ``validate_events`` in step with the raw table."""
 
@@ -122,8 +131,30 @@ def restage(tables: Transaction) -> DataFrame:
 
 
 def refresh_models(tables: Transaction) -> None:
-    """Bring the quarantine and the task, session and mart tables up to date with staging."""
-    build_models(refresh_validated(tables), tables["stage_events"], tables.replace)
+    """Bring the quarantine and the task, session and mart tables up to date with staging.
+
+    If staging has only grown since the last time, just the users with new events are recomputed.
+    """
+    mark = "staged folders in the marts"
+    added = tables.read_added("stage_events", tables.marks[mark]) if mark in tables.marks else None
+    if added is None:
+        build_user_models(tables["stage_events"], tables.replace)
+    else:
+        # Stored as a table, the users have a known size by which Spark can choose its joins.
+        _recompute_users(tables, tables.replace("recomputed_users", focus.active_users(added)))
+    tables.marks[mark] = tables.folders("stage_events")
+    refresh_validated(tables)
+    build_quality_tables(tables, tables.replace)
+
+
+def _recompute_users(tables: Transaction, users: DataFrame) -> None:
+    def swap_in(name: str, rows: DataFrame) -> DataFrame:
+        their_rows = materialize(rows)
+        tables.replace(name, replace_rows(tables[name], users, their_rows))
+        return their_rows
+
+    their_events = skew_join(tables["stage_events"], users, ["user_id"], "left_semi")
+    build_user_models(materialize(their_events), swap_in)
 
 
 def refresh_answer_key(tables: Transaction, everything: bool = False) -> None:

@@ -66,8 +66,9 @@ def run_day(
 ) -> DailyResult:
     """Load and stage one arrival day, update and test the tables, and publish if they pass.
 
-    Only the lookback window of the raw table is parsed. A Sunday also publishes the weekly
-    reviews. A refused day changes nothing, and running a day again changes no table's rows.
+    Only the lookback window of the raw table is parsed, and only users with new events are
+    recomputed. The answer key is computed in full, so it also guards that shortcut. A Sunday adds
+    the weekly reviews. A refused day changes nothing, and running a day again changes no mart.
     """
     with warehouse.exclusive_run(take_over=take_over):
         with warehouse.transaction() as tables:

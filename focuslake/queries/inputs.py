@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from focuslake.operators import focus, sessions, staging, strict, tasks, urgency
 from focuslake.operators.validation import validate
 from focuslake.plans.load import attach_tables
-from focuslake.plans.models import build_models
+from focuslake.plans.models import build_quality_tables, build_user_models
 from focuslake.sources.scratch import materialize, scratch_folder
 from focuslake.sources.tables import read_table, spread
 from focuslake.sources.warehouse import Warehouse
@@ -58,9 +58,19 @@ def downgrade_mart(events: DataFrame) -> DataFrame:
 
 def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every table of the warehouse by name, materialized."""
-    rows = stored_verdicts(spark, data_dir)
-    models = build_models(rows, materialize(staging.stage(rows)), lambda _, t: materialize(t))
-    return {"raw_events": read_table(spark, data_dir, "raw_events"), **models}
+
+    def keep(_: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
+    verdicts = stored_verdicts(spark, data_dir)
+    events = materialize(staging.stage(verdicts))
+    tables = {
+        "raw_events": read_table(spark, data_dir, "raw_events"),
+        "validate_events": verdicts,
+        "stage_events": events,
+        **build_user_models(events, keep),
+    }
+    return tables | build_quality_tables(tables, keep)
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *attached: str) -> Warehouse:

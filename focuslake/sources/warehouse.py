@@ -8,7 +8,7 @@ same commit only one succeeds.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
@@ -42,7 +42,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._read(name, self._entry(name)["folders"])
+            self._opened[name] = self._read(name, self.folders(name))
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -57,6 +57,16 @@ class Snapshot(Mapping[str, DataFrame]):
     def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         return self[name] if name in self else default
 
+    def folders(self, name: str) -> list[str]:
+        return list(self._entry(name)["folders"])
+
+    def read_added(self, name: str, earlier_folders: Collection[str]) -> DataFrame | None:
+        """The rows appended since the table had those folders, or None if it was rewritten."""
+        now = set(self.folders(name))
+        if not now.issuperset(earlier_folders):
+            return None
+        return self._read(name, sorted(now.difference(earlier_folders)))
+
     def day_folders(self, name: str) -> dict[date | None, str]:
         """For a table stored by day, the folder that holds each day."""
         entry = self._entry(name)

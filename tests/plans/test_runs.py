@@ -1,13 +1,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from focuslake.plans import runs
+from focuslake.plans import models, runs
 from focuslake.plans.exports import MART_ORDERS
-from focuslake.plans.load import load_deliveries
+from focuslake.plans.load import import_raw_events, load_deliveries
+from focuslake.queries import inputs
+from focuslake.sources.scratch import materialize
+from focuslake.sources.tables import read_table
 from focuslake.sources.warehouse import Snapshot, WarehouseError
 from tests.builders import at, day, event, jsonl, uuid
-from tests.support import Stopped, json_lines, stop, values
+from tests.support import Stopped, assert_same_rows, defined, json_lines, stop, values
 
 
 def working_day(offset: int) -> list[dict]:
@@ -68,6 +72,19 @@ def test_a_week_end_of_daily_runs(warehouse, landing, deliver, output, monkeypat
     assert run(8).refusal.line_in_file == 1
 
 
+def test_recomputing_only_users_with_new_events_equals_a_full_build(spark, warehouse, messy_dir):
+    is_held_back = F.expr("user_id = 2 or (user_id = 1 and line_no % 2 = 0)")
+    events = materialize(inputs.staged(spark, messy_dir))
+    import_raw_events(warehouse, read_table(spark, messy_dir, "raw_events"))
+    for part in (~is_held_back, is_held_back):
+        with warehouse.transaction() as tables:
+            tables.append("stage_events", events.where(part))
+            models.refresh_models(tables)
+    assert values(tables["recomputed_users"], "user_id") == [1, 2]
+    for name in ("task_days", "focus_sessions", *MART_ORDERS):
+        assert_same_rows(tables[name], defined(name, messy_dir))
+
+
 def test_a_daily_run_does_not_start_during_another(warehouse, landing, output):
     with warehouse.exclusive_run(), pytest.raises(WarehouseError, match="holds"):
         runs.run_day(warehouse, landing, day(0), str(output))
