@@ -32,3 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet, for wide or large results that are read several times.
+
+    Readers get column pruning and pushed filters, and joins know the table's true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
