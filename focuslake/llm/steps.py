@@ -30,6 +30,27 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """The rows whose first column, their id, is not null; of rows that share it, the greatest.
+
+    Only the ids are read to find out whether any repeats, which spares a clean table the shuffle.
+    """
+    key, *others = rows.columns
+    rows = rows.where(F.col(key).isNotNull()).withColumn(key, F.col(key).cast("long"))
+    if rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+        return rows
+    return settle(rows.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, "row.*"))
+
+
+def attach(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with texts or long arrays to narrow rows whose number grows with the corpus.
+
+    The narrow side is hashed partition by partition and never broadcast, so the wide side is not
+    sorted, and the plan is the same at every size.
+    """
+    return wide.join(narrow.hint("shuffle_hash"), key, how)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(ddl))
 
@@ -41,7 +62,8 @@ def _batch_of(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few rows, made so that Spark knows its size when it plans a join."""
-    return spark.createDataFrame(pa.table(_batch_of(rows, arrow_schema(ddl))), ddl)
+    table = pa.table(_batch_of(rows, arrow_schema(ddl)))
+    return spark.createDataFrame(table if len(table) else [], ddl)
 
 
 def pieces[T: (pa.Array, pa.RecordBatch)](data: T) -> Iterator[T]:
@@ -66,11 +88,11 @@ def map_pieces(rows: DataFrame, compute: Callable[..., Sequence], ddl: str) -> D
 
 
 def map_rows(rows: DataFrame, compute: Callable[..., Iterable[Sequence]], ddl: str) -> DataFrame:
-    """Apply a function from one row's values to any number of result rows."""
+    """Apply a function from one row's values, lists as numpy arrays, to any number of rows."""
     schema = arrow_schema(ddl)
 
     def run(*columns: pa.Array) -> list[pa.Array]:
-        given = zip(*(column.to_pylist() for column in columns))
+        given = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
         return _batch_of((made for row in given for made in compute(*row)), schema).columns
 
     return map_pieces(rows, run, ddl)

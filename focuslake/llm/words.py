@@ -91,6 +91,15 @@ class Sequences:
         """For each value, its place in its sequence."""
         return count_up(self.lengths())
 
+    def fingerprints(self) -> pa.Array:
+        """128 bits for each sequence, which equal sequences share; null for an empty one."""
+        sums = np.zeros((len(self.values) + 1, 2), np.uint64)
+        placed = scramble(self.values, self.positions())
+        np.cumsum(placed, out=sums[1:, 0])
+        np.cumsum(scramble(placed), out=sums[1:, 1])
+        digests = np.diff(sums[self.bounds], axis=0).view("V16").ravel().tolist()
+        return pa.array(digests, pa.binary(), mask=self.lengths() == 0)
+
     def select(self, wanted: np.ndarray) -> "Sequences":
         places = np.flatnonzero(wanted)
         return Sequences(self.values[places], np.searchsorted(places, self.bounds))
