@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from focuslake.llm import mixing
+from focuslake.llm import mixing, urls
+from focuslake.llm.decontamination import find_contamination
+from focuslake.llm.embeddings import similar_embeddings
+from focuslake.llm.jaccard import similar_documents
 from focuslake.llm.language import train_language_identifier
+from focuslake.llm.passages import PassageRules, deduplicate_passages
 from focuslake.llm.personal_data import find_personal_data
 from focuslake.llm.quality import train_quality_classifier
 from focuslake.llm.sharding import ShardSet
@@ -12,6 +16,12 @@ from focuslake.llm.transfers import equal_capacities
 from focuslake.sources.scratch import scratch_folder
 from focuslake.sources.tables import spread, table_path
 
+URL_RULES = {
+    "net/": urls.BLOCK,
+    "example.net/en/": urls.ALLOW,
+    "example.com/de/": urls.BLOCK,
+    "org/fr/": urls.ALLOW,
+}
 SHARDS = 24
 # The mix holds one and a half times the corpus's words, and no document more than twice.
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_REPEATS = (3, 1, 2), 1.5, 2
@@ -27,6 +37,24 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by its words.
+
+    Words are learned from the pages' text and from hyphenated names. Hosts with a blocked word are
+    the classifier's bad examples and all others its good ones, so it learns what goes with them.
+    """
+    pages = _read(spark, data_dir, "pages")
+    hyphenated = F.regexp_extract_all("url", F.lit(r"(?<=-)\p{L}+|(?<!\p{L})\p{L}++(?=-)"), 0)
+    text = F.concat_ws(" ", F.regexp_replace("html", "<[^<>]*>", " "), hyphenated)
+    segmenter = urls.Segmenter.train(pages.select(text.alias("text")), urls.BLOCKED_WORDS)
+    worded = urls.with_words(pages.select("page_id", "url"), segmenter)
+    has_blocked_word = F.arrays_overlap("host_words", F.lit(urls.BLOCKED_WORDS))
+    judged = urls.UrlClassifier.train(worded, has_blocked_word).judge(worded, URL_RULES)
+    return judged.select(
+        "row.page_id", "host", "path", "rule", "verdict", "block_score", "host_words", "path_words"
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and its probability."""
     docs = _read(spark, data_dir, "documents")
@@ -56,6 +84,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates within its label, at a cosine of 0.98."""
+    return similar_embeddings(_read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labelled ones."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
@@ -98,3 +131,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a Jaccard similarity of 0.75 on five words."""
+    return similar_documents(_read(spark, data_dir, "documents"), width=5, percent=75)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has too."""
+    return deduplicate_passages(_read(spark, data_dir, "documents"), PassageRules(min_words=50))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, in any order."""
+    docs, benchmark = (_read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, threshold=0.5)
