@@ -104,7 +104,7 @@ def train_language_identifier(
         draw.alias("draw"),
         F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt"),
     )
-    sample = training_sample(examples, max_examples)
+    sample = training_sample(examples, max_examples).toArrow()
     languages = tuple(sorted(set(sample["label"].to_pylist())))
     random = np.random.default_rng(seed)
     network = new_network(hidden, len(languages), random)

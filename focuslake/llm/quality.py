@@ -123,16 +123,29 @@ def dual_coordinate_descent(
 
 
 def train_quality_classifier(
-    labelled: DataFrame, max_examples: int = 6_000, cost: float = 1.0, smoothing: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labels: int = 200_000,
+    max_examples: int = 6_000,
+    cost: float = 1.0,
+    smoothing: float = 1.0,
 ) -> QualityClassifier:
-    """Learn ``quality`` (1 good, 0 bad) from ``text``; no other column is read.
+    """Learn the labels' ``quality`` (1 good, 0 bad) from the ``text`` with the same ``doc_id``.
 
-    The ratios are counted over all rows, a repeated row as often as it occurs. The linear model is
-    fitted on at most ``max_examples`` of them, up to half from each class. Rows with any other
-    label, or none, teach nothing. Without examples, every text scores 0.5.
+    The ratios are counted over at most ``max_labels`` labels, which are sent to the documents so
+    that no text is shuffled. The linear model is fitted on at most ``max_examples`` of these. Both
+    samples go by hash and take up to half from each class.
+
+    A repeated row counts as often as it occurs. A label teaches nothing if it has another value or
+    none, or no document. Other columns are ignored. Without examples, every text scores 0.5.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1)).select(
-        F.col("quality").cast("int"), F.xxhash64("text"), "text"
+    known = labels.where(F.col("quality").isin(0, 1)).select(
+        "doc_id", F.col("quality").cast("int").alias("label"), F.xxhash64("doc_id").alias("draw")
+    )
+    usable = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(training_sample(known, max_labels)), "doc_id")
+        .select("label", F.xxhash64("draw"), "text")
     )
     examples = settle(
         map_pieces(
@@ -142,7 +155,7 @@ def train_quality_classifier(
         )
     )
     ratios = log_count_ratios(examples, smoothing)
-    sample = training_sample(examples, max_examples)
+    sample = training_sample(examples, max_examples).toArrow()
     lists = sample["features"].combine_chunks()
     features = Sequences(lists.values.to_numpy(), lists.offsets.to_numpy())
     signs = 2.0 * sample["label"].to_numpy() - 1

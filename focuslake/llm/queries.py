@@ -92,8 +92,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learned from the labelled ones."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _read(spark, data_dir, "labels").select("doc_id", "quality")
-    classifier = train_quality_classifier(docs.where(~_held_out()).join(labels, "doc_id"))
+    labels = _read(spark, data_dir, "labels").where(~_held_out())
+    classifier = train_quality_classifier(docs, labels)
     score = classifier.score(F.col("text"))
     return spread(docs).select(
         "doc_id",
