@@ -60,7 +60,7 @@ def similar_embeddings(
         .distinct()
         .withColumn("slab", F.explode(F.sequence(F.col("slab") - 1, F.col("slab") + 1)))
     )
-    visits = placed.join(neighbours, slab).select("node", "copies", "block", "other_block", "vector")
+    visits = placed.join(neighbours, slab).drop(*slab, "representative")
     reports = link_tiles(visits, partial(_close_pairs, threshold=threshold - _ROUNDING))
     return classes(members, reports).select(
         F.col("node").alias("vec_id"),
@@ -120,7 +120,8 @@ def _close_pairs(tile: Tile, threshold: float) -> Pairs:
     for start in range(0, vectors.shape[1], _AXES_PER_STEP):
         end = start + _AXES_PER_STEP
         products += vectors[first, start:end] @ vectors[second, start:end].T
-        bounds = np.outer(*(np.linalg.norm(vectors[side, end:], axis=1) for side in (first, second)))
+        suffix_norms = (np.linalg.norm(vectors[side, end:], axis=1) for side in (first, second))
+        bounds = np.outer(*suffix_norms)
         bounds += products
         possible = possible & (bounds >= threshold)
         rows, columns = possible.any(axis=1), possible.any(axis=0)

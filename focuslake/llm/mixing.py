@@ -60,7 +60,7 @@ def _targets(
     weight, room = F.greatest("weight", F.lit(0.0)), F.col("source_size") * max_repeats
     everyone = Window.partitionBy("budget")
     filling = everyone.orderBy(F.try_divide(room, weight).asc_nulls_last(), "source")
-    left = F.col("budget") * F.sum("source_size").over(everyone) - (F.sum(room).over(filling) - room)
+    left = F.col("budget") * F.sum("source_size").over(everyone) - F.sum(room).over(filling) + room
     weight_left = F.sum(weight).over(everyone) - F.sum(weight).over(filling) + weight
     level = F.coalesce(F.max("level").over(everyone), F.lit(0.0))
     return (
@@ -108,11 +108,12 @@ def plan_mix(
         search = _refine(sizes, search.where(F.col("missing") > 0), level * _BITS_PER_LEVEL)
     takes_boundary = (2 * F.col("missing") >= F.col("words")).cast("long")
     found = search.select("source", "budget", (F.col("prefix") + takes_boundary).alias("threshold"))
+    facts = ("source_size", "target", "passes", "threshold")
     return settle(
         targets.withColumn("threshold", F.lit(0))
         .unionByName(found, allowMissingColumns=True)
         .groupBy("source", "budget")
-        .agg(*(F.max(name).alias(name) for name in ("source_size", "target", "passes", "threshold")))
+        .agg(*(F.max(name).alias(name) for name in facts))
     )
 
 

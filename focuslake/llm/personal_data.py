@@ -223,7 +223,7 @@ def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def redact(text: Column) -> Column:
-    """The text with ``<kind>`` in place of each span; overlapping spans share one. Null is empty."""
+    """The text with ``<kind>`` for each span, or for spans that overlap. Null is empty."""
 
     def compute(texts: pa.Array) -> list[str]:
         return list(map(_redacted, texts.to_pylist(), scan(texts)))

@@ -186,7 +186,8 @@ def _row_ranges(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     holding = stretches.join(blocks, "path").where("start <= offset and offset < end")
     so_far = F.sum("size").over(Window.partitionBy("path", "offset").orderBy("row"))
-    next_block = F.lead("first_row", default=2**62).over(Window.partitionBy("path").orderBy("offset"))
+    along_file = Window.partitionBy("path").orderBy("offset")
+    next_block = F.lead("first_row", default=2**62).over(along_file)
     return settle(
         sizes.join(holding, ["path", "stretch"])
         .withColumn("is_before", F.col("start") + so_far - F.col("size") / 2 < F.col("offset"))

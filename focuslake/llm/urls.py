@@ -62,7 +62,7 @@ class Segmenter:
 
     @classmethod
     def train(cls, texts: DataFrame, known_words: Collection[str] = ()) -> "Segmenter":
-        """Count the words of all ``text``. The ``known_words`` are learned even if it lacks them."""
+        """Count the words of all ``text``. ``known_words`` are learned even if it lacks them."""
         counts = settle(
             texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)))
             .groupBy("col")
@@ -117,8 +117,8 @@ def viterbi(
     for start, length, cost in edges:
         arriving[start + length].append((start, cost, False))
     best = [(0.0, 0, False)]
-    for options in arriving[1:]:
-        best.append(min((best[start][0] + cost, start, unknown) for start, cost, unknown in options))
+    for ways in arriving[1:]:
+        best.append(min((best[start][0] + cost, start, unknown) for start, cost, unknown in ways))
     words, end = [], len(name)
     while end:
         _, start, unknown = best[end]

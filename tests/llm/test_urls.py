@@ -54,7 +54,8 @@ def test_host_path_and_longest_rule(spark):
     }
     host, path = urls.host_of(F.col("url")), urls.path_of(F.col("url"))
     parts = F.array(host, path, urls.longest_rule(host, path, RULES))
-    assert evaluate(spark, parts, "url string", list(expected)) == list(map(list, expected.values()))
+    found = evaluate(spark, parts, "url string", list(expected))
+    assert dict(zip(expected, map(tuple, found))) == expected
 
 
 def test_unseen_names_are_judged_by_their_words(spark, segmenter):
