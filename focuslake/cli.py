@@ -30,7 +30,8 @@ from focuslake.plans import (
 )
 from focuslake.queries.catalog import all_queries
 from focuslake.session import create_session
-from focuslake.sources.files import Location
+from focuslake.sources.backup_files import write_backup_files
+from focuslake.sources.files import Location, published
 from focuslake.sources.landing import land_uploads
 from focuslake.sources.tables import SCHEMAS, read_table, table_path
 from focuslake.sources.warehouse import Warehouse, WarehouseError
@@ -47,6 +48,7 @@ _STREAMS = {
         events.DELIVERY_COUNTS,
         task_writes.TASK_WRITES,
         timers.LIVE_TIMERS,
+        timers.TIMER_FEED,
     )
 }
 _EXAMPLES = {"downgrade": features.downgrade_examples, "abandonment": features.abandonment_examples}
@@ -68,6 +70,7 @@ _OPTIONS = {
     "accept_damaged": {"action": "store_true", "help": "also load lines that are not JSON"},
     "repair": {"action": "store_true", "help": "also bring staging in line with the raw table"},
     "take_over": {"action": "store_true", "help": "start although a killed run holds the lease"},
+    "per_user": {"action": "store_true", "help": "publish every user whose own checks pass"},
     "table": {"help": "name of a warehouse table"},
     "seed": {"type": int},
     "device": {"type": int},
@@ -137,10 +140,11 @@ def run_day(
     output: str,
     lookback_days: int = LOOKBACK_DAYS,
     take_over: bool = False,
+    per_user: bool = False,
 ):
     """Load one day, update and test the tables, and publish if they pass."""
-    report = runs.run_day(warehouse, landing, day, output, lookback_days, take_over).report
-    return report is not None and _print_report(report)
+    result = runs.run_day(warehouse, landing, day, output, lookback_days, take_over, per_user)
+    return result.report is not None and _print_report(result.report)
 
 
 @_command
@@ -154,7 +158,7 @@ def backfill(
     """Load and incrementally stage a range of days."""
     result = runs.backfill(warehouse, landing, first_day, last_day, lookback_days)
     for day, rows in result.rows_by_day.items():
-        print(f"loaded {day}: {rows:,} rows{', too old to stage' if day in result.too_old else ''}")
+        print(f"loaded {day}: {rows:,} rows, {result.too_old.get(day, 0):,} too old to stage")
     return not result.refused
 
 
@@ -172,11 +176,9 @@ def audit(warehouse: Warehouse):
 
 
 @_command
-def export_marts(spark: SparkSession, warehouse: Warehouse, output: str):
+def export_marts(warehouse: Warehouse, output: str):
     """Publish the marts as CSV, and the dashboard's numbers and chart data as JSON."""
     exports.export_marts(warehouse.snapshot(), output, source=warehouse.root.path)
-    exports.publish_dashboard(spark, output)
-    exports.publish_charts(spark, output)
 
 
 @_command
@@ -199,6 +201,13 @@ def inject_faults(
     rehearsal.write_faulty_deliveries(warehouse.table("device_events"), output, day, seed)
 
 
+@_command
+def rehearse(warehouse: Warehouse, output: str, seed: int = faults.DEFAULT_SEED):
+    """Load and stage faulty deliveries in a warehouse of their own, and count the outcomes."""
+    outcomes = rehearsal.rehearse_ingestion(warehouse.table("device_events"), output, seed)
+    outcomes.groupBy("problem", "outcome").count().orderBy("problem", "outcome").show()
+
+
 @_command
 def apply_writes(spark: SparkSession, warehouse: Warehouse, data: str):
     """Merge the requests in task_writes into the cloud task table."""
@@ -248,9 +257,15 @@ def save_backup(spark: SparkSession, source: str, device: int, file: Path):
     devices.save_backup(spark, source, device, file)
 
 
+@_command
+def land_backups(spark: SparkSession, data: str, output: str):
+    """Write the uploads in backup_files to a new folder that the command restore can read."""
+    write_backup_files(read_table(spark, data, "backup_files"), output)
+
+
 @_command
 def restore(warehouse: Warehouse, source: str):
-    """Restore devices from backup files in folders upload=<backup>_<device>_<epoch micros>."""
+    """Restore each device from its latest good backup in a folder of uploads."""
     devices.restore_backups(warehouse, source)
 
 
@@ -279,17 +294,24 @@ def train(spark: SparkSession, warehouse: Warehouse, model: str, output: str, cu
     """Fit and save a model, and report its quality."""
     examples = _EXAMPLES[model](warehouse.table("stage_events"))
     learning.train_and_test(examples, output, model, datetime.combine(cutoff, time(), UTC))
-    print(Location(spark, f"{output}/{model}/quality.json").read_text())
+    print((published(spark, output, model) / "quality.json").read_text())
 
 
 @_command
 def score(warehouse: Warehouse, model: str, source: str):
     """Score all tasks or sessions with a saved model, into the table <model>_scores."""
-    saved = learning.Model.load(Location(warehouse.spark, source) / model)
+    saved = learning.Model.load(published(warehouse.spark, source, model))
     with warehouse.transaction() as tables:
         tables.replace(f"{model}_scores", saved.score(_EXAMPLES[model](tables["stage_events"])))
 
 
+@_command
+def segment(spark: SparkSession, warehouse: Warehouse, output: str):
+    """Publish the users' focus segments, and show each segment's centre and size."""
+    learning.publish_segments(warehouse.table("focus_sessions"), output)
+    spark.read.parquet(f"{published(spark, output, 'segments')}/centres").orderBy("segment").show()
+
+
 @_command
 def list_queries():
     """List the ready-made queries."""

@@ -19,6 +19,8 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Names in the IANA database that Java resolves but leaves out of its list of zones.
 _UNLISTED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
+# The one that Java cannot resolve, and the zone that it is another name for.
+_OLD_NAME, _NEW_NAME = "ROC", "Asia/Taipei"
 
 
 @cache
@@ -26,7 +28,12 @@ def _known_zones() -> tuple[str, ...]:
     """The IANA names that Spark can resolve. It would also take offsets and Java's own ids."""
     zone_id = getattr(SparkSession.active()._jvm, "java.time.ZoneId")
     listed = zone_id.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return (*sorted(name for name in listed if not name.startswith("SystemV/")), *_UNLISTED_ZONES)
+    names = sorted(name for name in listed if not name.startswith("SystemV/"))
+    return (*names, *_UNLISTED_ZONES, _OLD_NAME)
+
+
+def _resolvable(zone: ColumnOrName) -> Column:
+    return F.replace(zone, F.lit(_OLD_NAME), F.lit(_NEW_NAME))
 
 
 def is_known_zone(zone: str) -> Column:
@@ -50,7 +57,7 @@ def parse_instant(text: ColumnOrName, zone: ColumnOrName) -> Column:
     earlier instant, and one that the clocks skipped moves forward by the gap.
     """
     text = as_column(text)
-    zoned = F.when(has_offset(text), text).otherwise(F.concat(text, F.lit(" "), zone))
+    zoned = F.when(has_offset(text), text).otherwise(F.concat(text, F.lit(" "), _resolvable(zone)))
     return F.when(~text.startswith("0000"), zoned.try_cast("timestamp"))
 
 
@@ -66,7 +73,7 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def wall_clock(instant: ColumnOrName, zone: ColumnOrName | None = None) -> Column:
     """What clocks in a known zone (default UTC) show at the instant, as a ``timestamp_ntz``."""
-    shifted = instant if zone is None else F.from_utc_timestamp(instant, as_column(zone))
+    shifted = instant if zone is None else F.from_utc_timestamp(instant, _resolvable(zone))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), epoch)
 

@@ -51,9 +51,19 @@ def json_fields(text: ColumnOrName, fields: str) -> Column:
     return F.inline(F.transform(F.array(parsed), unframed))
 
 
-def json_number(value: ColumnOrName) -> Column:
-    """A variant's value if it is a JSON number, else null."""
-    return F.when(F.to_json(value).rlike("^[-0-9]"), F.try_variant_get(value, "$", "double"))
+def json_whole_number(value: ColumnOrName) -> Column:
+    """A variant's value as a double if it is a whole JSON number, else null.
+
+    A variant holds up to 38 digits exactly, so its text shows fractions that a double would lose.
+    """
+    number = F.try_variant_get(value, "$", "double")
+    has_no_decimals = F.to_json(value).rlike(r"^-?[0-9]+(\.0*|\.[0-9]+E.*)?$")
+    return F.when(has_no_decimals & (number % 1 == 0), number)
+
+
+def json_scalar(value: Column) -> Column:
+    """A variant as text if it is a JSON string, number or boolean, else null."""
+    return F.when(~F.to_json(value).rlike(r"^[\[{]"), F.try_variant_get(value, "$", "string"))
 
 
 def json_string(value: ColumnOrName) -> Column:

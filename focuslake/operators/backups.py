@@ -2,11 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from focuslake.contract import OFFSET_SHAPE, SCHEMA_VERSION, WALL_CLOCK_SHAPE
+from focuslake.contract import EVENT_KEYS, OFFSET_SHAPE, SCHEMA_VERSION, WALL_CLOCK_SHAPE
 from focuslake.functions.clock import lossless_utc_text, parse_date, parse_instant
 from focuslake.functions.columns import first_label, record
-from focuslake.functions.json_text import is_json, json_fields, json_string, json_with_nulls
+from focuslake.functions.json_text import (
+    is_json,
+    json_fields,
+    json_scalar,
+    json_string,
+    json_with_nulls,
+)
 from focuslake.functions.text import has_shape, is_one_of
 from focuslake.operators.device_log import event_json, log_row
 from focuslake.operators.ordered import count_before, last_before, scan
@@ -145,9 +152,28 @@ def _entries(checked: DataFrame, array: str) -> DataFrame:
         F.coalesce(variants, F.array()),
         lambda text, variant: F.when(json_string(variant).isNull(), text),
     )
-    return checked.where("verdict = 'ok'").select(
+    entries = checked.where("verdict = 'ok'").select(
         "backup_id", "device_id", F.posexplode(bodies).alias("entry_no", "body")
     )
+    # One task splits a document, but many share the parsing of a large one's entries.
+    return entries.hint("rebalance")
+
+
+def _typed_entries(checked: DataFrame, array: str, fields: str) -> DataFrame:
+    """The entries' declared fields. An object or array is unreadable as text, so it gives null."""
+
+    def typed(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            return F.transform(value, lambda item: typed(item, kind.elementType))
+        if isinstance(kind, StructType):
+            inner = {field.name: typed(value[field.name], field.dataType) for field in kind}
+            return F.when(value.isNotNull(), record(**inner))
+        return json_scalar(value) if kind == StringType() else value
+
+    as_variants = f"marker string, {fields.replace(' string', ' variant')}"
+    entries = _entries(checked, array).select("*", json_fields("body", as_variants))
+    kinds = {field.name: field.dataType for field in StructType.fromDDL(fields)}
+    return entries.withColumns({name: typed(F.col(name), kind) for name, kind in kinds.items()})
 
 
 def _instant(text: str) -> Column:
@@ -157,8 +183,7 @@ def _instant(text: str) -> Column:
 
 def backed_up_tasks(checked: DataFrame) -> DataFrame:
     """The backups' tasks as rows of a device's list. What is missing or unreadable is null."""
-    entries = _entries(checked, "tasks").select("*", json_fields("body", _TASK_ENTRY))
-    return entries.select(
+    return _typed_entries(checked, "tasks", _TASK_ENTRY).select(
         "device_id",
         F.col("id").alias("task_id"),
         F.col("entry_no").alias("list_pos"),
@@ -174,12 +199,10 @@ def backed_up_tasks(checked: DataFrame) -> DataFrame:
 
 def backed_up_events(checked: DataFrame) -> DataFrame:
     """The backups' events as rows of a device's log. What is missing or unreadable is null."""
-    entries = _entries(checked, "events").select(
-        "device_id", F.expr("entry_no + 1 as seq"), json_fields("body", _EVENT_ENTRY)
-    )
-    values = {name: F.col(name) for name in entries.columns}
+    entries = _typed_entries(checked, "events", _EVENT_ENTRY)
+    values = {name: F.col(name) for name in ("device_id", *EVENT_KEYS)}
     values |= {"occurred_at": _instant("occurred_at"), "local_date": parse_date("local_date")}
-    return entries.select(*log_row(**values))
+    return entries.select(*log_row(seq=F.col("entry_no") + 1, **values))
 
 
 def recoverable_events(checked: DataFrame, validated: DataFrame) -> DataFrame:

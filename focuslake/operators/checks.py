@@ -103,7 +103,7 @@ def column_failures(tables: Mapping[str, DataFrame], checks: Sequence[ColumnChec
     """One row per failure: a failing row, or for ``unique`` a repeated value.
 
     ``failing_row`` shows it as JSON and ``row_count`` is the number of rows that it stands for.
-    All row-by-row checks of a table share one scan.
+    ``user_id`` is null unless it is one user's. All row-by-row checks of a table share one scan.
     """
     frames, row_checks = [], {}
     for check in checks:
@@ -124,7 +124,9 @@ def _failure(check: ColumnCheck, row_count: Column | int = 1) -> Column:
 
 
 def _report(rows: DataFrame, failures: Column) -> DataFrame:
-    return rows.select(F.inline(failures), F.to_json(F.struct(*rows.columns)).alias("failing_row"))
+    user_id = F.col("user_id") if "user_id" in rows.columns else F.lit(None).cast("bigint")
+    failing_row = F.to_json(F.struct(*rows.columns)).alias("failing_row")
+    return rows.select(F.inline(failures), user_id.alias("user_id"), failing_row)
 
 
 def _scope(check: ColumnCheck) -> list[str]:

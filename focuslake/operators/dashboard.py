@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from focuslake.functions.columns import max_if
+from focuslake.functions.columns import first_label, max_if
 from focuslake.functions.rounding import whole_ratio
 
 
@@ -27,3 +27,12 @@ def headline_numbers(daily: DataFrame, by_quadrant: DataFrame, downgrades: DataF
         "median_days_to_downgrade",
     )
     return span.join(focus, "user_id", "right").join(urgency, "user_id", "left")
+
+
+def publication_status(failures: DataFrame, published: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each user's dashboard numbers, and whether they are current, stale or withheld."""
+    shown = published.join(numbers, "user_id")
+    status = first_label({"withheld": F.isnull("data_through"), "stale": F.col("failures") > 0})
+    return failures.join(shown, "user_id", "left").select(
+        "user_id", status.otherwise("current").alias("status"), "failures", *shown.columns[1:]
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.functions.clock import lossless_utc_text, wall_clock_text, zone_or_utc
-from focuslake.functions.columns import first_label, is_true
+from focuslake.functions.columns import first_label, is_true, or_zero
 from focuslake.operators.device_log import event_json
 from focuslake.operators.relational import constant_rows, first_per
 
@@ -131,6 +131,21 @@ def deliveries(faults: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(faults: DataFrame, validated: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each event's problem next to what the warehouse made of it: lost, quarantined or staged."""
+    loaded = validated.groupBy("event_id").agg(F.count("*").alias("rows_loaded"))
+    kept = "event_type task_text focused_secs occurred_at timestamp_repaired arrived_on".split()
+    outcome = first_label({"lost": F.isnull("rows_loaded"), "quarantined": F.isnull("event_type")})
+    return (
+        faults.select("event_id", "local_date", "problem")
+        .join(loaded, "event_id", "left")
+        .join(staged.select("event_id", *kept), "event_id", "left")
+        .withColumn("outcome", outcome.otherwise("staged"))
+        .withColumn("rows_loaded", or_zero("rows_loaded"))
+        .select("event_id", "local_date", "problem", "rows_loaded", "outcome", *kept)
+    )
+
+
 def affected_events(faults: DataFrame) -> DataFrame:
     return faults.where("problem != 'none'").select(
         "problem", "event_id", "how", "local_date", "arrived_on"

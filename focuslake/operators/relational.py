@@ -4,11 +4,16 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from focuslake.functions.columns import ColumnOrName
 
+# A key filter takes at most 64 MiB, which lets one row in ten pass at a hundred million keys.
+_MAX_FILTER_WORDS = 1 << 23
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key.
@@ -39,18 +44,39 @@ def first_unseen(
 ) -> DataFrame:
     """A batch's first row for each key that a much larger table, with one row per key, lacks.
 
-    The history is first narrowed to the batch's keys, which takes no shuffle of it whenever Spark
-    finds those small enough. The batch is read twice, but its rows are shuffled once.
+    The history is first narrowed to the batch's keys. Stored in buckets of that key, it is neither
+    shuffled nor sorted for this. The batch is read twice, but its rows are shuffled once.
     """
     firsts = first_per(batch, [key], order)
     if history is None:
         return firsts
-    seen = history.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    batch_keys = batch.select(key).distinct().hint("shuffle_hash")
+    seen = history.select(key).join(batch_keys, key, "left_semi")
     # Spark would move an anti join ahead of the deduplication, where copies are still skewed.
     marked = firsts.join(seen.withColumn("_seen", F.lit(True)), key, "left")
     return marked.where("_seen is null").select(*batch.columns)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match one of a batch's ``keys``, which are read twice.
+
+    A Bloom filter of the keys drops nearly all other rows while the table is scanned, so the join
+    shuffles about as much as it returns, however the table is laid out.
+    """
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {6 * n} & 63))" for n in range(4)))
+
+    def word_among(words: int) -> Column:
+        return F.expr(f"int({key_hash} >> 24 & {words - 1}) as word")
+
+    filled = keys.groupBy(word_among(_MAX_FILTER_WORDS)).agg(F.bit_or(mask)).toArrow()
+    words = np.zeros(min(1 << filled.num_rows.bit_length(), _MAX_FILTER_WORDS), np.int64)
+    np.bitwise_or.at(words, filled[0].to_numpy() % len(words), filled[1].to_numpy())
+    bloom = table.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    likely = table.where(F.get(bloom, word_among(len(words))).bitwiseAND(mask) == mask)
+    return skew_join(likely, keys.distinct(), keys.columns, "left_semi").select(*table.columns)
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters can test without computing it again.
 

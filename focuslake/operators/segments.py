@@ -11,7 +11,6 @@ from focuslake.sources.scratch import materialize
 
 SHARES = tuple(f"{quadrant}_share" for quadrant in QUADRANTS)
 _SEEDS = range(5)
-_USERS_PER_PARTITION = 250_000
 
 
 def focus_points(sessions: DataFrame) -> DataFrame:
@@ -25,11 +24,13 @@ def focus_points(sessions: DataFrame) -> DataFrame:
     return points.agg(*shares, total.alias("total")).where("total > 0").drop("total")
 
 
-def segment_users(points: DataFrame, segments: int = 4) -> tuple[DataFrame, DataFrame]:
-    """Cluster the points with k-means. Returns the users, and each segment's centre and size."""
-    # The starting centres are sampled. A layout that depends only on the data makes reruns agree.
-    points = materialize(points)
-    partitions = points.count() // _USERS_PER_PARTITION + 1
+def segment_users(
+    points: DataFrame, segments: int = 4, partitions: int = 16
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster the points with k-means. Returns the users, and each segment's centre and size.
+
+    The starting centres are sampled by partition, so runs with the same ``partitions`` agree.
+    """
     points = materialize(points.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
     assigned = _assign(points, segments)
     centres = materialize(
@@ -53,5 +54,5 @@ def _assign(points: DataFrame, segments: int) -> DataFrame:
         kmeans = KMeans(k=possible, seed=seed, initSteps=3, maxIter=100, predictionCol="segment")
         model = kmeans.fit(vectors)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(vectors).drop("features")
+            return model.transform(vectors).drop("features")
+    raise RuntimeError(f"k-means left one of {possible} segments empty from every start")

@@ -14,9 +14,10 @@ STAGED_COLUMNS = ("event_id", "user_id", *EVENT_COLUMNS[1:], *DELIVERY_ORDER)
 VERDICT_COLUMNS = (*DELIVERY_ORDER, "user_id", "event_id", "event_type", "invalid_reason")
 
 
-def stage(validated: DataFrame) -> DataFrame:
+def stage(validated: DataFrame, *more_columns: str) -> DataFrame:
     """One row per event: its first accepted delivery. Retries are ignored even if they differ."""
-    return first_per(accepted(validated).select(*STAGED_COLUMNS), ["event_id"], DELIVERY_ORDER)
+    deliveries = accepted(validated).select(*STAGED_COLUMNS, *more_columns)
+    return first_per(deliveries, ["event_id"], DELIVERY_ORDER)
 
 
 def without_accepted_bodies(validated: DataFrame) -> DataFrame:
@@ -31,9 +32,14 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 
 def quarantine(validated: DataFrame) -> DataFrame:
     """:func:`quarantine_rows` plus ``recovered``: whether a valid copy of the event also came."""
-    bad = quarantine_rows(validated)
     has_both = F.bool_or(F.isnull("invalid_reason")) & F.bool_or(F.isnotnull("invalid_reason"))
-    flags = validated.groupBy("event_id").agg(has_both.alias("recovered")).where("recovered")
+    mixed = validated.groupBy("event_id").agg(has_both.alias("mixed")).where("mixed")
+    return flag_recovered(quarantine_rows(validated), mixed)
+
+
+def flag_recovered(bad: DataFrame, valid_ids: DataFrame) -> DataFrame:
+    """Add ``recovered`` to quarantined rows: whether their id is one of the distinct valid ones."""
+    flags = valid_ids.selectExpr("event_id", "true as recovered")
     return skew_join(bad, flags, ["event_id"], "left").select(
         *bad.columns, is_true("recovered").alias("recovered")
     )

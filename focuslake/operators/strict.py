@@ -12,9 +12,9 @@ from focuslake.contract import DELIVERY_ORDER
 from focuslake.functions.clock import has_offset, is_known_zone, parse_date, parse_instant
 from focuslake.functions.columns import built_once, first_label, is_true, named
 from focuslake.functions.events import is_focus_event, is_session_end, is_task_event, is_type
-from focuslake.functions.json_text import json_fields, json_number, json_string
+from focuslake.functions.json_text import json_fields, json_string, json_whole_number
 from focuslake.functions.text import has_shape, is_one_of
-from focuslake.operators.relational import evaluate_once, first_per
+from focuslake.operators.relational import evaluate_once, first_unseen
 
 _IDENTITY = ("event_type", "task_id", "quadrant", "from_quadrant", "pomodoro_id")
 _FIELDS = """
@@ -44,8 +44,11 @@ def conforming(checked: DataFrame) -> DataFrame:
     return checked.where("problem is null")
 
 
-def stage_strictly(checked: DataFrame) -> DataFrame:
-    """One typed row per event, from its first delivery that conforms or only lacks an offset."""
+def stage_strictly(checked: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """One typed row per event, from its first delivery that conforms or only lacks an offset.
+
+    Events that are ``staged`` already are left out.
+    """
     typed = checked.where(_is_stageable()).select(
         "event_id",
         "user_id",
@@ -55,7 +58,7 @@ def stage_strictly(checked: DataFrame) -> DataFrame:
         F.when(is_session_end(), F.col("focused_secs").try_cast("int")).alias("focused_secs"),
         *DELIVERY_ORDER,
     )
-    return first_per(typed, ["event_id"], DELIVERY_ORDER)
+    return first_unseen(typed, staged, "event_id", DELIVERY_ORDER)
 
 
 def set_aside(checked: DataFrame) -> DataFrame:
@@ -84,8 +87,8 @@ def _expressions() -> tuple[Column, dict[str, Column], Column, list[Column]]:
     typed = {
         "zone": json_string("timezone"),
         "instant": parse_instant("occurred_at", json_string("timezone")),
-        "planned_secs": json_number("payload.planned_secs"),
-        "focused_secs": json_number("payload.focused_secs"),
+        "planned_secs": json_whole_number("payload.planned_secs"),
+        "focused_secs": json_whole_number("payload.focused_secs"),
     }
     event = {
         **{name: F.col(name) for name in ("event_id", *_IDENTITY)},
@@ -124,7 +127,7 @@ def _rules() -> dict[str, Column]:
             keys == F.lit(sorted(contract.EVENT_KEYS))
         ),
         "schema_version is not the number 1": ~is_true(
-            json_number("schema_version") == contract.SCHEMA_VERSION
+            json_whole_number("schema_version") == contract.SCHEMA_VERSION
         ),
         "event_id is not a uuid": ~has_shape("event_id", contract.UUID_SHAPE),
         "event_type is unknown": ~is_one_of("event_type", contract.EVENT_TYPES),

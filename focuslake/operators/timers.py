@@ -1,11 +1,13 @@
-"""The focus timer's states, run over the devices' own logs."""
+"""The focus timer's states, run over the devices' own logs and over live messages."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.contract import DEFAULT_PLANNED_SECS
-from focuslake.functions.clock import MICROS_PER_SECOND
-from focuslake.functions.columns import is_true, look_up, max_if, min_if, or_zero
+from focuslake.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
+from focuslake.functions.columns import first_label, is_true, look_up, max_if, min_if, or_zero
 from focuslake.functions.events import is_session_end, is_type
 from focuslake.functions.rounding import exact, whole_ratio
 from focuslake.operators.ordered import count_before, last_before, scan
@@ -21,30 +23,27 @@ STATE_AFTER = {
     "pomodoro_finished": "finished",
     "pomodoro_abandoned": "abandoned",
 }
+# A timer that stays paused for this long is closed as forgotten.
+FORGOTTEN_AFTER_MICROS = MICROS_PER_DAY
+# A device's clock is suspect if a message seems to have taken less or more time than this.
+CREDIBLE_DELAY_MICROS = (-60 * MICROS_PER_SECOND, MICROS_PER_DAY)
 
 
-def replay_timers(device_events: DataFrame) -> DataFrame:
-    """Per session: the timer's final state and focus time, next to what the device reported.
+def _run_timers(rows: DataFrame, order: Sequence[str], *more_facts: Column) -> DataFrame:
+    """Per session: ``state``, when it ``changed_at``, and the time it ``ran`` until then.
 
     Between a session's first start and the first end after it, the timer is paused exactly when
     the last pause or resume was a pause. The running time is the sum of the instants at which it
-    stopped running minus those at which it began to.
+    stopped running minus those at which it began to. Further aggregates may ask whether a row
+    ``opens`` or ``closes`` its session.
     """
-    rows = device_events.where("pomodoro_id is not null").select(
-        *TIMER_KEY,
-        "seq",
-        "event_type",
-        F.unix_micros("occurred_at").alias("micros"),
-        "payload.planned_secs",
-        "payload.focused_secs",
-    )
     is_start, is_end = is_type("pomodoro_started"), is_session_end()
     is_pause, is_resume = is_type("pomodoro_paused"), is_type("pomodoro_resumed")
     started = F.col("starts") > 0
     states = scan(
         rows,
         TIMER_KEY,
-        ["seq"],
+        order,
         {"starts": count_before(is_start)},
         {
             "ends": count_before(started & is_end),
@@ -57,22 +56,37 @@ def replay_timers(device_events: DataFrame) -> DataFrame:
     runs = opens | (live & paused & is_resume)
     stops = live & ~paused & (is_pause | is_end)
     effective = runs | stops | closes
-    signed_instant = F.when(stops, exact("micros")).when(runs, -exact("micros"))
-    sessions = states.groupBy(*TIMER_KEY).agg(
-        max_if(effective, F.struct("seq", "event_type", "micros")).alias("last"),
-        F.count_if(~effective).alias("ignored_events"),
-        or_zero(F.sum(signed_instant)).alias("balance"),
-        F.coalesce(max_if(opens, "planned_secs"), F.lit(DEFAULT_PLANNED_SECS)).alias("planned"),
-        max_if(closes, "focused_secs").cast("bigint").alias("reported_secs"),
+    instant = exact(F.unix_micros("occurred_at"))
+    sessions = (
+        states.withColumns({"opens": opens, "closes": closes})
+        .groupBy(*TIMER_KEY)
+        .agg(
+            max_if(effective, F.struct(*order, "event_type", "occurred_at")).alias("last"),
+            F.count_if(~effective).alias("ignored_events"),
+            or_zero(F.sum(F.when(stops, instant).when(runs, -instant))).alias("balance"),
+            F.coalesce(max_if(opens, "planned_secs"), F.lit(DEFAULT_PLANNED_SECS)).alias("planned"),
+            *more_facts,
+        )
     )
 
     state = F.coalesce(look_up(STATE_AFTER, "last.event_type"), F.lit("ready"))
     # A stretch that is still running adds nothing, so its beginning is taken out of the balance.
-    ran_micros = F.col("balance") + F.when(state == "running", F.col("last.micros")).otherwise(0)
-    computed = F.least(whole_ratio(ran_micros, MICROS_PER_SECOND), "planned")
-    return sessions.select(
+    beginning = F.when(state == "running", F.unix_micros("last.occurred_at")).otherwise(0)
+    ran, changed_at = F.col("balance") + beginning, F.col("last.occurred_at")
+    return sessions.withColumns({"state": state, "changed_at": changed_at, "ran": ran})
+
+
+def replay_timers(device_events: DataFrame) -> DataFrame:
+    """Per session: the timer's final state and focus time, next to what the device reported."""
+    seconds = ("payload.planned_secs", "payload.focused_secs")
+    rows = device_events.where("pomodoro_id is not null").select(
+        *TIMER_KEY, "seq", "event_type", "occurred_at", *seconds
+    )
+    reported = max_if(F.col("closes"), "focused_secs").cast("bigint").alias("reported_secs")
+    computed = F.least(whole_ratio("ran", MICROS_PER_SECOND), "planned")
+    return _run_timers(rows, ["seq"], reported).select(
         *TIMER_KEY,
-        state.alias("state"),
+        "state",
         "ignored_events",
         computed.alias("computed_secs"),
         "reported_secs",
@@ -80,6 +94,71 @@ def replay_timers(device_events: DataFrame) -> DataFrame:
     )
 
 
+def has_suspect_clock() -> Column:
+    """Whether a message's own time is too far from the time at which it was received."""
+    return ~micros_between("occurred_at", "received_at").between(*CREDIBLE_DELAY_MICROS)
+
+
+def timer_states(messages: DataFrame) -> DataFrame:
+    """One row per session, from all its messages so far. ``messages`` must be stored.
+
+    Messages take effect in the order of the device's log, however late they come. A retry follows
+    its original there and changes nothing, and neither does anything after the session's end.
+
+    A device's clock only measures the time between its own events. Instants are moved onto the
+    service's clock by the least delay among the session's messages.
+    """
+    sessions = _run_timers(
+        messages,
+        ["seq", "received_at", "message_id"],
+        max_if(F.col("opens"), F.struct("task_id", "quadrant", "occurred_at")).alias("start"),
+        F.min(micros_between("occurred_at", "received_at")).alias("delay"),
+        F.count("*").alias("messages"),
+    )
+
+    def on_service_clock(instant: str) -> Column:
+        return F.timestamp_micros(F.unix_micros(instant) + F.col("delay"))
+
+    planned = F.greatest("planned", F.lit(0)).cast("bigint")
+    focused = F.least(F.greatest("ran", F.lit(0)), planned * MICROS_PER_SECOND)
+    return sessions.select(
+        *TIMER_KEY,
+        "start.task_id",
+        "start.quadrant",
+        "state",
+        on_service_clock("start.occurred_at").alias("started_at"),
+        on_service_clock("changed_at").alias("changed_at"),
+        planned.alias("planned_secs"),
+        focused.cast("bigint").alias("focused_micros"),
+        "messages",
+        F.col("ignored_events").alias("ignored_messages"),
+    )
+
+
+def timers_at(states: DataFrame, now: Column) -> DataFrame:
+    """The :func:`timer_states` as they stand at ``now``, with ``runs_out_at`` for running ones.
+
+    An open timer whose planned time is used up has ``ran_out``, and one paused for a day is
+    ``forgotten``. Neither is stored, so a message that is still on its way can put them right.
+    """
+    state, changed = F.col("state"), F.unix_micros("changed_at")
+    remaining = F.col("planned_secs") * MICROS_PER_SECOND - F.col("focused_micros")
+    waited = F.greatest(F.unix_micros(now) - changed, F.lit(0))
+    ran_on = F.when(state == "running", F.least(waited, remaining)).otherwise(0)
+    ran_out = state.isin("running", "paused") & (ran_on == remaining)
+    forgotten = (state == "paused") & (waited >= FORGOTTEN_AFTER_MICROS)
+    closed_after = F.when(ran_out, remaining).when(forgotten, FORGOTTEN_AFTER_MICROS).otherwise(0)
+    runs_out = F.when((state == "running") & ~ran_out, changed + remaining)
+    return states.withColumns(
+        {
+            "state": first_label({"ran_out": ran_out, "forgotten": forgotten}).otherwise(state),
+            "changed_at": F.timestamp_micros(changed + closed_after),
+            "focused_secs": whole_ratio(F.col("focused_micros") + ran_on, MICROS_PER_SECOND),
+            "runs_out_at": F.timestamp_micros(runs_out),
+        }
+    ).drop("focused_micros")
+
+
 def restart_chains(device_events: DataFrame) -> DataFrame:
     """Sessions linked by restarts, joined into single attempts.
 

@@ -1,16 +1,15 @@
 """Testing the warehouse: column checks, business rules, reconciliation and the log audit."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.operators import audit, checks, reconcile
-from focuslake.operators.relational import count_rows
-from focuslake.plans.models import MODEL_TABLES, refresh_schema_checks
+from focuslake.operators.relational import count_rows, union_all
+from focuslake.plans.models import MODEL_TABLES, Recomputed, refresh_schema_checks
 from focuslake.plans.parallel import keep_all
-from focuslake.sources.warehouse import Transaction, Warehouse, rebalanced
+from focuslake.sources.warehouse import Snapshot, Transaction, Warehouse, rebalanced
 
 
 @dataclass(frozen=True)
@@ -33,24 +32,37 @@ class RunReport:
         return all(line.status != "error" for line in self.lines)
 
 
-def run_checks(tables: Transaction, with_reconciliation: bool = True) -> RunReport:
-    """Run every check, store the failing rows in the ``failed_*`` tables, and mark the run."""
+def run_checks(
+    tables: Transaction, with_reconciliation: bool = True, only: Recomputed | None = None
+) -> RunReport:
+    """Run every check, store the failing rows in the ``failed_*`` tables, and mark the run.
+
+    With ``only``, the checks run on those users' rows, and the other users' failures stand.
+    """
+    tested = only.tables if only else tables
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        if only is None:
+            return tables.replace(name, rebalanced(rows))
+        tables.patch(name, only.users, rebalanced(rows))
+        return tables[name]
+
     findings = {
-        "failed_column_checks": lambda: checks.column_failures(tables, checks.WAREHOUSE_CHECKS),
+        "failed_column_checks": lambda: checks.column_failures(tested, checks.WAREHOUSE_CHECKS),
         "failed_business_rules": lambda: checks.rule_failures(
-            tables["stage_events"], tables["focus_sessions"], tables["dim_tasks"]
+            tested["stage_events"], tested["focus_sessions"], tested["dim_tasks"]
         ),
     }
     severities = {"column_checks": "error", **checks.RULE_SEVERITIES}
     if with_reconciliation:
         findings["failed_reconcile_daily_focus"] = lambda: reconcile.daily_focus_mismatches(
-            tables["daily_focus_metrics"], tables["answer_key_daily_focus"]
+            tested["daily_focus_metrics"], tested["answer_key_daily_focus"]
         )
         findings["failed_reconcile_metrics"] = lambda: reconcile.compare_metrics(
-            tables["focus_by_quadrant"], tables["downgrade_summary"], tables["answer_key_summary"]
+            tested["focus_by_quadrant"], tested["downgrade_summary"], tested["answer_key_summary"]
         ).where("not matches")
         severities |= {"reconcile_daily_focus": "error", "reconcile_metrics": "error"}
-    failures = keep_all(tables.spark, partial(_keep_findings, tables), findings)
+    failures = keep_all(tables.spark, keep, findings)
 
     failing_rows = {table.removeprefix("failed_"): rows for table, rows in failures.items()}
     broken_rules = failing_rows.pop("business_rules")
@@ -66,6 +78,20 @@ def run_checks(tables: Transaction, with_reconciliation: bool = True) -> RunRepo
     return report
 
 
+def failures_by_user(tables: Snapshot) -> DataFrame:
+    """Each user with staged events, and how many of the stored ``failures`` are their errors."""
+    errors = [
+        tables["failed_column_checks"],
+        tables["failed_business_rules"].where("severity = 'error'"),
+        tables["failed_reconcile_daily_focus"],
+        tables["failed_reconcile_metrics"],
+    ]
+    failing = union_all(rows.select("user_id") for rows in errors)
+    counts = failing.groupBy("user_id").agg(F.count("*").alias("failures"))
+    users = tables["downgrade_summary"].select("user_id")
+    return users.join(counts, "user_id", "left").fillna({"failures": 0})
+
+
 def audit_event_log(warehouse: Warehouse) -> DataFrame:
     """Store every violation in ``audit_violations`` and return their counts by user and code."""
     with warehouse.transaction() as tables:
@@ -74,9 +100,5 @@ def audit_event_log(warehouse: Warehouse) -> DataFrame:
 
 def store_violations(tables: Transaction, checked: DataFrame) -> DataFrame:
     """:func:`audit_event_log` for the stored result of a schema check."""
-    violations = _keep_findings(tables, "audit_violations", audit.all_violations(checked))
+    violations = tables.replace("audit_violations", rebalanced(audit.all_violations(checked)))
     return audit.violation_counts(violations)
-
-
-def _keep_findings(tables: Transaction, name: str, findings: DataFrame) -> DataFrame:
-    return tables.replace(name, rebalanced(findings))

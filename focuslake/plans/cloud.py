@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from focuslake.operators import sync, task_writes
-from focuslake.operators.relational import replace_rows, skew_join
+from focuslake.operators.relational import replace_rows, rows_with_keys, skew_join
 from focuslake.plans.parallel import keep_all, together
 from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, Warehouse
@@ -21,15 +21,18 @@ def merge_batch(tables: Transaction, writes: DataFrame) -> None:
     """Judge and merge the writes that were not judged before.
 
     ``write_outcomes`` records every write once, which is what makes resending harmless.
-    ``refused_writes`` keeps the refused ones whole, with their reason.
+    ``refused_writes`` keeps the refused ones whole, with their reason. Only the tasks that the
+    writes name are shuffled and written.
     """
-    cloud = tables["cloud_tasks"]
     new = materialize(task_writes.distinct_writes(writes, tables.get("write_outcomes")))
-    judged = materialize(task_writes.judge_writes(cloud, new))
+    ids = new.select("id").dropna()
+    named = materialize(rows_with_keys(tables["cloud_tasks"], ids))
+    judged = materialize(task_writes.judge_writes(named, new))
+    outcomes = judged.select(*task_writes.OUTCOME_COLUMNS)
     together(
         tables.spark,
-        lambda: tables.replace("cloud_tasks", task_writes.merge_writes(cloud, judged)),
-        lambda: tables.append("write_outcomes", judged.select(*task_writes.OUTCOME_COLUMNS)),
+        lambda: tables.patch("cloud_tasks", ids, task_writes.merge_writes(named, judged)),
+        lambda: tables.append("write_outcomes", outcomes, by_id="write_id"),
         lambda: tables.append("refused_writes", judged.where(~task_writes.is_applied())),
     )
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from focuslake.operators import backups, carry_over, device_log, legacy
-from focuslake.operators.relational import replace_rows, skew_join
+from focuslake.operators.relational import rows_with_keys, skew_join
 from focuslake.plans.parallel import together
-from focuslake.sources.backup_files import read_backup_files
-from focuslake.sources.csv_files import write_csv
-from focuslake.sources.files import publishing
+from focuslake.sources.backup_files import read_backup_files, read_upload_list
+from focuslake.sources.csv_files import write_records
+from focuslake.sources.files import published, publishing
 from focuslake.sources.scratch import materialize
 from focuslake.sources.warehouse import Transaction, Warehouse
 
@@ -55,30 +55,40 @@ def restore_backups(warehouse: Warehouse, uploads_folder: str) -> None:
 
     What they replace goes to ``device_tasks_before_restore`` and ``device_events_before_restore``,
     and refused files go to ``refused_backups``. ``restored_backups`` lists what has been restored,
-    so a rerun neither repeats a restore nor undoes work done since.
+    so a rerun neither repeats a restore nor undoes work done since. The winners are picked from
+    the verdicts alone, so only their documents are shuffled and only their devices are written.
     """
+    spark = warehouse.spark
+    uploads = read_upload_list(spark, uploads_folder)
+    files = read_backup_files(spark, uploads_folder)
+    first_copy = F.min("path").alias("path")
+    verdicts = backups.check_backups(files).groupBy("sha256", "verdict").agg(first_copy)
+    verdict = F.expr("if(backup_id is null, 'not_listed', coalesce(verdict, 'no_file'))")
+    checked = materialize(uploads.join(verdicts, "sha256", "full").withColumn("verdict", verdict))
+    refused = checked.where("verdict != 'ok'").select("backup_id", "device_id", "verdict", "path")
     with warehouse.transaction() as tables:
-        files = read_backup_files(warehouse.spark, uploads_folder)
-        checked = materialize(backups.check_backups(files))
-        chosen = backups.latest_backups(checked)
+        chosen = backups.latest_backups(checked).drop("verdict")
         if "restored_backups" in tables:
             chosen = chosen.join(tables["restored_backups"], "backup_id", "left_anti")
         chosen = materialize(chosen)
         restored = chosen.select("device_id", "backup_id")
-        refused = checked.where("verdict != 'ok'").select("backup_id", "device_id", "verdict")
+        winners = rows_with_keys(files, chosen.select("sha256")).join(chosen, ["sha256", "path"])
+        documents = backups.check_backups(materialize(winners.select(*restored.columns, "content")))
+        tasks, events = backups.backed_up_tasks(documents), backups.backed_up_events(documents)
         together(
-            tables.spark,
-            lambda: _restore(tables, "device_tasks", restored, backups.backed_up_tasks(chosen)),
-            lambda: _restore(tables, "device_events", restored, backups.backed_up_events(chosen)),
+            spark,
+            lambda: _restore(tables, "device_tasks", restored, tasks),
+            lambda: _restore(tables, "device_events", restored, events),
             lambda: tables.append("restored_backups", restored),
             lambda: tables.replace("refused_backups", refused),
         )
 
 
 def _restore(tables: Transaction, name: str, restored: DataFrame, rows: DataFrame) -> None:
-    current = tables[name]
-    tables.append(f"{name}_before_restore", skew_join(current, restored, ["device_id"]))
-    tables.replace(name, replace_rows(current, restored.select("device_id"), rows))
+    ids = restored.select("device_id")
+    previous = skew_join(rows_with_keys(tables[name], ids), restored, ["device_id"])
+    tables.append(f"{name}_before_restore", previous)
+    tables.patch(name, ids, rows)
 
 
 def export_backups(
@@ -91,14 +101,15 @@ def export_backups(
     """
     spark = devices.sparkSession
     pieces = materialize(backups.backup_pieces(devices, device_tasks, device_events))
-    with publishing(spark, output, "backups") as draft:
-        pieces.orderBy("device_id", "piece_no").write.parquet(draft.path)
-    return spark.read.schema(pieces.schema).parquet(f"{output}/backups")
+    with publishing(spark, output, "backups") as folder:
+        pieces.orderBy("device_id", "piece_no").write.parquet(folder.path)
+    return spark.read.schema(pieces.schema).parquet(folder.path)
 
 
 def save_backup(spark: SparkSession, output: str, device_id: int, file: Path) -> None:
     """Save one device's exported backup as a new local JSON file, a piece at a time."""
-    pieces = spark.read.parquet(f"{output}/backups").where(F.col("device_id") == device_id)
+    folder = published(spark, output, "backups")
+    pieces = spark.read.parquet(folder.path).where(F.col("device_id") == device_id)
     if pieces.isEmpty():
         raise FileNotFoundError(f"{output} holds no backup of device {device_id}")
     with file.open("x", encoding="utf-8") as document:
@@ -108,7 +119,8 @@ def save_backup(spark: SparkSession, output: str, device_id: int, file: Path) ->
 
 def export_event_csv(device_events: DataFrame, output: str) -> DataFrame:
     """Write all logs to ``<output>/events`` by device and ``seq``, and return the records."""
-    cells = device_log.flat_cells(device_events.orderBy("device_id", "seq"))
-    with publishing(device_events.sparkSession, output, "events") as draft:
-        write_csv(cells.drop("device_id", "seq"), draft.path)
-    return device_log.csv_lines(device_log.flat_cells(device_events))
+    cells = device_log.flat_cells(device_events)
+    in_order = device_log.flat_cells(device_events.orderBy("device_id", "seq"))
+    with publishing(device_events.sparkSession, output, "events") as folder:
+        write_records(device_log.csv_lines(in_order), cells.columns[2:], folder.path)
+    return device_log.csv_lines(cells)

@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from focuslake.operators.dashboard import headline_numbers
 from focuslake.operators.focus import weekly_share_grid
-from focuslake.operators.relational import count_rows, union_all
+from focuslake.operators.relational import count_rows, replace_rows, skew_join, union_all
 from focuslake.operators.urgency import lag_histogram
-from focuslake.plans.parallel import together
+from focuslake.plans.parallel import keep_all, together
 from focuslake.sources.csv_files import read_csv, write_csv
-from focuslake.sources.files import Location, publishing
+from focuslake.sources.files import Location, published, publishing
+from focuslake.sources.scratch import store
 
 # The dashboard's marts and their row orders. Ids come last to make each order total.
 MART_ORDERS = {
@@ -28,7 +30,68 @@ MART_ORDERS = {
     "data_quality_daily": ("arrived_on",),
     "data_quality_summary": (),
 }
+USER_MARTS = tuple(name for name, order in MART_ORDERS.items() if "user_id" in order)
 DASHBOARD_MARTS = ("daily_focus_metrics", "focus_by_quadrant", "downgrade_summary")
+_ORDERS = MART_ORDERS | {"published_users": ("user_id",)}
+
+
+@dataclass(frozen=True)
+class Export:
+    """One version of the exports: CSV folders, a manifest, and perhaps the dashboard's JSON."""
+
+    folder: Location
+
+    @classmethod
+    def latest(cls, spark: SparkSession, output: str) -> "Export":
+        return cls(published(spark, output, "marts"))
+
+    def manifest(self) -> dict:
+        return json.loads((self.folder / "manifest.json").read_text())
+
+    def read(self, name: str, as_text: bool = False) -> DataFrame:
+        """A mart with the types that the manifest declares, or with every cell as text."""
+        declared, folder = self.manifest()["exports"].get(name), self.folder / name
+        if declared is None or not folder.exists():
+            raise FileNotFoundError(f"{self.folder} lacks {name}; export the marts again")
+        columns = declared["columns"].items()
+        schema = ", ".join(f"{column} {'string' if as_text else kind}" for column, kind in columns)
+        rows = read_csv(folder.spark, folder.path, schema)
+        return rows.fillna("") if as_text else rows
+
+    def describe(self) -> DataFrame:
+        """Read every mart back: its header, its records and its empty cells."""
+
+        def describe(name: str) -> DataFrame:
+            cells = self.read(name, as_text=True)
+            empty = " + ".join(f"int({column} = '')" for column in cells.columns)
+            return cells.select(
+                F.lit(name).alias("mart"),
+                F.lit(",".join(cells.columns)).alias("header"),
+                F.count("*").alias("row_count"),
+                F.expr(f"coalesce(sum({empty}), 0) as empty_cells"),
+            )
+
+        return union_all(map(describe, self.manifest()["exports"]))
+
+    def dashboard(self) -> DataFrame:
+        """Each user's headline numbers, as they are stored."""
+        return self.folder.spark.read.json(f"{self.folder}/dashboard", self._numbers().schema)
+
+    def write_dashboard(self) -> None:
+        """Compute the headline numbers, and the data of each chart whose mart was exported."""
+        exported, parts = self.manifest()["exports"], {"dashboard": self._numbers()}
+        if "weekly_focus_share" in exported:
+            parts["charts/weekly_shares"] = weekly_share_grid(self.read("weekly_focus_share"))
+        if "urgent_tasks" in exported:
+            parts["charts/downgrade_lags"] = lag_histogram(self.read("urgent_tasks"))
+        writes = (
+            partial(rows.write.json, f"{self.folder}/{name}", ignoreNullFields=False)
+            for name, rows in parts.items()
+        )
+        together(self.folder.spark, *writes)
+
+    def _numbers(self) -> DataFrame:
+        return headline_numbers(*map(self.read, DASHBOARD_MARTS))
 
 
 def export_marts(
@@ -36,12 +99,13 @@ def export_marts(
     output: str,
     source: str,
     names: Sequence[str] = tuple(MART_ORDERS),
-) -> None:
-    """Write stored marts to ``<output>/marts`` with a manifest, replacing the last export whole."""
+    with_dashboard: bool = True,
+) -> Export:
+    """Publish stored marts, their manifest and the dashboard as one version of ``output/marts``."""
     marts = {name: tables[name] for name in names}
     spark = marts[names[0]].sparkSession
-    with publishing(spark, output, "marts") as draft:
-        writes = (partial(write_csv, marts[n], f"{draft}/{n}", MART_ORDERS[n]) for n in names)
+    with publishing(spark, output, "marts") as folder:
+        writes = (partial(write_csv, marts[n], f"{folder}/{n}", _ORDERS[n]) for n in names)
         counts, *_ = together(spark, partial(count_rows, marts), *writes)
         manifest = {
             "exported_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
@@ -51,56 +115,34 @@ def export_marts(
                 for name, rows in marts.items()
             },
         }
-        (draft / "manifest.json").create_text(json.dumps(manifest, indent=2))
-
-
-def read_manifest(spark: SparkSession, output: str) -> dict:
-    manifest = Location(spark, f"{output}/marts/manifest.json")
-    if not manifest.exists():
-        raise FileNotFoundError(f"{output} holds no export; export the marts first")
-    return json.loads(manifest.read_text())
-
-
-def read_export(spark: SparkSession, output: str, name: str, as_text: bool = False) -> DataFrame:
-    """An exported mart with the types that its manifest declares, or with every cell as text."""
-    declared = read_manifest(spark, output)["exports"].get(name)
-    folder = Location(spark, f"{output}/marts/{name}")
-    if declared is None or not folder.exists():
-        raise FileNotFoundError(f"{output} lacks the export {name}; export the marts again")
-    columns = declared["columns"].items()
-    schema = ", ".join(f"{column} {'string' if as_text else kind}" for column, kind in columns)
-    rows = read_csv(spark, folder.path, schema)
-    return rows.fillna("") if as_text else rows
-
-
-def describe_exports(spark: SparkSession, output: str) -> DataFrame:
-    """Read every export back: its header, its records and its empty cells."""
-
-    def describe(name: str) -> DataFrame:
-        cells = read_export(spark, output, name, as_text=True)
-        empty = " + ".join(f"int({column} = '')" for column in cells.columns)
-        return cells.select(
-            F.lit(name).alias("mart"),
-            F.lit(",".join(cells.columns)).alias("header"),
-            F.count("*").alias("row_count"),
-            F.expr(f"coalesce(sum({empty}), 0) as empty_cells"),
-        )
-
-    return union_all(map(describe, read_manifest(spark, output)["exports"]))
-
+        (folder / "manifest.json").create_text(json.dumps(manifest, indent=2))
+        if with_dashboard:
+            Export(folder).write_dashboard()
+    return Export(folder)
 
-def publish_dashboard(spark: SparkSession, output: str) -> DataFrame:
-    """Compute each user's headline numbers from the exports into ``<output>/dashboard`` as JSON."""
-    numbers = headline_numbers(*(read_export(spark, output, name) for name in DASHBOARD_MARTS))
-    with publishing(spark, output, "dashboard") as draft:
-        numbers.write.json(draft.path, ignoreNullFields=False)
-    return spark.read.schema(numbers.schema).json(f"{output}/dashboard")
 
-
-def publish_charts(spark: SparkSession, output: str) -> None:
-    """Compute the data of the dashboard's two charts from the exports into ``<output>/charts``."""
-    weekly = read_export(spark, output, "weekly_focus_share")
-    urgent = read_export(spark, output, "urgent_tasks")
-    with publishing(spark, output, "charts") as draft:
-        weekly_share_grid(weekly).write.json(f"{draft}/weekly_shares")
-        lag_histogram(urgent).write.json(f"{draft}/downgrade_lags", ignoreNullFields=False)
+def export_users(
+    tables: Mapping[str, DataFrame],
+    users: DataFrame,
+    data_through: date | None,
+    output: str,
+    source: str,
+) -> Export:
+    """Publish the given users anew, and carry everybody else over from the last version.
+
+    The export ``published_users`` says up to which arrival day each user's numbers go.
+    """
+    spark = users.sparkSession
+    anew = {name: skew_join(tables[name], users, ["user_id"], "left_semi") for name in USER_MARTS}
+    anew["published_users"] = users.withColumn("data_through", F.lit(data_through).cast("date"))
+    try:
+        last = Export.latest(spark, output)
+    except FileNotFoundError:
+        last = None
+
+    def with_the_others(name: str) -> DataFrame:
+        return replace_rows(last.read(name), users, anew[name]) if last else anew[name]
+
+    recipes = {name: partial(with_the_others, name) for name in anew}
+    marts = keep_all(spark, lambda _, rows: store(rows), recipes)
+    return export_marts(marts, output, source, names=list(marts))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from focuslake.operators import answer_key, strict
 from focuslake.plans.parallel import together
 from focuslake.sources.csv_files import read_csv, write_csv
-from focuslake.sources.files import publishing
-from focuslake.sources.scratch import materialize
+from focuslake.sources.files import published, publishing
+from focuslake.sources.scratch import materialize, store
 
 # The key's CSV files with their declared column types.
 KEY_SCHEMAS = {
@@ -29,7 +29,7 @@ def publish_key_file(rows: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def read_key_file(spark: SparkSession, output: str, name: str) -> DataFrame:
-    return read_csv(spark, f"{output}/answer_key/{name}", KEY_SCHEMAS[name])
+    return read_csv(spark, published(spark, output, f"answer_key/{name}").path, KEY_SCHEMAS[name])
 
 
 def publish_answer_key(raw: DataFrame, output: str, last_day: date | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def publish_answer_key(raw: DataFrame, output: str, last_day: date | None = None
     """
     if last_day is not None:
         raw = raw.where(F.col("arrived_on") <= last_day)
-    checked = materialize(strict.without_stageable_bodies(strict.check_schema(raw)))
+    checked = store(strict.without_stageable_bodies(strict.check_schema(raw)))
     events = materialize(strict.stage_strictly(checked))
     metrics = materialize(answer_key.headline_metrics(events))
 

@@ -1,4 +1,4 @@
-"""Training, saving and applying the models that predict downgrades and abandoned sessions."""
+"""Training, saving and applying the models: of downgrades, abandoned sessions and user segments."""
 
 import json
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from focuslake.operators import segments
 from focuslake.plans.parallel import together
 from focuslake.sources.files import Location, publishing
 from focuslake.sources.scratch import materialize
@@ -105,3 +106,16 @@ def train_and_test(
         quality, _ = together(spark, measure, lambda: model.save(draft))
         (draft / "quality.json").create_text(json.dumps(quality.asDict()))
     return scored
+
+
+def publish_segments(sessions: DataFrame, output: str) -> DataFrame:
+    """Segment the users, and return them as stored.
+
+    ``<output>/segments`` gets ``users`` and ``centres``, each segment's mean point and size.
+    """
+    spark = sessions.sparkSession
+    users, centres = segments.segment_users(segments.focus_points(sessions))
+    with publishing(spark, output, "segments") as folder:
+        users.write.parquet(f"{folder}/users")
+        centres.write.parquet(f"{folder}/centres")
+    return spark.read.schema(users.schema).parquet(f"{folder}/users")

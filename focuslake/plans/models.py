@@ -1,10 +1,13 @@
 """The warehouse's tables and the order in which they are built."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from focuslake.contract import DELIVERY_ORDER
 from focuslake.operators import (
     answer_key,
     focus,
@@ -15,10 +18,10 @@ from focuslake.operators import (
     tasks,
     urgency,
 )
-from focuslake.operators.relational import replace_rows, skew_join
-from focuslake.operators.validation import validate
-from focuslake.plans.parallel import Keep, keep_all
-from focuslake.sources.scratch import materialize
+from focuslake.operators.relational import rows_with_keys, union_all
+from focuslake.operators.validation import accepted, validate
+from focuslake.plans.parallel import Keep, keep_all, together
+from focuslake.sources.scratch import materialize, store
 from focuslake.sources.warehouse import Transaction, rebalanced
 
 MODEL_TABLES = (
@@ -38,6 +41,15 @@ MODEL_TABLES = (
     "data_quality_daily",
     "data_quality_summary",
 )
+_BUILT_FROM = "raw folders behind the marts and the key"
+
+
+@dataclass(frozen=True)
+class Recomputed:
+    """Some users, and their rows of each table that checks look at."""
+
+    users: DataFrame
+    tables: Mapping[str, DataFrame]
 
 
 def build_user_models(events: DataFrame, keep: Keep) -> dict[str, DataFrame]:
@@ -73,13 +85,16 @@ def build_quality_tables(tables: Mapping[str, DataFrame], keep: Keep) -> dict[st
     recipes = {
         "quarantine_events": lambda: rebalanced(staging.quarantine(validated)),
         "data_quality_daily": lambda: quality.quality_by_day(validated),
-        "data_quality_summary": lambda: quality.quality_summary(
-            validated, tables["stage_events"], tables["focus_sessions"], tables["dim_tasks"]
-        ),
+        "data_quality_summary": lambda: _quality_summary(tables),
     }
     return keep_all(validated.sparkSession, keep, recipes)
 
 
+def _quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    sources = ("validate_events", "stage_events", "focus_sessions", "dim_tasks")
+    return quality.quality_summary(*(tables[name] for name in sources))
+
+
 def refresh_validated(tables: Transaction, everything: bool = False) -> DataFrame:
     """Bring ``validate_events`` in step with the raw table."""
 
@@ -122,48 +137,100 @@ def _parse_changed_days(
 def replace_staging(tables: Transaction, validated: DataFrame) -> DataFrame:
     """Store the validated rows' events. ``added_by_run`` is only set by incremental runs."""
     events = staging.stage(validated).withColumn("added_by_run", F.lit(None).cast("date"))
-    return tables.replace("stage_events", events)
+    tables.marks.pop(_BUILT_FROM, None)
+    tables.clear("too_old_rows")
+    return tables.replace("stage_events", events, by_id="event_id")
 
 
-def restage(tables: Transaction) -> DataFrame:
-    """Validate and stage the whole raw table, ignoring earlier staging."""
-    return replace_staging(tables, refresh_validated(tables, everything=True))
+def append_staging(tables: Transaction, events: DataFrame) -> None:
+    """Add unseen events to staging, and note whose marts are now out of date."""
+    added = tables.append("stage_events", events, by_id="event_id")
+    tables.append("users_with_new_events", focus.active_users(added))
 
 
-def refresh_models(tables: Transaction) -> None:
-    """Bring the quarantine and the task, session and mart tables up to date with staging.
+def build_everything(tables: Transaction, restage: bool, with_key: bool = True) -> None:
+    """Build all marts and the answer key anew; with ``restage`` also all that comes before them."""
 
-    If staging has only grown since the last time, just the users with new events are recomputed.
-    """
-    mark = "staged folders in the marts"
-    added = tables.read_added("stage_events", tables.marks[mark]) if mark in tables.marks else None
-    if added is None:
-        build_user_models(tables["stage_events"], tables.replace)
-    else:
-        # Stored as a table, the users have a known size by which Spark can choose its joins.
-        _recompute_users(tables, tables.replace("recomputed_users", focus.active_users(added)))
-    tables.marks[mark] = tables.folders("stage_events")
-    refresh_validated(tables)
-    build_quality_tables(tables, tables.replace)
+    def marts() -> None:
+        validated = refresh_validated(tables, restage)
+        events = replace_staging(tables, validated) if restage else tables["stage_events"]
+        build_user_models(events, tables.replace)
+        build_quality_tables(tables, tables.replace)
+
+    def key() -> None:
+        checked = refresh_schema_checks(tables, restage)
+        events = strict.stage_strictly(checked)
+        _build_key(tables.replace("stage_events_strict", events, by_id="event_id"), tables.replace)
+        tables.replace("set_aside_events", rebalanced(strict.set_aside(checked)))
+
+    together(tables.spark, *([marts, key] if with_key else [marts]))
+    tables.clear("users_with_new_events")
+    tables.marks[_BUILT_FROM] = tables.folders("raw_events") if with_key else None
 
 
-def _recompute_users(tables: Transaction, users: DataFrame) -> None:
-    def swap_in(name: str, rows: DataFrame) -> DataFrame:
-        their_rows = materialize(rows)
-        tables.replace(name, replace_rows(tables[name], users, their_rows))
-        return their_rows
+def days_added(tables: Transaction) -> list[date] | None:
+    """The days loaded since everything was last built, if all of them come after the earlier ones.
+
+    A resent or missed day can change which delivery of an event is the first, so that gives None.
+    """
+    built = tables.marks.get(_BUILT_FROM)
+    days, folders = sorted(tables.day_folders("raw_events")), tables.day_folders("raw_events")
+    if built is None or {folders[day] for day in days[: len(built)]} != set(built):
+        return None
+    return days[len(built) :]
 
-    their_events = skew_join(tables["stage_events"], users, ["user_id"], "left_semi")
-    build_user_models(materialize(their_events), swap_in)
 
+def add_days(tables: Transaction, days: Sequence[date]) -> Recomputed:
+    """Bring all tables up to date with the :func:`days_added`.
 
-def refresh_answer_key(tables: Transaction, everything: bool = False) -> None:
-    """Stage the raw table the second way and compute the answer key from that."""
-    checked = refresh_schema_checks(tables, everything)
-    events = tables.replace("stage_events_strict", strict.stage_strictly(checked))
+    Only the users with new rows are recomputed, and only their rows are written. The history is
+    scanned for their events, but nobody else's are shuffled.
+    """
+    spark, senders = tables.spark, tables.read_days("raw_events", days).select("user_id")
+    users = store(union_all([senders, tables.get("users_with_new_events", senders)]).distinct())
+
+    def patch(name: str, rows: DataFrame) -> DataFrame:
+        return tables.patch(name, users, rows)
+
+    def marts() -> dict[str, DataFrame]:
+        events = store(rows_with_keys(tables["stage_events"], users))
+        return build_user_models(events, patch) | {"stage_events": events}
+
+    def key() -> dict[str, DataFrame]:
+        refresh_schema_checks(tables)
+        checked = tables.read_days("strict_contract_check", days)
+        tables.append("set_aside_events", rebalanced(strict.set_aside(checked)))
+        unseen = strict.stage_strictly(checked, tables["stage_events_strict"])
+        tables.append("stage_events_strict", unseen)
+        return _build_key(store(rows_with_keys(tables["stage_events_strict"], users)), patch)
+
+    def deliveries() -> dict[str, DataFrame]:
+        _add_deliveries(tables, days)
+        checked = ("raw_events", "quarantine_events")
+        return {name: rows_with_keys(tables[name], users) for name in checked}
+
+    their_marts, their_key, their_deliveries = together(spark, marts, key, deliveries)
+    tables.replace("data_quality_summary", _quality_summary(tables))
+    tables.clear("users_with_new_events")
+    tables.marks[_BUILT_FROM] = tables.folders("raw_events")
+    return Recomputed(users, their_marts | their_key | their_deliveries)
+
+
+def _add_deliveries(tables: Transaction, days: Sequence[date]) -> None:
+    """Report on the days, quarantine their bad rows, and flag older ones that they make good."""
+    valid_ids = accepted(refresh_validated(tables)).select("event_id")
+    new = tables.read_days("validate_events", days)
+    tables.append("data_quality_daily", quality.quality_by_day(new))
+    made_good = rows_with_keys(tables["quarantine_events"], accepted(new).select("event_id"))
+    bad = materialize(staging.quarantine_rows(new).unionByName(made_good.drop("recovered")))
+    recovered = rows_with_keys(valid_ids, bad.select("event_id")).distinct()
+    flagged = rebalanced(staging.flag_recovered(bad, recovered))
+    tables.patch("quarantine_events", bad.select(*DELIVERY_ORDER), flagged)
+
+
+def _build_key(events: DataFrame, keep: Keep) -> dict[str, DataFrame]:
     recipes = {
-        "set_aside_events": lambda: rebalanced(strict.set_aside(checked)),
         "answer_key_daily_focus": lambda: answer_key.daily_focus_key(events),
         "answer_key_summary": lambda: answer_key.metric_rows(answer_key.headline_metrics(events)),
     }
-    keep_all(tables.spark, tables.replace, recipes)
+    return keep_all(events.sparkSession, keep, recipes)

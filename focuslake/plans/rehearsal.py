@@ -7,14 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from focuslake.operators import faults
+from focuslake.operators import faults, staging
 from focuslake.operators.reconcile import compare_quarantine
+from focuslake.operators.relational import constant_rows
 from focuslake.operators.validation import validate
+from focuslake.plans import models
 from focuslake.plans.key_files import publish_key_file
+from focuslake.plans.load import days_to_load, load_days
 from focuslake.plans.parallel import together
-from focuslake.sources.files import publishing
+from focuslake.sources.files import published, publishing, replacing
 from focuslake.sources.landing import day_folder_name
 from focuslake.sources.scratch import materialize
+from focuslake.sources.tables import SCHEMAS
+from focuslake.sources.warehouse import Warehouse, WarehouseError, rebalanced
 
 
 def write_faulty_deliveries(
@@ -33,24 +38,62 @@ def write_faulty_deliveries(
     fates = materialize(faults.inject_faults(device_events, seed, rates))
 
     def write_all_days() -> None:
-        with publishing(spark, output, "deliveries") as draft:
+        with replacing(spark, output, "deliveries") as draft:
             faults.deliveries(fates).write.partitionBy("arrived_on").text(draft.path)
 
     def write_one_day() -> None:
         lines = faults.deliveries(fates.where(F.col("arrived_on") == day))
-        with publishing(spark, output, f"deliveries/{day_folder_name(day)}") as draft:
+        with replacing(spark, output, f"deliveries/{day_folder_name(day)}") as draft:
             lines.select("body").write.text(draft.path)
 
     def write_manifest() -> None:
         with publishing(spark, output, "manifest") as draft:
             faults.problem_summary(fates).write.json(f"{draft}/problems")
             faults.affected_events(fates).write.json(f"{draft}/events")
-            (draft / "settings.json").create_text(json.dumps({"seed": seed, "rates": dict(rates)}))
+            totals = fates.selectExpr(
+                "count(*) as clean_events", "coalesce(sum(copies), 0) as delivered_rows"
+            )
+            summary = {"seed": seed, "rates": dict(rates), **totals.first().asDict()}
+            (draft / "summary.json").create_text(json.dumps(summary))
 
     together(spark, write_all_days if day is None else write_one_day, write_manifest)
     return fates
 
 
+def rehearse_ingestion(
+    device_events: DataFrame,
+    output: str,
+    seed: int = faults.DEFAULT_SEED,
+    rates: Mapping[str, float] = faults.DEFAULT_RATES,
+) -> DataFrame:
+    """Send faulty deliveries through the real load and staging; return what became of each event.
+
+    The files are loaded into the warehouse ``<output>/warehouse``, which starts empty each time and
+    knows nothing of the manifest. The run fails if its rows don't add up to the manifest's totals.
+    """
+    spark, landing = device_events.sparkSession, f"{output}/deliveries"
+    fates = write_faulty_deliveries(device_events, output, seed=seed, rates=rates)
+    warehouse = Warehouse(spark, f"{output}/warehouse")
+    with warehouse.transaction() as tables:
+        tables.replace("raw_events", constant_rows(spark, [], SCHEMAS["raw_events"]), "arrived_on")
+        load_days(tables, landing, days_to_load(warehouse, landing))
+        validated = models.refresh_validated(tables, everything=True)
+        staged, _ = together(
+            spark,
+            lambda: models.replace_staging(tables, validated),
+            lambda: tables.replace("quarantine_events", rebalanced(staging.quarantine(validated))),
+        )
+        outcomes = tables.replace("event_outcomes", faults.outcomes(fates, validated, staged))
+
+    summary = json.loads((published(spark, output, "manifest") / "summary.json").read_text())
+    accounted_for = outcomes.where("(rows_loaded = 0) = (problem = 'dropped')")
+    found = {"clean_events": accounted_for.count(), "delivered_rows": validated.count()}
+    totals = {name: summary[name] for name in found}
+    if found != totals:
+        raise WarehouseError(f"the load accounts for {found}, but the manifest says {totals}")
+    return outcomes.withColumns({name: F.lit(n).cast("bigint") for name, n in totals.items()})
+
+
 def rehearse_quarantine(
     device_events: DataFrame,
     output: str,

@@ -10,11 +10,13 @@ from focuslake.operators import review
 from focuslake.sources.files import publishing
 
 
-def publish_reviews(tables: Mapping[str, DataFrame], output: str, last_day: date) -> str:
-    """Store each user's Markdown review of the seven days up to ``last_day``.
+def publish_reviews(
+    tables: Mapping[str, DataFrame], output: str, last_day: date, users: DataFrame | None = None
+) -> str:
+    """Store the Markdown review of the seven days up to ``last_day``, for ``users`` or everybody.
 
-    The reviews go to ``<output>/reviews/<ISO week>`` as JSON lines with ``user_id`` and
-    ``markdown``, replacing that week's earlier ones. Returns that folder.
+    The reviews become the new version of ``<output>/reviews/<ISO week>``, as JSON lines with
+    ``user_id`` and ``markdown``. Returns that version's folder.
     """
 
     def that_week(name: str, day_column: str) -> DataFrame:
@@ -26,6 +28,8 @@ def publish_reviews(tables: Mapping[str, DataFrame], output: str, last_day: date
         that_week("urgent_tasks", "created_date"),
         last_day.weekday(),
     )
+    if users is not None:
+        numbers = numbers.join(users, "user_id", "left_semi")
     return write_reviews(numbers, tables["dim_tasks"], output, last_day)
 
 
@@ -33,7 +37,6 @@ def write_reviews(numbers: DataFrame, tasks: DataFrame, output: str, last_day: d
     """:func:`publish_reviews` for weekly numbers that have been computed already."""
     commented = review.with_commentary(numbers.where(F.col("week_ending") == last_day))
     documents = review.review_documents(commented, review.most_carried(tasks))
-    name = f"reviews/{last_day:%G-W%V}"
-    with publishing(documents.sparkSession, output, name) as draft:
-        documents.write.json(draft.path)
-    return f"{output}/{name}"
+    with publishing(documents.sparkSession, output, f"reviews/{last_day:%G-W%V}") as folder:
+        documents.write.json(folder.path)
+    return folder.path

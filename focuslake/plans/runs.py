@@ -9,17 +9,17 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from focuslake.contract import LOOKBACK_DAYS
+from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS
 from focuslake.operators import staging
+from focuslake.operators.relational import first_unseen, skew_join
 from focuslake.operators.review import SUNDAY
-from focuslake.operators.validation import validate
+from focuslake.operators.validation import accepted, validate
 from focuslake.plans import models
-from focuslake.plans.checking import RunReport, run_checks
-from focuslake.plans.exports import export_marts
+from focuslake.plans.checking import RunReport, failures_by_user, run_checks
+from focuslake.plans.exports import export_marts, export_users
 from focuslake.plans.load import Refusal, days_to_load, load_days
-from focuslake.plans.parallel import together
 from focuslake.plans.reviews import publish_reviews
-from focuslake.sources.scratch import materialize
+from focuslake.sources.scratch import materialize, store
 from focuslake.sources.warehouse import Transaction, Warehouse, rebalanced
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ class BackfillResult:
     rows_by_day: dict[date, int] = field(default_factory=dict)
     refused: list[Refusal] = field(default_factory=list)
     too_old: dict[date, int] = field(default_factory=dict)
-    """Rows loaded on days before the lookback. They are staged by the next full rebuild."""
+    """Valid rows before the lookback whose events staging lacks until the next full rebuild."""
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,8 @@ def rebuild(
     with warehouse.transaction() as tables:
         if landing is not None:
             load_days(tables, landing, days_to_load(warehouse, landing))
-        return _refresh_and_check(tables, with_reconciliation, everything=True)
+        models.build_everything(tables, restage=True, with_key=with_reconciliation)
+        return run_checks(tables, with_reconciliation)
 
 
 def run_day(
@@ -63,12 +64,16 @@ def run_day(
     output: str,
     lookback_days: int = LOOKBACK_DAYS,
     take_over: bool = False,
+    per_user: bool = False,
 ) -> DailyResult:
     """Load and stage one arrival day, update and test the tables, and publish if they pass.
 
-    Only the lookback window of the raw table is parsed, and only users with new events are
-    recomputed. The answer key is computed in full, so it also guards that shortcut. A Sunday adds
-    the weekly reviews. A refused day changes nothing, and running a day again changes no mart.
+    A new day recomputes, tests and writes only the users who sent something. A day that is resent
+    or comes out of turn has all users recomputed. A refused day changes nothing, and running a day
+    again changes no mart.
+
+    The exports and the dashboard are published together, and a Sunday adds the weekly reviews. Any
+    error holds all of them back or, with ``per_user``, only those of the user it belongs to.
     """
     with warehouse.exclusive_run(take_over=take_over):
         with warehouse.transaction() as tables:
@@ -76,14 +81,33 @@ def run_day(
             if load.refused:
                 return DailyResult(refusal=load.refused[0])
             _stage_new_events(tables, [day], lookback_days)
-            report = _refresh_and_check(tables, with_reconciliation=True, everything=False)
-        if report.passed:
+            if (days := models.days_added(tables)) is None:
+                models.build_everything(tables, restage=False)
+                report = run_checks(tables)
+            else:
+                report = run_checks(tables, only=models.add_days(tables, days))
+        review_day = day if day.weekday() == SUNDAY else None
+        if per_user:
+            publish_passing_users(warehouse, output, review_day)
+        elif report.passed:
             export_marts(tables, output, source=warehouse.root.path)
-            if day.weekday() == SUNDAY:
-                publish_reviews(tables, output, day)
+            if review_day:
+                publish_reviews(tables, output, review_day)
         return DailyResult(report=report)
 
 
+def publish_passing_users(
+    warehouse: Warehouse, output: str, review_day: date | None = None
+) -> None:
+    """Publish the users without errors in the last checks; the others keep their last version."""
+    tables = warehouse.snapshot()
+    passing = store(failures_by_user(tables).where("failures = 0").select("user_id"))
+    data_through = max(tables.day_folders("raw_events"), default=None)
+    export_users(tables, passing, data_through, output, source=warehouse.root.path)
+    if review_day:
+        publish_reviews(tables, output, review_day, passing)
+
+
 def backfill(
     warehouse: Warehouse,
     landing: str,
@@ -97,6 +121,8 @@ def backfill(
     Days go in ascending order, so none is pushed out of the lookback by the ones before it. Their
     runs can therefore share one comparison with the staged ids and one commit. After a stop, just
     start again: a day that was committed adds nothing the second time.
+
+    Valid rows too old to be staged are counted in the result and kept in ``too_old_rows``.
     """
     days = [day for day in days_to_load(warehouse, landing) if first_day <= day <= last_day]
     result = BackfillResult()
@@ -106,9 +132,8 @@ def backfill(
             result.refused += load.refused
             if not load.rows_by_day:
                 continue
-            window_start = _stage_new_events(tables, list(load.rows_by_day), lookback_days)
+            result.too_old |= _stage_new_events(tables, list(load.rows_by_day), lookback_days)
         result.rows_by_day |= load.rows_by_day
-        result.too_old |= {day: n for day, n in load.rows_by_day.items() if day < window_start}
     for day, rows in result.too_old.items():
         log.warning("%d rows of %s are before the lookback and wait for a rebuild", rows, day)
     return result
@@ -126,8 +151,10 @@ def find_drift(warehouse: Warehouse, repair: bool = False) -> DataFrame:
         return tables.replace("staging_drift", rebalanced(staging.drift(staged, full)))
 
 
-def _stage_new_events(tables: Transaction, run_days: Sequence[date], lookback_days: int) -> date:
-    """Append the unseen events of the lookback window to staging, and return its first day."""
+def _stage_new_events(
+    tables: Transaction, run_days: Sequence[date], lookback_days: int
+) -> dict[date, int]:
+    """Append the lookback window's unseen events to staging; count by day what was too old."""
     staged = tables.get("stage_events")
     start = date.min if staged is None else staging.lookback_start(staged, lookback_days)
     window = [day for day in tables.day_folders("raw_events") if day >= start]
@@ -137,21 +164,15 @@ def _stage_new_events(tables: Transaction, run_days: Sequence[date], lookback_da
     # Rows of other days were loaded earlier without being staged; the first run picks them up.
     arrived_on = F.col("arrived_on")
     added_by = F.when(arrived_on.isin(*run_days), arrived_on).otherwise(run_days[0])
-    tables.append("stage_events", events.withColumn("added_by_run", added_by))
-    return start
-
-
-def _refresh_and_check(
-    tables: Transaction, with_reconciliation: bool, everything: bool
-) -> RunReport:
-    def refresh_marts() -> None:
-        if everything:
-            models.restage(tables)
-        models.refresh_models(tables)
-
-    def refresh_key() -> None:
-        if with_reconciliation:
-            models.refresh_answer_key(tables, everything)
-
-    together(tables.spark, refresh_marts, refresh_key)
-    return run_checks(tables, with_reconciliation)
+    models.append_staging(tables, events.withColumn("added_by_run", added_by))
+    old_days = [day for day in run_days if day < start]
+    return _report_too_old(tables, old_days) if old_days else {}
+
+
+def _report_too_old(tables: Transaction, days: Sequence[date]) -> dict[date, int]:
+    valid = accepted(validate(tables.read_days("raw_events", days)))
+    rows = materialize(valid.select("event_id", "user_id", *DELIVERY_ORDER))
+    lacking = first_unseen(rows, tables["stage_events"], "event_id", DELIVERY_ORDER)
+    waiting = skew_join(rows, lacking.select("event_id"), ["event_id"], "left_semi")
+    tables.replace_days("too_old_rows", rebalanced(waiting, "arrived_on"), "arrived_on", days)
+    return dict(tables.read_days("too_old_rows", days).groupBy("arrived_on").count().collect())

@@ -29,7 +29,7 @@ def source_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event, session and task that breaks one of the six business rules."""
-    events = materialize(inputs.staged(spark, data_dir))
+    events = materialize(inputs.without_texts(inputs.staged(spark, data_dir)))
     all_sessions, all_tasks = sessions.outline_sessions(events), tasks.rebuild_tasks(events)
     return checks.rule_failures(events, all_sessions, all_tasks)
 
@@ -94,6 +94,12 @@ def inject_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsal.write_faulty_deliveries(device_events, output).drop("occurred_at")
 
 
+def rehearse_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and stage faulty JSONL deliveries, and account for every event in the manifest."""
+    device_events = read_table(spark, data_dir, "device_events")
+    return rehearsal.rehearse_ingestion(device_events, scratch_folder(spark, "rehearsal"))
+
+
 def fault_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rehearsed delivery problem: its cause, how it shows, the fix, and the events it hits."""
     device_events = read_table(spark, data_dir, "device_events")

@@ -76,7 +76,7 @@ def data_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight health measures of the whole warehouse."""
-    validated = inputs.stored_verdicts(spark, data_dir)
+    validated = materialize(inputs.without_texts(inputs.validated(spark, data_dir)).drop("body"))
     events = materialize(staging.stage(validated))
     return quality.quality_summary(
         validated, events, sessions.outline_sessions(events), tasks.rebuild_tasks(events)

@@ -1,19 +1,22 @@
 """Loading delivered files and running the warehouse on them."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from focuslake.operators import focus, loading, sessions, staging
+from focuslake.operators import loading
+from focuslake.operators.dashboard import publication_status
 from focuslake.operators.relational import constant_rows
-from focuslake.operators.validation import accepted, validate
 from focuslake.plans import load, models, runs
+from focuslake.plans.checking import failures_by_user
+from focuslake.plans.exports import Export
 from focuslake.plans.parallel import together
 from focuslake.queries import inputs
 from focuslake.sources.landing import land_uploads
-from focuslake.sources.scratch import materialize, scratch_folder
-from focuslake.sources.tables import read_table, read_tables
+from focuslake.sources.scratch import scratch_folder
+from focuslake.sources.tables import read_tables
 from focuslake.sources.warehouse import Warehouse
 
 
@@ -50,20 +53,21 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return constant_rows(spark, map(asdict, report.lines), schema)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the next new arrival day; the daily focus mart afterwards, with its earlier seconds."""
+def _before_next_day(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str, date | None]:
+    """The warehouse and landing area, and the first waiting day after those that are loaded."""
     raw, inbox = read_tables(spark, data_dir, "raw_events", "inbox_files")
     is_new = F.col("arrived_on") > raw.agg(F.max("arrived_on")).scalar()
     day = inbox.where(is_new).agg(F.min("arrived_on")).first()[0]
-    that_day = inbox.where(F.col("arrived_on") == day)
-    warehouse, landing = _warehouse_and_landing(spark, data_dir, that_day)
-    with warehouse.transaction() as tables:
-        before = focus.daily_focus(sessions.outline_sessions(models.restage(tables)))
+    return *_warehouse_and_landing(spark, data_dir, inbox.where(F.col("arrived_on") == day)), day
 
-    output = scratch_folder(spark, "exports")
-    report = runs.run_day(warehouse, landing, day, output).report if day else None
-    # With no day to run, the tables are what the raw table gives as it is.
-    report = report or runs.rebuild(warehouse)
+
+def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the next new arrival day; the daily focus mart afterwards, with its earlier seconds."""
+    warehouse, landing, day = _before_next_day(spark, data_dir)
+    report, before = runs.rebuild(warehouse), warehouse.table("daily_focus_metrics")
+    if day:
+        output = scratch_folder(spark, "exports")
+        report = runs.run_day(warehouse, landing, day, output).report or report
 
     # Structs compare equal where both hold a null quadrant.
     row_key = F.struct("user_id", "focus_date", "quadrant").alias("row_key")
@@ -77,29 +81,31 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backfill_arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging after all waiting days were caught up incrementally, with the run that added each."""
+def publish_user_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each user whose checks pass, before and after the next day; how current each is."""
+    warehouse, landing, day = _before_next_day(spark, data_dir)
+    output = scratch_folder(spark, "exports")
+    runs.rebuild(warehouse)
+    runs.publish_passing_users(warehouse, output)
+    if day:
+        runs.run_day(warehouse, landing, day, output, per_user=True)
+    export, failures = Export.latest(spark, output), failures_by_user(warehouse.snapshot())
+    return publication_status(failures, export.read("published_users"), export.dashboard())
+
+
+def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, landing = _warehouse_and_landing(spark, data_dir)
     with warehouse.transaction() as tables:
-        models.replace_staging(tables, inputs.validated(spark, data_dir))
+        models.replace_staging(tables, models.refresh_validated(tables))
     runs.backfill(warehouse, landing)
-    return warehouse.table("stage_events")
+    return warehouse
+
+
+def backfill_arrival_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after all waiting days were caught up incrementally, with the run that added each."""
+    return _backfilled(spark, data_dir).table("stage_events")
 
 
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events on which catching up the inbox incrementally would differ from a full refresh."""
-    uploads = read_table(spark, data_dir, "inbox_files")
-    numbered = materialize(loading.number_lines(loading.split_uploads(uploads)))
-    refused = numbered.where("is_bad").select("arrived_on")
-    days = [day for (day,) in uploads.select("arrived_on").subtract(refused).collect()]
-    is_reloaded = F.col("arrived_on").isin(days)
-
-    old = materialize(accepted(inputs.validated(spark, data_dir)).drop("body"))
-    new_lines = loading.event_lines(numbered).where(is_reloaded)
-    new = materialize(accepted(validate(new_lines)).select(*old.columns))
-    staged = materialize(staging.stage(old))
-    recent = new.where(F.col("arrived_on") >= staging.lookback_start(staged))
-    return staging.drift(
-        incremental=staged.unionByName(staging.unseen_events(recent, staged)),
-        full=staging.stage(old.where(~is_reloaded).unionByName(new)),
-    )
+    """The events on which staging differs from a full refresh once the inbox is caught up."""
+    return runs.find_drift(_backfilled(spark, data_dir))

@@ -1,12 +1,13 @@
 """The starting points that queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from focuslake.operators import focus, sessions, staging, strict, tasks, urgency
 from focuslake.operators.validation import validate
 from focuslake.plans.load import attach_tables
 from focuslake.plans.models import build_quality_tables, build_user_models
-from focuslake.sources.scratch import materialize, scratch_folder
+from focuslake.sources.scratch import materialize, scratch_folder, store
 from focuslake.sources.tables import read_table, spread
 from focuslake.sources.warehouse import Warehouse
 
@@ -20,8 +21,8 @@ def validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated lines, parsed once and materialized."""
-    return materialize(staging.without_accepted_bodies(validated(spark, data_dir)))
+    """The validated lines, parsed once and stored."""
+    return store(staging.without_accepted_bodies(validated(spark, data_dir)))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,15 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of staged events that tasks and sessions need, parsed once and materialized."""
+    """The columns of staged events that tasks and sessions need, parsed once and stored."""
     unused = ("timezone", "source", "timestamp_repaired", "old_text", "from_date")
-    return materialize(staged(spark, data_dir).drop(*unused))
+    return store(staged(spark, data_dir).drop(*unused))
+
+
+def without_texts(events: DataFrame) -> DataFrame:
+    """Blank the tasks' texts, the bulk of the events, for results that show none."""
+    blank = F.lit(None).cast("string")
+    return events.withColumns({name: blank for name in ("task_text", "old_text", "new_text")})
 
 
 def schema_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def all_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         return materialize(rows)
 
     verdicts = stored_verdicts(spark, data_dir)
-    events = materialize(staging.stage(verdicts))
+    events = store(staging.stage(verdicts))
     tables = {
         "raw_events": read_table(spark, data_dir, "raw_events"),
         "validate_events": verdicts,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from focuslake.contract import SESSION_KEY, TASK_KEY
-from focuslake.operators import features, segments, sessions
-from focuslake.plans.learning import train_and_test
+from focuslake.operators import features, sessions
+from focuslake.plans.learning import publish_segments, train_and_test
 from focuslake.queries import inputs
 from focuslake.sources.scratch import materialize, scratch_folder
 
@@ -26,8 +26,5 @@ def predict_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_focus_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in four segments by how they spread their focus. The centres are stored as well."""
-    points = segments.focus_points(sessions.outline_sessions(inputs.staged(spark, data_dir)))
-    users, centres = segments.segment_users(points)
-    with inputs.scratch_warehouse(spark, data_dir).transaction() as tables:
-        tables.replace("segment_centres", centres)
-    return users
+    all_sessions = sessions.outline_sessions(inputs.staged(spark, data_dir))
+    return publish_segments(all_sessions, scratch_folder(spark, "models"))

@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from focuslake.operators import review, tasks, urgency
+from focuslake.operators import lineage, review, staging, tasks, urgency
+from focuslake.operators.validation import validate
 from focuslake.plans import exports
 from focuslake.plans.parallel import together
 from focuslake.plans.reviews import write_reviews
 from focuslake.queries import inputs
 from focuslake.queries.entities import dim_tasks
-from focuslake.sources.scratch import materialize, scratch_folder
+from focuslake.sources.scratch import materialize, scratch_folder, store
+from focuslake.sources.tables import read_table, spread
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the nine marts as sorted CSV; one row per export, from reading it back."""
-    output = scratch_folder(spark, "exports")
-    exports.export_marts(inputs.all_models(spark, data_dir), output, source=data_dir)
-    return exports.describe_exports(spark, output)
+    marts, output = inputs.all_models(spark, data_dir), scratch_folder(spark, "exports")
+    return exports.export_marts(marts, output, data_dir, with_dashboard=False).describe()
 
 
 def read_task_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the task mart and return its cells as text, the way a dashboard tool gets them."""
     output = scratch_folder(spark, "exports")
     marts = {"dim_tasks": materialize(dim_tasks(spark, data_dir))}
-    exports.export_marts(marts, output, source=data_dir, names=list(marts))
-    return exports.read_export(spark, output, "dim_tasks", as_text=True).select(
+    export = exports.export_marts(marts, output, data_dir, list(marts), with_dashboard=False)
+    return export.read("dim_tasks", as_text=True).select(
         F.col("user_id").cast("bigint"),
         "task_id",
         "has_create_event",
@@ -54,8 +55,14 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     marts = dict(zip(exports.DASHBOARD_MARTS, (*focus, downgrades)))
     output = scratch_folder(spark, "exports")
-    exports.export_marts(marts, output, source=data_dir, names=list(marts))
-    return exports.publish_dashboard(spark, output)
+    return exports.export_marts(marts, output, data_dir, list(marts)).dashboard()
+
+
+def trace_dashboard_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and delivered lines behind each user's focus, task-list and urgency totals."""
+    validated = validate(spread(read_table(spark, data_dir, "raw_events")))
+    events = staging.stage(validated, "source_file")
+    return lineage.trace_numbers(store(inputs.without_texts(events)))
 
 
 def _all_weeks(events: DataFrame) -> DataFrame:

@@ -1 +1 @@
-select name as zone from pg_timezone_names() where name like '%/%' or name in ('UTC', 'GMT')
+select name as zone from pg_timezone_names() where name like '%/%' or name in ('UTC', 'GMT', 'ROC')

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from focuslake.operators.relational import union_all
+from focuslake.operators.relational import skew_join, union_all
+from focuslake.operators.timers import timers_at
 from focuslake.queries import inputs
 from focuslake.sources.tables import read_table
 from focuslake.sources.warehouse import Snapshot
 from focuslake.streaming import events
 from focuslake.streaming.runner import StreamJob, replay
 from focuslake.streaming.task_writes import TASK_WRITES
-from focuslake.streaming.timers import LIVE_TIMERS
+from focuslake.streaming.timers import LIVE_TIMERS, TIMER_FEED, current_timers
 
 # The order in which each table's rows came in.
 _CLOCKS = {
     "raw_events": "unix_date(arrived_on)",
     "task_writes": "unix_micros(received_at)",
-    "device_events": "unix_millis(occurred_at)",
+    "device_events": "seq",
+    "timer_feed": "unix_micros(received_at)",
 }
 
 
@@ -68,6 +70,13 @@ def stream_task_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_timers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timer as the stream last knew it: running, paused, or closed and why."""
-    tables = _replayed(spark, data_dir, LIVE_TIMERS)
-    return tables["open_timers"].unionByName(tables["closed_timers"])
+    """Each logged timer at its device's collection time: running, paused, or closed and why."""
+    timers = _replayed(spark, data_dir, LIVE_TIMERS)["timers"]
+    clocks = read_table(spark, data_dir, "devices").select("device_id", "captured_at")
+    now = F.coalesce("captured_at", clocks.agg(F.max("captured_at")).scalar())
+    return timers_at(skew_join(timers, clocks, ["device_id"], "left"), now).drop("captured_at")
+
+
+def stream_timer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timer of the live feed at its last message, despite late messages and wrong clocks."""
+    return current_timers(_replayed(spark, data_dir, TIMER_FEED))

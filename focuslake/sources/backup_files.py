@@ -1,35 +1,41 @@
-"""Uploaded backups as JSON files, each in a folder ``upload=<backup>_<device>_<epoch micros>``."""
+"""Uploaded backups as a folder: JSON files under ``documents``, listed in ``uploads.parquet``.
+
+The list names each upload's file by its SHA-256, so files may have any name and share folders.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark lists each top-level folder in a task of its own, so uploads are grouped under a few.
+from focuslake.sources.files import Location
+
+_UPLOADS = "backup_id bigint, device_id bigint, uploaded_at timestamp, sha256 string"
+# Spark lists each top-level folder in a task of its own.
 _SHARDS = 64
 
 
 def write_backup_files(uploads: DataFrame, folder: str) -> None:
-    """Write each row of the upload table as a file of its own."""
-    name = F.concat_ws("_", "backup_id", "device_id", F.unix_micros("uploaded_at"))
-    shard = F.pmod("device_id", _SHARDS)
-    files = uploads.select(shard.alias("shard"), name.alias("upload"), "content")
-    files.write.partitionBy("shard", "upload").text(folder)
+    """Write each row of the upload table as a file of its own, which ends in a line feed."""
+    files = uploads.select(F.pmod("backup_id", _SHARDS).alias("shard"), "content")
+    files.write.option("maxRecordsPerFile", 1).partitionBy("shard").text(f"{folder}/documents")
+    digest = F.sha2(F.concat("content", F.lit("\n")), 256).alias("sha256")
+    listed = uploads.select("backup_id", "device_id", "uploaded_at", digest)
+    listed.write.parquet(f"{folder}/uploads.parquet")
+
+
+def read_upload_list(spark: SparkSession, folder: str) -> DataFrame:
+    if not Location(spark, f"{folder}/uploads.parquet").exists():
+        raise FileNotFoundError(f"{folder} has no uploads.parquet to say whose backups it holds")
+    return spark.read.schema(_UPLOADS).parquet(f"{folder}/uploads.parquet")
 
 
 def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, shaped like the upload table.
+    """Each file's ``path``, ``sha256`` and ``content``.
 
     Files are read whole, however many lines they span, and get their declared schema in
     ``check_backups``. Spark's multi-line JSON reader would accept text after the document and
     could not say why a file is refused.
     """
-    path = F.col("_metadata.file_path")
-    name = F.regexp_extract(path, r".*/upload=(-?\d+_-?\d+_-?\d+)/", 1)
-    stray = F.concat(path, F.lit(" is in no folder upload=<backup>_<device>_<epoch micros>"))
-    checked_name = F.when(name != "", name).otherwise(F.raise_error(stray))
-    parts = F.split(checked_name, "_").cast("array<bigint>")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        parts[0].alias("backup_id"),
-        parts[1].alias("device_id"),
-        F.timestamp_micros(parts[2]).alias("uploaded_at"),
-        F.col("value").alias("content"),
+    files = spark.read.text(f"{folder}/documents", wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(
+        "_metadata.file_path as path", "sha2(value, 256) as sha256", "value as content"
     )

@@ -27,6 +27,16 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     rows.write.options(**_DIALECT, emptyValue="").csv(folder)
 
 
+def write_records(records: DataFrame, header: Sequence[str], folder: str) -> None:
+    """Write each ready-made ``line`` exactly as it is, under the header in every part file."""
+    names = F.lit(",".join(header))
+    if records.isEmpty():
+        records = records.sparkSession.range(1, numPartitions=1).withColumn("line", F.lit(None))
+    # The id's lower 33 bits count the rows of a partition, and each partition becomes one file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    records.select(F.concat_ws("\n", F.when(opens_file, names), "line")).write.text(folder)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read an export with declared types. Another header or an unfit cell is an error."""
     strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}

@@ -46,6 +46,10 @@ class Location:
         """Whether anything in this folder matches the glob pattern."""
         return bool(self._fs.globStatus((self / pattern)._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -82,11 +86,34 @@ class Location:
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[Location]:
-    """Yield a draft folder that becomes ``folder/name`` once the block has ended without error.
+def publishing(spark: SparkSession, output: str, name: str) -> Iterator[Location]:
+    """Yield a new version's folder in ``output/name``, and publish it if the block ends well.
+
+    Publishing adds one empty file to ``output/name/_published``, where the last name in order
+    points to the current version. Nothing is moved, so after a stop at any moment readers find the
+    old version or the new one, on object stores too.
+    """
+    pointers = Location(spark, f"{output}/{name}/_published")
+    last = max((int(version.partition("-")[0]) for version in pointers.names()), default=0)
+    version = f"{last + 1:06d}-{unique_name()}"
+    yield Location(spark, f"{output}/{name}/{version}")
+    (pointers / version).create_text("")
+
+
+def published(spark: SparkSession, output: str, name: str) -> Location:
+    """The folder of the current version of ``output/name``."""
+    versions = Location(spark, f"{output}/{name}/_published").names()
+    if not versions:
+        raise FileNotFoundError(f"{output} holds no published {name}")
+    return Location(spark, f"{output}/{name}/{versions[-1]}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[Location]:
+    """Yield a draft that is renamed to ``folder/name`` if the block ends well.
 
-    Readers never see a partial result. The version published before is kept under
-    ``folder/_previous`` for rolling back.
+    This is for landing areas, whose paths are fixed. A stop between the two renames leaves nothing
+    to load until the delivery is repeated. What is replaced goes to ``folder/_previous``.
     """
     parent, version = Location(spark, folder), unique_name()
     draft, target = parent / f"_drafts/{version}", parent / name

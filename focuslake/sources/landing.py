@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from focuslake.operators.loading import split_uploads
-from focuslake.sources.files import Location, publishing, unique_name
+from focuslake.sources.files import Location, replacing, unique_name
 
 _DAY_PREFIX = "arrived_on="
 # The owner of plain files whose path names none, as in a warehouse for one person.
@@ -33,7 +33,7 @@ def land_uploads(uploads: DataFrame, landing: str) -> list[date]:
     uploads.hint("rebalance", "arrived_on").write.parquet(incoming.path, partitionBy="arrived_on")
     days = delivered_days(spark, incoming.path)
     for name in map(day_folder_name, days):
-        with publishing(spark, landing, name) as draft:
+        with replacing(spark, landing, name) as draft:
             (incoming / name).move_to(draft)
     return days
 

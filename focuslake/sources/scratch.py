@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="focuslake-")
+        local = Location(spark, Path(tempfile.gettempdir()).as_uri())
+        folder = local.make_temporary_folder("focuslake").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -51,6 +51,11 @@ SCHEMAS = {
         "task_text string, quadrant string, duration_mins double, completed boolean"
     ),
     "backup_files": "backup_id bigint, device_id bigint, uploaded_at timestamp, content string",
+    "timer_feed": (
+        "message_id bigint, received_at timestamp, device_id bigint, seq bigint, "
+        "event_type string, pomodoro_id string, task_id string, quadrant string, "
+        "occurred_at timestamp, planned_secs int"
+    ),
 }
 
 

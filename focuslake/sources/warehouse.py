@@ -4,11 +4,13 @@ Overwriting Parquet in place is not atomic, so Spark writes every change into a
 numbered commit file then lists the folders that make up each table, and readers follow the newest
 one. A run that stops before its commit has changed nothing, and of two writers that start from the
 same commit only one succeeds.
+
+A small change writes little: it appends rows, replaces some days, or patches the rows of some keys.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from focuslake.operators.relational import replace_rows, skew_join, union_all
+from focuslake.sources.buckets import read_buckets, write_buckets
 from focuslake.sources.files import Location, unique_name
 
+# A table that has gathered more appended folders, or more patches, has them merged.
+MAX_FOLDERS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,7 +48,11 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._read(name, self.folders(name))
+            rows = self._read(name, self.folders(name))
+            if patches := self._tables[name].get("patches"):
+                newest = self._newest_patches(name)
+                rows = replace_rows(rows, newest.select(patches["key"]), newest.where("_present"))
+            self._opened[name] = rows
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -60,13 +70,6 @@ class Snapshot(Mapping[str, DataFrame]):
     def folders(self, name: str) -> list[str]:
         return list(self._entry(name)["folders"])
 
-    def read_added(self, name: str, earlier_folders: Collection[str]) -> DataFrame | None:
-        """The rows appended since the table had those folders, or None if it was rewritten."""
-        now = set(self.folders(name))
-        if not now.issuperset(earlier_folders):
-            return None
-        return self._read(name, sorted(now.difference(earlier_folders)))
-
     def day_folders(self, name: str) -> dict[date | None, str]:
         """For a table stored by day, the folder that holds each day."""
         entry = self._entry(name)
@@ -86,7 +89,8 @@ class Snapshot(Mapping[str, DataFrame]):
     def unused_folders(self) -> Iterator[str]:
         """The tables' folders that this commit has no use for, for a retention job to remove."""
         for name, entry in self._tables.items():
-            in_use = {folder.split("/")[1] for folder in entry["folders"]}
+            folders = entry["folders"] + entry.get("patches", {}).get("folders", [])
+            in_use = {folder.split("/")[1] for folder in folders}
             for version in (self._root / name).names():
                 if version.startswith("version=") and version not in in_use:
                     yield f"{self._root}/{name}/{version}"
@@ -102,28 +106,53 @@ class Snapshot(Mapping[str, DataFrame]):
         if not folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*columns).limit(0)
+        if buckets := entry.get("buckets"):
+            versions = [folder.split("/")[1] for folder in folders]
+            return read_buckets(self.spark, (self._root / name).uri(), versions, schema, *buckets)
         reader = self.spark.read.schema(schema)
         if entry["day_column"]:
             reader = reader.option("basePath", f"{self._root}/{name}")
-        # Attached folders are absolute URIs. The others are relative, so the warehouse can move.
-        paths = [folder if ":" in folder else f"{self._root}/{folder}" for folder in folders]
-        return reader.parquet(*paths).selectExpr(*schema.names)
+        return reader.parquet(*self._paths(folders)).selectExpr(*schema.names)
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        """Attached folders are absolute URIs. The others are relative, so a warehouse can move."""
+        return [folder if ":" in folder else f"{self._root}/{folder}" for folder in folders]
+
+    def _newest_patches(self, name: str) -> DataFrame:
+        """Each patched key's rows from the last patch that named it."""
+        columns, patches = self._tables[name]["schema"], self._tables[name]["patches"]
+        schema = StructType.fromDDL(columns).add("_present", "boolean").add("_patch", "long")
+        rows = self.spark.read.schema(schema).parquet(*self._paths(patches["folders"]))
+        if len(patches["folders"]) == 1:
+            return rows
+        last = rows.groupBy(patches["key"]).agg(F.max("_patch").alias("_patch"))
+        return skew_join(rows, last, last.columns, "left_semi")
 
 
 class Transaction(Snapshot):
-    """A snapshot that takes writes. It reads its own writes; others see them after the commit."""
+    """A snapshot that takes writes. It reads its own writes; others see them after the commit.
+
+    ``by_id`` names a unique column by which a table is stored in buckets, so that looking a batch
+    up in it never shuffles it. A new table gets one bucket per shuffle partition.
+    """
 
-    def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, by_day: str | None = None, by_id: str | None = None
+    ) -> DataFrame:
         """Make the rows the table's whole contents, and return them as stored."""
-        self._set(name, rows, self._write(name, rows, by_day), by_day)
+        self._define(name, rows, by_day, by_id)
+        self._update(name, folders=self._write(name, rows))
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, by_id: str | None = None) -> DataFrame:
         """Add the rows to the table, and return just them as stored."""
-        self._require_shape(name, rows, None)
-        kept = self._tables[name]["folders"] if name in self else []
-        added = self._write(name, rows, None)
-        self._set(name, rows, kept + added, None)
+        self._require_shape(name, rows, None, by_id)
+        if "patches" in self._tables[name]:
+            self.compact(name)
+        elif len(self.folders(name)) >= MAX_FOLDERS:
+            self._merge_small_folders(name)
+        added = self._write(name, rows)
+        self._update(name, folders=self.folders(name) + added)
         return self._read(name, added)
 
     def replace_days(
@@ -131,34 +160,96 @@ class Transaction(Snapshot):
     ) -> None:
         """Replace whole days. The rows must lie within them; a day without rows becomes empty."""
         self._require_shape(name, rows, by_day)
-        kept = self.day_folders(name) if name in self else {}
+        kept = self.day_folders(name)
         for day in days:
             kept.pop(day, None)
-        self._set(name, rows, [*kept.values(), *self._write(name, rows, by_day)], by_day)
+        self._update(name, folders=[*kept.values(), *self._write(name, rows)])
+
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Replace all rows of the ``keys`` by ``rows``, and return these as stored.
+
+        Only they are written. Patches are merged with each other as they pile up, and folded into
+        the table once they amount to a quarter of it.
+        """
+        if name not in self:
+            return self.replace(name, rows)
+        self._require_shape(name, rows, None)
+        none_yet = {"key": keys.columns, "count": 0, "folders": []}
+        if self._tables[name].get("patches", none_yet)["key"] != keys.columns:
+            self.compact(name)
+        self._merge_patches(name)
+        patches = self._tables[name].get("patches", none_yet)
+        marked = union_all([rows.withColumn("_present", F.lit(True)), keys.distinct()])
+        added = self._write(name, marked.withColumn("_patch", F.lit(patches["count"]).cast("long")))
+        grown = {"count": patches["count"] + 1, "folders": patches["folders"] + added}
+        self._update(name, patches=patches | grown)
+        stored = self.spark.read.schema(marked.schema).parquet(f"{self._root}/{added[0]}")
+        return stored.where("_present").drop("_present")
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small writes have fragmented into well-sized files."""
-        by_day = self._entry(name)["day_column"]
-        self.replace(name, rebalanced(self[name], by_day), by_day)
+        """Rewrite a whole table into well-sized files."""
+        entry = self._entry(name)
+        by_day, (by_id, _) = entry["day_column"], entry.get("buckets") or (None, None)
+        self.replace(name, self[name] if by_id else rebalanced(self[name], by_day), by_day, by_id)
 
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make existing Parquet data the table's contents without copying or ever changing it."""
-        rows = self.spark.read.schema(schema).parquet(path)
-        self._set(name, rows, [Location(self.spark, path).uri()], None)
-
-    def _write(self, name: str, rows: DataFrame, by_day: str | None) -> list[str]:
-        folder = f"{name}/version={unique_name()}"
-        rows.write.parquet(f"{self._root}/{folder}", partitionBy=by_day)
-        return [f"{folder}/{day}" for day in (self._root / folder).names()] if by_day else [folder]
+        self._define(name, self.spark.read.schema(schema).parquet(path))
+        self._update(name, folders=[Location(self.spark, path).uri()])
+
+    def clear(self, name: str) -> None:
+        """Empty the table, if there is one."""
+        if name in self:
+            self._tables[name].pop("patches", None)
+            self._update(name, folders=[])
+
+    def _merge_small_folders(self, name: str) -> None:
+        """A folder joins the smaller ones only if they outweigh it, so it is seldom rewritten."""
+        by_size = sorted((self._size([folder]), folder) for folder in self.folders(name))
+        (sizes, folders), count = zip(*by_size), 2
+        while count < len(folders) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        merged = self._write(name, rebalanced(self._read(name, folders[:count])))
+        self._update(name, folders=[*folders[count:], *merged])
+
+    def _merge_patches(self, name: str) -> None:
+        patches = self._tables[name].get("patches")
+        if not patches or len(patches["folders"]) < MAX_FOLDERS:
+            return
+        if 4 * self._size(patches["folders"]) >= self._size(self.folders(name)):
+            self.compact(name)
+        else:
+            merged = self._write(name, rebalanced(self._newest_patches(name)))
+            self._update(name, patches=patches | {"folders": merged})
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, path).size() for path in self._paths(folders))
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        entry, folder = self._tables[name], f"{name}/version={unique_name()}"
+        target, by_day = self._root / folder, entry["day_column"]
+        if buckets := entry.get("buckets"):
+            write_buckets(rows, target.uri(), *buckets)
+        else:
+            rows.write.parquet(target.path, partitionBy=by_day)
+        return [f"{folder}/{day}" for day in target.names()] if by_day else [folder]
+
+    def _define(
+        self, name: str, rows: DataFrame, by_day: str | None = None, by_id: str | None = None
+    ) -> None:
+        buckets = by_id and [by_id, int(self.spark.conf.get("spark.sql.shuffle.partitions"))]
+        layout = {"day_column": by_day, "buckets": buckets, "folders": []}
+        self._tables[name] = {"schema": rows.schema.simpleString(), **layout}
 
-    def _set(self, name: str, rows: DataFrame, folders: list[str], by_day: str | None) -> None:
-        schema = rows.schema.simpleString()
-        self._tables[name] = {"schema": schema, "day_column": by_day, "folders": folders}
+    def _update(self, name: str, **changes: object) -> None:
+        self._tables[name].update(changes)
         self._opened.pop(name, None)
 
-    def _require_shape(self, name: str, rows: DataFrame, by_day: str | None) -> None:
+    def _require_shape(
+        self, name: str, rows: DataFrame, by_day: str | None, by_id: str | None = None
+    ) -> None:
         if name not in self:
-            return
+            self._define(name, rows, by_day, by_id)
         entry, schema = self._tables[name], rows.schema.simpleString()
         if entry["schema"] != schema:
             raise WarehouseError(f"the schema of {name} changed from {entry['schema']} to {schema}")

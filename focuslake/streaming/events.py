@@ -1,17 +1,15 @@
 """Streams of delivered events.
 
 Retries can come weeks after an event, and with another time in them, so no watermark could tell
-when an id is safe to forget. The jobs that drop retries look ids up in their stored table instead
-of in streaming state. They match the batch results as long as days arrive in ascending order.
+when an id is safe to forget. The jobs that drop retries look ids up in a table that is bucketed by
+id, so only the batch is shuffled. They match the batch results as long as days arrive in ascending
+order.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS, SESSION_KEY, STORY_ORDER, TASK_KEY
-from focuslake.functions.clock import MICROS_PER_DAY, local_day
 from focuslake.functions.columns import named
 from focuslake.functions.events import (
     delay_days,
@@ -21,7 +19,7 @@ from focuslake.functions.events import (
     is_urgent_creation,
 )
 from focuslake.operators import quality, sessions, staging, urgency
-from focuslake.operators.relational import first_unseen, replace_rows, skew_join, union_all
+from focuslake.operators.relational import first_unseen, replace_rows, rows_with_keys, union_all
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import together
 from focuslake.sources.scratch import materialize
@@ -37,7 +35,7 @@ def _validated(batch: DataFrame) -> DataFrame:
 def _append_unseen(tables: Transaction, name: str, deliveries: DataFrame) -> DataFrame:
     """Append the first of the accepted deliveries of each event that the table lacks."""
     unseen = first_unseen(deliveries, tables.get(name), "event_id", DELIVERY_ORDER)
-    return tables.append(name, unseen)
+    return tables.append(name, unseen, by_id="event_id")
 
 
 def _route_lines(tables: Transaction, batch: DataFrame) -> None:
@@ -60,7 +58,7 @@ def _stage_events(tables: Transaction, batch: DataFrame) -> None:
 
 
 def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
-    """Rebuild only the sessions that the batch adds to, and rewrite only their days."""
+    """Rebuild only the sessions that the batch adds to, and write only them."""
     too_late = delay_days() > LOOKBACK_DAYS
     late_body = F.when(too_late, F.col("body")).alias("body")
     deliveries = materialize(
@@ -73,21 +71,9 @@ def _update_sessions(tables: Transaction, batch: DataFrame) -> None:
         lambda: _append_unseen(tables, "session_stream_events", timely),
         lambda: tables.append("too_late_events", rebalanced(late)),
     )
-    touched = sessions.session_events(new).select(*SESSION_KEY).distinct()
-    history = sessions.session_events(tables["session_stream_events"])
-    their_events = materialize(skew_join(history, touched, SESSION_KEY, "left_semi"))
-
-    # Before and after this batch, a session is stored under the day of one of its events or none.
-    days = [*_local_dates(their_events), None]
-    rows = sessions.rebuild_sessions(their_events)
-    if "live_sessions" in tables:
-        rows = replace_rows(tables.read_days("live_sessions", days), touched, rows)
-    tables.replace_days("live_sessions", rebalanced(rows, "focus_date"), "focus_date", days)
-
-
-def _local_dates(events: DataFrame) -> list[date]:
-    """The days to rewrite. The calendar, not the amount of data, bounds their number."""
-    return [day for (day,) in events.select("local_date").distinct().collect()]
+    touched = sessions.session_events(new).select(*SESSION_KEY)
+    their_events = materialize(rows_with_keys(tables["session_stream_events"], touched))
+    tables.patch("live_sessions", touched, sessions.rebuild_sessions(their_events))
 
 
 def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
@@ -111,7 +97,8 @@ def _update_daily_focus(tables: Transaction, batch: DataFrame) -> None:
     )
     days = []
     if "live_daily_focus" in tables:
-        days = _local_dates(new)
+        # The calendar, not the amount of data, bounds the number of days.
+        days = [day for (day,) in new.select("local_date").distinct().collect()]
         amounts = amounts.unionByName(tables.read_days("live_daily_focus", days))
     totals = amounts.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in amounts.columns[len(keys) :]))
     tables.replace_days("live_daily_focus", rebalanced(totals, "local_date"), "local_date", days)
@@ -126,24 +113,14 @@ def _raise_alerts(tables: Transaction, batch: DataFrame) -> None:
     new = _append_unseen(tables, name, materialize(timely)).where(is_relevant)
     alerts = [urgency.quick_downgrades(new, new)]
     if history is not None:
-        touched = new.select(*TASK_KEY).distinct()
-        old = materialize(skew_join(history.where(is_relevant), touched, TASK_KEY, "left_semi"))
+        old = materialize(rows_with_keys(history.where(is_relevant), new.select(*TASK_KEY)))
         alerts += [urgency.quick_downgrades(old, new), urgency.quick_downgrades(new, old)]
     tables.append("downgrade_alerts", union_all(alerts))
 
 
 def _count_deliveries(stream: DataFrame) -> DataFrame:
-    """Running counts per arrival day. Spark forgets a day once it is out of the lookback."""
-    midnight = F.timestamp_micros(F.unix_date("arrived_on") * MICROS_PER_DAY)
-    counts = quality.delivery_counts()
-    return (
-        validate(stream)
-        .withColumn("arrived_at", midnight)
-        .withWatermark("arrived_at", f"{LOOKBACK_DAYS} days")
-        .groupBy(F.window("arrived_at", "1 day"))
-        .agg(*named(counts))
-        .select(local_day("window.start").alias("arrived_on"), *counts)
-    )
+    """Running counts. The state is one row per arrival day, so no day need ever be forgotten."""
+    return validate(stream).groupBy("arrived_on").agg(*named(quality.delivery_counts()))
 
 
 def _store_counts(tables: Transaction, batch: DataFrame) -> None:

@@ -1,158 +1,71 @@
-"""The focus timers that are running or paused right now, from a stream of device events.
+"""The focus timers that are running or paused right now, from a stream of focus events.
 
-Each open timer is one small entry in Spark's state store. The clock is the stream's own event
-time, so a timer also runs out when its device has gone silent, and a replay gives the same result
-as the live run.
+Every message is stored, and each batch recomputes the sessions that it touches. So no message is
+too late, and one device's clock has no effect on another's timers. ``timers`` holds what the
+devices have reported; ``operators.timers.timers_at`` closes those whose time is up at a given now.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from focuslake.contract import DEFAULT_PLANNED_SECS
-from focuslake.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND
 from focuslake.functions.events import is_focus_event
-from focuslake.functions.rounding import whole_ratio
-from focuslake.operators.relational import replace_rows
-from focuslake.operators.timers import STATE_AFTER, TIMER_KEY
+from focuslake.operators.relational import rows_with_keys
+from focuslake.operators.timers import TIMER_KEY, has_suspect_clock, timer_states, timers_at
+from focuslake.plans.parallel import together
 from focuslake.sources.scratch import materialize
-from focuslake.sources.warehouse import Transaction
+from focuslake.sources.warehouse import Snapshot, Transaction, rebalanced
 from focuslake.streaming.runner import StreamJob
 
-# How far events may lag behind the newest one. A live view has no use for older ones, and the
-# batch tables account for them.
-ALLOWED_LATENESS = "10 minutes"
-# A device has this long after the planned time to report the end itself.
-GRACE_MICROS = 60 * MICROS_PER_SECOND
-# A timer that stays paused for this long is closed as forgotten.
-FORGOTTEN_AFTER_MICROS = MICROS_PER_DAY
-
-OPEN_STATES = ("running", "paused")
-_TIMER_SCHEMA = (
-    "task_id string, state string, started bigint, changed bigint, focused bigint, planned bigint"
-)
-
-
-class Timer(NamedTuple):
-    """Times are microseconds. ``focused`` is the time run up to the last change."""
-
-    task_id: str | None
-    state: str
-    started: int
-    changed: int
-    focused: int
-    planned: int
-
-    def deadline(self) -> int:
-        """When the timer closes by itself if nothing else happens."""
-        if self.state == "paused":
-            return self.changed + FORGOTTEN_AFTER_MICROS
-        return self.changed + self.planned - self.focused + GRACE_MICROS
+_HEARD_UNTIL = "timer messages received until"
 
-    def expire(self) -> "Timer":
-        if self.state == "paused":
-            return self.enter("forgotten", self.deadline())
-        return self.enter("ran_out", self.deadline() - GRACE_MICROS)
 
-    def enter(self, state: str, at: int) -> "Timer":
-        if state == self.state:
-            return self
-        ran = max(at - self.changed, 0) if self.state == "running" else 0
-        return self._replace(state=state, changed=at, focused=min(self.focused + ran, self.planned))
+def _update_timers(tables: Transaction, batch: DataFrame) -> None:
+    new = tables.append("timer_messages", batch)
+    touched = new.select(*TIMER_KEY).dropna()
 
+    def recompute() -> None:
+        their_messages = materialize(rows_with_keys(tables["timer_messages"], touched))
+        tables.patch("timers", touched, timer_states(their_messages))
 
-def advance(timer: Timer | None, events: Iterable[tuple]) -> list[Timer]:
-    """The timers that a session's events leave behind, in order. Only the last can be open."""
-    timers = [timer] if timer else []
-    for at, _, event_type, task_id, planned in sorted(events):
-        if timers and timers[-1].state in OPEN_STATES and at > timers[-1].deadline():
-            timers[-1] = timers[-1].expire()
-        is_open = bool(timers) and timers[-1].state in OPEN_STATES
-        if event_type == "pomodoro_started":
-            if not is_open:
-                timers.append(Timer(task_id, "running", at, at, 0, planned))
-        elif is_open:
-            timers[-1] = timers[-1].enter(STATE_AFTER[event_type], at)
-    return timers
+    def advance_clock() -> None:
+        so_far = F.lit(tables.marks.get(_HEARD_UNTIL))
+        latest = F.greatest(F.unix_micros(F.max("received_at")), so_far)
+        tables.marks[_HEARD_UNTIL] = new.agg(latest).first()[0]
 
+    problem = F.when(F.expr("device_id is null or pomodoro_id is null"), "no_session").when(
+        has_suspect_clock(), "suspect_clock"
+    )
+    odd = new.withColumn("problem", problem).where("problem is not null")
+    together(
+        tables.spark,
+        recompute,
+        advance_clock,
+        lambda: tables.append("odd_timer_messages", rebalanced(odd)),
+    )
 
-def _track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    timer = Timer(*state.get) if state.exists else None
-    if state.hasTimedOut:
-        timers = [timer.expire()]
-    else:
-        names = ("micros", "seq", "event_type", "task_id", "planned")
-        timers = advance(timer, (row for c in chunks for row in zip(*(c[n] for n in names))))
 
-    if timers and timers[-1].state in OPEN_STATES:
-        state.update(tuple(timers[-1]))
-        due = timers[-1].deadline() // 1000
-        state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs(), 1))
-    elif state.exists:
-        state.remove()
-    if timers:
-        rows = [(*key, *timer) for timer in timers]
-        yield pd.DataFrame(rows, columns=[*TIMER_KEY, *Timer._fields])
+def current_timers(tables: Snapshot) -> DataFrame:
+    """The timers of the feed as they stood when its latest message was received."""
+    now = F.timestamp_micros(F.lit(tables.marks.get(_HEARD_UNTIL)).cast("bigint"))
+    return timers_at(tables["timers"], now)
 
 
-def timer_changes(device_events: DataFrame) -> DataFrame:
-    """A stream with the new state of every timer that a batch, or the passing time, changed."""
-    # Executors then get the state function with each task and need no copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    planned_secs = F.expr(f"greatest(coalesce(payload.planned_secs, {DEFAULT_PLANNED_SECS}), 0)")
-    # One device whose clock is far ahead would otherwise run out everybody's timers.
-    latest_credible = f"now() + interval {ALLOWED_LATENESS}"
-    timers = (
-        device_events.where(f"occurred_at between timestamp_seconds(0) and {latest_credible}")
-        .withWatermark("occurred_at", ALLOWED_LATENESS)
-        .where(is_focus_event() & F.isnotnull("pomodoro_id"))
-        .select(
-            *TIMER_KEY,
-            "occurred_at",
-            F.unix_micros("occurred_at").alias("micros"),
-            "seq",
-            "event_type",
-            "task_id",
-            (planned_secs.cast("bigint") * MICROS_PER_SECOND).alias("planned"),
-        )
-        .groupBy(*TIMER_KEY)
-        .applyInPandasWithState(
-            _track,
-            f"device_id bigint, pomodoro_id string, {_TIMER_SCHEMA}",
-            _TIMER_SCHEMA,
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return timers.select(
+def _as_messages(device_events: DataFrame) -> DataFrame:
+    """A device's own log has no second clock, so its timers stay on the device's."""
+    return device_events.where(is_focus_event()).selectExpr(
+        "seq as message_id",
+        "occurred_at as received_at",
         *TIMER_KEY,
+        "seq",
+        "event_type",
         "task_id",
-        "state",
-        F.timestamp_micros("started").alias("started_at"),
-        F.timestamp_micros("changed").alias("changed_at"),
-        whole_ratio("planned", MICROS_PER_SECOND).alias("planned_secs"),
-        whole_ratio("focused", MICROS_PER_SECOND).alias("focused_secs"),
-        F.expr("timestamp_micros(if(state = 'running', changed + planned - focused, null))").alias(
-            "runs_out_at"
-        ),
+        "quadrant",
+        "occurred_at",
+        "payload.planned_secs",
     )
 
 
-def _store_changes(tables: Transaction, batch: DataFrame) -> None:
-    changes = materialize(batch)
-    is_open = F.col("state").isin(*OPEN_STATES)
-    still_open = changes.where(is_open)
-    if "open_timers" in tables:
-        still_open = replace_rows(tables["open_timers"], changes.select(*TIMER_KEY), still_open)
-    tables.replace("open_timers", still_open)
-    tables.append("closed_timers", changes.where(~is_open))
-
-
-# Keeps the running and paused timers in open_timers, and moves each to closed_timers as it ends.
-LIVE_TIMERS = StreamJob("live-timers", "device_events", _store_changes, timer_changes, "update")
+# Both keep one row per session in timers. Messages without a session or with a suspect clock are
+# also listed in odd_timer_messages.
+TIMER_FEED = StreamJob("timer-feed", "timer_feed", _update_timers)
+LIVE_TIMERS = StreamJob("live-timers", "device_events", _update_timers, _as_messages)

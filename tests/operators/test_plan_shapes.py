@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from focuslake.operators import audit, focus, review, sessions, staging, strict, tasks
-from focuslake.operators.relational import first_unseen, skew_join
+from focuslake.operators.relational import first_unseen, rows_with_keys, skew_join
 from focuslake.operators.validation import validate
 from focuslake.queries import app
 from focuslake.sources.tables import read_table
-from tests.support import final_plan, values
+from tests.support import final_plan, shuffled_rows, values
 
 
 @pytest.fixture
@@ -44,6 +44,24 @@ def test_copies_in_a_batch_are_cut_down_before_they_meet_the_history(spark, conf
     assert values(unseen, "key", "id") == [(2, 2)]
 
 
+def test_a_batch_is_looked_up_without_shuffling_the_history(spark, configure, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with warehouse.transaction() as tables:
+        for start in (0, 50_000):
+            rows = spark.range(start, start + 50_000).selectExpr("string(id)", "id % 9973 as task")
+            tables.append("history", rows, by_id="id")
+    configure({"spark.sql.shuffle.partitions": "5"})
+    history = warehouse.table("history")
+
+    batch = spark.range(99_990, 100_002).selectExpr("string(id)")
+    unseen = first_unseen(batch, history, "id", ["id"])
+    assert values(unseen, "id") == ["100000", "100001"]
+    assert "Bucketed: true" in final_plan(unseen) and shuffled_rows(unseen) <= 4 * batch.count()
+
+    touched = rows_with_keys(history, spark.range(1000, 1010).toDF("task"))
+    assert touched.count() == 100 and shuffled_rows(touched) < 200
+
+
 def test_all_steps_of_a_scan_share_one_shuffle_and_one_sort(raw):
     plan = final_plan(audit.task_story_violations(audit.audited_log(strict.check_schema(raw))))
     assert shuffles(plan) == 1

@@ -4,7 +4,8 @@ from focuslake.operators import sync
 from focuslake.plans import cloud
 from focuslake.plans.load import attach_tables
 from focuslake.sources.tables import read_table
-from tests.support import Stopped, assert_same_rows, input_rows, stop, values
+from tests.builders import at, table
+from tests.support import Stopped, assert_same_rows, input_rows, rows_written, stop, values
 
 
 @pytest.fixture
@@ -32,6 +33,16 @@ def test_writes_that_are_sent_again_have_no_second_effect(spark, fleet, messy_di
     assert values(second["refused_writes"], "write_id", "outcome") == refused
 
 
+def test_a_single_write_stores_only_its_own_task(spark, warehouse, data_dir, tmp_path):
+    attach_tables(warehouse, data_dir, "cloud_tasks")
+    task, *others = input_rows(data_dir, "cloud_tasks")
+    write = task | {"write_id": 1, "received_at": at(), "op": "delete"}
+    cloud.apply_writes(warehouse, table(spark, "task_writes", [write]))
+    deleted = task | {"updated_at": at(), "deleted_at": at()}
+    assert_same_rows(warehouse.table("cloud_tasks"), [deleted, *others])
+    assert rows_written(tmp_path / "warehouse/cloud_tasks") <= 2 < len(others)
+
+
 def test_after_a_push_only_refused_changes_are_pending(fleet):
     cloud.push_changes(fleet)
     first = fleet.snapshot()

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from focuslake.operators import backups, strict
@@ -9,7 +8,7 @@ from focuslake.plans.load import attach_tables
 from focuslake.sources.backup_files import write_backup_files
 from focuslake.sources.tables import read_table, read_tables
 from tests.builders import at, day, table, uuid
-from tests.support import assert_same_rows, records, text_of, values
+from tests.support import assert_same_rows, current, records, rows_written, text_of, values
 
 
 def schema_problems(log):
@@ -93,11 +92,24 @@ def test_exported_backups_restore_the_same_data(spark, warehouse, messy_dir, out
     assert values(tables["refused_backups"], "backup_id", "verdict") == [(99, "not_json")]
 
 
-def test_a_backup_file_that_names_no_device_stops_the_restore(warehouse, output):
-    output.mkdir()
-    (output / "backup.json").write_text("{}")
-    with pytest.raises(SparkRuntimeException, match="backup.json is in no folder upload="):
+def test_a_restore_writes_only_its_device_and_reports_strays(spark, warehouse, data_dir, output):
+    with pytest.raises(FileNotFoundError, match="no uploads.parquet"):
         devices.restore_backups(warehouse, str(output))
+    attach_tables(warehouse, data_dir, *devices.DEVICE_TABLES)
+    before = warehouse.table("device_events")
+    device = before.first().device_id
+    content = '{"app": "task-planner", "tasks": [], "events": [{"event_id": "only"}]}'
+    upload = {"backup_id": 1, "device_id": device, "uploaded_at": at(), "content": content}
+    sent_twice = table(spark, "backup_files", [upload, upload | {"backup_id": 2}])
+    write_backup_files(sent_twice, str(output))
+    (output / "documents/stray.json").write_text("{}")
+    devices.restore_backups(warehouse, str(output))
+
+    after, is_restored = warehouse.table("device_events"), F.col("device_id") == device
+    assert values(after.where(is_restored), "event_id") == ["only"]
+    assert_same_rows(after.where(~is_restored), before.where(~is_restored))
+    assert rows_written(output.parent / "warehouse/device_events") <= 2
+    assert values(warehouse.table("refused_backups"), "verdict") == ["not_listed"]
 
 
 def test_one_backup_can_be_saved_as_a_file(spark, messy_dir, output, tmp_path):
@@ -112,10 +124,19 @@ def test_one_backup_can_be_saved_as_a_file(spark, messy_dir, output, tmp_path):
 
 def test_the_event_csv_holds_the_records_in_log_order(spark, messy_dir, output):
     lines = devices.export_event_csv(read_table(spark, messy_dir, "device_events"), str(output))
-    header, *written, _ = text_of(output / "events").split("\n")
+    header, *written, _ = text_of(current(output / "events")).split("\n")
     assert header == (
         "event_id,schema_version,event_type,task_id,quadrant,from_quadrant,pomodoro_id,"
         "occurred_at,local_date,timezone,source,payload"
     )
     in_order = [row["line"] for row in records(lines.orderBy("device_id", "seq"))]
     assert [line for line in written if line != header] == in_order
+
+
+def test_a_lone_carriage_return_is_written_unquoted_and_no_log_leaves_a_header(spark, output):
+    row = {"device_id": 1, "seq": 1, "event_id": "a\rb", "source": 'c"d', "payload": {}}
+    lines = devices.export_event_csv(table(spark, "device_events", [row]), str(output))
+    header, record, _ = text_of(current(output / "events")).split("\n")
+    assert values(lines, "line") == [record] == ['a\rb,,,,,,,,,,"c""d",{}']
+    devices.export_event_csv(table(spark, "device_events", [row]).limit(0), str(output))
+    assert text_of(current(output / "events")) == f"{header}\n"

@@ -4,15 +4,15 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from focuslake.operators import features, segments, staging
+from focuslake.operators import features, segments, sessions, staging
 from focuslake.operators.relational import constant_rows
 from focuslake.operators.validation import validate
 from focuslake.plans import learning
 from focuslake.queries import inputs
-from focuslake.sources.files import Location
+from focuslake.sources.files import published
 from focuslake.sources.scratch import materialize
 from tests.builders import at, delivered, event, table
-from tests.support import assert_same_rows, only, values
+from tests.support import assert_same_rows, current, only, values
 
 MIDWAY = datetime(2025, 11, 2, 5, 30, tzinfo=UTC)
 
@@ -49,8 +49,9 @@ def test_training_again_gives_the_same_scores_and_reports_quality(events, output
     first, second = (learning.train_and_test(examples, str(output), "m", MIDWAY) for _ in range(2))
     assert_same_rows(first, second)
     assert len(set(values(first, "probability"))) > 1
-    assert json.loads((output / "m/quality.json").read_text())["examples"] == first.count()
-    saved = learning.Model.load(Location(first.sparkSession, str(output / "m")))
+    quality = json.loads((current(output / "m") / "quality.json").read_text())
+    assert quality["examples"] == first.count()
+    saved = learning.Model.load(published(first.sparkSession, str(output), "m"))
     assert_same_rows(saved.score(first.drop("label", "probability")), first.drop("label"))
 
 
@@ -77,3 +78,17 @@ def test_there_are_as_many_segments_as_distinct_points_allow(spark, distinct):
     users, centres = segments.segment_users(constant_rows(spark, rows, schema))
     assert values(centres, "segment") == list(range(distinct))
     assert values(users, "distance") == [0] * len(rows)
+
+
+def test_segment_centres_are_published(spark, output):
+    rows = [
+        row
+        for user, quadrant in enumerate(["do", "do", "schedule"])
+        for row in delivered([event("pomodoro_finished", at(), quadrant=quadrant)], user_id=user)
+    ]
+    staged = staging.stage(validate(table(spark, "raw_events", rows)))
+    users = learning.publish_segments(sessions.outline_sessions(staged), str(output))
+    centres = spark.read.parquet(str(current(output / "segments") / "centres"))
+    means = ("mean_do_share", "mean_schedule_share")
+    assert values(centres, "users", *means) == [(1, 0, 1), (2, 1, 0)]
+    assert values(users.join(centres, "segment"), "user_id", "users") == [(0, 2), (1, 2), (2, 1)]

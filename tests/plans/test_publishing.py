@@ -9,18 +9,20 @@ from focuslake.plans import exports, key_files, rehearsal, reviews
 from focuslake.plans.load import load_deliveries
 from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import read_table
+from focuslake.sources.warehouse import WarehouseError
 from tests.builders import at, day, delivered, event, move, table
-from tests.support import assert_same_rows, json_lines, text_of, values
+from tests.support import assert_same_rows, current, json_lines, text_of, values
 
 
 def test_the_dashboard_says_which_export_is_missing(spark, output):
-    with pytest.raises(FileNotFoundError, match="export the marts first"):
-        exports.publish_dashboard(spark, str(output))
+    with pytest.raises(FileNotFoundError, match="no published marts"):
+        exports.Export.latest(spark, str(output))
     marts = {"data_quality_summary": spark.range(0)}
-    exports.export_marts(marts, str(output), source="test", names=list(marts))
-    assert text_of(output / "marts/data_quality_summary") == "id\n"
+    exports.export_marts(marts, str(output), "first", list(marts), with_dashboard=False)
+    assert text_of(current(output / "marts") / "data_quality_summary") == "id\n"
     with pytest.raises(FileNotFoundError, match="daily_focus_metrics"):
-        exports.publish_dashboard(spark, str(output))
+        exports.export_marts(marts, str(output), "second", list(marts))
+    assert exports.Export.latest(spark, str(output)).manifest()["source"] == "first"
 
 
 def test_a_review_shows_the_week_and_the_most_carried_tasks(spark, output):
@@ -40,7 +42,7 @@ def test_a_review_shows_the_week_and_the_most_carried_tasks(spark, output):
     }
     for last_day in (day(2), day(6)):
         reviews.publish_reviews(tables, str(output), last_day)
-    (review,) = json_lines(output / "reviews/2026-W02")
+    (review,) = json_lines(current(output / "reviews/2026-W02"))
     assert review["markdown"].split("\n\n") == [
         "# Your week 2026-W02",
         "2026-01-05 to 2026-01-11",
@@ -70,11 +72,11 @@ def test_the_answer_key_stops_at_its_last_day_and_is_replaced_by_a_rerun(spark,
     summary = key_files.publish_answer_key(raw, str(output), last_day=day(0))
 
     assert dict(values(summary, "metric", "value"))["h1_total_focused_secs"] == 600
-    assert text_of(output / "answer_key/daily_focus").splitlines() == [
+    assert text_of(current(output / "answer_key/daily_focus")).splitlines() == [
         "user_id,local_date,quadrant,focused_secs,sessions",
         "1,2026-01-05,do,600,1",
     ]
-    (user,) = json_lines(output / "answer_key/users")
+    (user,) = json_lines(current(output / "answer_key/users"))
     assert user["event_counts"] == {"pomodoro_finished": 1}
     assert (user["quarantined_rows"], user["do_share"], user["abandon_rate"]) == (1, 1.0, 0.0)
 
@@ -99,10 +101,10 @@ def test_staging_undoes_every_fault_that_loses_nothing(spark, messy_dir, warehou
     assert_same_rows(contents(warehouse.table("raw_events")), contents(clean))
 
     problems = dict(values(fates, "event_id", "problem"))
-    manifest = values(json_lines(output / "manifest/problems"), "problem", "count")
+    manifest = values(json_lines(current(output / "manifest") / "problems"), "problem", "count")
     counts = Counter(problems.values())
     assert manifest == [(name, counts[name]) for name in sorted(faults.DEFAULT_RATES)]
-    listed = values(json_lines(output / "manifest/events"), "event_id", "problem")
+    listed = values(json_lines(current(output / "manifest") / "events"), "event_id", "problem")
     assert listed == [entry for entry in problems.items() if entry[1] != "none"]
 
     folder = output / "deliveries/arrived_on=2025-10-31"
@@ -122,3 +124,14 @@ def test_each_malformation_is_quarantined_for_its_own_reason(spark, small_data_d
         ("missing_timezone", "missing timezone", "matched"),
         ("string_schema_version", "unsupported schema_version", "matched"),
     }
+
+
+def test_a_rehearsal_starts_empty_and_fails_if_a_day_goes_missing(
+    spark, messy_dir, output, monkeypatch
+):
+    logs = read_table(spark, messy_dir, "device_events")
+    with monkeypatch.context() as patch, pytest.raises(WarehouseError, match="manifest says"):
+        patch.setattr(rehearsal, "days_to_load", lambda *_: [date(2025, 10, 31)])
+        rehearsal.rehearse_ingestion(logs, str(output))
+    outcomes = rehearsal.rehearse_ingestion(logs, str(output), rates={"dropped": 1.0})
+    assert set(values(outcomes, "outcome", "delivered_rows")) == {("lost", 0)}

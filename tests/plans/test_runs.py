@@ -1,17 +1,26 @@
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from focuslake.plans import models, runs
-from focuslake.plans.exports import MART_ORDERS
+from focuslake.plans import runs
+from focuslake.plans.exports import MART_ORDERS, Export
 from focuslake.plans.load import import_raw_events, load_deliveries
-from focuslake.queries import inputs
-from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import read_table
 from focuslake.sources.warehouse import Snapshot, WarehouseError
+from tests.brute_force import grouped
 from tests.builders import at, day, event, jsonl, uuid
-from tests.support import Stopped, assert_same_rows, defined, json_lines, stop, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    current,
+    json_lines,
+    records,
+    rows_written,
+    stop,
+    values,
+)
 
 
 def working_day(offset: int) -> list[dict]:
@@ -33,7 +42,7 @@ def test_a_week_end_of_daily_runs(warehouse, landing, deliver, output, monkeypat
         return runs.run_day(warehouse, landing, day(offset), str(output))
 
     def exported_days():
-        manifest = json.loads((output / "marts/manifest.json").read_text())
+        manifest = json.loads((current(output / "marts") / "manifest.json").read_text())
         assert list(manifest["exports"]) == list(MART_ORDERS)
         return manifest["exports"]["daily_focus_metrics"]["row_count"]
 
@@ -56,7 +65,8 @@ def test_a_week_end_of_daily_runs(warehouse, landing, deliver, output, monkeypat
     assert tables["stage_events"].count() == 6
     assert tables.day_folders("validate_events")[day(5)] == parsed_saturday
     assert exported_days() == 2
-    (review,) = json_lines(output / "reviews/2026-W02")
+    assert values(json_lines(current(output / "marts") / "dashboard"), "sessions") == [2]
+    (review,) = json_lines(current(output / "reviews/2026-W02"))
     assert "| Do first | 0.3 h | 100% | 100% |" in review["markdown"]
 
     # Monday breaks a business rule, so the tables move on but the export does not.
@@ -72,17 +82,54 @@ def test_a_week_end_of_daily_runs(warehouse, landing, deliver, output, monkeypat
     assert run(8).refusal.line_in_file == 1
 
 
-def test_recomputing_only_users_with_new_events_equals_a_full_build(spark, warehouse, messy_dir):
-    is_held_back = F.expr("user_id = 2 or (user_id = 1 and line_no % 2 = 0)")
-    events = materialize(inputs.staged(spark, messy_dir))
-    import_raw_events(warehouse, read_table(spark, messy_dir, "raw_events"))
-    for part in (~is_held_back, is_held_back):
-        with warehouse.transaction() as tables:
-            tables.append("stage_events", events.where(part))
-            models.refresh_models(tables)
-    assert values(tables["recomputed_users"], "user_id") == [1, 2]
-    for name in ("task_days", "focus_sessions", *MART_ORDERS):
-        assert_same_rows(tables[name], defined(name, messy_dir))
+def test_daily_runs_write_little_and_equal_a_full_rebuild(
+    spark, warehouse, messy_dir, landing, deliver, output
+):
+    raw = read_table(spark, messy_dir, "raw_events")
+    days = sorted(set(values(raw, "arrived_on")))
+    is_held_back = F.col("arrived_on") >= days[len(days) // 2]
+    import_raw_events(warehouse, raw.where(~is_held_back))
+    runs.rebuild(warehouse)
+    built = warehouse.snapshot()
+    held_back = grouped(records(raw.where(is_held_back)), "arrived_on", "user_id")
+    for (arrived_on, user), rows in held_back.items():
+        lines = [json.loads(row["body"]) for row in rows if row["body"].startswith('{"')]
+        deliver(arrived_on, jsonl(lines), f"user_id={user}/events.jsonl")
+    second_chance = event("task_created", at())
+    deliver(days[-1], jsonl([second_chance | {"source": "?"}]), "user_id=99/events.jsonl")
+    runs.backfill(warehouse, landing, last_day=days[-2])
+    runs.run_day(warehouse, landing, days[-1], str(output))
+
+    written, quiet_day = rows_written(output.parent / "warehouse"), days[-1] + timedelta(1)
+    deliver(quiet_day, jsonl([second_chance]), "user_id=99/events.jsonl")
+    report = runs.run_day(warehouse, landing, quiet_day, str(output)).report
+    assert rows_written(output.parent / "warehouse") - written < 60
+    grown = warehouse.snapshot()
+    rewritten = [name for name in built if not set(built.folders(name)) <= set(grown.folders(name))]
+    assert rewritten == ["data_quality_summary"]
+
+    assert runs.rebuild(warehouse) == report
+    for name in built:
+        both = (grown[name], warehouse.table(name))
+        assert_same_rows(*(rows.drop("added_by_run") for rows in both))
+
+
+def test_an_error_holds_back_only_its_own_user(spark, warehouse, landing, deliver, output):
+    def run(offset, *failing_users):
+        for user in (1, 2, 3):
+            backward = event("task_carried_over", at(24 * offset), 6, to_date=str(day(0)))
+            log = working_day(offset) + [backward] * (user in failing_users)
+            deliver(day(offset), jsonl(log), f"user_id={user}/events.jsonl")
+        runs.run_day(warehouse, landing, day(offset), str(output), per_user=True)
+
+    run(5, 3)
+    run(6, 2)
+    export = Export.latest(spark, str(output))
+    published = values(export.read("published_users"), "user_id", "data_through")
+    assert published == [(1, day(6)), (2, day(5))]
+    assert values(export.dashboard(), "user_id", "sessions") == [(1, 2), (2, 1)]
+    assert values(export.read("dim_tasks"), "user_id") == [1, 1, 2]
+    assert values(json_lines(current(output / "reviews/2026-W02")), "user_id") == [1]
 
 
 def test_a_daily_run_does_not_start_during_another(warehouse, landing, output):
@@ -111,7 +158,10 @@ def test_backfill_resumes_and_old_days_await_a_rebuild(warehouse, landing, deliv
     assert windows[-1] == [day(10), day(11), day(20)]
 
     result = runs.backfill(warehouse, landing, day(0), day(20))
-    assert result.too_old[day(6)] == 1
+    assert result == runs.BackfillResult(
+        rows_by_day={day(6): 1, day(7): 1, day(10): 1, day(11): 2, day(20): 2}, too_old={day(6): 1}
+    )
+    assert values(warehouse.table("too_old_rows"), "arrived_on", "event_id") == [(day(6), uuid(2))]
     assert values(warehouse.table("stage_events"), "event_id", "added_by_run") == [
         (uuid(1), day(10)),
         (uuid(3), day(7)),
@@ -121,6 +171,7 @@ def test_backfill_resumes_and_old_days_await_a_rebuild(warehouse, landing, deliv
 
     report = runs.rebuild(warehouse, with_reconciliation=False)
     assert values(warehouse.table("stage_events"), "event_id") == list(map(uuid, range(1, 6)))
+    assert warehouse.table("too_old_rows").isEmpty()
     assert report.passed and not any(line.name.startswith("reconcile") for line in report.lines)
 
 

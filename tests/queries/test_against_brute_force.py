@@ -6,7 +6,7 @@ from operator import itemgetter
 
 import pytest
 
-from focuslake.contract import SESSION_ENDS, UUID_SHAPE
+from focuslake.contract import FOCUS_EVENTS, SESSION_ENDS, UUID_SHAPE
 from focuslake.operators.timers import TIMER_KEY
 from focuslake.queries import app, audits, device_data, entities, streams, syncing
 from tests.brute_force import (
@@ -109,19 +109,25 @@ def test_restart_chains(spark, dataset):
     assert_same_rows(app.restart_chains(spark, dataset), chains)
 
 
-@pytest.mark.datasets("sample")
-def test_live_timers_account_for_every_started_session(spark, dataset):
+@pytest.mark.datasets("messy", "sample")
+def test_live_timers_have_one_row_per_session_and_count_every_event(spark, dataset):
     timers = grouped(records(streams.stream_live_timers(spark, dataset)), *TIMER_KEY)
     for key, events in device_sessions(dataset).items():
-        in_time_order = sorted(events, key=itemgetter("occurred_at"))
-        replayed = run_timer([event | {"seq": n} for n, event in enumerate(in_time_order)])
-        assert bool(timers[key]) == (replayed["state"] != "ready")
-        for timer in sorted(timers[key], key=itemgetter("started_at", "changed_at"))[:1]:
+        events = [event for event in events if event["event_type"] in FOCUS_EVENTS]
+        assert len(timers[key]) == bool(events)
+        for timer in timers.pop(key):
+            replayed = run_timer(events)
+            assert timer["messages"] == len(events)
+            assert timer["ignored_messages"] == replayed["ignored_events"]
+            if timer["state"] in ("ran_out", "forgotten"):
+                assert replayed["state"] in ("running", "paused")
+            else:
+                assert timer["state"] == replayed["state"]
             if timer["state"] == "ran_out":
                 assert timer["focused_secs"] == timer["planned_secs"]
-            elif timer["state"] != "forgotten":
-                assert timer["state"] == replayed["state"]
-                assert timer["focused_secs"] == replayed["computed_secs"]
+            elif timer["state"] != "running":
+                assert timer["focused_secs"] == max(replayed["computed_secs"], 0)
+    assert not timers
 
 
 def audit_findings(dataset):

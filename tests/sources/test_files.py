@@ -7,13 +7,13 @@ import pytest
 
 from focuslake.operators.relational import constant_rows
 from focuslake.sources.csv_files import read_csv, write_csv
-from focuslake.sources.files import publishing
+from focuslake.sources.files import Location, published, publishing
 from focuslake.sources.scratch import shared_folder
 from tests.builders import at
-from tests.support import Stopped, stop, text_of, values
+from tests.support import Stopped, current, stop, text_of, values
 
 
-def test_a_publication_is_replaced_only_by_a_complete_one(spark, tmp_path):
+def test_a_publication_is_replaced_only_by_a_complete_one(spark, tmp_path, monkeypatch):
     def publish(text, then=lambda: None):
         with publishing(spark, str(tmp_path), "report") as draft:
             (draft / "note.txt").create_text(text)
@@ -22,10 +22,13 @@ def test_a_publication_is_replaced_only_by_a_complete_one(spark, tmp_path):
     publish("first")
     with pytest.raises(Stopped):
         publish("broken", then=stop)
-    assert (tmp_path / "report/note.txt").read_text() == "first"
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        publish("never pointed to", lambda: patch.setattr(Location, "create_text", stop))
+    first = published(spark, str(tmp_path), "report") / "note.txt"
+    assert first.read_text() == "first"
     publish("second")
-    assert (tmp_path / "report/note.txt").read_text() == "second"
-    assert [old.read_text() for old in tmp_path.glob("_previous/*/report/note.txt")] == ["first"]
+    assert (current(tmp_path / "report") / "note.txt").read_text() == "second"
+    assert first.read_text() == "first"
 
 
 def test_any_text_survives_csv(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from focuslake.operators.relational import constant_rows
 from focuslake.sources.warehouse import WarehouseError
 from tests.builders import day
-from tests.support import Stopped, final_plan, stop, values
+from tests.support import Stopped, final_plan, rows_written, stop, values
 
 
 @pytest.fixture
@@ -56,6 +56,24 @@ def test_compacting_keeps_the_rows_and_frees_the_old_folders(warehouse, numbers)
     assert values(warehouse.table("t"), "n") == [0, 1, 2]
 
 
+@pytest.mark.parametrize("size, is_folded", [(100_000, False), (20, True)])
+def test_patches_replace_keys_and_are_folded_in_once_they_are_large(
+    spark, warehouse, tmp_path, size, is_folded
+):
+    with warehouse.transaction() as tables:
+        tables.replace("t", spark.range(size).selectExpr("id", "0 as n"))
+        for number in range(1, 11):
+            keys = constant_rows(spark, [{"id": 0}, {"id": number}], "id bigint")
+            tables.patch("t", keys, keys.selectExpr("0L as id", f"{number} as n"))
+    assert values(warehouse.table("t").where("id <= 11"), "id", "n") == [(0, 10), (0, 10), (11, 0)]
+    assert (rows_written(tmp_path) > 2 * size) == is_folded
+    assert len({file.split("/")[-2] for file in warehouse.table("t").inputFiles()}) <= 4
+
+    with warehouse.transaction() as tables:
+        tables.append("t", spark.range(1, 2).selectExpr("id", "99 as n"))
+    assert values(warehouse.table("t").where("id <= 1"), "n") == [10, 10, 99]
+
+
 def test_appending_another_schema_fails(warehouse, numbers):
     with pytest.raises(WarehouseError, match="schema of t"), warehouse.transaction() as tables:
         tables.append("t", numbers(1))

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from focuslake.sources.files import Location
 from focuslake.streaming import events, runner
-from tests.builders import at, day, delivered, event, table
+from focuslake.streaming.task_writes import TASK_WRITES
+from focuslake.streaming.timers import LIVE_TIMERS, TIMER_FEED
+from tests.builders import at, day, delivered, event, move, table
 from tests.support import only, stop, values
 
 
@@ -22,21 +24,67 @@ def send(spark, warehouse, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
-def test_a_batch_cut_short_by_a_crash_takes_effect_once(warehouse, send, monkeypatch, committed):
-    move_to = Location.move_to
+START = {"device_id": 1, "seq": 1, "pomodoro_id": "a", "event_type": "pomodoro_started"}
+BATCHES = {
+    "raw_events": delivered(
+        [
+            event("task_created", at(8)),
+            event("pomodoro_finished", at(9)),
+            move(at(10), "do", "schedule"),
+            "null",
+        ]
+    ),
+    "task_writes": [{"write_id": 1, "user_id": 1, "received_at": at(), "op": "delete", "id": "a"}],
+    "device_events": [START | {"occurred_at": at()}],
+    "timer_feed": [START | {"message_id": 1, "occurred_at": at(), "received_at": at()}],
+}
 
-    def crash(draft, target):
-        if committed:
-            move_to(draft, target)
-        stop()
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "move_to", crash)
-        send(events.INGEST, 0, [event("task_created", at(9)), "null"])
-    send(events.INGEST)
-    assert values(warehouse.table("accepted_lines"), "line_no") == [1]
-    assert values(warehouse.table("quarantined_lines"), "line_no") == [2]
+@pytest.mark.parametrize(
+    "job, name, column, expected",
+    [
+        (events.INGEST, "accepted_lines", "line_no", [1, 2, 3]),
+        (events.STAGE, "live_quarantine", "raw_body", ["null"]),
+        (events.SESSIONS, "live_sessions", "outcome", ["finished"]),
+        (events.DAILY_FOCUS, "live_daily_focus", "focused_secs", [600]),
+        (events.DOWNGRADE_ALERTS, "downgrade_alerts", "lag_hours", [2]),
+        (events.DELIVERY_COUNTS, "live_delivery_counts", "rows_received", [4]),
+        (TASK_WRITES, "write_outcomes", "outcome", ["deleted"]),
+        (LIVE_TIMERS, "timers", "messages", [1]),
+        (TIMER_FEED, "timers", "messages", [1]),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_batch_takes_effect_once_despite_crashes_before_and_after_its_commit(
+    spark, warehouse, tmp_path, monkeypatch, job, name, column, expected
+):
+    folder, move_to = str(tmp_path / "arrivals"), Location.move_to
+    table(spark, job.source_table, BATCHES[job.source_table]).write.parquet(folder)
+    with warehouse.transaction() as tables:
+        tables.replace("cloud_tasks", table(spark, "cloud_tasks", [{"id": "a", "user_id": 1}]))
+    for commit in (stop, lambda draft, target: stop(move_to(draft, target))):
+        monkeypatch.setattr(Location, "move_to", commit)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            runner.start(job, warehouse, folder).awaitTermination()
+    monkeypatch.undo()
+    runner.start(job, warehouse, folder).awaitTermination()
+    assert values(warehouse.table(name), column) == expected
+
+
+def test_a_missed_day_is_counted_however_late_it_comes(warehouse, send):
+    for offset in (10, 11, 2):
+        send(events.DELIVERY_COUNTS, offset, [event("task_created", at())])
+    counts = values(warehouse.table("live_delivery_counts"), "arrived_on", "late_rows")
+    assert counts == [(day(2), 1), (day(10), 1), (day(11), 1)]
+
+
+def test_many_batches_leave_few_folders_and_forget_no_id(warehouse, send):
+    first = event("task_created", at())
+    for week in range(11):
+        send(events.STAGE, 7 * week, [first, event("task_edited", at()), "null"])
+    tables = warehouse.snapshot()
+    assert (tables["live_events"].count(), tables["live_quarantine"].count()) == (12, 11)
+    assert all(len(tables.folders(name)) <= 8 for name in tables)
 
 
 def test_a_session_is_current_after_every_batch(warehouse, send):

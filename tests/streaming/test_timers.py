@@ -1,48 +1,70 @@
 import pytest
 from pyspark.sql import functions as F
 
+from focuslake.operators.timers import timers_at
 from focuslake.streaming import runner
-from focuslake.streaming.timers import LIVE_TIMERS
+from focuslake.streaming.timers import TIMER_FEED, current_timers
 from tests.builders import at, table
 from tests.support import values
 
-# Made-up sessions of 25 planned minutes: each event with the minute at which it happens.
+# Made-up sessions of 25 planned minutes, each on a device of its own. A message is its place in
+# the log, its kind, the minute on the device's clock and the minute at which it is received.
 SESSIONS = {
-    "finished": [("started", 0), ("paused", 5), ("paused", 6), ("resumed", 50), ("finished", 60)],
-    "silent": [("started", 0), ("started", 0), ("paused", 10), ("resumed", 20)],
-    "ended too late": [("started", 0), ("abandoned", 2000)],
-    "forgotten": [("started", 0), ("paused", 1)],
-    "never started": [("paused", 3), ("finished", 4)],
-    "paused": [("started", 2900), ("paused", 2902)],
-    "running": [("started", 2990), ("paused", 2993), ("resumed", 3000)],
-    "clock centuries ahead": [("started", 300_000_000)],
+    "finished": [
+        (1, "started", 0, 0),
+        (2, "paused", 5, 5),
+        (3, "resumed", 9, 9),
+        (4, "finished", 19, 19),
+    ],
+    "silent": [(1, "started", 0, 0), (2, "paused", 10, 10), (3, "resumed", 12, 12)],
+    "late pause": [(1, "started", 0, 0), (2, "paused", 5, 28)],
+    "late start": [(2, "paused", 10, 10), (1, "started", 8, 29), (3, "resumed", 30, 30)],
+    "repeated start": [
+        (1, "started", 0, 0),
+        (2, "abandoned", 2, 2),
+        (1, "started", 1, 27),
+        (3, "started", 28, 28),
+    ],
+    "fast clock": [(1, "started", 20_000_020, 20)],
+    "never started": [(2, "paused", 3, 3), (3, "finished", 4, 4)],
+    None: [(1, "started", 1, 1)],
 }
 
 
-@pytest.mark.parametrize("batches", [1, 3])
-def test_timers_close_by_themselves_as_event_time_passes(spark, warehouse, batches):
+@pytest.mark.parametrize("batches", [1, 4])
+def test_late_and_repeated_messages_and_wrong_clocks_lose_nothing(spark, warehouse, batches):
     rows = [
         {
-            "device_id": 1,
+            "message_id": 10 * device + number,
+            "device_id": device,
             "seq": seq,
             "pomodoro_id": name,
             "event_type": f"pomodoro_{kind}",
-            "occurred_at": at(minutes=minute),
+            "occurred_at": at(minutes=occurred),
+            "received_at": at(minutes=received),
         }
-        for name, story in SESSIONS.items()
-        for seq, (kind, minute) in enumerate(story)
+        for device, (name, story) in enumerate(SESSIONS.items())
+        for number, (seq, kind, occurred, received) in enumerate(story)
     ]
-    history = table(spark, "device_events", rows)
-    runner.replay(LIVE_TIMERS, warehouse, history, F.unix_seconds("occurred_at"), batches)
+    feed = table(spark, "timer_feed", rows)
+    runner.replay(TIMER_FEED, warehouse, feed, F.unix_seconds("received_at"), batches)
 
-    shown = ("pomodoro_id", "state", "focused_secs")
-    assert values(warehouse.table("open_timers"), *shown, "runs_out_at") == [
-        ("paused", "paused", 120, None),
-        ("running", "running", 180, at(minutes=3022)),
+    tables = warehouse.snapshot()
+    now = current_timers(tables)
+    assert values(now, "pomodoro_id", "state", "focused_secs", "changed_at", "runs_out_at") == [
+        ("fast clock", "running", 600, at(minutes=20), at(minutes=45)),
+        ("finished", "finished", 900, at(minutes=19), None),
+        ("late pause", "paused", 300, at(minutes=5), None),
+        ("late start", "running", 120, at(minutes=30), at(minutes=53)),
+        ("never started", "ready", 0, None, None),
+        ("repeated start", "abandoned", 120, at(minutes=2), None),
+        ("silent", "ran_out", 1500, at(minutes=27), None),
     ]
-    assert values(warehouse.table("closed_timers"), *shown, "changed_at") == [
-        ("ended too late", "ran_out", 1500, at(minutes=25)),
-        ("finished", "finished", 900, at(minutes=60)),
-        ("forgotten", "forgotten", 60, at(24, minutes=1)),
-        ("silent", "ran_out", 1500, at(minutes=35)),
+    assert values(tables["odd_timer_messages"], "problem", "pomodoro_id") == [
+        ("no_session", None),
+        ("suspect_clock", "fast clock"),
     ]
+    assert sum(values(now, "messages")) == len(rows) - 1
+
+    next_day = dict(values(timers_at(tables["timers"], F.lit(at(25))), "pomodoro_id", "state"))
+    assert (next_day["late pause"], next_day["late start"]) == ("forgotten", "ran_out")

@@ -77,6 +77,11 @@ def defined(name: str, data_dir: str, **given):
         return database.sql(definitions.statement(name, given)).to_arrow_table()
 
 
+def current(folder: Path) -> Path:
+    """The version of a publication that a reader without this library would pick."""
+    return folder / max(pointer.name for pointer in folder.glob("_published/[0-9]*"))
+
+
 def text_of(folder: Path) -> str:
     """The part files of a folder, joined in order."""
     return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
@@ -98,3 +103,22 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was executed, after adaptive execution has had its say."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles of the plan write when it is executed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def rows_written(folder: Path) -> int:
+    """The rows of all Parquet files ever written below the folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))

@@ -3,7 +3,7 @@ import pytest
 from focuslake.cli import main
 from focuslake.queries.catalog import all_queries
 from tests.builders import at, day, delivered, event, jsonl, write_tables
-from tests.support import json_lines
+from tests.support import current, json_lines
 
 
 @pytest.fixture
@@ -23,10 +23,13 @@ def test_from_delivered_files_to_the_dashboard(run, tmp_path, capsys):
     assert run("land --data @ --landing @in") == 0
     assert run("rebuild --warehouse @w --landing @in") == 0
     assert run("export-marts --warehouse @w --output @out") == 0
-    (numbers,) = json_lines(tmp_path / "out/dashboard")
+    export = current(tmp_path / "out/marts")
+    (numbers,) = json_lines(export / "dashboard")
     assert (numbers["sessions"], numbers["first_day"]) == (1, str(day(1)))
-    assert [week["do_share"] for week in json_lines(tmp_path / "out/charts/weekly_shares")] == [1]
+    assert [week["do_share"] for week in json_lines(export / "charts/weekly_shares")] == [1]
 
+    assert run("segment --warehouse @w --output @out") == 0
+    assert "mean_do_share" in capsys.readouterr().out
     assert run("audit --warehouse @w") == 0
     assert "focus_wrong_day" in capsys.readouterr().out
 
