@@ -3,6 +3,8 @@
 As in the app, every row of a log counts, repeats included, and ``seq`` gives the order.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,15 @@ from focuslake.functions.clock import (
     weekday_name,
     zone_or_utc,
 )
-from focuslake.functions.columns import first_label, is_true, max_if, min_if, or_zero, sum_if
+from focuslake.functions.columns import (
+    first_label,
+    is_true,
+    max_if,
+    min_if,
+    or_zero,
+    record,
+    sum_if,
+)
 from focuslake.functions.events import (
     is_important,
     is_quick,
@@ -27,7 +37,9 @@ from focuslake.functions.events import (
     is_urgent,
     is_urgent_creation,
     move_direction,
+    quadrant_for,
     quadrant_label,
+    quadrant_subtitle,
 )
 from focuslake.functions.rounding import whole_ratio
 from focuslake.functions.text import duration_label
@@ -166,6 +178,37 @@ def schedule_nudge(
     )
 
 
+def focus_shares(device_events: DataFrame) -> DataFrame:
+    """Four rows per device, one per cell of urgent by important: its focus time and share.
+
+    Sessions without a known quadrant count only towards the total, so shares may not add up to 1.
+    """
+    cells = []
+    for urgent, important in product((True, False), repeat=2):
+        quadrant = quadrant_for(F.lit(urgent), F.lit(important))
+        secs = sum_if(F.col("quadrant") == quadrant, _focus_secs())
+        cells.append(record(quadrant=quadrant, urgent=urgent, important=important, secs=secs))
+    minutes = F.col("focus_mins")
+    return (
+        device_events.groupBy("device_id")
+        .agg(F.array(*cells).alias("cells"), F.sum(_focus_secs()).alias("total"))
+        .select("*", F.inline("cells"))
+        .withColumn("focus_mins", whole_ratio("secs", 60))
+        .select(
+            "device_id",
+            "quadrant",
+            "urgent",
+            "important",
+            quadrant_label("quadrant").alias("label"),
+            quadrant_subtitle("quadrant").alias("subtitle"),
+            F.col("secs").alias("focused_secs"),
+            minutes,
+            F.coalesce(duration_label(minutes), F.concat(minutes, F.lit("m"))).alias("focus_label"),
+            or_zero(F.try_divide("secs", "total")).alias("focus_share"),
+        )
+    )
+
+
 def focus_by_hour(devices: DataFrame, device_events: DataFrame) -> DataFrame:
     """24 rows per device with any session: focus time by the local hour in which it began."""
     zones = devices.select("device_id", zone_or_utc("timezone").alias("zone"))

@@ -12,6 +12,11 @@ def patterns_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.patterns_overview(read_table(spark, data_dir, "device_events"))
 
 
+def patterns_focus_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patterns page's main chart: each device's focus time and share in all four quadrants."""
+    return insights.focus_shares(read_table(spark, data_dir, "device_events"))
+
+
 def task_chips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus time, carry count and last move on each listed task's card."""
     return insights.task_chips(*read_tables(spark, data_dir, "device_tasks", "device_events"))
