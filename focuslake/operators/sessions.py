@@ -9,7 +9,7 @@ from focuslake.functions.columns import first_label, max_if, min_if, named, or_z
 from focuslake.functions.events import is_session_end, is_type
 from focuslake.functions.rounding import exact, ratio
 from focuslake.operators.ordered import count_before, count_overall, scan
-from focuslake.operators.relational import skew_join
+from focuslake.operators.relational import skew_join, union_all
 
 # The columns of an event that sessions are built from.
 SESSION_INPUTS = (
@@ -70,11 +70,13 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
     """One row per session, incomplete ones included. ``events`` must be stored or materialized.
 
     The nth pause is paired with the nth resume. The gaps of all pairs add up to the paired
-    resumes' instants minus the paired pauses' instants, so the pairs need not be formed.
+    resumes' instants minus the paired pauses' instants, so the pairs need not be formed. Only
+    pauses and resumes are put in order.
     """
     is_pause, is_resume = is_type("pomodoro_paused"), is_type("pomodoro_resumed")
+    rows = session_events(events)
     counted = scan(
-        session_events(events),
+        rows.where(is_pause | is_resume),
         SESSION_KEY,
         STORY_ORDER,
         {
@@ -89,7 +91,8 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
     paired_pause = is_pause & F.expr("pauses_before < all_resumes")
     paused_micros = or_zero(F.sum(F.when(paired_resume, instant).when(paired_pause, -instant)))
     paused_secs = paused_micros.cast("double") / MICROS_PER_SECOND
-    return _roll_up(counted, paused_secs.alias("paused_secs"))
+    others = rows.where(~(is_pause | is_resume))
+    return _roll_up(union_all([counted, others]), paused_secs.alias("paused_secs"))
 
 
 def with_task_details(sessions: DataFrame, tasks: DataFrame) -> DataFrame:
