@@ -22,6 +22,11 @@ def carried(**fields):
     return event("task_carried_over", at(9), **fields)
 
 
+def with_number(make, field, digits):
+    """A body in which the field is a JSON number written with exactly these digits."""
+    return json.dumps(make(**{field: "?"})).replace('"?"', digits)
+
+
 # Each body with the warehouse's reason for rejecting it and whether it conforms to the schema.
 CASES = [
     *((event(kind, at(9)), None, True) for kind in EVENT_TYPES if kind != "task_moved"),
@@ -56,6 +61,14 @@ CASES = [
     (created(date="tomorrow"), "uncastable date", False),
     (carried(from_date="x", to_date="y"), "uncastable from_date", True),
     (carried(to_date="2026-1-6"), "uncastable to_date", True),
+    (
+        with_number(created, "schema_version", "1.00000000000000001"),
+        "unsupported schema_version",
+        False,
+    ),
+    (with_number(finished, "focused_secs", "600.00000000000001"), "uncastable focused_secs", False),
+    (with_number(finished, "focused_secs", "6e2"), "uncastable focused_secs", True),
+    (with_number(finished, "focused_secs", "1.25e12"), "uncastable focused_secs", True),
     (finished(planned_secs=1500.0), "uncastable planned_secs", True),
     (finished(focused_secs=2**31), "uncastable focused_secs", True),
     (finished(early="maybe"), "uncastable early", True),
@@ -110,3 +123,15 @@ def test_rows_set_aside_and_staged_are_the_whole_input(spark):
     staged = values(strict.stage_strictly(checked), "line_no")
     others = [row for row in values(lines, "line_no", "body") if row[0] not in staged]
     assert values(strict.set_aside(checked), "line_no", "body") == others
+
+
+def test_the_old_name_for_the_zone_of_taipei_is_resolved(spark):
+    body = created(timezone="ROC", occurred_at="2026-01-05T09:00:00")
+    staged = staging.stage(validate(table(spark, "raw_events", delivered([body]))))
+    assert values(staged, "timezone", "occurred_at") == [("ROC", at(1))]
+
+
+def test_a_number_in_a_text_field_keeps_its_value_but_not_its_spelling(spark):
+    bodies = [with_number(created, "text", digits) for digits in ("12", "1.50", "1e2")]
+    staged = staging.stage(validate(table(spark, "raw_events", delivered(bodies))))
+    assert values(staged, "line_no", "task_text") == [(1, "12"), (2, "1.5"), (3, "100.0")]

@@ -10,12 +10,19 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from focuslake.contract import EVENT_KEYS
-from focuslake.operators.faults import DEFAULT_RATES
 from focuslake.queries import assurance, device_data
 from tests.brute_force import grouped, pick
 from tests.builders import arrow_table
 from tests.support import assert_same_rows, defined, input_rows, records, values
 
+RATES = {
+    "duplicates": 0.01,
+    "late_arrivals": 0.03,
+    "dropped": 0.002,
+    "naive_timestamps": 0.002,
+    "malformed": 0.002,
+}
+
 
 def plain(value):
     """The value as it looks after a trip through JSON."""
@@ -88,10 +95,10 @@ def test_faults_change_only_what_they_say(spark, dataset):
     assert values(fates, "event_id") == sorted(originals)
 
     counts = Counter(values(fates, "problem"))
-    for problem, rate in DEFAULT_RATES.items():
+    for problem, rate in RATES.items():
         assert abs(counts[problem] - rate * len(fates)) <= 5 * sqrt(rate * len(fates)) + 3
     manifest = values(assurance.fault_manifest(spark, dataset), "problem", "count")
-    assert manifest == [(problem, counts[problem]) for problem in sorted(DEFAULT_RATES)]
+    assert manifest == [(problem, counts[problem]) for problem in sorted(RATES)]
     for fate in fates:
         check_fate(fate, originals[fate["event_id"]])
 
@@ -129,3 +136,22 @@ def test_every_event_broken_on_purpose_is_quarantined(spark, dataset):
             verdict = {"how": how, "verdict": "matched" if how else "unexpected"}
             expected.append(pick(row, "event_id", "invalid_reason") | verdict)
     assert_same_rows(assurance.reconcile_quarantine(spark, dataset), expected)
+
+
+def test_a_rehearsal_stages_what_staging_the_delivered_bodies_gives(spark, dataset):
+    fates = records(assurance.inject_delivery_faults(spark, dataset))
+    lines = [fate | {"line_no": n} for n, fate in enumerate(fates) if fate["copies"]]
+    staged = defined("stage_events", dataset, raw_events=arrow_table("raw_events", lines))
+    staged = {row["event_id"]: row for row in records(staged)}
+    kept = "event_type task_text focused_secs occurred_at timestamp_repaired arrived_on".split()
+    totals = {"clean_events": len(fates), "delivered_rows": sum(values(fates, "copies"))}
+    expected = []
+    for fate in fates:
+        row = staged.get(fate["event_id"], {})
+        outcome = "staged" if row else "quarantined" if fate["copies"] else "lost"
+        expected.append(
+            pick(fate, "event_id", "local_date", "problem")
+            | {"rows_loaded": fate["copies"], "outcome": outcome, **totals}
+            | {name: row.get(name) for name in kept}
+        )
+    assert_same_rows(assurance.rehearse_ingestion(spark, dataset), expected)

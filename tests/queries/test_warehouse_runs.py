@@ -1,12 +1,13 @@
 """Whole runs give what the SQL definitions give over the raw table that they end up with."""
 
 import json
+from collections import Counter
 from datetime import date, timedelta
 from operator import itemgetter
 
 import pyarrow as pa
+import pytest
 
-from focuslake.operators.checks import RULE_SEVERITIES
 from focuslake.operators.staging import STAGED_COLUMNS
 from focuslake.plans.exports import MART_ORDERS
 from focuslake.plans.models import MODEL_TABLES
@@ -15,6 +16,15 @@ from tests.brute_force import grouped, pick
 from tests.builders import arrow_table
 from tests.support import assert_same_rows, defined, input_rows, records, values
 
+RULE_SEVERITIES = {
+    "carries_move_forward": "error",
+    "local_date_matches_timezone": "error",
+    "focus_not_over_planned": "error",
+    "focus_not_over_wall_clock": "error",
+    "sessions_have_start_and_end": "warn",
+    "task_events_have_create": "warn",
+}
+
 
 def expected_failures(dataset, raw) -> dict[str, int]:
     def rows(name):
@@ -42,14 +52,17 @@ def test_full_rebuild_reports_every_table_and_check(spark, dataset):
     assert values(report, "name", "kind", "status", "row_count") == sorted(expected)
 
 
-def test_daily_run_updates_the_mart_with_the_next_day(spark, dataset):
+def raw_after_next_day(dataset) -> pa.Table:
     old = input_rows(dataset, "raw_events")
     latest = max(values(old, "arrived_on"), default=date.max)
     waiting = values(input_rows(dataset, "inbox_files"), "arrived_on")
     run_day = min((day for day in waiting if day > latest), default=None)
     loaded = grouped(records(defined("load_raw_events", dataset)), "arrived_on")[run_day]
-    raw = arrow_table("raw_events", old + loaded)
+    return arrow_table("raw_events", old + loaded)
+
 
+def test_daily_run_updates_the_mart_with_the_next_day(spark, dataset):
+    raw = raw_after_next_day(dataset)
     failures = expected_failures(dataset, raw)
     passed = not any(n for name, n in failures.items() if RULE_SEVERITIES.get(name) != "warn")
     key = itemgetter("user_id", "focus_date", "quadrant")
@@ -61,6 +74,33 @@ def test_daily_run_updates_the_mart_with_the_next_day(spark, dataset):
     assert_same_rows(ingestion.daily_run(spark, dataset), expected)
 
 
+@pytest.mark.datasets("sample")
+def test_users_keep_the_dashboard_of_the_last_round_that_they_passed(spark, dataset):
+    shown, first = {}, arrow_table("raw_events", input_rows(dataset, "raw_events"))
+    for raw in (first, raw_after_next_day(dataset)):
+
+        def rows(name):
+            return records(defined(name, dataset, raw_events=raw))
+
+        errors = [
+            *(row for row in rows("daily_focus_metrics") if row["day_quadrant_key"] is None),
+            *(row for row in rows("invariant_checks") if row["severity"] == "error"),
+            *rows("reconcile_daily_focus"),
+            *(row for row in rows("reconcile_metrics") if not row["matches"]),
+        ]
+        failures, numbers = Counter(values(errors, "user_id")), rows("dashboard_kpis")
+        through = {"data_through": max(raw["arrived_on"].to_pylist(), default=None)}
+        shown |= {row["user_id"]: row | through for row in numbers if not failures[row["user_id"]]}
+
+    expected = []
+    for row in numbers:
+        user = row["user_id"]
+        status = "current" if not failures[user] else "stale" if user in shown else "withheld"
+        nothing = dict.fromkeys([*row, "data_through"]) | {"user_id": user}
+        expected.append(shown.get(user, nothing) | {"status": status, "failures": failures[user]})
+    assert_same_rows(ingestion.publish_user_dashboards(spark, dataset), expected)
+
+
 def staged_day_by_day(dataset) -> dict[str, dict]:
     """Staging after one literal run per waiting day."""
     staged = {
