@@ -65,6 +65,23 @@ def _merged(matches: Iterable[Match]) -> list[Match]:
     return sorted(runs)
 
 
+def without_echoes(matches: Iterable[Match], min_words: int) -> list[Match]:
+    """Drop each match of ``min_words`` or more whose words other such matches cover too.
+
+    Where one phrase repeats over and over, every position starts another match with the same
+    stretch of the source, and aligning them all would find nothing more.
+    """
+    short, long = [], []
+    for run in _merged(matches):
+        if run.end - run.start < min_words:
+            short.append(run)
+        elif not long or run.end > long[-1].end:
+            if len(long) > 1 and run.start <= long[-2].end:
+                long.pop()
+            long.append(run)
+    return short + long
+
+
 def chains(matches: Iterable[Match]) -> Iterator[list[Match]]:
     """Partition the matches into chains that ascend in both texts, the best chain first.
 

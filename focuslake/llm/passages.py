@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from focuslake.llm.chaining import Match, align, chains
+from focuslake.llm.chaining import Match, align, chains, without_echoes
 from focuslake.llm.links import group_copies
 from focuslake.llm.steps import attach, map_pieces, map_rows, one_row_per_id, settle
 from focuslake.llm.words import WORD_PATTERN, Sequences, hash_words, scramble
@@ -144,7 +144,8 @@ def _chain(rules: PassageRules, matches: DataFrame) -> DataFrame:
     margin = rules.min_words
 
     def compute(node: int, source_id: int, numbers: np.ndarray) -> Iterator[tuple]:
-        for chain in chains(map(Match._make, numbers.reshape(-1, 3).tolist())):
+        found = map(Match._make, numbers.reshape(-1, 3).tolist())
+        for chain in chains(without_echoes(found, rules.min_words)):
             first, last = chain[0], chain[-1]
             if last.end - first.start >= rules.min_words / _SEEDS_PER_PASSAGE:
                 own = [max(first.start - margin, 0), last.end + margin]
