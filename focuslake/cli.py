@@ -277,7 +277,7 @@ def stream(warehouse: Warehouse, job: str, source: str, interval: str | None = N
 
 @_command
 def compact(warehouse: Warehouse, table: str):
-    """Merge the many small files that a stream or daily runs have added to a table."""
+    """Rewrite a table whole, with all its appended folders and patches, into well-sized files."""
     with warehouse.transaction() as tables:
         tables.compact(table)
 

@@ -57,12 +57,8 @@ def first_unseen(
     return marked.where("_seen is null").select(*batch.columns)
 
 
-def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that match one of a batch's ``keys``, which are read twice.
-
-    A Bloom filter of the keys drops nearly all other rows while the table is scanned, so the join
-    shuffles about as much as it returns, however the table is laid out.
-    """
+def _may_have_key(keys: DataFrame) -> Column:
+    """A Bloom filter: true for every row that matches one of the keys, and for few others."""
     key_hash = f"xxhash64({', '.join(keys.columns)})"
     mask = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {6 * n} & 63))" for n in range(4)))
 
@@ -72,11 +68,27 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     filled = keys.groupBy(word_among(_MAX_FILTER_WORDS)).agg(F.bit_or(mask)).toArrow()
     words = np.zeros(min(1 << filled.num_rows.bit_length(), _MAX_FILTER_WORDS), np.int64)
     np.bitwise_or.at(words, filled[0].to_numpy() % len(words), filled[1].to_numpy())
-    bloom = table.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    likely = table.where(F.get(bloom, word_among(len(words))).bitwiseAND(mask) == mask)
+    bloom = keys.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(bloom, word_among(len(words))).bitwiseAND(mask) == mask
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match one of a batch's ``keys``, which are read twice.
+
+    A filter drops nearly all other rows while the table is scanned, so the join shuffles about as
+    much as it returns, however the table is laid out.
+    """
+    likely = table.where(_may_have_key(keys))
     return skew_join(likely, keys.distinct(), keys.columns, "left_semi").select(*table.columns)
 
 
+def rows_without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rest of the table. It is scanned twice, so that only likely matches are shuffled."""
+    is_likely = _may_have_key(keys)
+    cleared = skew_join(table.where(is_likely), keys.distinct(), keys.columns, "left_anti")
+    return table.where(~is_likely).unionByName(cleared)
+
+
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters can test without computing it again.
 

@@ -73,6 +73,13 @@ class Export:
 
         return union_all(map(describe, self.manifest()["exports"]))
 
+    def users(self) -> DataFrame:
+        """Each exported user, and the arrival day that their numbers go up to."""
+        if "published_users" in self.manifest()["exports"]:
+            return self.read("published_users")
+        last_day = self.read("data_quality_daily").agg(F.max("arrived_on")).scalar()
+        return self.read("downgrade_summary").select("user_id", last_day.alias("data_through"))
+
     def dashboard(self) -> DataFrame:
         """Each user's headline numbers, as they are stored."""
         return self.folder.spark.read.json(f"{self.folder}/dashboard", self._numbers().schema)
@@ -138,10 +145,12 @@ def export_users(
     try:
         last = Export.latest(spark, output)
     except FileNotFoundError:
-        last = None
+        kept = {}
+    else:
+        kept = {name: last.read(name) for name in USER_MARTS} | {"published_users": last.users()}
 
     def with_the_others(name: str) -> DataFrame:
-        return replace_rows(last.read(name), users, anew[name]) if last else anew[name]
+        return replace_rows(kept[name], users, anew[name]) if kept else anew[name]
 
     recipes = {name: partial(with_the_others, name) for name in anew}
     marts = keep_all(spark, lambda _, rows: store(rows), recipes)

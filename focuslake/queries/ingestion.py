@@ -90,7 +90,7 @@ def publish_user_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     if day:
         runs.run_day(warehouse, landing, day, output, per_user=True)
     export, failures = Export.latest(spark, output), failures_by_user(warehouse.snapshot())
-    return publication_status(failures, export.read("published_users"), export.dashboard())
+    return publication_status(failures, export.users(), export.dashboard())
 
 
 def _backfilled(spark: SparkSession, data_dir: str) -> Warehouse:

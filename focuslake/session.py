@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself changes no session setting."""
+"""The Spark session that the command line uses. The library leaves no setting changed."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession

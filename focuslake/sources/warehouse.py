@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from focuslake.operators.relational import replace_rows, skew_join, union_all
+from focuslake.operators.relational import replace_rows, rows_without_keys, skew_join, union_all
 from focuslake.sources.buckets import read_buckets, write_buckets
 from focuslake.sources.files import Location, unique_name
 
 # A table that has gathered more appended folders, or more patches, has them merged.
 MAX_FOLDERS = 8
+# Spark broadcasts the keys of patches up to this size. For larger ones a filter is built.
+_SMALL_PATCH_BYTES = 1 << 22
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -49,10 +51,8 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._read(name, self.folders(name))
-            if patches := self._tables[name].get("patches"):
-                newest = self._newest_patches(name)
-                rows = replace_rows(rows, newest.select(patches["key"]), newest.where("_present"))
-            self._opened[name] = rows
+            is_patched = "patches" in self._tables[name]
+            self._opened[name] = self._with_patches(name, rows) if is_patched else rows
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -118,15 +118,27 @@ class Snapshot(Mapping[str, DataFrame]):
         """Attached folders are absolute URIs. The others are relative, so a warehouse can move."""
         return [folder if ":" in folder else f"{self._root}/{folder}" for folder in folders]
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(Location(self.spark, path).size() for path in self._paths(folders))
+
+    def _with_patches(self, name: str, rows: DataFrame) -> DataFrame:
+        patches, newest = self._tables[name]["patches"], self._newest_patches(name)
+        keys = newest.where("_present is null").select(patches["key"])
+        changed = newest.where("_present").select(rows.columns)
+        if self._size(patches["folders"]) <= _SMALL_PATCH_BYTES:
+            return replace_rows(rows, keys, changed)
+        return rows_without_keys(rows, keys).unionByName(changed)
+
     def _newest_patches(self, name: str) -> DataFrame:
-        """Each patched key's rows from the last patch that named it."""
+        """The patches' ``_present`` rows and key markers that no later marker has replaced."""
         columns, patches = self._tables[name]["schema"], self._tables[name]["patches"]
         schema = StructType.fromDDL(columns).add("_present", "boolean").add("_patch", "long")
         rows = self.spark.read.schema(schema).parquet(*self._paths(patches["folders"]))
         if len(patches["folders"]) == 1:
             return rows
-        last = rows.groupBy(patches["key"]).agg(F.max("_patch").alias("_patch"))
-        return skew_join(rows, last, last.columns, "left_semi")
+        markers = rows.where("_present is null").groupBy(patches["key"])
+        dated = skew_join(rows, markers.agg(F.max("_patch").alias("_last")), patches["key"], "left")
+        return dated.where("_last is null or _patch >= _last").select(rows.columns)
 
 
 class Transaction(Snapshot):
@@ -147,9 +159,9 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame, by_id: str | None = None) -> DataFrame:
         """Add the rows to the table, and return just them as stored."""
         self._require_shape(name, rows, None, by_id)
-        if "patches" in self._tables[name]:
-            self.compact(name)
-        elif len(self.folders(name)) >= MAX_FOLDERS:
+        if patches := self._tables[name].get("patches"):
+            return self.patch(name, rows.select(patches["key"]).limit(0), rows)
+        if len(self.folders(name)) >= MAX_FOLDERS:
             self._merge_small_folders(name)
         added = self._write(name, rows)
         self._update(name, folders=self.folders(name) + added)
@@ -214,17 +226,15 @@ class Transaction(Snapshot):
 
     def _merge_patches(self, name: str) -> None:
         patches = self._tables[name].get("patches")
-        if not patches or len(patches["folders"]) < MAX_FOLDERS:
+        if not patches:
             return
-        if 4 * self._size(patches["folders"]) >= self._size(self.folders(name)):
+        size, are_many = self._size(patches["folders"]), len(patches["folders"]) >= MAX_FOLDERS
+        if (are_many or size > _SMALL_PATCH_BYTES) and 4 * size >= self._size(self.folders(name)):
             self.compact(name)
-        else:
+        elif are_many:
             merged = self._write(name, rebalanced(self._newest_patches(name)))
             self._update(name, patches=patches | {"folders": merged})
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in self._paths(folders))
-
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         entry, folder = self._tables[name], f"{name}/version={unique_name()}"
         target, by_day = self._root / folder, entry["day_column"]

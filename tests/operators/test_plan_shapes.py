@@ -62,6 +62,18 @@ def test_a_batch_is_looked_up_without_shuffling_the_history(spark, configure, wa
     assert touched.count() == 100 and shuffled_rows(touched) < 200
 
 
+def test_reading_a_table_with_large_patches_shuffles_only_them(
+    spark, configure, warehouse, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("focuslake.sources.warehouse._SMALL_PATCH_BYTES", 0)
+    with warehouse.transaction() as tables:
+        tables.replace("t", spark.range(20_000).selectExpr("id", "1 as n"))
+        tables.patch("t", spark.range(10), spark.range(5).selectExpr("id", "100 as n"))
+    assert sum(values(warehouse.table("t"), "n")) == 19_990 + 500
+    assert shuffled_rows(warehouse.table("t")) < 100
+
+
 def test_all_steps_of_a_scan_share_one_shuffle_and_one_sort(raw):
     plan = final_plan(audit.task_story_violations(audit.audited_log(strict.check_schema(raw))))
     assert shuffles(plan) == 1

@@ -77,6 +77,8 @@ def test_a_week_end_of_daily_runs(warehouse, landing, deliver, output, monkeypat
     assert not result.published and exported_days() == 2
     assert values(warehouse.table("failed_business_rules"), "subject_id") == [backward["event_id"]]
     assert warehouse.snapshot().marks["last run"] == "failed"
+    exported_users = Export.latest(warehouse.spark, str(output)).users()
+    assert values(exported_users, "user_id", "data_through") == [(0, day(6))]
 
     deliver(day(8), "{")
     assert run(8).refusal.line_in_file == 1
@@ -125,7 +127,7 @@ def test_an_error_holds_back_only_its_own_user(spark, warehouse, landing, delive
     run(5, 3)
     run(6, 2)
     export = Export.latest(spark, str(output))
-    published = values(export.read("published_users"), "user_id", "data_through")
+    published = values(export.users(), "user_id", "data_through")
     assert published == [(1, day(6)), (2, day(5))]
     assert values(export.dashboard(), "user_id", "sessions") == [(1, 2), (2, 1)]
     assert values(export.read("dim_tasks"), "user_id") == [1, 1, 2]

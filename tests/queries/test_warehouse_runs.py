@@ -75,7 +75,7 @@ def test_daily_run_updates_the_mart_with_the_next_day(spark, dataset):
 
 
 @pytest.mark.datasets("sample")
-def test_users_keep_the_dashboard_of_the_last_round_that_they_passed(spark, dataset):
+def test_users_keep_the_dashboard_of_the_last_checks_that_they_passed(spark, dataset):
     shown, first = {}, arrow_table("raw_events", input_rows(dataset, "raw_events"))
     for raw in (first, raw_after_next_day(dataset)):
 
