@@ -25,6 +25,7 @@ from focuslake.llm.chaining import Match, align, chains, without_echoes
 from focuslake.llm.links import group_copies
 from focuslake.llm.steps import attach, map_pieces, map_rows, one_row_per_id, settle
 from focuslake.llm.words import WORD_PATTERN, Sequences, hash_words, scramble
+from focuslake.sources.scratch import stored_for_now
 
 _SEEDS = "node long, seed long, start int, since_last int"
 _PASSAGE = "start int, end int, source_start int, source_end int, identity double"
@@ -83,7 +84,8 @@ def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _find(rules: PassageRules, texts: DataFrame) -> DataFrame:
-    short = settle(_with_earliest(map_pieces(texts, partial(_minimizers, rules), _SEEDS)))
+    with stored_for_now(map_pieces(texts, partial(_minimizers, rules), _SEEDS)) as seeds:
+        short = settle(_with_earliest(seeds))
     suspects = settle(
         map_pieces(
             attach(texts, _suspects(rules, short), "node"),
@@ -97,12 +99,11 @@ def _find(rules: PassageRules, texts: DataFrame) -> DataFrame:
         "node", "representative", F.lit(0), "end", F.lit(0)
     )
     searched = attach(suspects, originals, "node").select("node", "shared", "words")
-    long = _with_earliest(map_pieces(searched, partial(_long_seeds, rules), _SEEDS))
+    with stored_for_now(map_pieces(searched, partial(_long_seeds, rules), _SEEDS)) as seeds:
+        verbatim = settle(_matches(_with_earliest(seeds), rules.min_words))
     # In a run of one repeated phrase, only the first seed says anything about alignment.
     telling = attach(short.where(~F.col("since_last").between(1, rules.window)), originals, "node")
-    matches = (
-        _matches(telling, rules.seed_words).union(_matches(long, rules.min_words)).union(copies)
-    )
+    matches = _matches(telling, rules.seed_words).union(verbatim).union(copies)
     return settle(_align(rules, _chain(rules, matches), suspects.select("node", "words")))
 
 
@@ -216,7 +217,6 @@ def _with_words(nodes: pa.Array, texts: pa.Array, shared: pa.Array) -> tuple:
 
 def _with_earliest(seeds: DataFrame) -> DataFrame:
     """The occurrences of seeds that several documents have, each with the seed's earliest one."""
-    seeds = settle(seeds)
     earliest = (
         seeds.where("since_last = 0")
         .groupBy("seed")
