@@ -60,7 +60,7 @@ def similar_embeddings(
         .distinct()
         .withColumn("slab", F.explode(F.sequence(F.col("slab") - 1, F.col("slab") + 1)))
     )
-    visits = placed.join(neighbours, slab).drop(*slab, "representative")
+    visits = placed.join(neighbours, slab).drop(*slab, "representative", "parts")
     reports = link_tiles(visits, partial(_close_pairs, threshold=threshold - _ROUNDING))
     return classes(members, reports).select(
         F.col("node").alias("vec_id"),

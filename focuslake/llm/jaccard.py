@@ -5,11 +5,12 @@ prefixes. Candidates are found under the rarest-first order and must then also s
 shingle under each of some hash orders (Rong et al., 2013). Only the pairs that pass every filter
 are verified on their whole sets. No filter loses a link.
 
-The prefix index leads to blocks of documents instead of single ones. Documents with common prefix
-shingles are packed together, so a group of near copies is compared in a few dense tiles, and
-neither a frequent shingle nor a large group ever turns into a list of pairs.
+The prefix index leads to groups of documents instead of single ones. Documents with common prefix
+shingles form a group, which is compared in tiles of bounded size, so neither a frequent shingle nor
+a crowd of near copies ever turns into a list of pairs.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,16 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from focuslake.llm.links import Pairs, Tile, classes, group_copies, link_tiles, split_into_blocks
+from focuslake.llm import links
 from focuslake.llm.steps import attach, map_pieces, one_row_per_id, settle
 from focuslake.llm.words import Sequences, hash_words, scramble
 
 # A block has room for ``block_docs`` documents of up to this many shingles, or fewer longer ones.
 _SHINGLES_PER_SEAT = 1024
+_GROUP = ["leader", "connected"]
 
 
 def similar_documents(
-    docs: DataFrame, width: int = 5, percent: int = 75, hash_orders: int = 2, block_docs: int = 512
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    count_links: bool = True,
+    hash_orders: int = 2,
+    block_docs: int = 512,
 ) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -36,33 +43,35 @@ def similar_documents(
     ``percent`` percent of their union, so a tie links. ``n_links`` counts a document's partners,
     and ``component_id`` is the smallest id that it reaches through links.
 
+    Counting links takes every pair in a crowd of differing near copies. Without ``count_links``
+    there is no ``n_links``, and pairs known to be connected are skipped: the classes are the same,
+    and such a crowd costs no more than its size.
+
     A null or blank text has an empty set and links with nothing, and texts of any length are taken
     whole. Rows that share an id are one document, with the greatest of their texts. Rows without
     an id and columns other than ``doc_id`` and ``text`` are ignored. No rows give no rows.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").alias("node"), "text"))
     all_sets = _shingle_sets(texts, width)
-    members = group_copies(all_sets.drop("shingles"))
+    members = links.group_copies(all_sets.drop("shingles"))
     suspects = settle(_without_loners(members.where("node = representative"), all_sets, percent))
     sets = settle(_shingle_sets(attach(texts, suspects, "node", "left_semi"), width))
 
-    placed = _pack_blocks(_rarest_first_prefixes(sets, percent), block_docs)
-    postings = placed.select("node", "block", F.explode("prefix").alias("shingle"))
-    index = settle(postings.select("shingle", F.col("block").alias("other_block")).distinct())
-    visits = (
-        postings.join(index, "shingle")
-        .select("node", "other_block")
-        .distinct()
-        .join(placed.select("node", "block", "prefix"), "node")
-        .join(suspects, "node")
-    )
-    reports = link_tiles(
-        attach(sets, visits, "node"),
-        partial(_similar_pairs, percent=percent, hash_orders=hash_orders),
-    )
-    return classes(members, reports).select(
+    def compare(visits: DataFrame) -> DataFrame:
+        narrow = visits.select("node", "block", "other_block", "prefix").join(suspects, "node")
+        find_links = partial(_similar_pairs, percent=percent, hash_orders=hash_orders)
+        return links.link_tiles(attach(sets.select("node", "shingles"), narrow, "node"), find_links)
+
+    placed = _in_blocks(_follow_leaders(_rarest_first_prefixes(sets, percent)), block_docs)
+    if count_links or placed.where("parts > 1").isEmpty():
+        reports = compare(_visits(placed))
+    else:
+        early, placed = _connect_crowds(placed, compare, block_docs)
+        reports = early.union(compare(_visits(placed)))
+    found = links.classes(members, reports).select(
         F.col("node").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -116,25 +125,69 @@ def _rarest_first_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pack_blocks(prefixes: DataFrame, block_docs: int) -> DataFrame:
-    """Each document's ``prefix`` and ``block``.
+def _follow_leaders(prefixes: DataFrame) -> DataFrame:
+    """Each document's ``prefix`` and group.
 
     A document follows the one with the least hash among all that share a prefix shingle with it.
-    Nearly all holders of a shingle follow the same leader, however many they are, so they fill few
-    blocks. The packing decides only the cost of the join, not its result.
+    Nearly all holders of a shingle follow the same leader, however many they are, so they form few
+    groups. The grouping decides only the cost of the join, not its result.
     """
     leaders = (
         prefixes.groupBy("shingle")
         .agg(F.min(F.xxhash64("node")).alias("leader"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    followers = (
+    return (
         prefixes.join(settle(leaders), "shingle")
         .groupBy("node", "size")
         .agg(F.min("leader").alias("leader"), F.collect_list("shingle").alias("prefix"))
+        .withColumn("connected", F.lit(False))
     )
+
+
+def _in_blocks(grouped: DataFrame, block_docs: int) -> DataFrame:
     seats = F.greatest(F.lit(1), F.col("size") / _SHINGLES_PER_SEAT)
-    return split_into_blocks(settle(followers), ["leader"], seats / block_docs)
+    return links.split_into_blocks(settle(grouped), _GROUP, seats / block_docs)
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Send each document to the blocks of every group that shares a prefix shingle with it."""
+    group = F.struct(*_GROUP)
+    postings = placed.withColumn("shingle", F.explode("prefix"))
+    index = postings.select("shingle", group.alias("other"), F.col("parts").alias("other_parts"))
+    return (
+        postings.join(settle(index.distinct()), "shingle")
+        .where(~F.col("connected") | (group != F.col("other")))
+        .select("node", "other", "other_parts")
+        .distinct()
+        .join(placed, "node")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
+        .withColumn("other_block", links.block_id(F.col("other"), F.col("part")))
+    )
+
+
+def _connect_crowds(
+    placed: DataFrame, compare: Callable[[DataFrame], DataFrame], block_docs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Find the large classes early, and make each a group whose inner pairs need no comparing.
+
+    Large groups are dealt into blocks twice and compared within blocks only. The two deals overlap
+    so much that this connects nearly all of a crowd. Returns these reports and the new placement.
+    """
+    part = F.pmod(F.xxhash64("deal", "node"), "parts")
+    block = links.block_id(F.struct("leader", "deal"), part)
+    dealt = placed.where("parts > 1").withColumn("deal", F.explode(F.lit([0, 1])))
+    reports = compare(dealt.withColumns({"block": block, "other_block": block}))
+    components = links.connected_components(reports.where("root < node"))
+    large = settle(components.groupBy("component").count().where(F.col("count") > block_docs))
+    regrouped = placed.join(components.join(large, "component"), "node", "left").select(
+        "node",
+        "size",
+        "prefix",
+        F.coalesce("component", "leader").alias("leader"),
+        F.isnotnull("component").alias("connected"),
+    )
+    return reports, _in_blocks(regrouped, block_docs)
 
 
 def _overlaps(sets: Sequences, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -151,7 +204,7 @@ def _overlaps(sets: Sequences, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return overlaps
 
 
-def _similar_pairs(tile: Tile, percent: int, hash_orders: int) -> Pairs:
+def _similar_pairs(tile: links.Tile, percent: int, hash_orders: int) -> links.Pairs:
     sets = Sequences.from_arrow(tile.rows["shingles"])
     sizes = sets.lengths()
     in_prefix = sets.positions() <= np.repeat(sizes * (100 - percent) // 100, sizes)

@@ -40,10 +40,14 @@ def group_copies(nodes: DataFrame) -> DataFrame:
 
 
 def split_into_blocks(nodes: DataFrame, group: list[str], load: Column) -> DataFrame:
-    """Add a ``block`` by hash, so that each holds nodes of one group with a load of about one."""
+    """Deal each group's nodes by hash into ``parts`` blocks, each with a load of about one."""
     parts = settle(nodes.groupBy(*group).agg(F.ceil(F.sum(load)).alias("parts")))
-    block = F.xxhash64(*group, F.pmod(F.xxhash64(*group, "node"), "parts"))
-    return settle(nodes.join(parts, group).withColumn("block", block).drop("parts"))
+    block = block_id(F.struct(*group), F.pmod(F.xxhash64(*group, "node"), "parts"))
+    return settle(nodes.join(parts, group).withColumn("block", block))
+
+
+def block_id(group: Column, part: Column) -> Column:
+    return F.xxhash64(group, part)
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -86,7 +90,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, the smallest node that it can reach.
 
     An edge leads from a ``node`` to a smaller ``root``. Large-star and small-star steps (Kiveris et
-    al., 2014) alternate until the edges form stars, which takes few rounds even for long chains.
+    al., 2014) alternate until the edges form stars, which takes few turns even for long chains.
     """
     while True:
         as_child = edges.select("node", "root")

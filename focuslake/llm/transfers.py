@@ -26,7 +26,7 @@ class _Arc:
 class FlowNetwork:
     """Minimum-cost maximum flow by the primal-dual method.
 
-    Each round fills the cheapest paths that are left, so the rounds follow the number of distinct
+    Each phase fills the cheapest paths that are left, so the phases follow the number of distinct
     path costs and not the number of nodes.
     """
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from focuslake.llm import links
 from focuslake.llm.jaccard import similar_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, classes_of, documents, edited, prose, words_of
 
@@ -20,8 +21,8 @@ def brute_force(texts: dict, width=5, percent=75) -> dict:
     return {key: found[key] | {"n_shingles": len(sets[key])} for key in sets}
 
 
-@pytest.mark.parametrize("width, percent, block_docs", [(5, 75, 512), (5, 75, 7), (1, 50, 16)])
-def test_agrees_with_comparing_all_pairs(spark, width, percent, block_docs):
+@pytest.mark.parametrize("width, percent, counting", [(5, 75, True), (5, 75, False), (1, 50, True)])
+def test_agrees_with_comparing_all_pairs(spark, width, percent, counting):
     chance, footer = random.Random(width), prose("footer", 12)
     one_third = [edited(prose(0, 70), *chance.sample(range(70), n % 3)) for n in range(60)]
     drifting = [prose(1, 100)[at : at + 50] for at in range(0, 50, 4)]
@@ -30,8 +31,24 @@ def test_agrees_with_comparing_all_pairs(spark, width, percent, block_docs):
     texts = [" ".join(words) for words in one_third + drifting + boilerplate + few_words]
     texts += ODD_TEXTS * 2
     chance.shuffle(texts)
-    found = similar_documents(documents(spark, texts), width, percent, block_docs=block_docs)
-    assert by_id(found) == brute_force(dict(enumerate(texts)), width, percent)
+    found = similar_documents(documents(spark, texts), width, percent, counting, block_docs=9)
+    expected = brute_force(dict(enumerate(texts)), width, percent)
+    shown = ["n_shingles", "component_id"] + ["n_links"] * counting
+    assert by_id(found) == {key: {n: row[n] for n in shown} for key, row in expected.items()}
+
+
+def test_a_crowd_of_near_copies_is_classed_in_linear_work(spark, monkeypatch):
+    visits, link_tiles = [], links.link_tiles
+
+    def counted(rows, find_links):
+        visits.append(rows.count())
+        return link_tiles(rows, find_links)
+
+    monkeypatch.setattr(links, "link_tiles", counted)
+    crowd = [edited(prose(0, 100), n % 100, mark=f"copy{n}-") for n in range(2000)]
+    found = similar_documents(documents(spark, crowd), count_links=False, block_docs=50)
+    assert {row["component_id"] for row in by_id(found).values()} == {0}
+    assert sum(visits) <= 3 * len(crowd)
 
 
 def test_ties_long_texts_repeated_ids_and_clashing_columns(spark):
