@@ -5,6 +5,8 @@ reads only the five columns of ``documents``, so further ones are dropped and ca
 turns an empty table into an empty table. Texts of any length are taken whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from focuslake.llm.queries import MIX_BUDGET, MIX_MAX_REPEATS, MIX_WEIGHTS, SHAR
 from focuslake.llm.sharding import ShardSet
 from focuslake.llm.steps import attach, one_row_per_id, settle
 from focuslake.llm.transfers import equal_capacities
+from focuslake.session import create_session
+from focuslake.sources.files import unique_name
 from focuslake.sources.scratch import scratch_folder
 from focuslake.sources.tables import spread, table_path
 
@@ -42,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     stays, and rows without an id go.
     """
     docs = one_row_per_id(docs.select(COLUMNS))
-    copies = similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    copies = similar_documents(docs, count_links=False).where("doc_id != component_id")
     return attach(docs, copies, "doc_id", "left_anti")
 
 
@@ -70,16 +74,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.take_mix(docs, plan, MIX_BUDGET)
 
 
-def balance_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def balance_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the rows as they come and reshard these files; adds ``size``, ``shard`` and ``slot``.
 
-    Every row gets a slot of its own, whatever it holds and however often it is repeated.
+    Every row gets a slot of its own, whatever it holds and however often it is repeated. Without an
+    ``output`` folder, the shards last as long as the Spark application.
     """
-    folder = scratch_folder(spark, "corpus")
-    docs.select(COLUMNS).write.parquet(f"{folder}/unbalanced", compression="zstd")
-    before = ShardSet.from_files(spark, f"{folder}/unbalanced")
-    capacities = equal_capacities(sum(before.sizes().values()), SHARDS)
-    after = before.reshard(capacities, f"{folder}/shards")
+    folder = output or scratch_folder(spark, "corpus")
+    unbalanced = f"{folder}/{unique_name()}"
+    docs.select(COLUMNS).write.parquet(unbalanced, compression="zstd")
+    before = ShardSet.from_files(spark, unbalanced)
+    after = before.reshard(equal_capacities(sum(before.sizes().values()), SHARDS), folder)
     return after.rows().select("doc.*", "size", "shard", "slot")
 
 
@@ -92,9 +99,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each one's result before the next reads it."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From crawled documents to training shards.")
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    rows = run(create_session(), arguments.data, arguments.output)
+    rows.groupBy("shard").agg(F.count("*"), F.sum("size")).orderBy("shard").show(SHARDS)
