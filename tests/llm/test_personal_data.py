@@ -45,7 +45,7 @@ def found_in(text):
     return spans
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
 def test_parsers_agree_with_regular_expressions(text):
     assert found_in(text) == spans_by_patterns(text)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from focuslake.llm.sharding import ShardSet
 from focuslake.llm.steps import local_table
 from tests.llm.corpus import edited, prose
 from tests.support import records, values
@@ -32,8 +33,9 @@ def folder(spark, tmp_path_factory):
     return folder
 
 
-def test_clean_documents_are_mixed_and_sharded_and_all_others_go(spark, folder):
-    found = records(corpus_pipeline.run(spark, folder))
+def test_clean_documents_are_mixed_and_sharded_and_all_others_go(spark, folder, tmp_path):
+    found = records(corpus_pipeline.run(spark, folder, str(tmp_path)))
+    assert sum(file.rows for file in ShardSet.load(spark, str(tmp_path)).files) == len(found)
     assert {row["doc_id"] for row in found} == set(range(48))
     assert len({(row["shard"], row["slot"]) for row in found}) == len(found) == 72
     assert {row["shard"] for row in found} == set(range(24))
