@@ -76,6 +76,16 @@ def test_an_edited_passage_is_found_and_cut(spark):
     assert counts == [(120, 0), (120, 120), (0, 0), (0, 0)]
 
 
+def test_nearly_all_passages_with_an_edit_in_every_twenty_words_are_found(spark):
+    texts = []
+    for n in range(200):
+        passage = prose(f"passage{n}", 80)
+        changed = edited(passage, *range(n % 20, 80, 20), mark=f"edit{n}-")
+        texts += [prose(n, n % 13) + passage, prose(f"other{n}", n % 11) + changed]
+    removed = deduplicate_passages(documents(spark, texts)).where("removed_words >= 50")
+    assert removed.where("doc_id % 2 = 1").count() == removed.count() >= 196
+
+
 def test_odd_and_long_texts_repeated_ids_and_clashing_columns(spark):
     tail, long = prose("tail", 50), prose("long", 60_000)
     rows = [*enumerate(ODD_TEXTS * 2), (50, long + tail), (51, tail), (51, tail), (None, tail)]
