@@ -93,8 +93,8 @@ def train_language_identifier(
     """Learn the values of ``lang`` from ``text``; no other column is read.
 
     The network is fitted on at most ``max_examples`` excerpts, each from a hashed place in its
-    text, with an equal quota for every language. Rows with a null language or a null or empty text
-    teach nothing, and an empty table gives an identifier that knows no language.
+    text, with an equal quota for every language. Copies count once. Rows with a null language or a
+    null or empty text teach nothing, and an empty table gives an identifier that knows no language.
     """
     draw = F.xxhash64("text", F.lit(seed))
     last_start = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))

@@ -136,8 +136,8 @@ def train_quality_classifier(
     that no text is shuffled. The linear model is fitted on at most ``max_examples`` of these. Both
     samples go by hash and take up to half from each class.
 
-    A repeated row counts as often as it occurs. A label teaches nothing if it has another value or
-    none, or no document. Other columns are ignored. Without examples, every text scores 0.5.
+    A repeated label counts once. A label teaches nothing if it has another value or none, or no
+    document. Other columns are ignored. Without examples, every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(
         "doc_id", F.col("quality").cast("int").alias("label"), F.xxhash64("doc_id").alias("draw")

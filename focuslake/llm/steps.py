@@ -110,7 +110,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable
 
 
 def training_sample(examples: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the examples, with an equal quota for each value of ``label``.
+    """At most ``limit`` distinct examples, with an equal quota for each value of ``label``.
 
     The long column ``draw`` must be a hash. It decides, so reruns get the same rows in the same
     order however the table is partitioned.
@@ -119,4 +119,4 @@ def training_sample(examples: DataFrame, limit: int) -> DataFrame:
     quota = limit / max(classes.count(), 1)
     chance = F.pmod("draw", F.lit(1 << 52)) / (1 << 52)
     chosen = examples.join(classes, "label").where(chance * F.col("class_size") < quota)
-    return chosen.select(examples.columns).orderBy("draw", "label").limit(limit)
+    return chosen.select(examples.columns).distinct().orderBy("draw", "label").limit(limit)
