@@ -10,7 +10,6 @@ shingles form a group, which is compared in tiles of bounded size, so neither a
 a crowd of near copies ever turns into a list of pairs.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -19,12 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from focuslake.llm import links
+from focuslake.llm import crowds, links
 from focuslake.llm.steps import attach, map_pieces, one_row_per_id, settle
 from focuslake.llm.words import Sequences, hash_words, scramble
 
 # A block has room for ``block_docs`` documents of up to this many shingles, or fewer longer ones.
 _SHINGLES_PER_SEAT = 1024
+# Up to so many blocks, comparing all of a group is cheaper than a shortcut with the same result.
+_CROWD_BLOCKS = 4
 _GROUP = ["leader", "connected"]
 
 
@@ -43,9 +44,9 @@ def similar_documents(
     ``percent`` percent of their union, so a tie links. ``n_links`` counts a document's partners,
     and ``component_id`` is the smallest id that it reaches through links.
 
-    Counting links takes every pair in a crowd of differing near copies. Without ``count_links``
-    there is no ``n_links``, and pairs known to be connected are skipped: the classes are the same,
-    and such a crowd costs no more than its size.
+    Exact copies and crowds of close copies cost no more than their size. Only in a crowd of looser
+    copies does counting links take every pair. Without ``count_links`` there is no ``n_links``, and
+    such a crowd is no dearer; the classes are the same.
 
     A null or blank text has an empty set and links with nothing, and texts of any length are taken
     whole. Rows that share an id are one document, with the greatest of their texts. Rows without
@@ -58,16 +59,21 @@ def similar_documents(
     sets = settle(_shingle_sets(attach(texts, suspects, "node", "left_semi"), width))
 
     def compare(visits: DataFrame) -> DataFrame:
-        narrow = visits.select("node", "block", "other_block", "prefix").join(suspects, "node")
+        narrow = visits.select("node", "copies", "block", "other_block", "prefix")
         find_links = partial(_similar_pairs, percent=percent, hash_orders=hash_orders)
         return links.link_tiles(attach(sets.select("node", "shingles"), narrow, "node"), find_links)
 
-    placed = _in_blocks(_follow_leaders(_rarest_first_prefixes(sets, percent)), block_docs)
-    if count_links or placed.where("parts > 1").isEmpty():
+    grouped = _follow_leaders(_rarest_first_prefixes(sets, percent)).join(suspects, "node")
+    placed = _in_blocks(grouped, block_docs)
+    crowded = placed.where(F.col("parts") > _CROWD_BLOCKS)
+    if crowded.isEmpty():
         reports = compare(_visits(placed))
     else:
-        early, placed = _connect_crowds(placed, compare, block_docs)
-        reports = early.union(compare(_visits(placed)))
+        if count_links:
+            early, known = crowds.cliques(crowded, sets, percent)
+        else:
+            early, known = crowds.large_classes(crowded, compare, block_docs)
+        reports = early.union(compare(_visits(_in_blocks(_regroup(placed, known), block_docs))))
     found = links.classes(members, reports).select(
         F.col("node").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
@@ -166,28 +172,16 @@ def _visits(placed: DataFrame) -> DataFrame:
     )
 
 
-def _connect_crowds(
-    placed: DataFrame, compare: Callable[[DataFrame], DataFrame], block_docs: int
-) -> tuple[DataFrame, DataFrame]:
-    """Find the large classes early, and make each a group whose inner pairs need no comparing.
-
-    Large groups are dealt into blocks twice and compared within blocks only. The two deals overlap
-    so much that this connects nearly all of a crowd. Returns these reports and the new placement.
-    """
-    part = F.pmod(F.xxhash64("deal", "node"), "parts")
-    block = links.block_id(F.struct("leader", "deal"), part)
-    dealt = placed.where("parts > 1").withColumn("deal", F.explode(F.lit([0, 1])))
-    reports = compare(dealt.withColumns({"block": block, "other_block": block}))
-    components = links.connected_components(reports.where("root < node"))
-    large = settle(components.groupBy("component").count().where(F.col("count") > block_docs))
-    regrouped = placed.join(components.join(large, "component"), "node", "left").select(
+def _regroup(placed: DataFrame, known: DataFrame) -> DataFrame:
+    """Make each known component a ``connected`` group, whose inner pairs are not compared."""
+    return placed.join(known, "node", "left").select(
         "node",
         "size",
+        "copies",
         "prefix",
         F.coalesce("component", "leader").alias("leader"),
         F.isnotnull("component").alias("connected"),
     )
-    return reports, _in_blocks(regrouped, block_docs)
 
 
 def _overlaps(sets: Sequences, left: np.ndarray, right: np.ndarray) -> np.ndarray:

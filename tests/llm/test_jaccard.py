@@ -31,13 +31,14 @@ def test_agrees_with_comparing_all_pairs(spark, width, percent, counting):
     texts = [" ".join(words) for words in one_third + drifting + boilerplate + few_words]
     texts += ODD_TEXTS * 2
     chance.shuffle(texts)
-    found = similar_documents(documents(spark, texts), width, percent, counting, block_docs=9)
+    found = similar_documents(documents(spark, texts), width, percent, counting, block_docs=5)
     expected = brute_force(dict(enumerate(texts)), width, percent)
     shown = ["n_shingles", "component_id"] + ["n_links"] * counting
     assert by_id(found) == {key: {n: row[n] for n in shown} for key, row in expected.items()}
 
 
-def test_a_crowd_of_near_copies_is_classed_in_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("counting", [True, False])
+def test_a_crowd_of_near_copies_is_classed_in_linear_work(spark, monkeypatch, counting):
     visits, link_tiles = [], links.link_tiles
 
     def counted(rows, find_links):
@@ -46,8 +47,9 @@ def test_a_crowd_of_near_copies_is_classed_in_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(links, "link_tiles", counted)
     crowd = [edited(prose(0, 100), n % 100, mark=f"copy{n}-") for n in range(2000)]
-    found = similar_documents(documents(spark, crowd), count_links=False, block_docs=50)
-    assert {row["component_id"] for row in by_id(found).values()} == {0}
+    found = similar_documents(documents(spark, crowd), count_links=counting, block_docs=50)
+    summary = {(row["component_id"], row.get("n_links")) for row in by_id(found).values()}
+    assert summary == {(0, 1999 if counting else None)}
     assert sum(visits) <= 3 * len(crowd)
 
 
