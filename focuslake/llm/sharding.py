@@ -117,6 +117,9 @@ class ShardSet:
         texts, repeated rows and further columns are carried along as they are. An empty table
         gives a set without files.
         """
+        manifest = Location(self.spark, folder) / "manifest.json"
+        if manifest.exists():
+            raise FileExistsError(f"{folder} already holds shards")
         blocks = self._blocks(plan_transfers(self.sizes(), capacities, zones))
         files = [
             file._replace(shard=blocks[file.path][0].shard)
@@ -126,8 +129,8 @@ class ShardSet:
         if cut := [block for parts in blocks.values() if len(parts) > 1 for block in parts]:
             files += self._rewrite(cut, f"{folder}/{unique_name()}")
         files.sort(key=lambda file: file.shard)
-        manifest = {"schema": self.schema.jsonValue(), "files": [f._asdict() for f in files]}
-        (Location(self.spark, folder) / "manifest.json").create_text(json.dumps(manifest))
+        listed = [file._asdict() for file in files]
+        manifest.create_text(json.dumps({"schema": self.schema.jsonValue(), "files": listed}))
         return ShardSet(self.spark, self.schema, files)
 
     def _scan(self, paths: Iterable[str]) -> DataFrame:

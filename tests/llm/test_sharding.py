@@ -60,6 +60,8 @@ def test_only_the_file_that_is_cut_is_rewritten(spark, tmp_path):
     was, now = ({row.doc.doc_id: row.shard for row in s.rows().collect()} for s in (before, after))
     assert sum(was[key] != now[key] for key in was) == 500
 
+    with pytest.raises(FileExistsError):
+        before.reshard([12_000], str(tmp_path / "new"))
     stored = ShardSet.load(spark, str(tmp_path / "new"))
     assert stored.reshard([4000] * 3, str(tmp_path / "same")).files == after.files
     assert stored.reshard([5000, 7000], str(tmp_path / "fewer")).sizes() == {0: 5000, 1: 7000}
