@@ -58,18 +58,24 @@ def first_unseen(
 
 
 def _may_have_key(keys: DataFrame) -> Column:
-    """A Bloom filter: true for every row that matches one of the keys, and for few others."""
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    mask = F.expr(" | ".join(f"shiftleft(1L, int({key_hash} >> {6 * n} & 63))" for n in range(4)))
+    """A Bloom filter: true for every row that matches one of the keys, and for few others.
 
-    def word_among(words: int) -> Column:
-        return F.expr(f"int({key_hash} >> 24 & {words - 1}) as word")
+    A key's hash picks one word of the filter and one of some fixed masks of four bits.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+
+    def pick(values: np.ndarray, number: Column) -> Column:
+        shipped = keys.sparkSession.createDataFrame(pa.table({"values": [values]})).scalar()
+        return F.get(shipped, number.bitwiseAND(len(values) - 1).cast("int"))
 
-    filled = keys.groupBy(word_among(_MAX_FILTER_WORDS)).agg(F.bit_or(mask)).toArrow()
+    bits = np.random.default_rng(0).integers(64, size=(4, 4096))
+    mask = pick(np.bitwise_or.reduce(1 << bits), key_hash)
+    word = F.shiftright(key_hash, 32).bitwiseAND(_MAX_FILTER_WORDS - 1)
+    placed = keys.select(word.alias("word"), mask.alias("mask"))
+    filled = placed.groupBy("word").agg(F.bit_or("mask")).toArrow()
     words = np.zeros(min(1 << filled.num_rows.bit_length(), _MAX_FILTER_WORDS), np.int64)
     np.bitwise_or.at(words, filled[0].to_numpy() % len(words), filled[1].to_numpy())
-    bloom = keys.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    return F.get(bloom, word_among(len(words))).bitwiseAND(mask) == mask
+    return pick(~words, word).bitwiseAND(mask) == 0
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:

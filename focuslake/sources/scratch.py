@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        local = Location(spark, Path(tempfile.gettempdir()).as_uri())
+        local = Location(spark, f"file:{tempfile.gettempdir()}")
         folder = local.make_temporary_folder("focuslake").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
