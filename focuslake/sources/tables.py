@@ -1,6 +1,7 @@
 """The product's input tables, stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUBTASKS = "array<struct<id string, text string, done boolean>>"
 PAYLOAD = (
@@ -74,7 +75,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def spread(scan: DataFrame) -> DataFrame:
     """Let every core share the parsing of a file scan that has fewer splits than cores.
 
-    Large inputs have enough splits already and are returned as they are.
+    Large inputs have enough splits already and are returned as they are. Rows are dealt by their
+    first two columns, which identify them; dealing in turn would make Spark sort them first.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, F.xxhash64(*scan.columns[:2]))
