@@ -1,4 +1,8 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
+
+The work follows the number of maximal matches and not their lengths, so a long run of one word,
+such as a table of zeros, costs no more than its size.
+"""
 
 import heapq
 from collections import defaultdict
@@ -19,42 +23,78 @@ class Tile(NamedTuple):
 
 
 class _Side:
-    """One of the two word sequences, with the words that no tile covers yet."""
+    """One of the two word sequences, with the tiles laid on it so far.
+
+    ``ahead`` counts the words of a word's tile from it on, and ``behind`` those up to it. Both are
+    0 for a free word.
+    """
 
     def __init__(self, words: np.ndarray):
-        self.words, self.free = words, np.ones(len(words), bool)
-        self._hash = RollingHash(words)
+        self.words, self.hash = words, RollingHash(words)
+        self.ahead, self.behind = np.zeros((2, len(words)), np.int32)
+
+    def cover(self, start: int, length: int) -> None:
+        self.ahead[start : start + length] = np.arange(length, 0, -1)
+        self.behind[start : start + length] = np.arange(1, length + 1)
+
+    def room(self) -> np.ndarray:
+        """For each word, the number of free words in a row from it on."""
+        places = np.arange(len(self.words))
+        stops = np.where(self.ahead, places, len(places))
+        return np.minimum.accumulate(stops[::-1])[::-1] - places
 
     def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of all uncovered stretches of this length."""
-        free_before = np.concatenate([[0], np.cumsum(self.free)])
-        starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
-        return starts, self._hash.between(starts, starts + length)
-
+        starts = np.flatnonzero(self.room() >= length)
+        return starts, self.hash.between(starts, starts + length)
 
-def _maximal_matches(item: _Side, doc: _Side, length: int) -> Iterator[Tile]:
-    """Uncovered matches that can't grow. Hashes suggest them, and the words confirm them."""
+    def free_word_before(self, start: int) -> int | None:
+        return self.words.item(start - 1) if start and not self.ahead.item(start - 1) else None
 
-    def agree(i: int, j: int) -> bool:
-        inside = 0 <= i < len(item.words) and 0 <= j < len(doc.words)
-        return inside and item.free[i] and doc.free[j] and item.words[i] == doc.words[j]
 
+def _match_starts(item: _Side, doc: _Side, length: int) -> Iterator[tuple[int, int]]:
+    """The starts of equal free windows that can't grow to the left."""
     item_starts, item_hashes = item.free_windows(length)
     if not len(item_starts):
         return
-    starts_by_hash = defaultdict(list)
+    windows = defaultdict(lambda: defaultdict(list))
     for i, value in zip(item_starts.tolist(), item_hashes.tolist()):
-        starts_by_hash[value].append(i)
+        windows[value][item.free_word_before(i)].append(i)
     doc_starts, doc_hashes = doc.free_windows(length)
     hits = np.isin(doc_hashes, item_hashes)
     for j, value in zip(doc_starts[hits].tolist(), doc_hashes[hits].tolist()):
-        for i in starts_by_hash[value]:
-            if not agree(i - 1, j - 1):
-                matched = 0
-                while agree(i + matched, j + matched):
-                    matched += 1
-                if matched >= length:
-                    yield Tile(i, j, matched)
+        for word_before, starts in windows[value].items():
+            if word_before is None or word_before != doc.free_word_before(j):
+                yield from ((i, j) for i in starts)
+
+
+def _maximal_matches(item: _Side, doc: _Side, length: int) -> list[tuple[int, int, int]]:
+    """Free matches that can't grow, as (negated length, item start, document start), best first.
+
+    Their lengths are found together, by bisection on hashes.
+    """
+    i, j = np.fromiter(_match_starts(item, doc, length), (np.int64, 2)).T
+    if not len(i):
+        return []
+    least, most = np.full(len(i), length), np.minimum(item.room()[i], doc.room()[j])
+    while (least < most).any():
+        tried = (least + most + 1) // 2
+        same = item.hash.between(i, i + tried) == doc.hash.between(j, j + tried)
+        least, most = np.where(same, tried, least), np.where(same, most, tried - 1)
+    return sorted(zip((-least).tolist(), i.tolist(), j.tolist()))
+
+
+def _usable_part(item: _Side, doc: _Side, i: int, j: int, length: int) -> Tile:
+    """The match without the tiles on its ends or, if it is free, as far as the words confirm it.
+
+    No earlier tile is shorter than the match, so none lies strictly within it.
+    """
+    skipped = max(item.ahead.item(i), doc.ahead.item(j))
+    cut = max(item.behind.item(i + length - 1), doc.behind.item(j + length - 1))
+    if skipped or cut:
+        return Tile(i + skipped, j + skipped, length - skipped - cut)
+    differing = np.flatnonzero(item.words[i : i + length] != doc.words[j : j + length])
+    return Tile(i, j, int(differing.min(initial=length)))
 
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int) -> list[Tile]:
@@ -66,19 +106,16 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int)
     item, doc, tiles = _Side(item_words), _Side(doc_words), []
     search = max(_FIRST_SEARCH_LENGTH, min_match)
     while True:
-        queue = sorted((-length, i, j) for i, j, length in _maximal_matches(item, doc, search))
+        queue = _maximal_matches(item, doc, search)
         while queue:
             negated, i, j = heapq.heappop(queue)
-            here, there = slice(i, i - negated), slice(j, j - negated)
-            free = item.free[here] & doc.free[there]
-            if free.all():
-                item.free[here] = doc.free[there] = False
-                tiles.append(Tile(i, j, -negated))
-                continue
-            edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
-            for start, end in zip(edges[::2], edges[1::2]):
-                if end - start >= search:
-                    heapq.heappush(queue, (start - end, i + start, j + start))
+            part = _usable_part(item, doc, i, j, -negated)
+            if part.length == -negated:
+                item.cover(i, part.length)
+                doc.cover(j, part.length)
+                tiles.append(part)
+            elif part.length >= search:
+                heapq.heappush(queue, (-part.length, part.item_start, part.doc_start))
         if search == min_match:
             return sorted(tiles)
         search = max(search // 2, min_match)

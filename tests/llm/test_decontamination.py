@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 from hypothesis import given
@@ -10,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import values
 
 WORDS = st.lists(st.integers(1, 3), max_size=40)
+RUNS = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 40)), max_size=4)
 
 
 def plain_tiles(item, doc, min_match) -> list[tuple]:
@@ -39,6 +41,26 @@ def test_tiles_are_those_of_plain_greedy_tiling(item, doc, min_match):
     assert found == plain_tiles(item, doc, min_match)
 
 
+@given(RUNS, RUNS, st.integers(1, 5))
+def test_runs_longer_than_the_first_search_are_tiled_like_other_words(item, doc, min_match):
+    item, doc = ([word for word, count in runs for _ in range(count)] for runs in (item, doc))
+    found = greedy_tiles(np.array(item, np.uint64), np.array(doc, np.uint64), min_match)
+    assert found == plain_tiles(item, doc, min_match)
+
+
+def test_a_long_run_of_one_word_is_not_walked_from_every_position():
+    item = np.concatenate([np.arange(1, 31), np.zeros(5_000)]).astype(np.uint64)
+    began = time.process_time()
+    assert greedy_tiles(item, np.zeros(100_000, np.uint64), 4) == [(30, 0, 5_000)]
+    assert time.process_time() - began < 20
+
+
+def test_words_with_the_same_rolling_hash_make_no_tile():
+    # A Thue-Morse sequence and its complement collide under any polynomial hash modulo 2**64.
+    item = (np.bitwise_count(np.arange(1024)) % 2).astype(np.uint64)
+    assert greedy_tiles(item, 1 - item, 1024) == []
+
+
 def test_agrees_with_tiling_every_pair(spark):
     chance, template = random.Random(0), "which of the following is true".split()
     items = [template + prose(n, 6 + 3 * n) for n in range(8)]
