@@ -1,15 +1,19 @@
 """Personal data in texts, found by expanding anchors.
 
 One Aho-Corasick pass over a text finds the few places where personal data can be: at-signs, URL
-schemes, digits and cue words. A small parser then grows each anchor to the boundaries of its value
-and validates it. A parser never goes back into a candidate of its own kind, valid or not, so the
-time is linear in the text.
+schemes, colons, digits and cue words. A small parser then grows each anchor to the boundaries of
+its value and validates it. A parser never goes back into a candidate of its own kind, valid or not,
+so the time is linear in the text.
 
 =============  ====================================================================================
 email          ``name@host.tld``
 ip             four dotted numbers, each at most 255
 card           13 to 19 digits that pass the Luhn check, with single spaces or hyphens between them
 phone          ``+`` and 9 to 15 digits, with spaces, dots, hyphens or parentheses between them
+joined_card    a card number in its printed layout that runs into a neighbouring number
+joined_phone   a phone number that runs into the next number, up to its last space within 15 digits
+ipv6           an IPv6 address with three groups or more
+street         a house number, one to three capitalised words and a word such as ``Street``
 masked_email   ``name [at] host.tld``
 local_phone    the number of a ``tel:`` link that has no country code
 login          ``user:password`` in a URL
@@ -21,6 +25,8 @@ secret         the value assigned to a cue such as ``password``, or a cloud acce
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from ipaddress import AddressValueError, IPv6Address
+from itertools import islice
 from typing import NamedTuple
 
 import ahocorasick
@@ -41,6 +47,12 @@ _PHONE = _DIGITS | set(" ().-")
 _BLANK = frozenset(" \t")
 _BLANK_OR_QUOTE = _BLANK | set("\"'")
 _AFTER_CUE = _BLANK | set(".:#=")
+_IPV6 = frozenset(string.hexdigits + ":")
+# The first digits of the large card networks, and the sizes of the groups that they print.
+_CARD_NETWORKS = frozenset("3456")
+_CARD_LAYOUTS = {(15,), (16,), (4, 4, 4, 4), (4, 6, 5)}
+_STREET_WORDS = ["avenue", "ave", "boulevard", "blvd", "lane", "road", "rd", "street"]
+_LONGEST_STREET = 80
 
 
 class Candidate(NamedTuple):
@@ -92,11 +104,66 @@ def _ip(text: str, start: int, end: int, floor: int) -> Candidate | None:
     return None
 
 
+def _ipv6(text: str, start: int, end: int, floor: int) -> Candidate:
+    first, last = _left(text, start, _IPV6, floor), _right(text, end, _IPV6)
+    # A colon after a word introduces the address, and a single one at its end closes it.
+    if text[first - 1 : first].isalnum() or (first == start and text[end : end + 1] != ":"):
+        first = end
+    address = text[first:last]
+    address = address if address.endswith("::") else address.removesuffix(":")
+    if text[last : last + 1].isalnum() or not _is_ipv6(address):
+        return Candidate(first, last, False)
+    return Candidate(first, first + len(address))
+
+
+def _is_ipv6(address: str) -> bool:
+    if sum(map(bool, address.split(":"))) < 3 or _DIGITS.isdisjoint(address):
+        return False
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return False
+    return True
+
+
+def _street(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    *words, gap = text[max(floor, start - _LONGEST_STREET) : start].split(" ")
+    if gap or not text[start].isupper() or text[end : end + 1].isalnum():
+        return None
+    word_end = start - 1
+    for names, word in enumerate(reversed(words[-4:])):
+        first = _left(text, word_end, _DIGITS, floor)
+        if first < word_end:
+            is_house_number = word_end - first <= 5 and not text[first - 1 : first].isalpha()
+            return Candidate(first, end, names > 0 and is_house_number)
+        if not (word.isalnum() and (word[0].isupper() or word[0] in _DIGITS)):
+            return None
+        word_end -= len(word) + 1
+    return None
+
+
+def _is_card(number: str) -> bool:
+    digits = _digits(number)[::-1]
+    luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 13 <= len(digits) <= 19 and luhn % 10 == 0
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Candidate:
     last = max(_group_ends(text, start, _DIGITS, " -"))
-    digits = _digits(text[start:last])[::-1]
-    luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return Candidate(start, last, 13 <= len(digits) <= 19 and luhn % 10 == 0)
+    return Candidate(start, last, _is_card(text[start:last]))
+
+
+def _joined_card(text: str, start: int, end: int, floor: int) -> Candidate:
+    def parts_numbers(at: int) -> bool:
+        return text[at : at + 1] == " " and {text[at - 1 : at], text[at + 1 : at + 2]} <= _DIGITS
+
+    if text[start] in _CARD_NETWORKS:
+        for last in islice(_group_ends(text, start, _DIGITS, " -"), 4):
+            number = text[start:last]
+            layout = tuple(map(len, number.replace("-", " ").split()))
+            if layout in _CARD_LAYOUTS and _is_card(number):
+                return Candidate(start, last, parts_numbers(start - 1) or parts_numbers(last))
+    return Candidate(start, _right(text, start, _DIGITS), False)
 
 
 def _phone_number(text: str, at: int) -> str:
@@ -108,6 +175,16 @@ def _phone(text: str, start: int, end: int, floor: int) -> Candidate:
     return Candidate(start, start + 1 + len(number), 9 <= len(_digits(number)) <= 15)
 
 
+def _joined_phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    parts, count = [], 0
+    for part in _phone_number(text, start + 1).split(" "):
+        if count + (more := len(_digits(part))) > 15:
+            return Candidate(start, start + 1 + len(" ".join(parts).rstrip(" ().-")), count >= 9)
+        parts.append(part)
+        count += more
+    return None
+
+
 def _local_phone(text: str, start: int, end: int, floor: int) -> Candidate:
     number = _phone_number(text, end)
     return Candidate(_right(text, end, _BLANK), end + len(number), 7 <= len(_digits(number)) <= 15)
@@ -161,6 +238,10 @@ KINDS = {
     "ip": _Kind([f"{digit}." for digit in string.digits], _ip),
     "card": _Kind(list(string.digits), _card),
     "phone": _Kind([f"+{digit}" for digit in string.digits], _phone),
+    "joined_card": _Kind(list(string.digits), _joined_card),
+    "joined_phone": _Kind([f"+{digit}" for digit in string.digits], _joined_phone),
+    "ipv6": _Kind([":"], _ipv6),
+    "street": _Kind(_STREET_WORDS, _street),
     "masked_email": _Kind(["[at]", "(at)"], _masked_email),
     "local_phone": _Kind(["tel:"], _local_phone),
     "login": _Kind(["://"], _login),
@@ -206,8 +287,9 @@ def find_personal_data(text: Column) -> Column:
     """An array of the whole text's spans: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Spans of one kind never overlap: the leftmost candidate wins, and one that fails validation is
-    dropped without trying a part of it. Spans of different kinds may overlap. A null or empty text
-    has none. Each row is judged on its text alone, so repeated rows and other columns don't matter.
+    dropped without trying a part of it. Numbers that fail only because they run into each other
+    have kinds of their own. Spans of different kinds may overlap. A null or empty text has none.
+    Each row is judged on its text alone, so repeated rows and other columns don't matter.
     """
     spans = "array<struct<kind string, start int, end int>>"
     return text_function(lambda texts: list(scan(texts)), spans)(text)

@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents
 
 # All addresses, numbers and credentials in this file are made up for the tests.
 FRAGMENTS = [*"@.+- ()aZ_é07", "25", "256", "1.2.3", "4111 1111", "11111111", "a.b", "+1 (555) "]
+NUMBERS = ["+1 (555) 555-0100", "4111 1111 1111 1111", "5500000000000004", "192.168.10.20"]
 
 
 def digits(text):
@@ -48,7 +49,14 @@ def found_in(text):
 @settings(max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
 def test_parsers_agree_with_regular_expressions(text):
-    assert found_in(text) == spans_by_patterns(text)
+    whole_values = [span for span in found_in(text) if not span[0].startswith("joined_")]
+    assert whole_values == spans_by_patterns(text)
+
+
+@given(st.lists(st.sampled_from(NUMBERS), min_size=1, max_size=5).map(" ".join))
+def test_no_digit_of_neighbouring_numbers_is_left_uncovered(text):
+    covered = {at for _, start, end in found_in(text) for at in range(start, end)}
+    assert all(at in covered for at, character in enumerate(text) if character.isdigit())
 
 
 @pytest.mark.parametrize(
@@ -59,6 +67,18 @@ def test_parsers_agree_with_regular_expressions(text):
         ("10.0.0.255, not 999.1.2.3.4", [("ip", "10.0.0.255")]),
         ("4111-1111-1111-1111, not 4111111111111112", [("card", "4111-1111-1111-1111")]),
         ("+1 (555) 555-0100.", [("phone", "+1 (555) 555-0100")]),
+        (
+            "+1 (555) 555-0100 10.20.30.40",
+            [("ip", "10.20.30.40"), ("joined_phone", "+1 (555) 555-0100")],
+        ),
+        ("4111 1111 1111 1111 12/29", [("joined_card", "4111 1111 1111 1111")]),
+        ("in 1990 1991 1992 1993 1994 1995 1996 1997 1998 1999", []),
+        ("source:2001:db8::7: down", [("ipv6", "2001:db8::7")]),
+        ("at [2001:db8:1::]:80", [("ipv6", "2001:db8:1::")]),
+        ("at 12:30:45, std::add, dead::beef:cafe, 00:1a:2b:3c:4d:5e", []),
+        ("to:\n12 Old Mill Road, Exampleton", [("street", "12 Old Mill Road")]),
+        ("3 5th Ave.", [("street", "3 5th Ave")]),
+        ("12 miles of Road, 3 Road, 4 Big Roadblocks, 5 Main street, A4 Ring Road", []),
         ("ask kim [AT] example.org", [("masked_email", "kim [AT] example.org")]),
         ("tel:555-0100, hotel:555-0100", [("local_phone", "555-0100")]),
         ("ftp://kim:hunter2@host/a, http://host:80/", [("login", "kim:hunter2")]),
@@ -73,7 +93,9 @@ def test_worked_examples(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in found_in(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "@", "a@", "+1", "token=", "iban ", "://a", " (at)"])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "4 ", "@", "a@", "+1", "1:", "token=", "iban ", "://a", " (at)", "A Road "]
+)
 def test_texts_full_of_anchors_are_scanned_to_the_end(unit):
     text = unit * 50_000 + ", a@b.c"
     assert ("email", len(text) - 5, len(text)) in found_in(text)
