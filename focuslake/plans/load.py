@@ -63,13 +63,20 @@ def days_to_load(warehouse: Warehouse, landing: str, day: date | None = None) ->
 
 
 def load_days(
-    tables: Transaction, landing: str, days: Sequence[date], accept_damaged: bool = False
+    tables: Transaction,
+    landing: str,
+    days: Sequence[date],
+    accept_damaged: bool = False,
+    keep_unchanged: bool = False,
 ) -> LoadResult:
     """Replace each day of the raw table by the lines of its files.
 
     A line that is not JSON means that a file was damaged on the way, so its whole day is refused
     and keeps its old rows. Refusals are logged and returned. Where no better copy will come,
     ``accept_damaged`` loads the day anyway, and validation then quarantines such lines.
+
+    With ``keep_unchanged``, a day whose lines are the stored ones is not written again, so whatever
+    was built from it stays current.
     """
     result = LoadResult(dict.fromkeys(days, 0))
     if not days:
@@ -86,10 +93,26 @@ def load_days(
             result.rows_by_day[counts.arrived_on] = counts.lines - counts.blank_lines
 
     loaded_days = list(result.rows_by_day)
-    rows = loading.event_lines(numbered).where(F.col("arrived_on").isin(loaded_days))
+    lines = loading.event_lines(numbered)
+    if keep_unchanged:
+        loaded_days = _changed_days(tables, lines, loaded_days)
+    rows = lines.where(F.col("arrived_on").isin(loaded_days))
     _write_raw_days(tables, rows.withColumn("loaded_at", F.current_timestamp()), loaded_days)
     return result
 
 
+def _changed_days(tables: Transaction, lines: DataFrame, days: Sequence[date]) -> list[date]:
+    """The days that the raw table lacks, or holds with other lines than these."""
+    stored = tables.day_folders("raw_events") if "raw_events" in tables else {}
+    resent = [day for day in days if day in stored]
+    if not resent:
+        return list(days)
+    before = tables.read_days("raw_events", resent).select(*lines.columns, F.lit(-1).alias("side"))
+    after = lines.where(F.col("arrived_on").isin(resent)).withColumn("side", F.lit(1))
+    balance = before.union(after).groupBy(lines.columns).agg(F.sum("side").alias("gained"))
+    differing = balance.where("gained != 0").select("arrived_on").distinct().collect()
+    return sorted({*days} - {*resent} | {row.arrived_on for row in differing})
+
+
 def _write_raw_days(tables: Transaction, rows: DataFrame, days: Sequence[date]) -> None:
     tables.replace_days("raw_events", rebalanced(rows, "arrived_on"), "arrived_on", days)

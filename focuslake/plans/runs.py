@@ -69,15 +69,16 @@ def run_day(
     """Load and stage one arrival day, update and test the tables, and publish if they pass.
 
     A new day recomputes, tests and writes only the users who sent something. A day that is resent
-    or comes out of turn has all users recomputed. A refused day changes nothing, and running a day
-    again changes no mart.
+    with other lines or comes out of turn has all users recomputed. A refused day changes nothing,
+    and running a day again recomputes nobody.
 
     The exports and the dashboard are published together, and a Sunday adds the weekly reviews. Any
     error holds all of them back or, with ``per_user``, only those of the user it belongs to.
     """
     with warehouse.exclusive_run(take_over=take_over):
         with warehouse.transaction() as tables:
-            load = load_days(tables, landing, days_to_load(warehouse, landing, day))
+            delivered = days_to_load(warehouse, landing, day)
+            load = load_days(tables, landing, delivered, keep_unchanged=True)
             if load.refused:
                 return DailyResult(refusal=load.refused[0])
             _stage_new_events(tables, [day], lookback_days)
@@ -128,7 +129,7 @@ def backfill(
     result = BackfillResult()
     for some_days in batched(days, days_per_commit):
         with warehouse.transaction() as tables:
-            load = load_days(tables, landing, some_days)
+            load = load_days(tables, landing, some_days, keep_unchanged=True)
             result.refused += load.refused
             if not load.rows_by_day:
                 continue

@@ -116,6 +116,28 @@ def test_daily_runs_write_little_and_equal_a_full_rebuild(
         assert_same_rows(*(rows.drop("added_by_run") for rows in both))
 
 
+def test_a_day_is_recomputed_only_if_it_comes_again_with_other_lines(
+    warehouse, landing, deliver, output
+):
+    def run():
+        return runs.run_day(warehouse, landing, day(0), str(output)).report
+
+    backward = event("task_carried_over", at(12), 1, to_date=str(day(-1)))
+    log = working_day(0)
+    deliver(day(0), jsonl([*log, backward]))
+    report, built = run(), warehouse.snapshot()
+    written = rows_written(output.parent / "warehouse")
+
+    assert run() == report
+    assert warehouse.snapshot().folders("raw_events") == built.folders("raw_events")
+    summary_rows = built["data_quality_summary"].count()
+    assert rows_written(output.parent / "warehouse") - written == summary_rows
+
+    deliver(day(0), jsonl([*log, backward | {"source": "?"}]))
+    run()
+    assert values(warehouse.table("quarantine_events"), "event_id") == [backward["event_id"]]
+
+
 def test_an_error_holds_back_only_its_own_user(spark, warehouse, landing, deliver, output):
     def run(offset, *failing_users):
         for user in (1, 2, 3):
