@@ -57,7 +57,7 @@ def first_unseen(
     return marked.where("_seen is null").select(*batch.columns)
 
 
-def _may_have_key(keys: DataFrame) -> Column:
+def may_have_key(keys: DataFrame) -> Column:
     """A Bloom filter: true for every row that matches one of the keys, and for few others.
 
     A key's hash picks one word of the filter and one of some fixed masks of four bits.
@@ -84,13 +84,13 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     A filter drops nearly all other rows while the table is scanned, so the join shuffles about as
     much as it returns, however the table is laid out.
     """
-    likely = table.where(_may_have_key(keys))
+    likely = table.where(may_have_key(keys))
     return skew_join(likely, keys.distinct(), keys.columns, "left_semi").select(*table.columns)
 
 
 def rows_without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rest of the table. It is scanned twice, so that only likely matches are shuffled."""
-    is_likely = _may_have_key(keys)
+    is_likely = may_have_key(keys)
     cleared = skew_join(table.where(is_likely), keys.distinct(), keys.columns, "left_anti")
     return table.where(~is_likely).unionByName(cleared)
 
