@@ -5,6 +5,9 @@ enough of them is tiled greedily, and the document is contaminated if the tiles
 item. Two filters keep the join small, and neither loses a pair: a bit set of bounded size drops
 nearly all seeds that no item has while the corpus is scanned, and each item leaves out its most
 common seeds, as long as these alone could not cover enough of it.
+
+The corpus is scanned twice, for its seeds and then for the candidates' texts, so that the texts of
+the other documents are neither stored nor shuffled.
 """
 
 import string
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from focuslake.llm.steps import attach, map_pieces, map_rows, one_row_per_id, settle
 from focuslake.llm.tiling import greedy_tiles
 from focuslake.llm.words import Sequences, hash_words
+from focuslake.operators.relational import may_have_key
 
 _ASCII_LETTERS_AND_DIGITS = list((string.ascii_letters + string.digits).encode())
 _TOKEN_BYTES = np.isin(np.arange(256), _ASCII_LETTERS_AND_DIGITS) | (np.arange(256) > 127)
@@ -52,13 +56,14 @@ def find_contamination(
     items = _items(benchmark, min_match)
     hits = _documents_with_seeds(texts, _seed_filter(items), min_match)
     postings = hits.select("doc_id", F.explode("seeds").alias("seed"))
-    candidates = (
+    candidates = settle(
         postings.join(_probes(items, postings, min_match, threshold), "seed")
         .groupBy("doc_id", "item", "missing")
         .agg(F.sum("reach").alias("reach"))
         .where("reach >= missing")
     )
-    pairs = attach(hits, settle(candidates).join(items, "item"), "doc_id")
+    likely = texts.where(may_have_key(candidates.select("doc_id")))
+    pairs = attach(likely, candidates.join(items, "item"), "doc_id")
     tiled = map_pieces(
         pairs.select("doc_id", "item_id", "words", "text"),
         lambda *columns: _tile(*columns, min_match),
@@ -111,9 +116,9 @@ def _documents_with_seeds(
     def compute(doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.Array]:
         seeds = tokens(texts).ngrams(min_match)
         seeds = seeds.select(may_be_shared(seeds.values)).distinct()
-        return (column.filter(seeds.lengths() > 0) for column in (doc_ids, texts, seeds.to_arrow()))
+        return (column.filter(seeds.lengths() > 0) for column in (doc_ids, seeds.to_arrow()))
 
-    return settle(map_pieces(texts, compute, "doc_id long, text string, seeds array<long>"))
+    return settle(map_pieces(texts, compute, "doc_id long, seeds array<long>"))
 
 
 def _probes(items: DataFrame, postings: DataFrame, min_match: int, threshold: float) -> DataFrame:
