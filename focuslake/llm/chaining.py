@@ -9,7 +9,7 @@ from typing import NamedTuple
 # What a chain pays for each word that it skips in either text, against one per matched word.
 GAP_COST = 0.05
 # A gap that needs more edits ends a passage, and an end grows through at most so many.
-_MAX_GAP_EDITS, _MAX_END_EDITS = 10, 4
+MAX_GAP_EDITS, _MAX_END_EDITS = 10, 4
 
 
 class Match(NamedTuple):
@@ -128,7 +128,7 @@ def _furthest(one: Sequence, other: Sequence, max_edits: int) -> Iterator[tuple[
 def gap_edits(one: Sequence, other: Sequence) -> float:
     """The edit distance, or infinity if it is too large for a gap inside a passage."""
     whole = (len(one), len(other))
-    steps = _furthest(one, other, _MAX_GAP_EDITS)
+    steps = _furthest(one, other, MAX_GAP_EDITS)
     return next((edits for edits, i, j in steps if (i, j) == whole), inf)
 
 

@@ -4,24 +4,25 @@ Seeds are word k-mers. Each occurrence of a seed is matched with the seed's earl
 passage that a million documents share costs a million matches and no pairs among them. The matches
 between two documents are chained, and each chain is aligned on the words that it spans.
 
-Short seeds, thinned to minimizers, find edited passages. They also show where a verbatim repeat is
-possible at all, and there every k-mer of full passage length is a seed too. So no verbatim repeat
-is missed, not even one whose parts first occurred in different documents.
+Every short k-mer is a seed, so no edited passage is without some. They also show where a verbatim
+repeat is possible at all, and there every k-mer of full passage length is a seed too. So no
+verbatim repeat is missed, not even one whose parts first occurred in different documents.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from focuslake.llm.chaining import Match, align, chains, without_echoes
+from focuslake.llm.chaining import MAX_GAP_EDITS, Match, align, chains, without_echoes
 from focuslake.llm.links import group_copies
 from focuslake.llm.steps import attach, map_pieces, map_rows, one_row_per_id, settle
 from focuslake.llm.words import WORD_PATTERN, Sequences, hash_words, scramble
@@ -29,8 +30,9 @@ from focuslake.sources.scratch import stored_for_now
 
 _SEEDS = "node long, seed long, start int, since_last int"
 _PASSAGE = "start int, end int, source_start int, source_end int, identity double"
-# So many shared short seeds within a passage's length make a document worth aligning.
-_SEEDS_PER_PASSAGE = 3
+# A seed that recurs within so many words lies in a run of one repeated phrase.
+_PHRASE_WORDS = 10
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,18 +40,44 @@ class PassageRules:
     """A passage is a stretch of ``min_words`` or more that an earlier document, by id, has too.
 
     Words are runs between ASCII white space, with A-Z lower-cased. A passage's identity is one less
-    its edits per word, and must reach ``min_identity``. Of every ``window`` consecutive k-mers of
-    ``seed_words`` words, at least one is a seed.
+    its edits per word, and must reach ``min_identity``. Every run of ``seed_words`` words is a
+    seed. Words beyond a passage's first and last seed would only dilute it and are not counted.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 10
+    seed_words: int = 4
 
     def __post_init__(self):
-        if self.min_words - self.seed_words + 1 < _SEEDS_PER_PASSAGE * self.window:
-            raise ValueError("the window is too wide to find every passage of min_words")
+        if self.min_seeds < 2:
+            raise ValueError("the seeds are too long to find every passage of min_words")
+
+    @property
+    def seed_rate(self) -> float:
+        """The least share of seeds that a passage keeps, as an edit spoils ``seed_words``."""
+        return 1 - self.seed_words * (1 - self.min_identity)
+
+    @property
+    def min_seeds(self) -> int:
+        """So many seeds of a passage are intact, wherever its edits lie."""
+        return ceil(self.seed_rate * self.min_words - _ROUNDING) - self.seed_words + 1
+
+    def stretches(self, starts: np.ndarray) -> Iterator[slice]:
+        """The runs of these ascending seed positions that are long and dense enough for a passage.
+
+        A passage of n words has ``seed_rate * n - seed_words + 1`` intact seeds or more.
+        """
+        width, reach = self.seed_words, self.min_words - self.seed_words
+        breaks = np.flatnonzero(np.diff(starts) > width * MAX_GAP_EDITS + 1) + 1
+        for low, high in pairwise([0, *breaks.tolist(), len(starts)]):
+            run = starts[low:high]
+            if len(run) < 2 or run[-1] - run[0] < reach:
+                continue
+            surplus = np.arange(len(run)) - self.seed_rate * run
+            latest_first = np.searchsorted(run, run - reach, "right") - 1
+            gains = (surplus - np.minimum.accumulate(surplus)[latest_first])[latest_first >= 0]
+            if gains.max() + width * (1 - self.seed_rate) >= -_ROUNDING:
+                yield slice(low, high)
 
 
 def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -84,7 +112,7 @@ def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _find(rules: PassageRules, texts: DataFrame) -> DataFrame:
-    with stored_for_now(map_pieces(texts, partial(_minimizers, rules), _SEEDS)) as seeds:
+    with stored_for_now(map_pieces(texts, partial(_short_seeds, rules), _SEEDS)) as seeds:
         short = settle(_with_earliest(seeds))
     suspects = settle(
         map_pieces(
@@ -102,39 +130,38 @@ def _find(rules: PassageRules, texts: DataFrame) -> DataFrame:
     with stored_for_now(map_pieces(searched, partial(_long_seeds, rules), _SEEDS)) as seeds:
         verbatim = settle(_matches(_with_earliest(seeds), rules.min_words))
     # In a run of one repeated phrase, only the first seed says anything about alignment.
-    telling = attach(short.where(~F.col("since_last").between(1, rules.window)), originals, "node")
+    recurs = F.col("since_last").between(1, _PHRASE_WORDS)
+    telling = attach(short.where(~recurs), originals, "node")
     matches = _matches(telling, rules.seed_words).union(verbatim).union(copies)
     return settle(_align(rules, _chain(rules, matches), suspects.select("node", "words")))
 
 
-def _minimizers(rules: PassageRules, nodes: pa.Array, texts: pa.Array) -> tuple:
+def _short_seeds(rules: PassageRules, nodes: pa.Array, texts: pa.Array) -> tuple:
     kmers = hash_words(pc.ascii_lower(texts)).ngrams(rules.seed_words)
-    chosen = np.zeros(len(kmers.values), bool)
-    starts = np.flatnonzero(kmers.positions() >= rules.window - 1) - (rules.window - 1)
-    if len(starts):
-        least = sliding_window_view(kmers.values, rules.window).argmin(axis=1)
-        chosen[starts + least[starts]] = True
-    return _seed_columns(nodes, kmers, chosen)
+    return _seed_columns(nodes, kmers, np.ones(len(kmers.values), bool))
 
 
 def _suspects(rules: PassageRules, short: DataFrame) -> DataFrame:
-    """The documents in which shared seeds lie close together, with those seeds' positions."""
+    """The documents whose shared seeds leave room for a passage, with those seeds' positions."""
 
-    def begins_cluster(start: Column, number: Column) -> Column:
-        return F.get("shared", number + _SEEDS_PER_PASSAGE - 1) - start < rules.min_words
+    def compute(node: int, starts: np.ndarray) -> Iterator[tuple]:
+        starts = np.sort(starts)
+        if kept := [starts[stretch] for stretch in rules.stretches(starts)]:
+            yield node, np.concatenate(kept)
 
-    shared = short.groupBy("node").agg(F.sort_array(F.collect_list("start")).alias("shared"))
-    return shared.where(F.array_contains(F.transform("shared", begins_cluster), True))
+    shared = short.groupBy("node").agg(F.collect_list("start").alias("shared"))
+    enough = shared.where(F.size("shared") >= rules.min_seeds)
+    return map_rows(enough, compute, "node long, shared array<int>")
 
 
 def _long_seeds(rules: PassageRules, nodes: pa.Array, shared: pa.Array, lists: pa.Array) -> tuple:
-    """The k-mers of passage length in which every window of short k-mers has a shared seed."""
+    """The k-mers of passage length in which every short seed is shared."""
     words = Sequences.from_arrow(lists)
     is_shared = np.zeros(len(words.values) + rules.min_words, bool)
     offsets = np.repeat(words.bounds[:-1], shared.value_lengths())
     is_shared[offsets + shared.flatten().to_numpy()] = True
-    windows = rules.min_words - rules.seed_words - rules.window + 2
-    possible = _moving_sums(_moving_sums(is_shared, rules.window) > 0, windows) == windows
+    inside = rules.min_words - rules.seed_words + 1
+    possible = _moving_sums(is_shared, inside) == inside
     kmers = words.ngrams(rules.min_words)
     chosen = possible[words.bounds[kmers.owners()] + kmers.positions()]
     return _seed_columns(nodes, kmers, chosen)
@@ -142,13 +169,13 @@ def _long_seeds(rules: PassageRules, nodes: pa.Array, shared: pa.Array, lists: p
 
 def _chain(rules: PassageRules, matches: DataFrame) -> DataFrame:
     """The chains that could grow into a passage, with the stretches of words they may need."""
-    margin = rules.min_words
+    margin, min_span = rules.min_words, rules.min_seeds + rules.seed_words - 1
 
     def compute(node: int, source_id: int, numbers: np.ndarray) -> Iterator[tuple]:
         found = map(Match._make, numbers.reshape(-1, 3).tolist())
         for chain in chains(without_echoes(found, rules.min_words)):
             first, last = chain[0], chain[-1]
-            if last.end - first.start >= rules.min_words / _SEEDS_PER_PASSAGE:
+            if last.end - first.start >= min_span:
                 own = [max(first.start - margin, 0), last.end + margin]
                 source = [max(first.source_start - margin, 0), last.source_end + margin]
                 yield node, source_id, [n for match in chain for n in match], own, source

@@ -86,6 +86,19 @@ def test_nearly_all_passages_with_an_edit_in_every_twenty_words_are_found(spark)
     assert removed.where("doc_id % 2 = 1").count() == removed.count() >= 196
 
 
+def test_all_passages_down_to_the_least_identity_are_found(spark):
+    # The edits are made up for the test: one word in every 5 to 12, at every offset.
+    steps = (5, 6, 7, 8, 10, 12)
+    cases = [(length, step, at) for length in (60, 120) for step in steps for at in range(step)]
+    texts = []
+    for n, (length, step, first) in enumerate(cases):
+        passage = prose(f"passage{n}", length)
+        changed = edited(passage, *range(first, length, step), mark=f"edit{n}-")
+        texts += [prose(n, n % 13) + passage, prose(f"other{n}", n % 11) + changed]
+    removed = deduplicate_passages(documents(spark, texts)).where("removed_words >= 50")
+    assert sorted(by_id(removed)) == list(range(1, len(texts), 2))
+
+
 def test_odd_and_long_texts_repeated_ids_and_clashing_columns(spark):
     tail, long = prose("tail", 50), prose("long", 60_000)
     rows = [*enumerate(ODD_TEXTS * 2), (50, long + tail), (51, tail), (51, tail), (None, tail)]
