@@ -9,7 +9,7 @@ from typing import NamedTuple
 # What a chain pays for each word that it skips in either text, against one per matched word.
 GAP_COST = 0.05
 # A gap that needs more edits ends a passage, and an end grows through at most so many.
-MAX_GAP_EDITS, _MAX_END_EDITS = 10, 4
+MAX_GAP_EDITS, MAX_END_EDITS = 10, 4
 
 
 class Match(NamedTuple):
@@ -142,7 +142,7 @@ def align(
     """
 
     def grow(one: Sequence, other: Sequence) -> tuple[int, int, int]:
-        steps = _furthest(one, other, _MAX_END_EDITS)
+        steps = _furthest(one, other, MAX_END_EDITS)
         return max(steps, key=lambda step: min(step[1:]) * (1 - min_identity) - step[0])
 
     def behind(text: Sequence, at: int) -> Sequence:

@@ -7,14 +7,12 @@ between two documents are chained, and each chain is aligned on the words that i
 Every short k-mer is a seed, so no edited passage is without some. They also show where a verbatim
 repeat is possible at all, and there every k-mer of full passage length is a seed too. So no
 verbatim repeat is missed, not even one whose parts first occurred in different documents.
+To find such repeats when they are edited, what is left is aligned with its seeds' other holders.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,62 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from focuslake.llm.chaining import MAX_GAP_EDITS, Match, align, chains, without_echoes
+from focuslake.llm.chaining import Match, align, chains, without_echoes
+from focuslake.llm.holders import PASSAGES, remaining_passages
 from focuslake.llm.links import group_copies
+from focuslake.llm.seeds import PassageRules, first_occurrences, shared_runs
 from focuslake.llm.steps import attach, map_pieces, map_rows, one_row_per_id, settle
-from focuslake.llm.words import WORD_PATTERN, Sequences, hash_words, scramble
+from focuslake.llm.words import WORD_PATTERN, Sequences, count_up, hash_words, scramble
 from focuslake.sources.scratch import stored_for_now
 
 _SEEDS = "node long, seed long, start int, since_last int"
-_PASSAGE = "start int, end int, source_start int, source_end int, identity double"
-# A seed that recurs within so many words lies in a run of one repeated phrase.
-_PHRASE_WORDS = 10
-_ROUNDING = 1e-6
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage is a stretch of ``min_words`` or more that an earlier document, by id, has too.
-
-    Words are runs between ASCII white space, with A-Z lower-cased. A passage's identity is one less
-    its edits per word, and must reach ``min_identity``. Every run of ``seed_words`` words is a
-    seed. Words beyond a passage's first and last seed would only dilute it and are not counted.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 4
-
-    def __post_init__(self):
-        if self.min_seeds < 2:
-            raise ValueError("the seeds are too long to find every passage of min_words")
-
-    @property
-    def seed_rate(self) -> float:
-        """The least share of seeds that a passage keeps, as an edit spoils ``seed_words``."""
-        return 1 - self.seed_words * (1 - self.min_identity)
-
-    @property
-    def min_seeds(self) -> int:
-        """So many seeds of a passage are intact, wherever its edits lie."""
-        return ceil(self.seed_rate * self.min_words - _ROUNDING) - self.seed_words + 1
-
-    def stretches(self, starts: np.ndarray) -> Iterator[slice]:
-        """The runs of these ascending seed positions that are long and dense enough for a passage.
-
-        A passage of n words has ``seed_rate * n - seed_words + 1`` intact seeds or more.
-        """
-        width, reach = self.seed_words, self.min_words - self.seed_words
-        breaks = np.flatnonzero(np.diff(starts) > width * MAX_GAP_EDITS + 1) + 1
-        for low, high in pairwise([0, *breaks.tolist(), len(starts)]):
-            run = starts[low:high]
-            if len(run) < 2 or run[-1] - run[0] < reach:
-                continue
-            surplus = np.arange(len(run)) - self.seed_rate * run
-            latest_first = np.searchsorted(run, run - reach, "right") - 1
-            gains = (surplus - np.minimum.accumulate(surplus)[latest_first])[latest_first >= 0]
-            if gains.max() + width * (1 - self.seed_rate) >= -_ROUNDING:
-                yield slice(low, high)
 
 
 def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -112,46 +63,50 @@ def deduplicate_passages(docs: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _find(rules: PassageRules, texts: DataFrame) -> DataFrame:
-    with stored_for_now(map_pieces(texts, partial(_short_seeds, rules), _SEEDS)) as seeds:
-        short = settle(_with_earliest(seeds))
-    suspects = settle(
-        map_pieces(
-            attach(texts, _suspects(rules, short), "node"),
-            _with_words,
-            "node long, shared array<int>, words array<long>, fingerprint binary",
-        )
-    )
+    short = shared_runs(texts, rules.seed_words)
+    suspects = settle(_suspects(rules, texts, short))
     members = group_copies(suspects.select("node", "fingerprint", F.size("words").alias("end")))
     originals = members.where("node = representative").select("node")
     copies = members.where("node != representative").select(
         "node", "representative", F.lit(0), "end", F.lit(0)
     )
-    searched = attach(suspects, originals, "node").select("node", "shared", "words")
-    with stored_for_now(map_pieces(searched, partial(_long_seeds, rules), _SEEDS)) as seeds:
+    searched = attach(suspects, originals, "node")
+    words = searched.select("node", "shared", "words")
+    with stored_for_now(map_pieces(words, partial(_long_seeds, rules), _SEEDS)) as seeds:
         verbatim = settle(_matches(_with_earliest(seeds), rules.min_words))
-    # In a run of one repeated phrase, only the first seed says anything about alignment.
-    recurs = F.col("since_last").between(1, _PHRASE_WORDS)
-    telling = attach(short.where(~recurs), originals, "node")
-    matches = _matches(telling, rules.seed_words).union(verbatim).union(copies)
-    return settle(_align(rules, _chain(rules, matches), suspects.select("node", "words")))
+    later = attach(short.where("source_id < node").drop("holders"), originals, "node")
+    matches = later.union(verbatim).union(copies)
+    found = settle(_align(rules, _chain(rules, matches), suspects.select("node", "words")))
+    return found.union(remaining_passages(rules, suspects, found))
 
 
-def _short_seeds(rules: PassageRules, nodes: pa.Array, texts: pa.Array) -> tuple:
-    kmers = hash_words(pc.ascii_lower(texts)).ngrams(rules.seed_words)
-    return _seed_columns(nodes, kmers, np.ones(len(kmers.values), bool))
-
-
-def _suspects(rules: PassageRules, short: DataFrame) -> DataFrame:
+def _suspects(rules: PassageRules, texts: DataFrame, short: DataFrame) -> DataFrame:
     """The documents whose shared seeds leave room for a passage, with those seeds' positions."""
 
-    def compute(node: int, starts: np.ndarray) -> Iterator[tuple]:
-        starts = np.sort(starts)
-        if kept := [starts[stretch] for stretch in rules.stretches(starts)]:
-            yield node, np.concatenate(kept)
-
-    shared = short.groupBy("node").agg(F.collect_list("start").alias("shared"))
-    enough = shared.where(F.size("shared") >= rules.min_seeds)
-    return map_rows(enough, compute, "node long, shared array<int>")
+    def compute(nodes: pa.Array, texts: pa.Array, runs: pa.Array) -> list[pa.Array]:
+        words = hash_words(pc.ascii_lower(texts))
+        kmers = words.ngrams(rules.seed_words)
+        new, numbers = first_occurrences(kmers)
+        starts, ends, counts = runs.flatten().to_numpy().reshape(-1, 3).T
+        starts, sizes = starts.copy(), ends - starts - rules.seed_words + 1
+        starts += np.repeat(kmers.bounds[:-1], runs.value_lengths().to_numpy() // 3)
+        holders = np.full(len(new), -1)
+        holders[numbers[np.repeat(starts, sizes) + count_up(sizes)]] = np.repeat(counts, sizes)
+        holders, kept = holders[numbers], np.zeros(len(numbers), bool)
+        places = Sequences(np.arange(len(numbers)), kmers.bounds).select(holders >= 0)
+        for at in range(len(places)):
+            for stretch in rules.stretches(places[at], rules.min_source_words):
+                kept[places[at][stretch]] = True
+        shared = Sequences(kmers.positions(), kmers.bounds).select(kept)
+        magnitudes = Sequences(np.frexp(holders[kept])[1], shared.bounds)
+        lists = shared.to_arrow(np.int32), magnitudes.to_arrow(np.int8)
+        columns = nodes, *lists, words.to_arrow(), words.fingerprints()
+        return [column.filter(shared.lengths() > 0) for column in columns]
+
+    earlier = F.when(F.col("source_id") < F.col("node"), F.col("holders")).otherwise(0)
+    runs = short.groupBy("node").agg(F.flatten(F.collect_list(F.array("start", "end", earlier))))
+    ddl = "node long, shared array<int>, holders array<byte>, words array<long>, fingerprint binary"
+    return map_pieces(attach(texts, runs.toDF("node", "runs"), "node"), compute, ddl)
 
 
 def _long_seeds(rules: PassageRules, nodes: pa.Array, shared: pa.Array, lists: pa.Array) -> tuple:
@@ -168,21 +123,26 @@ def _long_seeds(rules: PassageRules, nodes: pa.Array, shared: pa.Array, lists: p
 
 
 def _chain(rules: PassageRules, matches: DataFrame) -> DataFrame:
-    """The chains that could grow into a passage, with the stretches of words they may need."""
-    margin, min_span = rules.min_words, rules.min_seeds + rules.seed_words - 1
+    """The chains that span a passage, with the stretches of words they may need.
+
+    A shorter one lacks seeds that a third document had first; ``remaining_passages`` finds those.
+    """
+    margin = rules.min_words
 
     def compute(node: int, source_id: int, numbers: np.ndarray) -> Iterator[tuple]:
         found = map(Match._make, numbers.reshape(-1, 3).tolist())
         for chain in chains(without_echoes(found, rules.min_words)):
             first, last = chain[0], chain[-1]
-            if last.end - first.start >= min_span:
+            if last.end - first.start >= rules.min_words:
                 own = [max(first.start - margin, 0), last.end + margin]
                 source = [max(first.source_start - margin, 0), last.source_end + margin]
                 yield node, source_id, [n for match in chain for n in match], own, source
 
     pairs = matches.groupBy("node", "source_id").agg(
-        F.flatten(F.collect_list(F.array("start", "end", "source_start")))
+        F.flatten(F.collect_list(F.array("start", "end", "source_start"))),
+        (F.max("end") - F.min("start")).alias("span"),
     )
+    pairs = pairs.where(F.col("span") >= rules.min_words).drop("span")
     ddl = "node long, source_id long, chain array<int>, own array<int>, source array<int>"
     return settle(map_rows(pairs, compute, ddl))
 
@@ -219,7 +179,7 @@ def _align(rules: PassageRules, found: DataFrame, word_lists: DataFrame) -> Data
         stretch("own"),
         "source_words",
     )
-    return map_rows(both, compute, f"node long, source_id long, {_PASSAGE}")
+    return map_rows(both, compute, PASSAGES)
 
 
 def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
@@ -237,11 +197,6 @@ def _seed_columns(nodes: pa.Array, kmers: Sequences, chosen: np.ndarray) -> tupl
     return nodes.take(owners), seeds.view(np.int64), starts.astype(np.int32), since_last
 
 
-def _with_words(nodes: pa.Array, texts: pa.Array, shared: pa.Array) -> tuple:
-    words = hash_words(pc.ascii_lower(texts))
-    return nodes, shared, words.to_arrow(), words.fingerprints()
-
-
 def _with_earliest(seeds: DataFrame) -> DataFrame:
     """The occurrences of seeds that several documents have, each with the seed's earliest one."""
     earliest = (

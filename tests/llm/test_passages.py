@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from focuslake.llm.chaining import GAP_COST, Match, chains, gap_edits
+from focuslake.llm import holders
+from focuslake.llm.chaining import GAP_COST, Match, align, chains, gap_edits
 from focuslake.llm.passages import PassageRules, deduplicate_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -99,6 +100,56 @@ def test_all_passages_down_to_the_least_identity_are_found(spark):
     assert sorted(by_id(removed)) == list(range(1, len(texts), 2))
 
 
+def test_an_edited_passage_is_found_when_its_halves_came_earlier_elsewhere(spark):
+    one, other = prose("one", 30), prose("other", 30)
+    texts = [one, other, one + other, edited(one + other, 29)]
+    found = by_id(deduplicate_passages(documents(spark, texts)))
+    where = {"start": 0, "end": 60, "source_id": 2, "source_start": 0, "source_end": 60}
+    assert found[3]["passages"] == [where | {"identity": pytest.approx(1 - 1 / 60)}]
+    assert [found[n]["removed_words"] for n in range(4)] == [0, 0, 0, 60]
+
+
+@pytest.mark.parametrize("block_words", [500, 1 << 20])
+def test_edited_mixes_of_common_lines_agree_with_aligning_every_pair(
+    spark, monkeypatch, block_words
+):
+    monkeypatch.setattr(holders, "BLOCK_WORDS", block_words)
+    chance, lines = random.Random(0), [prose(f"line{n}", 18 + 4 * n) for n in range(7)]
+    texts = list(lines)
+    # The edits are made up for the test: words are replaced, left out and put in at random.
+    for n in range(80):
+        words = sum(chance.choices(lines, k=3), [])
+        for edit in range(n % 9):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(2)] = [f"edit{n}-{edit}"] * chance.randrange(2)
+        texts.append(prose(f"own{n}", n % 7) + words)
+
+    def cut_by(source, words):
+        seeds = [(at, source[at : at + 4]) for at in range(len(source) - 3)]
+        runs = [(at, words[at : at + 4]) for at in range(len(words) - 3)]
+        matches = [Match(a, a + 4, b) for a, run in runs for b, seed in seeds if run == seed]
+        spans = [p for chain in chains(matches) for p in align(words, source, chain, 50, 0.8)]
+        return {at for span in spans for at in range(span.start, span.end)}
+
+    found = by_id(deduplicate_passages(documents(spark, texts)))
+    for doc_id, words in enumerate(texts):
+        cut = {at for p in found[doc_id]["passages"] for at in range(p["start"], p["end"])}
+        assert cut == {at for source in texts[:doc_id] for at in cut_by(source, words)}
+
+
+def test_matches_that_overlap_around_dropped_words_make_one_passage(spark):
+    head, tail = prose("head", 70), prose("tail", 8)
+    texts = [head + ["dropped", head[-1]] + tail, head + tail]
+    assert by_id(deduplicate_passages(documents(spark, texts)))[1]["text"] == ""
+
+
+def test_added_words_make_a_passage_of_a_shorter_source(spark):
+    source = prose("source", 45)
+    longer = [word for at in range(0, 45, 5) for word in [f"added{at}", *source[at : at + 5]]][1:]
+    found = by_id(deduplicate_passages(documents(spark, [source[:20], source, longer])))
+    assert [found[n]["removed_words"] for n in range(3)] == [0, 0, 53]
+
+
 def test_odd_and_long_texts_repeated_ids_and_clashing_columns(spark):
     tail, long = prose("tail", 50), prose("long", 60_000)
     rows = [*enumerate(ODD_TEXTS * 2), (50, long + tail), (51, tail), (51, tail), (None, tail)]
