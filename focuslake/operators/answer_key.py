@@ -163,7 +163,9 @@ def lost_data_cost(device_events: DataFrame, staged: DataFrame) -> DataFrame:
         ["device_id", "event_id"],
         ["seq"],
     )
-    flagged = skew_join(log, staged.selectExpr("event_id", "true as arrived"), ["event_id"], "left")
+    # Spark takes ids that are parsed on the fly for a small table, and would broadcast them all.
+    arrived = staged.selectExpr("event_id", "true as arrived").hint("merge")
+    flagged = skew_join(log, arrived, ["event_id"], "left")
     # A lost event stays in the recoverable log without type or task. It then counts towards no
     # metric, but a device that lost everything still gets its zeros.
     is_whole = F.col("whole_log")

@@ -222,9 +222,10 @@ def recoverable_events(checked: DataFrame, validated: DataFrame) -> DataFrame:
     delivered = validated.groupBy("event_id").agg(
         F.bool_or(F.isnull("invalid_reason")).alias("staged")
     )
+    # Spark takes ids that are parsed on the fly for a small table, and would broadcast them all.
     return (
         first_per(entries, ["event_id"], ["backup_id", "entry_no"])
-        .join(delivered, "event_id", "left")
+        .join(delivered.hint("merge"), "event_id", "left")
         .where("staged is not true")
         .withColumn("cause", F.expr("if(staged is null, 'not_delivered', 'quarantined')"))
         .drop("staged")

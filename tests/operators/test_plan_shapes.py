@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from focuslake.operators import audit, focus, review, sessions, staging, strict, tasks
 from focuslake.operators.relational import first_unseen, rows_with_keys, skew_join
 from focuslake.operators.validation import validate
-from focuslake.queries import app
+from focuslake.queries import app, assurance, device_data
+from focuslake.sources.scratch import materialize
 from focuslake.sources.tables import read_table
 from tests.support import final_plan, shuffled_rows, values
 
@@ -74,6 +75,21 @@ def test_reading_a_table_with_large_patches_shuffles_only_them(
     assert shuffled_rows(warehouse.table("t")) < 100
 
 
+@pytest.mark.parametrize(
+    "query", [assurance.lost_data_cost, device_data.recover_events_from_backups]
+)
+def test_the_ids_of_all_deliveries_are_never_broadcast(spark, messy_dir, monkeypatch, query):
+    steps = []
+
+    def note(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("focuslake.operators.answer_key.materialize", note)
+    steps.append(query(spark, messy_dir))
+    assert re.findall(r"(\w+Join) .*event_id", final_plan(steps[0])) == ["SortMergeJoin"]
+
+
 def test_all_steps_of_a_scan_share_one_shuffle_and_one_sort(raw):
     plan = final_plan(audit.task_story_violations(audit.audited_log(strict.check_schema(raw))))
     assert shuffles(plan) == 1
