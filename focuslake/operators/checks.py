@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from focuslake.contract import EVENT_TYPES, QUADRANTS
 from focuslake.functions.clock import local_day
 from focuslake.functions.columns import look_up, record
-from focuslake.operators.relational import constant_rows, flag_rows, skew_join, union_all
+from focuslake.operators.relational import (
+    constant_rows,
+    flag_rows,
+    skew_join,
+    split_repeats,
+    union_all,
+)
 
 CHECK_KEY = ("table_name", "column_name", "check_name")
 
@@ -145,6 +151,8 @@ def _failing_rows(table: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
 
 def _repeated_values(table: DataFrame, check: ColumnCheck) -> DataFrame:
     present = table.where(F.isnotnull(check.column_name))
+    if not check.per_user:
+        _, present = split_repeats(present, [check.column_name])
     repeated = present.groupBy(*_scope(check), check.column_name).count().where("count > 1")
     return _report(repeated, F.array(_failure(check, F.col("count"))))
 

@@ -34,7 +34,9 @@ def delivery_counts() -> dict[str, Column]:
 def quality_by_day(validated: DataFrame) -> DataFrame:
     """Per arrival day: rows received, quarantined, repeated that day, late and repaired."""
     counts = delivery_counts()
-    accepted_id = F.when(F.isnull("invalid_reason"), F.col("event_id")).alias("accepted_id")
+    # An accepted id is a lower-case uuid, so its 16 bytes can stand for its 36 characters.
+    packed_id = F.unhex(F.replace("event_id", F.lit("-")))
+    accepted_id = F.when(F.isnull("invalid_reason"), packed_id).alias("accepted_id")
     repeats = F.sum(F.when(F.isnotnull("accepted_id"), F.col("rows_received") - 1))
     return (
         validated.groupBy("arrived_on", accepted_id)

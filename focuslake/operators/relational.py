@@ -25,6 +25,25 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows into those that are surely alone with their key, and the others.
+
+    Only the keys' hashes are shuffled for this. All rows of a key end up on the same side.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    may_repeat = may_have_key(repeated)
+    return hashed.where(~may_repeat).drop("_hash"), hashed.where(may_repeat).drop("_hash")
+
+
+def without_repeats(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """:func:`first_per` for stored, wide rows. Those alone with their key stay in place."""
+    single, others = split_repeats(rows, keys)
+    return single.unionByName(first_per(others, keys, order))
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

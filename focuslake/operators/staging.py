@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS
 from focuslake.functions.columns import first_label, is_true
-from focuslake.operators.relational import first_per, first_unseen, skew_join
+from focuslake.operators.relational import (
+    first_per,
+    first_unseen,
+    may_have_key,
+    skew_join,
+    without_repeats,
+)
 from focuslake.operators.validation import EVENT_COLUMNS, accepted, rejected
 
 STAGED_COLUMNS = ("event_id", "user_id", *EVENT_COLUMNS[1:], *DELIVERY_ORDER)
@@ -20,6 +26,12 @@ def stage(validated: DataFrame, *more_columns: str) -> DataFrame:
     return first_per(deliveries, ["event_id"], DELIVERY_ORDER)
 
 
+def stage_stored(validated: DataFrame) -> DataFrame:
+    """:func:`stage` for stored rows. They are read three times, but only retries are shuffled."""
+    deliveries = accepted(validated).select(*STAGED_COLUMNS)
+    return without_repeats(deliveries, ["event_id"], DELIVERY_ORDER)
+
+
 def without_accepted_bodies(validated: DataFrame) -> DataFrame:
     """Blank ``body`` where the typed columns say it all, which makes the rows cheap to store."""
     return validated.withColumn("body", F.when(F.isnotnull("invalid_reason"), F.col("body")))
@@ -33,7 +45,8 @@ def quarantine_rows(validated: DataFrame) -> DataFrame:
 def quarantine(validated: DataFrame) -> DataFrame:
     """:func:`quarantine_rows` plus ``recovered``: whether a valid copy of the event also came."""
     has_both = F.bool_or(F.isnull("invalid_reason")) & F.bool_or(F.isnotnull("invalid_reason"))
-    mixed = validated.groupBy("event_id").agg(has_both.alias("mixed")).where("mixed")
+    suspects = validated.where(may_have_key(rejected(validated).select("event_id")))
+    mixed = suspects.groupBy("event_id").agg(has_both.alias("mixed")).where("mixed")
     return flag_recovered(quarantine_rows(validated), mixed)
 
 

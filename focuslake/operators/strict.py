@@ -14,7 +14,7 @@ from focuslake.functions.columns import built_once, first_label, is_true, named
 from focuslake.functions.events import is_focus_event, is_session_end, is_task_event, is_type
 from focuslake.functions.json_text import json_fields, json_string, json_whole_number
 from focuslake.functions.text import has_shape, is_one_of
-from focuslake.operators.relational import evaluate_once, first_unseen
+from focuslake.operators.relational import evaluate_once, first_unseen, without_repeats
 
 _IDENTITY = ("event_type", "task_id", "quadrant", "from_quadrant", "pomodoro_id")
 _FIELDS = """
@@ -49,7 +49,16 @@ def stage_strictly(checked: DataFrame, staged: DataFrame | None = None) -> DataF
 
     Events that are ``staged`` already are left out.
     """
-    typed = checked.where(_is_stageable()).select(
+    return first_unseen(_stageable(checked), staged, "event_id", DELIVERY_ORDER)
+
+
+def stage_stored_strictly(checked: DataFrame) -> DataFrame:
+    """:func:`stage_strictly` for stored rows, of which only retries are shuffled."""
+    return without_repeats(_stageable(checked), ["event_id"], DELIVERY_ORDER)
+
+
+def _stageable(checked: DataFrame) -> DataFrame:
+    return checked.where(_is_stageable()).select(
         "event_id",
         "user_id",
         *_IDENTITY,
@@ -58,7 +67,6 @@ def stage_strictly(checked: DataFrame, staged: DataFrame | None = None) -> DataF
         F.when(is_session_end(), F.col("focused_secs").try_cast("int")).alias("focused_secs"),
         *DELIVERY_ORDER,
     )
-    return first_unseen(typed, staged, "event_id", DELIVERY_ORDER)
 
 
 def set_aside(checked: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from focuslake.operators import (
     tasks,
     urgency,
 )
-from focuslake.operators.relational import rows_with_keys, union_all
+from focuslake.operators.relational import may_have_key, rows_with_keys, union_all
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans.parallel import Keep, keep_all, together
 from focuslake.sources.scratch import materialize, store
@@ -136,15 +136,15 @@ def _parse_changed_days(
 
 def replace_staging(tables: Transaction, validated: DataFrame) -> DataFrame:
     """Store the validated rows' events. ``added_by_run`` is only set by incremental runs."""
-    events = staging.stage(validated).withColumn("added_by_run", F.lit(None).cast("date"))
+    events = staging.stage_stored(validated).withColumn("added_by_run", F.lit(None).cast("date"))
     tables.marks.pop(_BUILT_FROM, None)
     tables.clear("too_old_rows")
-    return tables.replace("stage_events", events, by_id="event_id")
+    return tables.replace("stage_events", events)
 
 
 def append_staging(tables: Transaction, events: DataFrame) -> None:
     """Add unseen events to staging, and note whose marts are now out of date."""
-    added = tables.append("stage_events", events, by_id="event_id")
+    added = tables.append("stage_events", events)
     tables.append("users_with_new_events", focus.active_users(added))
 
 
@@ -159,8 +159,8 @@ def build_everything(tables: Transaction, restage: bool, with_key: bool = True)
 
     def key() -> None:
         checked = refresh_schema_checks(tables, restage)
-        events = strict.stage_strictly(checked)
-        _build_key(tables.replace("stage_events_strict", events, by_id="event_id"), tables.replace)
+        events = strict.stage_stored_strictly(checked)
+        _build_key(tables.replace("stage_events_strict", events), tables.replace)
         tables.replace("set_aside_events", rebalanced(strict.set_aside(checked)))
 
     together(tables.spark, *([marts, key] if with_key else [marts]))
@@ -200,8 +200,8 @@ def add_days(tables: Transaction, days: Sequence[date]) -> Recomputed:
         refresh_schema_checks(tables)
         checked = tables.read_days("strict_contract_check", days)
         tables.append("set_aside_events", rebalanced(strict.set_aside(checked)))
-        unseen = strict.stage_strictly(checked, tables["stage_events_strict"])
-        tables.append("stage_events_strict", unseen)
+        staged = tables["stage_events_strict"].where(may_have_key(checked.select("event_id")))
+        tables.append("stage_events_strict", strict.stage_strictly(checked, staged))
         return _build_key(store(rows_with_keys(tables["stage_events_strict"], users)), patch)
 
     def deliveries() -> dict[str, DataFrame]:

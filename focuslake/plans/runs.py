@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from focuslake.contract import DELIVERY_ORDER, LOOKBACK_DAYS
 from focuslake.operators import staging
-from focuslake.operators.relational import first_unseen, skew_join
+from focuslake.operators.relational import first_unseen, may_have_key, skew_join
 from focuslake.operators.review import SUNDAY
 from focuslake.operators.validation import accepted, validate
 from focuslake.plans import models
@@ -161,6 +161,8 @@ def _stage_new_events(
     window = [day for day in tables.day_folders("raw_events") if day >= start]
     validated = validate(tables.read_days("raw_events", window))
     typed = materialize(validated.select(*staging.STAGED_COLUMNS, "invalid_reason"))
+    if staged is not None:
+        staged = staged.where(may_have_key(typed.select("event_id")))
     events = staging.unseen_events(typed, staged)
     # Rows of other days were loaded earlier without being staged; the first run picks them up.
     arrived_on = F.col("arrived_on")
@@ -173,7 +175,8 @@ def _stage_new_events(
 def _report_too_old(tables: Transaction, days: Sequence[date]) -> dict[date, int]:
     valid = accepted(validate(tables.read_days("raw_events", days)))
     rows = materialize(valid.select("event_id", "user_id", *DELIVERY_ORDER))
-    lacking = first_unseen(rows, tables["stage_events"], "event_id", DELIVERY_ORDER)
+    staged = tables["stage_events"].where(may_have_key(rows.select("event_id")))
+    lacking = first_unseen(rows, staged, "event_id", DELIVERY_ORDER)
     waiting = skew_join(rows, lacking.select("event_id"), ["event_id"], "left_semi")
     tables.replace_days("too_old_rows", rebalanced(waiting, "arrived_on"), "arrived_on", days)
     return dict(tables.read_days("too_old_rows", days).groupBy("arrived_on").count().collect())

@@ -7,6 +7,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Ids are random hex digits, which Zstandard halves and Spark's default, Snappy, hardly shortens.
+PARQUET_CODEC = "zstd"
+
 
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by time."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from focuslake.sources.files import Location
+from focuslake.sources.files import PARQUET_CODEC, Location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,5 +54,5 @@ def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _store_in(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from focuslake.operators.relational import replace_rows, rows_without_keys, skew_join, union_all
 from focuslake.sources.buckets import read_buckets, write_buckets
-from focuslake.sources.files import Location, unique_name
+from focuslake.sources.files import PARQUET_CODEC, Location, unique_name
 
 # A table that has gathered more appended folders, or more patches, has them merged.
 MAX_FOLDERS = 8
@@ -241,7 +241,7 @@ class Transaction(Snapshot):
         if buckets := entry.get("buckets"):
             write_buckets(rows, target.uri(), *buckets)
         else:
-            rows.write.parquet(target.path, partitionBy=by_day)
+            rows.write.parquet(target.path, partitionBy=by_day, compression=PARQUET_CODEC)
         return [f"{folder}/{day}" for day in target.names()] if by_day else [folder]
 
     def _define(
