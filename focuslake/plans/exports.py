@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from focuslake.operators.dashboard import headline_numbers
 from focuslake.operators.focus import weekly_share_grid
-from focuslake.operators.relational import count_rows, replace_rows, skew_join, union_all
+from focuslake.operators.relational import (
+    count_rows,
+    may_have_key,
+    replace_rows,
+    skew_join,
+    union_all,
+)
 from focuslake.operators.urgency import lag_histogram
 from focuslake.plans.parallel import keep_all, together
 from focuslake.sources.csv_files import read_csv, write_csv
@@ -137,17 +143,23 @@ def export_users(
 ) -> Export:
     """Publish the given users anew, and carry everybody else over from the last version.
 
-    The export ``published_users`` says up to which arrival day each user's numbers go.
+    The export ``published_users`` says up to which arrival day each user's numbers go. Rows that
+    won't be published are dropped as they are read, before any shuffle.
     """
-    spark = users.sparkSession
-    anew = {name: skew_join(tables[name], users, ["user_id"], "left_semi") for name in USER_MARTS}
+    spark, may_be_new = users.sparkSession, may_have_key(users)
+    anew = {
+        name: skew_join(tables[name].where(may_be_new), users, ["user_id"], "left_semi")
+        for name in USER_MARTS
+    }
     anew["published_users"] = users.withColumn("data_through", F.lit(data_through).cast("date"))
     try:
         last = Export.latest(spark, output)
     except FileNotFoundError:
         kept = {}
     else:
-        kept = {name: last.read(name) for name in USER_MARTS} | {"published_users": last.users()}
+        may_stay = may_have_key(last.users().select("user_id").join(users, "user_id", "left_anti"))
+        kept = {name: last.read(name).where(may_stay) for name in USER_MARTS}
+        kept["published_users"] = last.users()
 
     def with_the_others(name: str) -> DataFrame:
         return replace_rows(kept[name], users, anew[name]) if kept else anew[name]

@@ -7,11 +7,11 @@ from focuslake.operators import faults, focus, sessions, staging, tasks, urgency
 from focuslake.operators.validation import validate
 from focuslake.plans import exports, key_files, rehearsal, reviews
 from focuslake.plans.load import load_deliveries
-from focuslake.sources.scratch import materialize
+from focuslake.sources.scratch import materialize, store
 from focuslake.sources.tables import read_table
 from focuslake.sources.warehouse import WarehouseError
 from tests.builders import at, day, delivered, event, move, table
-from tests.support import assert_same_rows, current, json_lines, text_of, values
+from tests.support import assert_same_rows, current, json_lines, shuffled_rows, text_of, values
 
 
 def test_the_dashboard_says_which_export_is_missing(spark, output):
@@ -25,6 +25,28 @@ def test_the_dashboard_says_which_export_is_missing(spark, output):
     assert exports.Export.latest(spark, str(output)).manifest()["source"] == "first"
 
 
+def test_rows_that_are_not_published_are_not_shuffled(spark, output, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = []
+
+    def note_shuffled(rows):
+        shuffled.append(shuffled_rows(rows.hint("rebalance")) - rows.count())
+        return store(rows)
+
+    monkeypatch.setattr(exports, "store", note_shuffled)
+    monkeypatch.setattr(exports, "USER_MARTS", ["downgrade_summary"])
+    monkeypatch.setattr(exports.Export, "write_dashboard", lambda _: None)
+    for offset, passing in enumerate([3, 2]):
+        mart = spark.range(10_000).selectExpr("id % 10 as user_id", f"{offset} as version")
+        users = spark.range(passing).toDF("user_id")
+        export = exports.export_users(
+            {"downgrade_summary": mart}, users, day(offset), str(output), "test"
+        )
+    published = Counter(values(export.read("downgrade_summary"), "user_id", "version"))
+    assert published == {(0, 1): 1000, (1, 1): 1000, (2, 0): 1000}
+    assert max(shuffled) < 3100
+
+
 def test_a_review_shows_the_week_and_the_most_carried_tasks(spark, output):
     log = [
         event("task_created", at(8), 1, "schedule", text="tidy\nthe *shed*"),
