@@ -81,7 +81,7 @@ def run_day(
             load = load_days(tables, landing, delivered, keep_unchanged=True)
             if load.refused:
                 return DailyResult(refusal=load.refused[0])
-            _stage_new_events(tables, [day], lookback_days)
+            _stage_new_events(tables, [day], lookback_days, keep_verdicts=True)
             if (days := models.days_added(tables)) is None:
                 models.build_everything(tables, restage=False)
                 report = run_checks(tables)
@@ -153,14 +153,21 @@ def find_drift(warehouse: Warehouse, repair: bool = False) -> DataFrame:
 
 
 def _stage_new_events(
-    tables: Transaction, run_days: Sequence[date], lookback_days: int
+    tables: Transaction, run_days: Sequence[date], lookback_days: int, keep_verdicts: bool = False
 ) -> dict[date, int]:
-    """Append the lookback window's unseen events to staging; count by day what was too old."""
+    """Append the lookback window's unseen events to staging; count by day what was too old.
+
+    With ``keep_verdicts`` they come from ``validate_events``, so only new loads are parsed.
+    """
     staged = tables.get("stage_events")
     start = date.min if staged is None else staging.lookback_start(staged, lookback_days)
     window = [day for day in tables.day_folders("raw_events") if day >= start]
-    validated = validate(tables.read_days("raw_events", window))
-    typed = materialize(validated.select(*staging.STAGED_COLUMNS, "invalid_reason"))
+    if keep_verdicts:
+        models.refresh_validated(tables)
+        typed = tables.read_days("validate_events", window)
+    else:
+        validated = validate(tables.read_days("raw_events", window))
+        typed = materialize(validated.select(*staging.STAGED_COLUMNS, "invalid_reason"))
     if staged is not None:
         staged = staged.where(may_have_key(typed.select("event_id")))
     events = staging.unseen_events(typed, staged)

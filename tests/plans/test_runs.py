@@ -4,7 +4,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from focuslake.plans import runs
+from focuslake.operators.validation import validate
+from focuslake.plans import models, runs
 from focuslake.plans.exports import MART_ORDERS, Export
 from focuslake.plans.load import import_raw_events, load_deliveries
 from focuslake.sources.tables import read_table
@@ -138,6 +139,22 @@ def test_a_day_is_recomputed_only_if_it_comes_again_with_other_lines(
     assert values(warehouse.table("quarantine_events"), "event_id") == [backward["event_id"]]
 
 
+def test_a_daily_run_validates_only_the_new_lines(warehouse, landing, deliver, output, monkeypatch):
+    deliver(day(0), jsonl(working_day(0)))
+    runs.rebuild(warehouse, landing)
+    parsed = []
+
+    def note_days(lines):
+        parsed.extend(values(lines, "arrived_on"))
+        return validate(lines)
+
+    for module in (runs, models):
+        monkeypatch.setattr(module, "validate", note_days)
+    deliver(day(1), jsonl(working_day(1)))
+    assert runs.run_day(warehouse, landing, day(1), str(output)).published
+    assert parsed == [day(1)] * 3 and warehouse.table("stage_events").count() == 6
+
+
 def test_an_error_holds_back_only_its_own_user(spark, warehouse, landing, deliver, output):
     def run(offset, *failing_users):
         for user in (1, 2, 3):
