@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from focuslake.llm import holders
+from focuslake.llm import holders, routes
 from focuslake.llm.chaining import GAP_COST, Match, align, chains, gap_edits
 from focuslake.llm.passages import PassageRules, deduplicate_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -137,6 +137,31 @@ def test_edited_mixes_of_common_lines_agree_with_aligning_every_pair(
         assert cut == {at for source in texts[:doc_id] for at in cut_by(source, words)}
 
 
+@pytest.mark.parametrize("tile_pairs", [20, 1 << 20])
+def test_only_blocks_that_hold_both_ends_of_a_passage_are_visited(spark, monkeypatch, tile_pairs):
+    monkeypatch.setattr(holders, "BLOCK_WORDS", 200)
+    monkeypatch.setattr(routes, "TILE_PAIRS", tile_pairs)
+    visitors, find = [], holders._routes
+
+    def note_visitors(*arguments):
+        found = find(*arguments)
+        visitors.extend(row.node for row in found.collect())
+        return found
+
+    monkeypatch.setattr(holders, "_routes", note_visitors)
+    # Every text is made of common phrases, but no two have more than one phrase in common.
+    texts = [
+        sum((prose(f"phrase{at}-{(step * at + first) % 11}", 6) for at in range(11)), [])
+        for step in range(5)
+        for first in range(11)
+    ]
+    one, other = prose("one", 30), prose("other", 30)
+    texts += [one, other, one + other, edited(one + other, 29)]
+    removed = deduplicate_passages(documents(spark, texts)).where("removed_words > 0")
+    assert {key: row["removed_words"] for key, row in by_id(removed).items()} == {58: 60}
+    assert visitors == [58]
+
+
 def test_matches_that_overlap_around_dropped_words_make_one_passage(spark):
     head, tail = prose("head", 70), prose("tail", 8)
     texts = [head + ["dropped", head[-1]] + tail, head + tail]
