@@ -1,15 +1,18 @@
 import random
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from math import inf
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from focuslake.llm import holders, routes
+from focuslake.llm import holders, routes, steps
 from focuslake.llm.chaining import GAP_COST, Match, align, chains, gap_edits
 from focuslake.llm.passages import PassageRules, deduplicate_passages
+from focuslake.llm.words import hash_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
 MATCHES = st.builds(
@@ -46,6 +49,76 @@ def test_gaps_cost_their_edit_distance(one, other):
     assert gap_edits(one, other) == (expected if expected <= 10 else inf)
 
 
+def test_a_gap_of_one_edit_too_many_ends_a_passage():
+    assert [gap_edits("a", "b" * length) for length in (10, 11)] == [10, inf]
+
+
+@given(st.text("ab", min_size=4, max_size=40), st.text("abc", min_size=4, max_size=40))
+def test_exact_matches_are_all_the_maximal_ones(one, other):
+    expected = []
+    for shift in range(-len(one), len(other)):
+        shared = range(max(-shift, 0), min(len(one), len(other) - shift))
+        for is_equal, places in groupby(shared, lambda at: one[at] == other[at + shift]):
+            if is_equal and len(run := list(places)) >= 4:
+                expected.append(Match(run[0], run[-1] + 1, run[0] + shift))
+    words = hash_words(pa.array([" ".join(one), " ".join(other)]))
+    texts = (holders._Text(0, words[at], words.ngrams(4)[at]) for at in range(2))
+    assert holders._exact_matches(*texts, 4) == expected
+    near = [m for m in expected if abs(m.shift - 1) <= 3 and m.end > 5 and m.start < 9]
+    assert holders._Diagonals(expected).beside(1, 3, 5, 9) == [(*m[:2], m.shift) for m in near]
+
+
+@given(st.integers(25, 400), st.integers(0, 1000), st.randoms(use_true_random=False))
+def test_the_seeds_of_a_passage_may_span_one_wherever_it_lies(min_words, first, chance):
+    rules, starts = PassageRules(min_words), [first]
+    while starts[-1] + rules.seed_words - first < min_words:
+        starts.append(starts[-1] + chance.choice([1, 7, rules.max_step - 1, rules.max_step]))
+    marks = np.bitwise_or.reduce(rules.marks(np.array(starts)), keepdims=True)
+    assert rules.may_span(marks).all()
+
+
+@pytest.mark.parametrize("screen_cells", [50, 1 << 18])
+def test_texts_that_share_only_two_distant_lines_are_not_compared(monkeypatch, screen_cells):
+    monkeypatch.setattr(holders, "SCREEN_CELLS", screen_cells)
+    compared, screen = [], holders._Block._screened
+
+    def note_holders(block, text, uncut, candidates):
+        compared.extend(candidates)
+        return screen(block, text, uncut, candidates)
+
+    monkeypatch.setattr(holders._Block, "_screened", note_holders)
+    texts = [prose("head", 13) + [f"own{n}"] * 60 + prose("foot", 13) for n in range(40)]
+    texts.append(edited(texts[7], 30))
+    stretches = pa.table(
+        {
+            "node": range(len(texts)),
+            "offset": [0] * len(texts),
+            "words": hash_words(pa.array(map(" ".join, texts))).to_binary(),
+            "uncut": [[True] * len(text) for text in texts],
+        }
+    )
+    block = holders._Block(PassageRules(), stretches)
+    assert [row[:4] for row in block.passages(stretches)] == [(40, 7, 0, 86)]
+    assert compared == [7]
+    assert list(block.passages(stretches.slice(0, 0))) == []
+
+
+def test_verbatim_repeats_are_not_stored_word_by_word(spark, monkeypatch):
+    sizes, store = [], steps.store
+
+    def note_size(*arguments):
+        rows = store(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(steps, "store", note_size)
+    passage = prose("passage", 2000)
+    texts = [["first"] + passage, passage + ["between"] + passage]
+    found = by_id(deduplicate_passages(documents(spark, texts)))
+    assert [found[n]["removed_words"] for n in range(2)] == [0, 4000]
+    assert max(sizes) < 100
+
+
 def test_verbatim_repeats_agree_with_checking_every_window(spark):
     chance, parts = random.Random(0), [prose(n, 8 + 6 * n) for n in range(8)] + [["la", "di"] * 30]
     texts = [sum(chance.choices(parts, k=4), prose(f"own{n}", n % 7)) for n in range(50)]
@@ -162,6 +235,16 @@ def test_only_blocks_that_hold_both_ends_of_a_passage_are_visited(spark, monkeyp
     assert visitors == [58]
 
 
+def test_a_stretch_is_routed_once_to_each_of_many_blocks(spark):
+    probes, blocks = ([5, 6], [1, 2], [0, 1], [1, 1]), [0, 1, 63, 64, 127, 200]
+    ddl = f"node long, offset int, size int, {routes.PROBES}"
+    stretches = steps.local_table(spark, [(150, 3, 60, *probes)], ddl)
+    held = [(block, block, *probes) for block in blocks]
+    sources = steps.local_table(spark, held, f"block long, node long, {routes.PROBES}")
+    found = routes.find_routes(stretches, sources).collect()
+    assert sorted(map(tuple, found)) == [(150, 3, 60, block) for block in blocks[:-1]]
+
+
 def test_matches_that_overlap_around_dropped_words_make_one_passage(spark):
     head, tail = prose("head", 70), prose("tail", 8)
     texts = [head + ["dropped", head[-1]] + tail, head + tail]
